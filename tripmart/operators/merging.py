@@ -1,0 +1,34 @@
+"""Compare arriving rows with stored ones, when neither has a key."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tripmart.columns import COPIES
+from tripmart.operators.stacking import union
+
+IS_STORED = "is_stored"
+
+
+def match_stored(arriving: DataFrame, stored: DataFrame | None) -> DataFrame:
+    """Each distinct arriving row, with its number of `copies` and whether it `is_stored`.
+
+    One aggregation over both sides deduplicates and matches, with nulls comparing equal; a
+    distinct followed by a null-safe join would shuffle the arriving rows twice.
+    """
+    sides = [arriving.withColumn(IS_STORED, F.lit(False))]
+    if stored is not None:
+        sides.append(stored.withColumn(IS_STORED, F.lit(True)))
+    groups = union(sides).groupBy(arriving.columns)
+    return groups.agg(
+        F.count_if(~F.col(IS_STORED)).alias(COPIES), F.bool_or(IS_STORED).alias(IS_STORED)
+    ).where(F.col(COPIES) > 0)
+
+
+def unseen(arriving: DataFrame, stored: DataFrame | None) -> DataFrame:
+    """The distinct arriving rows that are not stored yet."""
+    return match_stored(arriving, stored).where(~F.col(IS_STORED)).select(arriving.columns)
+
+
+def months_in(frame: DataFrame, column: str) -> list[int]:
+    """The at most twelve values of a month column, for pruning a stored table's partitions."""
+    return sorted(frame.agg(F.collect_set(column)).first()[0])

@@ -1,0 +1,73 @@
+"""Stack tables by column name, although their columns drift in presence, order, case and type."""
+
+from collections import defaultdict
+from collections.abc import Iterable, Sequence
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from tripmart.functions.casts import convert
+from tripmart.functions.names import raw_column
+
+_WHOLE_TYPES = [T.ByteType(), T.ShortType(), T.IntegerType(), T.LongType()]
+TIME_TYPES = (T.DateType, T.TimestampType, T.TimestampNTZType)
+
+
+def union(frames: Iterable[DataFrame]) -> DataFrame:
+    """All rows of all tables. A column that a table lacks is null for its rows."""
+    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
+
+
+def common_type(types: Iterable[T.DataType]) -> T.DataType:
+    """The type that holds values of all `types`: the widest of a kind, or text across kinds."""
+    kinds = set(types) - {T.NullType()} or {T.NullType()}
+    if len(kinds) == 1:
+        return kinds.pop()
+    if all(kind in _WHOLE_TYPES for kind in kinds):
+        return max(kinds, key=_WHOLE_TYPES.index)
+    if all(isinstance(kind, T.NumericType) for kind in kinds):
+        return T.DoubleType()
+    if all(isinstance(kind, TIME_TYPES) for kind in kinds):
+        return T.TimestampNTZType()
+    return T.StringType()
+
+
+def stacked_types(schemas: Iterable[T.StructType]) -> dict[str, T.DataType]:
+    """The lower-case name and type of each column of the stack, in order of first appearance."""
+    seen = defaultdict(list)
+    for schema in schemas:
+        for field in schema:
+            seen[field.name.lower()].append(field.dataType)
+    return {name: common_type(types) for name, types in seen.items()}
+
+
+def stack(frames: Sequence[DataFrame]) -> DataFrame:
+    """Union tables or streams under the columns of `stacked_types`.
+
+    Names and types are settled here because Spark's own coercion varies with the session: in ANSI
+    mode it would turn text into numbers, and fail on the first bad value.
+    """
+    types = stacked_types(frame.schema for frame in frames)
+    return union(_widen(frame, types) for frame in frames)
+
+
+def _widen(frame: DataFrame, types: dict[str, T.DataType]) -> DataFrame:
+    own = {field.name.lower(): field.dataType for field in frame.schema}
+    casts = {
+        name: _cast(raw_column(name), kind, types[name])
+        for name, kind in own.items()
+        if kind != types[name]
+    }
+    if list(own) != frame.columns:
+        frame = frame.toDF(*own)
+    return frame.withColumns(casts) if casts else frame
+
+
+def _cast(value: Column, source: T.DataType, target: T.DataType) -> Column:
+    if isinstance(source, T.NullType):
+        value = F.lit(None)
+    elif isinstance(source, TIME_TYPES):
+        value = convert(value, source, "timestamp_ntz")
+    return value.cast(target)
