@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tripmart.columns import AMOUNT, DATE, FLEET, HOUR, MONTH, PASSENGERS, PICKUP, TRIPS
 from tripmart.config import STANDARD, RunConfig
 from tripmart.functions import clock, labels, money
-from tripmart.operators.rules import gold_rules, passes
+from tripmart.operators.rules import GOLD_RULES, passes
 from tripmart.plans.trips import in_month, read_gold, read_silver, with_hour
 from tripmart.sources.spines import date_hour_spine, fill_spine, hour_spine
 from tripmart.sources.views import mart_view, publish
@@ -76,7 +76,7 @@ def fleet_hourly_demand(
     hours = silver.groupBy(HOUR).agg(
         *(F.count_if(F.col(FLEET) == fleet).alias(f"{fleet}_trips") for fleet in config.fleets),
         F.count("*").alias(TRIPS),
-        F.count_if(passes(gold_rules())).alias("gold_trips"),
+        F.count_if(passes(GOLD_RULES)).alias("gold_trips"),
     )
     coverage = F.try_divide("gold_trips", TRIPS)
     return fill_spine(hour_spine(spark), hours).withColumn("gold_coverage", coverage)

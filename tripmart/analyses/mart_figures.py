@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tripmart.columns import HOUR, MONTH, TRIPS
 from tripmart.config import STANDARD, RunConfig
 from tripmart.functions import money
-from tripmart.operators.rules import gold_rules, passes
+from tripmart.operators.rules import GOLD_RULES, passes
 from tripmart.plans.marts import (
     both_marts,
     mart_means,
@@ -96,7 +96,7 @@ def metric_filter_sensitivity(
     """Compare both marts with what they would show if each dropped only its own invalid values."""
     silver = with_hour(read_silver(spark, source, config.for_metered()))
     values = mart_values(silver, config).where(F.col("value") > 0)
-    gold_value = F.when(passes(gold_rules()), F.col("value"))
+    gold_value = F.when(passes(GOLD_RULES), F.col("value"))
     return values.groupBy("mart", "bucket").agg(
         F.count("*").alias("own_trips"),
         F.avg("value").alias("own_avg"),

@@ -19,6 +19,7 @@ from tripmart.columns import (
 from tripmart.config import METERED_FLEETS, RIDE_APP_FLEET, STANDARD, RunConfig
 from tripmart.functions import money
 from tripmart.operators.clipping import clip_outliers
+from tripmart.operators.filters import where_computed
 from tripmart.operators.rules import has_plausible_distance
 from tripmart.plans.marts import whole_mart
 from tripmart.plans.trips import in_month, read_gold, read_passing, with_hour
@@ -178,7 +179,8 @@ def fleet_hourly_amount(
     derived = money.row_sum([F.col(RIDE_APP_FARE), *map(F.zeroifnull, RIDE_APP_EXTRAS)])
     amount = F.when(F.col(FLEET) == RIDE_APP_FLEET, derived).otherwise(F.col(AMOUNT))
     priced = in_month(rows, config.passenger_month).withColumn(AMOUNT, amount)
-    trips = with_hour(priced.where(F.col(AMOUNT) > 0).select(FLEET, *TRIP).distinct())
+    paid = where_computed(priced.select(FLEET, *TRIP), AMOUNT, F.col(AMOUNT) > 0)
+    trips = with_hour(paid.distinct())
     revenue = money.exact_sum(F.col(AMOUNT))
     return trips.groupBy(FLEET, HOUR).agg(
         F.count("*").alias(TRIPS),

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tripmart.columns import AMOUNT, FILE_NAME, FLEET, MONTH, TIMES, TRIP, VENDOR
 from tripmart.config import STANDARD, RunConfig
 from tripmart.functions import money
+from tripmart.operators.filters import where_computed
 from tripmart.operators.quantiles import exact_percentiles
 from tripmart.plans.trips import read_passing, read_rows_by_file, to_gold
 
@@ -35,11 +36,9 @@ def fare_reconciliation(
     rows = read_rows_by_file(spark, source, config.for_metered().selected_files, schema)
     charges_sum = money.row_sum([F.zeroifnull(charge) for charge in METERED_CHARGES], places=2)
     difference = money.row_sum([F.col(AMOUNT), -F.col("charges_sum")], places=2)
-    return (
-        rows.select(FILE_NAME, VENDOR, *TIMES, AMOUNT, charges_sum.alias("charges_sum"))
-        .withColumn("difference", difference)
-        .where(F.col("difference") != 0)
-    )
+    sums = rows.select(FILE_NAME, VENDOR, *TIMES, AMOUNT, charges_sum.alias("charges_sum"))
+    checked = sums.withColumn("difference", difference)
+    return where_computed(checked, "difference", F.col("difference") != 0)
 
 
 def amount_outliers(spark: SparkSession, source: str, config: RunConfig = STANDARD) -> DataFrame:

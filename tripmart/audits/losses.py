@@ -7,7 +7,7 @@ from tripmart.columns import AMOUNT, FLEET, REASON
 from tripmart.config import STANDARD, RunConfig
 from tripmart.functions import money
 from tripmart.operators import cleaning
-from tripmart.operators.rules import fails, first_failure, gold_rules, silver_rules
+from tripmart.operators.rules import GOLD_RULES, fails, first_failure, silver_rules
 from tripmart.plans.trips import read_rows, read_silver
 from tripmart.sources.spines import fill_spine, fleet_spine
 
@@ -59,7 +59,7 @@ def stage_counts(spark: SparkSession, source: str, config: RunConfig = STANDARD)
 
 def rule_overlap(spark: SparkSession, source: str, config: RunConfig = STANDARD) -> DataFrame:
     """Count raw rows by the whole set of rules they break, which a first-failure audit hides."""
-    rules = {**silver_rules(config), **gold_rules()}
+    rules = {**silver_rules(config), **GOLD_RULES}
     flags = [fails(rules[rule]).alias(flag) for flag, rule in _FLAG_RULES.items()]
     rows = read_rows(spark, source, config.selected_files)
     return rows.groupBy(FLEET, *flags).agg(F.count("*").alias("row_count"))
@@ -69,7 +69,7 @@ def gold_exclusion_audit(
     spark: SparkSession, source: str, config: RunConfig = STANDARD
 ) -> DataFrame:
     """Account per fleet for the Silver trips, and the paid revenue, that Gold leaves out."""
-    rules, reason, amount = gold_rules(), F.col(REASON), F.col(AMOUNT)
+    rules, reason, amount = GOLD_RULES, F.col(REASON), F.col(AMOUNT)
     trips = read_silver(spark, source, config).withColumn(REASON, first_failure(rules))
     counts = trips.groupBy(FLEET).agg(
         F.count("*").alias("silver_rows"),

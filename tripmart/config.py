@@ -48,6 +48,10 @@ class RunConfig:
         if not self.fleets or len(set(self.fleets)) < len(self.fleets):
             raise ValueError(f"expected one or more different fleets, got {self.fleets}")
 
+    @property
+    def months(self) -> range:
+        return range(self.first_month, self.last_month + 1)
+
     @property
     def start(self) -> date:
         """The first day of the period."""
@@ -61,8 +65,7 @@ class RunConfig:
     @property
     def candidate_files(self) -> list[MonthlyFile]:
         """Every fleet's file for every month of the period."""
-        months = range(self.first_month, self.last_month + 1)
-        return [MonthlyFile(fleet, self.year, month) for fleet in self.fleets for month in months]
+        return [MonthlyFile(fleet, self.year, m) for fleet in self.fleets for m in self.months]
 
     @property
     def selected_files(self) -> list[MonthlyFile]:

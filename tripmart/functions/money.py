@@ -71,9 +71,12 @@ def rounded_mean(of_total: Column, count: Column) -> Column:
 
 def row_sum(amounts: Sequence[Column], places: int = _PLACES) -> Column:
     """Add amounts of one row exactly, after rounding each to `places`, halves away from zero."""
-    # Each addition costs Spark one of its 38 digits.
-    decimal = f"decimal({39 - len(amounts)},{places})"
-    as_decimals = reduce(add, (amount.try_cast(decimal) for amount in amounts))
+    decimal = f"decimal(37,{places})"
+    as_decimals = F.aggregate(
+        F.array(*amounts),
+        F.lit(0).cast(decimal),
+        lambda so_far, amount: (so_far + amount.try_cast(decimal)).try_cast(decimal),
+    )
     return F.when(
         reduce(and_, map(_is_whole_cents, amounts)), reduce(add, map(_cents, amounts)) / 100
     ).otherwise(F.coalesce(as_decimals.cast("double"), reduce(add, amounts)))

@@ -1,14 +1,16 @@
 """Sigma clipping: remove outliers again and again until none is left."""
 
-import json
 import math
-from dataclasses import asdict, dataclass
+from dataclasses import astuple, dataclass
 
-from pyspark.sql import DataFrame, Row
+import pandas as pd
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripmart.sources.spines import small_table
 from tripmart.sources.workspace import materialize
 
+_BLOCKS = 2**14
 # A value exactly on a bound stays. This slack keeps rounding errors from deciding that.
 _SLACK = 1e-10
 # Moments lose precision when the values fill only a sliver of the range they are measured in.
@@ -29,58 +31,69 @@ def clip_outliers(rows: DataFrame, key: str, value: str, deviations: float = 3)
     """Per key: `total` rows, `kept` rows, their `mean` and `std_dev`, and the `passes` it took.
 
     A pass removes every value more than `deviations` population standard deviations from the mean
-    of those left. What is left is always a range, so the rows are read once, into a count per
-    value, and each pass is one aggregation over those counts. The loop holds one range per key,
-    so keys must come from a small fixed set such as the months.
+    of those left, which therefore always form a range. The rows are read once, into a count per
+    value. Spark then sums those counts over a fixed number of blocks of each range, which settles
+    pass after pass until a bound cuts through a block and the narrower range is measured anew.
+
+    The blocks of all keys are collected, so keys must come from a small fixed set, such as months.
     """
     counts = materialize(rows.groupBy(key, value).agg(F.count("*").alias("n")), "histogram")
     extents = counts.groupBy(key).agg(F.min(value), F.max(value), F.sum("n")).collect()
     ranges = {group: _Range(*extent) for group, *extent in extents}
-    unsettled = dict(ranges)
+
+    n, scaled = F.col("n"), F.col("scaled")
+    size, first, second = F.sum(n), F.sum(n * scaled), F.sum(n * scaled * scaled)
+    unsettled = ranges
     while unsettled:
-        for moments in _measure(counts, key, value, unsettled).collect():
-            if not _narrow(ranges[moments[key]], moments, deviations):
-                del unsettled[moments[key]]
-    return _measure(counts, key, value, ranges).drop("least", "greatest")
+        blocks = (
+            _within(counts, key, value, unsettled)
+            .groupBy(key, F.floor(scaled * _BLOCKS))
+            .agg(size, first, second, F.min(value), F.max(value))
+            .toDF(key, "block", "n", "first_moment", "second_moment", "least", "greatest")
+        )
+        unsettled = {
+            group: ranges[group]
+            for group, own_blocks in blocks.toArrow().to_pandas().groupby(key)
+            if not _settle(ranges[group], own_blocks, deviations)
+        }
 
+    width = F.col("high") - F.col("low")
+    variance = F.greatest(F.lit(0.0), second / size - (first / size) ** 2)
+    kept = _within(counts, key, value, ranges).groupBy(key, "total", "passes", "low", "high")
+    return kept.agg(
+        size.alias("kept"),
+        (F.col("low") + width * (first / size)).alias("mean"),
+        (width * F.sqrt(variance)).alias("std_dev"),
+    ).drop("low", "high")
 
-def _measure(counts: DataFrame, key: str, value: str, ranges: dict) -> DataFrame:
-    """The moments within each key's range, taken on a scale of 0 to 1 so that none overflows."""
-    by_key = F.from_json(
-        F.lit(json.dumps({group: asdict(bounds) for group, bounds in ranges.items()})),
-        "map<string, struct<low: double, high: double, total: bigint, passes: int>>",
-    )
-    inside = (
-        counts.withColumn("range", by_key[F.col(key).cast("string")])
-        .select(key, value, "n", "range.*")
-        .where(F.col(value).between(F.col("low"), F.col("high")))
-    )
-    low, width, n = F.col("low"), F.col("high") - F.col("low"), F.col("n")
-    scaled = F.zeroifnull(F.try_divide(F.col(value) - low, width))
-    mean = F.sum(n * scaled) / F.sum(n)
-    variance = F.greatest(F.lit(0.0), F.sum(n * scaled * scaled) / F.sum(n) - mean * mean)
-    return (
-        inside.groupBy(key, "total", "passes", "low", "high")
-        .agg(
-            F.sum(n).alias("kept"),
-            (low + width * mean).alias("mean"),
-            (width * F.sqrt(variance)).alias("std_dev"),
-            F.min(value).alias("least"),
-            F.max(value).alias("greatest"),
-        )
-        .drop("low", "high")
+
+def _within(counts: DataFrame, key: str, value: str, ranges: dict) -> DataFrame:
+    """The counts in each key's range, with values `scaled` to 0..1 so that no square overflows."""
+    bounds = small_table(
+        counts.sparkSession,
+        [(group, *astuple(bounds)) for group, bounds in ranges.items()],
+        f"{key} {dict(counts.dtypes)[key]}, low double, high double, total bigint, passes int",
     )
+    low, high = F.col("low"), F.col("high")
+    inside = counts.join(F.broadcast(bounds), key).where(F.col(value).between(low, high))
+    return inside.withColumn("scaled", F.zeroifnull(F.try_divide(F.col(value) - low, high - low)))
 
 
-def _narrow(bounds: _Range, moments: Row, deviations: float) -> bool:
-    """Shrink a range after it was measured, and tell whether it must be measured again."""
-    if moments.greatest - moments.least < (bounds.high - bounds.low) * _LEAST_FILL:
-        bounds.low, bounds.high = moments.least, moments.greatest
-        return True
-    reach = moments.std_dev * (deviations + _SLACK) + 8 * math.ulp(moments.mean)
-    low, high = moments.mean - reach, moments.mean + reach
-    if low <= moments.least and moments.greatest <= high:
-        return False
-    bounds.low, bounds.high = max(low, moments.least), min(high, moments.greatest)
-    bounds.passes += 1
-    return True
+def _settle(bounds: _Range, blocks: pd.DataFrame, deviations: float) -> bool:
+    """Narrow a range by all the passes that its blocks decide; true if no pass is left."""
+    origin, width = bounds.low, bounds.high - bounds.low
+    while True:
+        least, greatest = blocks.least.min(), blocks.greatest.max()
+        cuts_a_block = least < bounds.low or greatest > bounds.high
+        bounds.low, bounds.high = max(bounds.low, least), min(bounds.high, greatest)
+        if cuts_a_block or greatest - least < width * _LEAST_FILL:
+            return False
+        first = blocks.first_moment.sum() / blocks.n.sum()
+        variance = max(0.0, blocks.second_moment.sum() / blocks.n.sum() - first**2)
+        mean = origin + width * first
+        reach = width * math.sqrt(variance) * (deviations + _SLACK) + 8 * math.ulp(mean)
+        if mean - reach <= least and greatest <= mean + reach:
+            return True
+        bounds.low, bounds.high = max(least, mean - reach), min(greatest, mean + reach)
+        bounds.passes += 1
+        blocks = blocks[(blocks.greatest >= bounds.low) & (blocks.least <= bounds.high)]

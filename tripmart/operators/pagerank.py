@@ -9,7 +9,7 @@ from tripmart.sources.workspace import materialize, materialize_counted
 _STEPS_PER_WRITE = 8
 
 
-def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10) -> DataFrame:
+def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
     """Each `node` with its `weight_out`, its `weight_in` and its `score`; scores sum to 1.
 
     `edges` has one row per `source` and `target`, with a positive `weight`. With chance `damping`

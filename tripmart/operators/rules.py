@@ -1,60 +1,55 @@
 """The quality rules of Silver and the business rules of Gold.
 
-A rule set maps each reason for rejection to the condition that a row must meet. A rule fails
+A rule set maps each reason for rejection to the SQL condition that a row must meet. A rule fails
 unless it is known to hold, and a row is charged to the first rule it fails.
 """
 
 from collections.abc import Mapping
-from datetime import date
-from functools import reduce
-from operator import and_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tripmart.columns import AMOUNT, DISTANCE, DROPOFF, PASSENGERS, PICKUP
 from tripmart.config import RunConfig
-from tripmart.functions.clock import midnight, trip_minutes
+from tripmart.functions.clock import trip_minutes
 
-Rules = Mapping[str, Column]
+Rules = Mapping[str, str]
+
+GOLD_RULES: Rules = {
+    "null_amount": f"{AMOUNT} IS NOT NULL",
+    "negative_amount": f"{AMOUNT} >= 0",
+    "zero_amount": f"{AMOUNT} > 0",
+    "null_passengers": f"{PASSENGERS} IS NOT NULL",
+    "no_passengers": f"{PASSENGERS} > 0",
+}
 
 MAX_PLAUSIBLE_MILES = 100
 MAX_PLAUSIBLE_MINUTES = 180
 
 
 def silver_rules(config: RunConfig) -> Rules:
-    pickup = F.col(PICKUP)
-    this_year, next_year = (midnight(date(year, 1, 1)) for year in (config.year, config.year + 1))
-    return {
-        "null_pickup": pickup.isNotNull(),
-        "invalid_year": (pickup >= this_year) & (pickup < next_year),
-        "invalid_month": F.month(pickup).between(config.first_month, config.last_month),
-        "invalid_duration": F.col(DROPOFF) > pickup,
-    }
-
-
-def gold_rules() -> Rules:
-    amount, passengers = F.col(AMOUNT), F.col(PASSENGERS)
     return {
-        "null_amount": amount.isNotNull(),
-        "negative_amount": amount >= 0,
-        "zero_amount": amount > 0,
-        "null_passengers": passengers.isNotNull(),
-        "no_passengers": passengers > 0,
+        "null_pickup": f"{PICKUP} IS NOT NULL",
+        "invalid_year": (
+            f"{PICKUP} >= TIMESTAMP_NTZ '{config.year}-01-01' "
+            f"AND {PICKUP} < TIMESTAMP_NTZ '{config.year + 1}-01-01'"
+        ),
+        "invalid_month": f"month({PICKUP}) IN ({', '.join(map(str, config.months))})",
+        "invalid_duration": f"{DROPOFF} > {PICKUP}",
     }
 
 
 def passes(rules: Rules) -> Column:
-    return reduce(and_, rules.values())
+    return F.expr(" AND ".join(f"({condition})" for condition in rules.values()))
 
 
-def fails(condition: Column) -> Column:
-    return ~F.coalesce(condition, F.lit(False))
+def fails(condition: str) -> Column:
+    return F.expr(f"({condition}) IS NOT TRUE")
 
 
 def first_failure(rules: Rules) -> Column:
     """The reason for rejecting a row, or null if it passes."""
-    return F.coalesce(*(F.when(fails(holds), reason) for reason, holds in rules.items()))
+    return F.coalesce(*(F.when(fails(condition), reason) for reason, condition in rules.items()))
 
 
 def has_plausible_distance() -> Column:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripmart.columns import FILE_MONTH, FILE_NAME, FLEET, PICKUP, REASON, TRIP
+from tripmart.columns import FILE_NAME, FLEET, REASON, TRIP
 from tripmart.config import STANDARD, RunConfig
 from tripmart.functions.names import raw_column
 from tripmart.operators.rules import first_failure, passes, silver_rules
@@ -17,8 +17,10 @@ from tripmart.sources.workspace import materialize
 
 QUARANTINE_TABLE = "quarantine"
 DUPLICATE = "duplicate"
-# Where a raw row lies. It is unique, the same on every reading, and sorts earlier months first.
-_PLACE = (FILE_MONTH, "row_index", "part_hash")
+# A raw row's place is unique and the same on every reading: a hash of its Parquet part's path, and
+# its position, which is its index in that part under a prefix of the file's month.
+_PART, _POSITION = "source_part", "source_position"
+_ROWS_PER_PART = 2**48
 
 
 def _raw_values(fleet: str) -> str:
@@ -27,26 +29,35 @@ def _raw_values(fleet: str) -> str:
 
 def _placed_rows(deliveries: list[Delivery], fleet: str) -> DataFrame:
     """A fleet's conformed rows, each with its place and with all its raw values in a struct."""
+    row_index, added = F.col("_metadata.row_index"), (FILE_NAME, _PART, _POSITION)
     bronze = stack(
         [
             delivery.rows.select(
                 "*",
                 F.lit(delivery.file.name).alias(FILE_NAME),
-                F.lit(delivery.file.month).alias(FILE_MONTH),
-                F.col("_metadata.row_index").alias("row_index"),
-                F.xxhash64("_metadata.file_path").alias("part_hash"),
+                F.xxhash64("_metadata.file_path").alias(_PART),
+                (row_index + delivery.file.month * _ROWS_PER_PART).alias(_POSITION),
             )
             for delivery in deliveries
             if delivery.file.fleet == fleet
         ]
     )
-    raw = [raw_column(name) for name in bronze.columns if name not in (FILE_NAME, *_PLACE)]
-    return bronze.select(
-        FILE_NAME,
-        *_PLACE,
-        *conformed_columns(bronze.schema, fleet),
-        F.struct(raw).alias(_raw_values(fleet)),
-    )
+    raw = F.struct([raw_column(name) for name in bronze.columns if name not in added])
+    typed = conformed_columns(bronze.schema, fleet)
+    return bronze.select(*added, *typed, raw.alias(_raw_values(fleet)))
+
+
+def _all_except(rows: DataFrame, kept: DataFrame) -> DataFrame:
+    """The rows whose place is not in `kept`.
+
+    Kept places are packed into one bit each. While those bits are few enough to broadcast, the
+    wide rows are not shuffled at all; beyond that, no join key holds more than 64 of them.
+    """
+    word, bit = F.shiftright(_POSITION, 6), (F.col(_POSITION) % 64).cast("int")
+    mask = F.call_function("shiftleft", F.lit(1).cast("bigint"), bit)
+    words = kept.groupBy(_PART, word.alias("word")).agg(F.bit_or(mask).alias("kept"))
+    marked = rows.withColumn("word", word).join(lookup_table(words, "kept"), [_PART, "word"], "left")
+    return marked.where(F.zeroifnull("kept").bitwiseAND(mask) == 0).drop("word", "kept")
 
 
 def replay(quarantine: DataFrame, fleet: str) -> DataFrame:
@@ -59,25 +70,23 @@ def rejected_trips_quarantine(
 ) -> DataFrame:
     """Split the raw rows into stored Silver and a stored quarantine, and list the quarantine.
 
-    Of a trip's copies, the first one in the earliest month's file is kept. It is found by an
-    aggregation, and all other rows by a join on their unique place, so that a trip with very many
-    copies never gathers in one task, as it would under a window.
+    Of a trip's copies, one from the earliest month's file is kept. It is found by an aggregation,
+    and all other rows by a join on their place, so that a trip with very many copies never gathers
+    in one task, as it would under a window.
     """
     rules = silver_rules(config)
     deliveries = loaded(open_files(spark, source, config.selected_files))
     fleets = dict.fromkeys(delivery.file.fleet for delivery in deliveries)
     rows = union(_placed_rows(deliveries, fleet) for fleet in fleets)
 
-    # The least struct is found by sorting, which is quickest with the most varied key first.
-    trips = rows.where(passes(rules)).groupBy(*dict.fromkeys([PICKUP, *TRIP, FLEET]))
-    first_copies = trips.agg(F.min(F.struct(*_PLACE)).alias("place"))
-    kept = materialize(first_copies.select(*TRIP, FLEET, "place.*"), "kept-rows")
-    rejected = rows.join(kept.select(*_PLACE), list(_PLACE), "left_anti").withColumn(
-        REASON, F.coalesce(first_failure(rules), F.lit(DUPLICATE))
-    )
+    trips = rows.where(passes(rules)).groupBy(*TRIP, FLEET)
+    first = trips.agg(F.min_by(_PART, _POSITION).alias(_PART), F.min(_POSITION).alias(_POSITION))
+    kept = materialize(first, "first-copies")
+    reason = F.coalesce(first_failure(rules), F.lit(DUPLICATE))
+    rejected = _all_except(rows, kept).withColumn(REASON, reason)
 
     store = Store(spark, location)
     with store.change() as change:
-        change.replace(SILVER_TABLE, with_month(kept.drop(*_PLACE)), TRIP_PARTITIONS)
-        change.replace(QUARANTINE_TABLE, rejected, [FLEET])
+        change.replace(SILVER_TABLE, with_month(kept.drop(_PART, _POSITION)), TRIP_PARTITIONS)
+        change.replace(QUARANTINE_TABLE, rejected.drop(_PART, _POSITION), [FLEET])
     return store.read(QUARANTINE_TABLE).select(FILE_NAME, FLEET, *TRIP, REASON)
