@@ -17,7 +17,7 @@ def _cells(gold: DataFrame, *keys: str) -> DataFrame:
     return gold.groupBy(*keys).agg(
         F.count("*").alias(TRIPS),
         F.sum(PASSENGERS).alias("passengers"),
-        money.total(F.col(AMOUNT)).alias("amounts"),
+        money.total(AMOUNT).alias("amounts"),
     )
 
 
@@ -29,7 +29,7 @@ def trip_cube(spark: SparkSession, source: str, config: RunConfig = STANDARD) ->
     keys = (FLEET, MONTH, HOUR)
     cells = _cells(read_gold(spark, source, config.for_metered()), *keys)
     trips, passengers = F.sum(TRIPS), F.sum("passengers")
-    revenue = money.value(money.merge(F.col("amounts")))
+    revenue = money.merged_sum("amounts")
     cube = cells.cube(*keys).agg(
         trips.alias(TRIPS),
         passengers.alias("passengers"),
@@ -48,7 +48,7 @@ def day_period_summary(spark: SparkSession, source: str, config: RunConfig = STA
     return periods.agg(
         trips.alias(TRIPS),
         (F.sum("passengers") / trips).alias("avg_passenger_count"),
-        (money.value(money.merge(F.col("amounts"))) / trips).alias("avg_total_amount"),
+        (money.merged_sum("amounts") / trips).alias("avg_total_amount"),
         F.min_by(HOUR, F.struct(-F.col(TRIPS), HOUR)).alias("busiest_hour"),
     )
 
@@ -71,7 +71,7 @@ def party_size_by_hour(spark: SparkSession, source: str, config: RunConfig = STA
 def fleet_hourly_demand(
     spark: SparkSession, source: str, config: RunConfig = STANDARD
 ) -> DataFrame:
-    """Set all fleets' trips side by side per hour, with the share that the passenger mart covers."""
+    """Set all fleets' trips side by side per hour, with the share that the mart covers."""
     silver = with_hour(in_month(read_silver(spark, source, config), config.passenger_month))
     hours = silver.groupBy(HOUR).agg(
         *(F.count_if(F.col(FLEET) == fleet).alias(f"{fleet}_trips") for fleet in config.fleets),
@@ -91,7 +91,7 @@ def weekday_hour_profile(
         F.count("*").alias("trips"), F.sum(PASSENGERS).alias("passengers")
     )
     hours = fill_spine(date_hour_spine(spark, config.start, config.end), counted)
-    return hours.groupBy(clock.iso_weekday(F.col(DATE)).alias("pickup_weekday"), HOUR).agg(
+    return hours.groupBy(clock.iso_weekday(DATE).alias("pickup_weekday"), HOUR).agg(
         F.sum("trips").alias(TRIPS),
         F.avg("trips").alias("avg_trips"),
         F.min("trips").alias("min_trips"),

@@ -32,35 +32,36 @@ def peak_concurrent_trips(
     side by side, and then over one row per slot, so no task sweeps a whole fleet or day.
     """
     events = F.array(
-        F.struct(F.col(PICKUP).alias("time"), F.lit(1).alias("step")),
-        F.struct(F.col(DROPOFF).alias("time"), F.lit(-1).alias("step")),
+        F.struct(F.col(PICKUP).alias("moment"), F.lit(1).alias("step")),
+        F.struct(F.col(DROPOFF).alias("moment"), F.lit(-1).alias("step")),
     )
-    time = F.col("time")
+    moment = F.col("moment")
     instants = (
         read_silver(spark, source, config)
         .select(FLEET, F.inline(events))
-        .where(time < clock.midnight(config.end))
-        .groupBy(FLEET, time)
+        .where(moment < clock.midnight(config.end))
+        .groupBy(moment, FLEET)
         .agg(F.sum("step").alias("net"), F.count_if(F.col("step") > 0).alias(TRIPS))
-        .withColumn("slot", clock.slot(time, config.start, _SWEEP_SLOT))
+        .withColumn("slot", clock.slot("moment", config.start, _SWEEP_SLOT))
     )
-    rise = F.sum("net").over(Window.partitionBy("slot", FLEET).orderBy(time))
-    # The least of (-level, time) is the highest level at its earliest time.
-    at_pickup = F.when(F.col(TRIPS) > 0, F.struct((-rise).alias("depth"), time))
+    rise = F.sum("net").over(Window.partitionBy("slot", FLEET).orderBy(moment))
+    # The least of (-level, moment) is the highest level at its earliest moment.
+    at_pickup = F.when(F.col(TRIPS) > 0, F.struct((-rise).alias("depth"), moment))
     slots = (
         instants.withColumn("peak", at_pickup)
         .groupBy("slot", FLEET)
         .agg(F.sum("net").alias("net"), F.sum(TRIPS).alias(TRIPS), F.min("peak").alias("peak"))
     )
     carried = F.sum("net").over(Window.partitionBy(FLEET).orderBy("slot")) - F.col("net")
-    peaks = slots.select(FLEET, TRIPS, (F.col("peak.depth") - carried).alias("depth"), "peak.time")
-    peak = F.min(F.struct("depth", "time"))
+    depth = F.col("peak.depth") - carried
+    peaks = slots.select(FLEET, TRIPS, depth.alias("depth"), "peak.moment")
+    peak = F.min(F.struct("depth", "moment"))
     return (
         peaks.where(F.col(TRIPS) > 0)
-        .groupBy(FLEET, time.cast("date").alias(DATE))
+        .groupBy(FLEET, moment.cast("date").alias(DATE))
         .agg(
             F.sum(TRIPS).alias(TRIPS),
             (-peak["depth"]).alias("peak_trips"),
-            peak["time"].alias("peak_at"),
+            peak["moment"].alias("peak_at"),
         )
     )

@@ -35,7 +35,7 @@ def month_over_month(spark: SparkSession, source: str, config: RunConfig = STAND
             F.lag(MONTH).over(months).alias("previous_month"),
             F.lag(mean).over(months).alias("previous_mean"),
         )
-        .withColumn("amount_change", money.row_sum([mean, -previous], places=2))
+        .withColumn("amount_change", money.row_sum([mart.mean, "-previous_mean"], places=2))
         .withColumns({"change_pct": F.try_divide(100 * change, previous), "direction": direction})
         .drop("previous_mean")
     )
@@ -50,7 +50,8 @@ def mart_spread(spark: SparkSession, source: str, config: RunConfig = STANDARD)
         F.max("avg_value").alias("max_avg"),
     )
     marts = small_table(spark, [(mart.name,) for mart in both_marts(config)], "mart string")
-    gap = money.row_sum([F.col("max_avg"), -F.col("min_avg")], places=2)
+    gap = money.row_sum(["max_avg", "-min_avg"], places=2)
+    # One row per mart.
     return (
         marts.join(F.broadcast(extremes), "mart", "left")
         .fillna(0, ["buckets"])

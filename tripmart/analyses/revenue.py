@@ -18,6 +18,7 @@ from tripmart.columns import (
 )
 from tripmart.config import METERED_FLEETS, RIDE_APP_FLEET, STANDARD, RunConfig
 from tripmart.functions import money
+from tripmart.operators.cleaning import deduplicate, group_trips
 from tripmart.operators.clipping import clip_outliers
 from tripmart.operators.filters import where_computed
 from tripmart.operators.rules import has_plausible_distance
@@ -99,16 +100,17 @@ def net_monthly_revenue(
     amount, charged, refunded = F.col(AMOUNT), F.col("charged"), F.col("refunded")
     rows = read_passing(spark, source, config.for_metered()).where(amount != 0)
     unsigned = rows.withColumns({"is_charge": amount > 0, AMOUNT: F.abs(amount)})
-    trips = unsigned.groupBy(FLEET, MONTH, *TRIP).agg(
+    trips = group_trips(unsigned, [FLEET, MONTH, *TRIP]).agg(
         F.bool_or("is_charge").alias("charged"), F.bool_or(~F.col("is_charge")).alias("refunded")
     )
     balance = F.when(~refunded, amount).when(~charged, -amount)
-    return trips.groupBy(FLEET, MONTH).agg(
+    accounts = trips.withColumns({"charge": F.when(charged, amount), "balance": balance})
+    return accounts.groupBy(FLEET, MONTH).agg(
         F.count_if(charged).alias("charges"),
         F.count_if(refunded).alias("refunds"),
         F.count_if(charged & refunded).alias("matched_refunds"),
-        F.zeroifnull(money.exact_sum(F.when(charged, amount))).alias("gross_revenue"),
-        F.zeroifnull(money.exact_sum(balance)).alias("net_revenue"),
+        F.zeroifnull(money.exact_sum("charge")).alias("gross_revenue"),
+        F.zeroifnull(money.exact_sum("balance")).alias("net_revenue"),
         F.avg(F.when(~refunded, amount)).alias("avg_unrefunded_amount"),
     )
 
@@ -134,7 +136,7 @@ def daily_revenue_trend(
     """Follow revenue over every day of the period, with a seven-day mean and month-to-date sums."""
     trips = read_gold(spark, source, config.for_revenue())
     days = trips.groupBy(F.col(PICKUP).cast("date").alias(DATE)).agg(
-        F.count("*").alias(TRIPS), money.exact_sum(F.col(AMOUNT)).alias("revenue")
+        F.count("*").alias(TRIPS), money.exact_sum(AMOUNT).alias("revenue")
     )
     # Both windows run over one row per day of the period.
     last_week = Window.orderBy(DATE).rowsBetween(-6, 0)
@@ -151,7 +153,7 @@ def daily_revenue_trend(
 def hourly_revenue(spark: SparkSession, source: str, config: RunConfig = STANDARD) -> DataFrame:
     """Show per hour of the passenger month whether quiet hours make up in amount per trip."""
     trips = in_month(read_gold(spark, source, config.for_metered()), config.passenger_month)
-    count, passengers, revenue = F.count("*"), F.sum(PASSENGERS), money.exact_sum(F.col(AMOUNT))
+    count, passengers, revenue = F.count("*"), F.sum(PASSENGERS), money.exact_sum(AMOUNT)
     hours = trips.groupBy(HOUR).agg(
         count.alias(TRIPS),
         (passengers / count).alias("avg_passenger_count"),
@@ -176,12 +178,12 @@ def fleet_hourly_amount(
     """
     schema = TRIP | dict.fromkeys([RIDE_APP_FARE, *RIDE_APP_EXTRAS], "double")
     rows = read_passing(spark, source, config.for_fleets([*METERED_FLEETS, RIDE_APP_FLEET]), schema)
-    derived = money.row_sum([F.col(RIDE_APP_FARE), *map(F.zeroifnull, RIDE_APP_EXTRAS)])
+    derived = money.row_sum([RIDE_APP_FARE, *(f"coalesce({c}, 0)" for c in RIDE_APP_EXTRAS)])
     amount = F.when(F.col(FLEET) == RIDE_APP_FLEET, derived).otherwise(F.col(AMOUNT))
     priced = in_month(rows, config.passenger_month).withColumn(AMOUNT, amount)
     paid = where_computed(priced.select(FLEET, *TRIP), AMOUNT, F.col(AMOUNT) > 0)
-    trips = with_hour(paid.distinct())
-    revenue = money.exact_sum(F.col(AMOUNT))
+    trips = with_hour(deduplicate(paid))
+    revenue = money.exact_sum(AMOUNT)
     return trips.groupBy(FLEET, HOUR).agg(
         F.count("*").alias(TRIPS),
         revenue.alias("revenue"),

@@ -38,10 +38,10 @@ def top_zones_by_month(
     zones = (
         trips.where(F.col(PICKUP_ZONE).isNotNull())
         .groupBy(keys)
-        .agg(F.count("*").alias(TRIPS), money.total(F.col(AMOUNT)).alias("amounts"))
+        .agg(F.count("*").alias(TRIPS), money.total(AMOUNT).alias("amounts"))
     )
     with_totals = zones.groupingSets([keys, [FLEET, MONTH]], *keys).agg(
-        F.sum(TRIPS).alias(TRIPS), money.value(money.merge(F.col("amounts"))).alias("revenue")
+        F.sum(TRIPS).alias(TRIPS), money.merged_sum("amounts").alias("revenue")
     )
     ranking = Window.partitionBy(FLEET, MONTH).orderBy(
         F.col(PICKUP_ZONE).isNotNull(), F.desc("revenue"), PICKUP_ZONE
@@ -68,7 +68,7 @@ def top_zones_by_month(
 
 
 def borough_flows(spark: SparkSession, source: str, config: RunConfig = STANDARD) -> DataFrame:
-    """Count each fleet's trips between boroughs in the passenger month, with their mean duration."""
+    """Count each fleet's trips between boroughs in the passenger month, and their duration."""
     trips = in_month(read_silver(spark, source, config, TRIP | ROUTE), config.passenger_month)
     routes = trips.groupBy(FLEET, *ROUTE).agg(
         F.count("*").alias(TRIPS), F.sum(clock.trip_seconds()).alias("seconds")

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tripmart.columns import AMOUNT, FILE_NAME, FLEET, MONTH, TIMES, TRIP, VENDOR
 from tripmart.config import STANDARD, RunConfig
 from tripmart.functions import money
+from tripmart.operators.cleaning import deduplicate
 from tripmart.operators.filters import where_computed
 from tripmart.operators.quantiles import exact_percentiles
 from tripmart.plans.trips import read_passing, read_rows_by_file, to_gold
@@ -34,8 +35,8 @@ def fare_reconciliation(
     """
     schema = {VENDOR: "bigint", **TIMES, **dict.fromkeys([AMOUNT, *METERED_CHARGES], "double")}
     rows = read_rows_by_file(spark, source, config.for_metered().selected_files, schema)
-    charges_sum = money.row_sum([F.zeroifnull(charge) for charge in METERED_CHARGES], places=2)
-    difference = money.row_sum([F.col(AMOUNT), -F.col("charges_sum")], places=2)
+    charges_sum = money.row_sum([f"coalesce({charge}, 0)" for charge in METERED_CHARGES], places=2)
+    difference = money.row_sum([AMOUNT, "-charges_sum"], places=2)
     sums = rows.select(FILE_NAME, VENDOR, *TIMES, AMOUNT, charges_sum.alias("charges_sum"))
     checked = sums.withColumn("difference", difference)
     return where_computed(checked, "difference", F.col("difference") != 0)
@@ -49,8 +50,9 @@ def amount_outliers(spark: SparkSession, source: str, config: RunConfig = STANDA
     """
     rows = to_gold(read_passing(spark, source, config.for_metered())).select(FLEET, MONTH, *TRIP)
     group = [FLEET, MONTH]
-    quartiles = exact_percentiles(rows.distinct(), group, F.col(AMOUNT), {"q1": 25, "q3": 75})
+    quartiles = exact_percentiles(deduplicate(rows), group, F.col(AMOUNT), {"q1": 25, "q3": 75})
     # Summed as decimals, so that a trip exactly on the fence is not taken for an outlier.
-    fence = money.row_sum([F.col("q3"), *[F.col("q3"), -F.col("q1")] * FENCE_SPREADS])
+    fence = money.row_sum(["q3", *["q3", "-q1"] * FENCE_SPREADS])
+    # One fence per fleet and month.
     fences = F.broadcast(quartiles.select(*group, fence.alias("upper_fence")))
-    return rows.join(fences, group).where(F.col(AMOUNT) > F.col("upper_fence")).distinct()
+    return deduplicate(rows.join(fences, group).where(F.col(AMOUNT) > F.col("upper_fence")))

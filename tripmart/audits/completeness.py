@@ -39,10 +39,12 @@ def vendor_feed_gaps(
     rows = read_passing(spark, source, config.for_metered(), {VENDOR: TRIP[VENDOR], **TIMES})
     slots = (
         rows.where(F.col(VENDOR).isNotNull())
-        .groupBy(FLEET, VENDOR, clock.slot(F.col(PICKUP), config.start, length).alias("slot"))
+        .groupBy(FLEET, VENDOR, clock.slot(PICKUP, config.start, length).alias("slot"))
         .agg(F.min(PICKUP).alias("first"), F.max(PICKUP).alias("last"))
     )
     previous = F.lag("last").over(Window.partitionBy(FLEET, VENDOR).orderBy("slot"))
-    pauses = slots.select(FLEET, VENDOR, previous.alias("gap_start"), F.col("first").alias("gap_end"))
-    pause = clock.micros_between(F.col("gap_start"), F.col("gap_end"))
+    pauses = slots.select(
+        FLEET, VENDOR, previous.alias("gap_start"), F.col("first").alias("gap_end")
+    )
+    pause = clock.micros_between("gap_start", "gap_end")
     return pauses.where(pause > length).withColumn("gap_minutes", pause / clock.MINUTE)

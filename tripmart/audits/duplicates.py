@@ -17,7 +17,8 @@ from tripmart.columns import (
 )
 from tripmart.config import STANDARD, RunConfig
 from tripmart.functions import clock
-from tripmart.functions.names import raw_column
+from tripmart.functions.names import quoted
+from tripmart.operators.cleaning import group_trips
 from tripmart.operators.proximity import chain_clusters
 from tripmart.operators.rules import passes, silver_rules
 from tripmart.operators.stacking import union
@@ -43,13 +44,14 @@ def duplicate_groups(spark: SparkSession, source: str, config: RunConfig = STAND
         return names[F.concat_ws(" ", FLEET, month.cast("string"))]
 
     rows = read_rows_by_file(spark, source, files).where(passes(silver_rules(config)))
-    trips = rows.groupBy(FLEET, *TRIP).agg(
-        F.count("*").alias(COPIES),
-        F.bit_count(F.bit_or(file_bit())).alias("file_count"),
-        file_name(F.min(FILE_MONTH)).alias("first_file"),
-        file_name(F.max(FILE_MONTH)).alias("last_file"),
-    )
-    return trips.where(F.col(COPIES) > 1)
+    figures = {
+        COPIES: F.count("*"),
+        "file_count": F.bit_count(F.bit_or(file_bit())),
+        "first_file": file_name(F.min(FILE_MONTH)),
+        "last_file": file_name(F.max(FILE_MONTH)),
+    }
+    trips = group_trips(rows, [FLEET, *TRIP]).agg(*(f.alias(name) for name, f in figures.items()))
+    return trips.where(F.col(COPIES) > 1).select(FLEET, *TRIP, *figures)
 
 
 def full_row_dedup_audit(
@@ -59,15 +61,14 @@ def full_row_dedup_audit(
     passing = passes(silver_rules(config))
 
     def records(fleet: str, bronze: DataFrame) -> DataFrame:
-        raw = [raw_column(name) for name in bronze.columns]
+        raw = [quoted(name) for name in bronze.columns]
         distinct = bronze.groupBy(raw).agg(F.count("*").alias(COPIES))
         return distinct.select(*conformed_columns(bronze.schema, fleet), COPIES).where(passing)
 
     bronze = stack_fleets(open_files(spark, source, config.selected_files))
-    trips = (
-        union(records(fleet, table) for fleet, table in bronze.items())
-        .groupBy(FLEET, *TRIP)
-        .agg(F.sum(COPIES).alias(COPIES), F.count("*").alias("records"))
+    all_records = union(records(fleet, table) for fleet, table in bronze.items())
+    trips = group_trips(all_records, [FLEET, *TRIP]).agg(
+        F.sum(COPIES).alias(COPIES), F.count("*").alias("records")
     )
     rows, distinct_records, silver_rows = F.sum(COPIES), F.sum("records"), F.count("*")
     counts = trips.groupBy(FLEET).agg(
@@ -93,8 +94,8 @@ def resent_trip_clusters(
     records = read_silver(spark, source, config.for_metered(), _RESEND_KEY | TIMES)
     points = records.where(F.col(AMOUNT) > 0).select(
         *keys,
-        clock.micros_between(start, F.col(PICKUP)).alias("x"),
-        clock.micros_between(start, F.col(DROPOFF)).alias("y"),
+        clock.micros_since(config.start, PICKUP).alias("x"),
+        clock.micros_since(config.start, DROPOFF).alias("y"),
     )
 
     def time_at(offset: str) -> Column:

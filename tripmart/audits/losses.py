@@ -1,5 +1,8 @@
 """Where rows are lost on the way from the raw files to Gold."""
 
+from itertools import accumulate
+from operator import sub
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -45,15 +48,11 @@ def audit_log_lines(spark: SparkSession, source: str, config: RunConfig = STANDA
 
 def stage_counts(spark: SparkSession, source: str, config: RunConfig = STANDARD) -> DataFrame:
     """Show per fleet how many rows are left after each cleaning stage, as a funnel."""
-    left = F.col("raw_rows")
-    rows_left = {"raw": left}
-    for stage, loss in _STAGE_LOSSES.items():
-        left = rows_left[stage] = left - F.col(loss)
-    stages = [
-        F.struct(F.lit(no).alias("stage_no"), F.lit(stage).alias("stage"), rows.alias("rows_left"))
-        for no, (stage, rows) in enumerate(rows_left.items())
-    ]
-    funnel = quality_audit(spark, source, config).select(FLEET, "raw_rows", F.inline(F.array(stages)))
+    rows_left = accumulate(map(F.col, ["raw_rows", *_STAGE_LOSSES.values()]), sub)
+    stages = F.map_from_arrays(F.lit(["raw", *_STAGE_LOSSES]), F.array(*rows_left))
+    funnel = quality_audit(spark, source, config).select(
+        FLEET, "raw_rows", F.posexplode(stages).alias("stage_no", "stage", "rows_left")
+    )
     return funnel.withColumn("share_of_raw", F.try_divide("rows_left", "raw_rows")).drop("raw_rows")
 
 
@@ -69,12 +68,16 @@ def gold_exclusion_audit(
     spark: SparkSession, source: str, config: RunConfig = STANDARD
 ) -> DataFrame:
     """Account per fleet for the Silver trips, and the paid revenue, that Gold leaves out."""
-    rules, reason, amount = GOLD_RULES, F.col(REASON), F.col(AMOUNT)
-    trips = read_silver(spark, source, config).withColumn(REASON, first_failure(rules))
+    reason, amount = F.col(REASON), F.col(AMOUNT)
+    trips = (
+        read_silver(spark, source, config)
+        .withColumn(REASON, first_failure(GOLD_RULES))
+        .withColumn("paid_but_excluded", F.when(reason.isNotNull() & (amount > 0), amount))
+    )
     counts = trips.groupBy(FLEET).agg(
         F.count("*").alias("silver_rows"),
-        *(F.count_if(reason == rule).alias(rule) for rule in rules),
+        *(F.count_if(reason == rule).alias(rule) for rule in GOLD_RULES),
         F.count_if(reason.isNull()).alias("gold_rows"),
-        money.exact_sum(F.when(reason.isNotNull() & (amount > 0), amount)).alias("excluded_revenue"),
+        money.exact_sum("paid_but_excluded").alias("excluded_revenue"),
     )
     return fill_spine(fleet_spine(spark, config.fleets), counts)

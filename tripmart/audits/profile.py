@@ -1,20 +1,20 @@
 """A profile of every raw column, for seeing nulls, junk and ranges before rules are set."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tripmart.columns import FILE_NAME
 from tripmart.config import STANDARD, RunConfig
 from tripmart.functions.casts import convert, finite
-from tripmart.functions.names import raw_column
+from tripmart.functions.names import quoted
 from tripmart.operators.stacking import TIME_TYPES, union
 from tripmart.sources.files import loaded, open_files
 from tripmart.sources.spines import small_table
 
 _COUNTS = ["row_count", "null_count", "unusable_count", "distinct_count"]
 # A value goes in the slot for its kind. Large whole numbers would merge if kept as doubles.
-_SLOTS = {"whole": "bigint", "fraction": "double", "time": "timestamp_ntz", "text": "string"}
+_SLOTS = {"whole": "bigint", "fraction": "double", "moment": "timestamp_ntz", "text": "string"}
 
 
 def column_profile(spark: SparkSession, source: str, config: RunConfig = STANDARD) -> DataFrame:
@@ -23,17 +23,12 @@ def column_profile(spark: SparkSession, source: str, config: RunConfig = STANDAR
     Unusable are NaN, infinities and blank text. Every file is read once and counted per column and
     value, which shrinks most columns before the shuffle; all figures follow from those counts.
     """
-    empty = {slot: F.lit(None).cast(kind).alias(slot) for slot, kind in _SLOTS.items()}
     columns, cells = [], []
     for delivery in loaded(open_files(spark, source, config.selected_files)):
-        row_cells = []
-        for field in delivery.rows.schema:
-            column_id = len(columns)
-            columns.append((column_id, delivery.file.name, field.name))
-            slot, value = _slot(field)
-            slots = {**empty, slot: value.alias(slot)}
-            row_cells.append(F.struct(F.lit(column_id).alias("column_id"), *slots.values()))
-        cells.append(delivery.rows.select(F.inline(F.array(row_cells))))
+        fields = dict(enumerate(delivery.rows.schema, start=len(columns)))
+        columns += [(number, delivery.file.name, field.name) for number, field in fields.items()]
+        row_cells = ", ".join(_cell(number, field) for number, field in fields.items())
+        cells.append(delivery.rows.selectExpr(f"inline(array({row_cells}))"))
     values = union(cells).groupBy("column_id", *_SLOTS).agg(F.count("*").alias("n"))
     names = small_table(spark, columns, f"column_id int, {FILE_NAME} string, column_name string")
     # One summary per column.
@@ -41,22 +36,25 @@ def column_profile(spark: SparkSession, source: str, config: RunConfig = STANDAR
     return profile.drop("column_id").fillna(0, _COUNTS)
 
 
-def _slot(field: T.StructField) -> tuple[str, Column]:
-    value, kind = raw_column(field.name), field.dataType
+def _cell(column_id: int, field: T.StructField) -> str:
+    """A struct of the column's number and of all slots, with the value in the one for its kind."""
+    value, kind = quoted(field.name), field.dataType
     if isinstance(kind, T.IntegralType):
-        return "whole", value.cast("bigint")
-    if isinstance(kind, T.NumericType):
-        return "fraction", value.cast("double")
-    if isinstance(kind, TIME_TYPES):
-        return "time", convert(value, kind, "timestamp_ntz")
-    return "text", value.cast("string")
+        filled = {"whole": value}
+    elif isinstance(kind, T.NumericType):
+        filled = {"fraction": value}
+    elif isinstance(kind, TIME_TYPES):
+        filled = {"moment": convert(value, kind, "timestamp_ntz")}
+    else:
+        filled = {"text": value}
+    slots = [f"CAST({filled.get(slot, 'NULL')} AS {held}) AS {slot}" for slot, held in _SLOTS.items()]
+    return f"struct({column_id} AS column_id, {', '.join(slots)})"
 
 
 def _summarise(values: DataFrame) -> DataFrame:
-    number = F.coalesce(F.col("whole").cast("double"), finite(F.col("fraction")))
-    is_null = F.isnull("whole") & F.isnull("fraction") & F.isnull("time") & F.isnull("text")
-    has_text = F.coalesce(F.trim("text") != "", F.lit(False))
-    usable = number.isNotNull() | F.col("time").isNotNull() | has_text
+    number = F.expr(f"coalesce(double(whole), {finite('fraction')})")
+    is_null = F.expr(" AND ".join(f"{slot} IS NULL" for slot in _SLOTS))
+    usable = number.isNotNull() | F.expr("moment IS NOT NULL OR (trim(text) <> '') IS TRUE")
     return values.groupBy("column_id").agg(
         F.sum("n").alias("row_count"),
         F.sum(F.when(is_null, F.col("n"))).alias("null_count"),
@@ -64,7 +62,7 @@ def _summarise(values: DataFrame) -> DataFrame:
         F.count_if(usable).alias("distinct_count"),
         F.min(number).alias("min_number"),
         F.max(number).alias("max_number"),
-        F.min("time").alias("min_time"),
-        F.max("time").alias("max_time"),
+        F.min("moment").alias("min_time"),
+        F.max("moment").alias("max_time"),
         F.max(F.length("text")).alias("max_length"),
     )

@@ -1 +1,5 @@
-"""Column expressions. All are built from Spark's own functions and run inside the JVM."""
+"""Column expressions. All are built from Spark's own functions and run inside the JVM.
+
+The larger ones take column names or SQL expressions as text and are written in Spark SQL. Every
+`Column` operator is a call into the JVM, and a job's thousands of them would add seconds to it.
+"""

@@ -1,28 +1,23 @@
-"""Conversions that turn a bad value into null, whatever the session's ANSI mode or time zone."""
+"""SQL conversions that turn a bad value into null, whatever the session's ANSI mode or zone."""
 
-import math
-
-from pyspark.sql import Column
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # Spark's casts accept more than these forms ("1d", "2023-5", a zone suffix), so text is matched
 # first. The quantifiers are possessive to keep matching linear on long junk.
-_NUMBER = r"\A[+-]?(?:[0-9]++(?:\.[0-9]*+)?|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
-_TIME = (
-    r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
-    r"(?:[ T][0-9]{2}:[0-9]{2}(?::[0-9]{2}(?:\.[0-9]{1,6})?)?)?\z"
-)
+_NUMBER = "[+-]?([0-9]++([.][0-9]*+)?|[.][0-9]++)([eE][+-]?[0-9]++)?"
+_TIME = "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-9]{2}(:[0-9]{2}([.][0-9]{1,6})?)?)?"
 _WHOLE_BITS = {"int": 32, "bigint": 64}
 
 
-def finite(number: Column) -> Column:
+def finite(number: str) -> str:
     """Null for NaN and infinities. Adding zero turns -0.0 into 0.0, so that both hash alike."""
-    return F.when(F.abs(number) < math.inf, number + 0.0)
+    return f"IF(abs({number}) < double('Infinity'), {number} + 0D, NULL)"
 
 
-def convert(value: Column, source: T.DataType, target: str) -> Column:
-    """Convert a value of type `source` to "int", "bigint", "double" or "timestamp_ntz"."""
+def convert(value: str, source: T.DataType, target: str) -> str:
+    """Convert a value of type `source` to "int", "bigint", "double", "timestamp_ntz" or "string"."""
+    if isinstance(source, T.NullType) or target == "string":
+        return f"CAST({value} AS {target})"
     if target == "timestamp_ntz":
         return _to_wall_clock(value, source)
     if target == "double":
@@ -30,35 +25,36 @@ def convert(value: Column, source: T.DataType, target: str) -> Column:
     return _to_whole(value, source, target)
 
 
-def _matching(text: Column, pattern: str) -> Column:
-    trimmed = F.trim(text)
-    return F.when(trimmed.rlike(pattern), trimmed)
+def _matching(text: str, pattern: str) -> str:
+    """The trimmed text if all of it matches. A closing "$" would let a last line break through."""
+    return f"IF(trim({text}) RLIKE '(?s)^{pattern}(?!.)', trim({text}), NULL)"
 
 
-def _to_double(value: Column, source: T.DataType) -> Column:
+def _to_double(value: str, source: T.DataType) -> str:
     if isinstance(source, T.StringType):
         value = _matching(value, _NUMBER)
-    return value.try_cast("double")
+    return f"try_cast({value} AS double)"
 
 
-def _to_whole(value: Column, source: T.DataType, target: str) -> Column:
+def _to_whole(value: str, source: T.DataType, target: str) -> str:
     """Truncate toward zero. A range test, as `try_cast` pays for an exception per overflow."""
     if source.simpleString() == target:
         return value
     limit = 2 ** (_WHOLE_BITS[target] - 1)
     if isinstance(source, T.IntegralType):
-        return F.when(value.between(-limit, limit - 1), value.cast(target))
-    number = _to_double(value, source)
-    return F.when((number > -limit - 1.0) & (number < float(limit)), number.cast(target))
+        fits = f"{value} >= {-limit} AND {value} <= {limit - 1}"
+    else:
+        value = _to_double(value, source)
+        fits = f"{value} > {-limit - 1}D AND {value} < {limit}D"
+    return f"IF({fits}, CAST({value} AS {target}), NULL)"
 
 
-def _to_wall_clock(value: Column, source: T.DataType) -> Column:
+def _to_wall_clock(value: str, source: T.DataType) -> str:
     if isinstance(source, T.TimestampNTZType):
         return value
     if isinstance(source, T.TimestampType):
         # A plain cast would use the session's zone; writers store wall-clock times as UTC.
-        epoch = F.lit("1970-01-01").cast("timestamp_ntz")
-        return F.timestamp_add("MICROSECOND", F.unix_micros(value), epoch)
+        return f"timestampadd(MICROSECOND, unix_micros({value}), TIMESTAMP_NTZ '1970-01-01')"
     if isinstance(source, T.StringType):
         value = _matching(value, _TIME)
-    return value.try_cast("timestamp_ntz")
+    return f"try_cast({value} AS timestamp_ntz)"

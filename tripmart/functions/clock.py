@@ -13,34 +13,45 @@ from tripmart.columns import DROPOFF, PICKUP
 
 SECOND = 1_000_000
 MINUTE = 60 * SECOND
-HOUR = 60 * MINUTE
 
 
 def midnight(day: date) -> Column:
-    return F.lit(day.isoformat()).cast("timestamp_ntz")
+    return F.expr(_midnight(day))
 
 
-def micros_between(earlier: Column, later: Column) -> Column:
-    return F.call_function("div", later - earlier, F.expr("INTERVAL '0.000001' SECOND"))
+def micros_between(earlier: str, later: str) -> Column:
+    return F.expr(_micros(earlier, later))
 
 
-def slot(time: Column, origin: date, length: int) -> Column:
+def micros_since(origin: date, time: str) -> Column:
+    return F.expr(_micros(_midnight(origin), time))
+
+
+def slot(time: str, origin: date, length: int) -> Column:
     """Number the stretches of `length` microseconds from `origin` on, starting at 0."""
-    return F.call_function("div", micros_between(midnight(origin), time), F.lit(length))
+    return F.expr(f"{_micros(_midnight(origin), time)} div {length}")
 
 
 def trip_seconds() -> Column:
-    return micros_between(F.col(PICKUP), F.col(DROPOFF)) / SECOND
+    return F.expr(f"{_micros(PICKUP, DROPOFF)} / {SECOND}")
 
 
 def trip_minutes() -> Column:
-    return micros_between(F.col(PICKUP), F.col(DROPOFF)) / MINUTE
+    return F.expr(f"{_micros(PICKUP, DROPOFF)} / {MINUTE}")
 
 
-def iso_weekday(time: Column) -> Column:
+def iso_weekday(time: str) -> Column:
     """1 for Monday to 7 for Sunday."""
     return F.weekday(time) + 1
 
 
-def is_weekend(time: Column) -> Column:
+def is_weekend(time: str) -> Column:
     return iso_weekday(time) >= 6
+
+
+def _midnight(day: date) -> str:
+    return f"TIMESTAMP_NTZ '{day.isoformat()}'"
+
+
+def _micros(earlier: str, later: str) -> str:
+    return f"(({later} - {earlier}) div INTERVAL '0.000001' SECOND)"

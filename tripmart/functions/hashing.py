@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 def row_hash(columns: Iterable[str]) -> Column:
     """A 64-bit hash. Spark's hash skips nulls, so each column's null flag is hashed with it."""
-    return F.xxhash64(*(part for name in columns for part in (F.isnull(name), F.col(name))))
+    return F.expr(f"xxhash64({', '.join(f'isnull({name}), {name}' for name in columns)})")
 
 
 def is_sampled(columns: Iterable[str], chance: float) -> Column:

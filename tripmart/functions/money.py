@@ -4,79 +4,96 @@ Adding doubles depends on row order, and a mean that should be exactly 10.075 ca
 side of the tie. Casting every row to a decimal is exact but slow, as it goes through text. So
 whole cents, which is nearly every amount, are added as integers and only the rest as decimals.
 Sums too large for a decimal fall back to doubles instead of failing or losing rows.
+
+A *total* is a struct of the `exact` and the `approximate` sum. It can be stored and merged.
 """
 
 from collections.abc import Sequence
-from decimal import Decimal
-from functools import reduce
-from operator import add, and_
 
-from pyspark.sql import Column, WindowSpec
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A bigint holds the cents of nine trillion amounts below this.
 _INTEGER_LIMIT = 10_000
-_DECIMAL_LIMIT = 1e19
+_DECIMAL_LIMIT = "1e19D"
 _PLACES = 18
 
 
-def _cents(amount: Column) -> Column:
-    return F.rint(amount * 100)
-
-
-def _is_whole_cents(amount: Column) -> Column:
-    return (_cents(amount) / 100 == amount) & (F.abs(amount) < _INTEGER_LIMIT)
+def total(amount: str) -> Column:
+    """Aggregate amounts to a total."""
+    return _total(*_sums(amount))
 
 
-def total(amount: Column, over: WindowSpec | None = None) -> Column:
-    """Aggregate amounts to a total, which can be stored, merged and turned into a sum or mean."""
-    whole = _is_whole_cents(amount)
-    sums = [
-        F.sum(F.when(whole, _cents(amount).cast("bigint"))),
-        F.try_sum(F.when(~whole, amount.try_cast(f"decimal(38,{_PLACES})"))),
-        F.sum(F.abs(amount)),
-        F.sum(amount),
-    ]
-    cents, rest, magnitude, approximate = sums if over is None else [s.over(over) for s in sums]
-    exact = F.zeroifnull(cents) * F.lit(Decimal("0.01")) + F.zeroifnull(rest)
-    return _total(F.when(magnitude < _DECIMAL_LIMIT, exact), approximate)
-
-
-def merge(totals: Column) -> Column:
+def merge(totals: str) -> Column:
     """Aggregate totals to their total."""
-    all_exact = F.count(totals["exact"]) == F.count(totals["approximate"])
-    return _total(F.when(all_exact, F.try_sum(totals["exact"])), F.sum(totals["approximate"]))
+    return _total(*_merged_sums(totals))
 
 
-def _total(exact: Column, approximate: Column) -> Column:
-    return F.struct(exact.alias("exact"), approximate.alias("approximate"))
+def exact_sum(amount: str) -> Column:
+    """Aggregate amounts to the double nearest to their sum; null without any."""
+    return _nearest_double(*_sums(amount))
 
 
-def value(of_total: Column) -> Column:
-    """The double nearest to a total; null for a total of no amounts."""
-    return F.coalesce(of_total["exact"].cast("double"), of_total["approximate"])
+def merged_sum(totals: str) -> Column:
+    """Aggregate totals to the double nearest to their sum."""
+    return _nearest_double(*_merged_sums(totals))
 
 
-def exact_sum(amount: Column) -> Column:
-    return value(total(amount))
+def exact_mean(amount: str, window: str = "") -> Column:
+    """Aggregate amounts to their mean, rounded half up to cents. `window` is an OVER clause."""
+    return _rounded_quotient(*_sums(amount, window), f"count({amount}) {window}")
 
 
-def rounded_mean(of_total: Column, count: Column) -> Column:
-    """A total divided by a count, rounded half up to two places."""
-    return F.coalesce(
-        F.round(F.try_divide(of_total["exact"], count), 2).cast("double"),
-        F.round(F.try_divide(of_total["approximate"], count), 2),
-    )
+def mean_of_total(of_total: str, count: str) -> Column:
+    """A total divided by a count, rounded half up to cents."""
+    return _rounded_quotient(f"{of_total}.exact", f"{of_total}.approximate", count)
 
 
-def row_sum(amounts: Sequence[Column], places: int = _PLACES) -> Column:
+def row_sum(amounts: Sequence[str], places: int = _PLACES) -> Column:
     """Add amounts of one row exactly, after rounding each to `places`, halves away from zero."""
-    decimal = f"decimal(37,{places})"
-    as_decimals = F.aggregate(
-        F.array(*amounts),
-        F.lit(0).cast(decimal),
-        lambda so_far, amount: (so_far + amount.try_cast(decimal)).try_cast(decimal),
-    )
-    return F.when(
-        reduce(and_, map(_is_whole_cents, amounts)), reduce(add, map(_cents, amounts)) / 100
-    ).otherwise(F.coalesce(as_decimals.cast("double"), reduce(add, amounts)))
+    decimal = f"decimal(37, {places})"
+    as_decimals = f"""aggregate(
+        array({", ".join(amounts)}),
+        CAST(0 AS {decimal}),
+        (so_far, amount) -> try_cast(so_far + try_cast(amount AS {decimal}) AS {decimal})
+    )"""
+    return F.expr(f"""
+        CASE WHEN {" AND ".join(map(_is_whole_cents, amounts))}
+             THEN ({" + ".join(map(_cents, amounts))}) / 100
+             ELSE coalesce(double({as_decimals}), {" + ".join(amounts)}) END
+    """)
+
+
+def _cents(amount: str) -> str:
+    return f"rint(({amount}) * 100D)"
+
+
+def _is_whole_cents(amount: str) -> str:
+    return f"({_cents(amount)} / 100 = ({amount}) AND abs(double({amount})) < {_INTEGER_LIMIT})"
+
+
+def _sums(amount: str, window: str = "") -> tuple[str, str]:
+    whole = _is_whole_cents(amount)
+    cents = f"sum(IF({whole}, bigint({_cents(amount)}), NULL)) {window}"
+    rest = f"try_sum(IF({whole}, NULL, try_cast({amount} AS decimal(38, {_PLACES})))) {window}"
+    fits = f"sum(abs(double({amount}))) {window} < {_DECIMAL_LIMIT}"
+    exact = f"IF({fits}, coalesce({cents}, 0) * 0.01BD + coalesce({rest}, 0), NULL)"
+    return exact, f"sum(double({amount})) {window}"
+
+
+def _merged_sums(totals: str) -> tuple[str, str]:
+    exact, approximate = f"{totals}.exact", f"{totals}.approximate"
+    all_exact = f"count({exact}) = count({approximate})"
+    return f"IF({all_exact}, try_sum({exact}), NULL)", f"sum({approximate})"
+
+
+def _total(exact: str, approximate: str) -> Column:
+    return F.expr(f"named_struct('exact', {exact}, 'approximate', {approximate})")
+
+
+def _nearest_double(exact: str, approximate: str) -> Column:
+    return F.expr(f"coalesce(double({exact}), {approximate})")
+
+
+def _rounded_quotient(exact: str, approximate: str, count: str) -> Column:
+    return _nearest_double(*(f"round(try_divide({s}, {count}), 2)" for s in (exact, approximate)))

@@ -1,8 +1,5 @@
-"""Access to raw columns, whose names may hold dots or backticks."""
+"""Access to raw columns, whose names may hold dots, spaces or backticks."""
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
 
-
-def raw_column(name: str) -> Column:
-    return F.col("`" + name.replace("`", "``") + "`")
+def quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"

@@ -8,6 +8,7 @@ from tripmart.config import STANDARD, RunConfig
 from tripmart.functions import labels
 from tripmart.functions.clock import trip_minutes
 from tripmart.models.features import clamp, log_band
+from tripmart.operators.cleaning import group_trips
 from tripmart.operators.peers import peer_scores
 from tripmart.plans.trips import read_passing
 from tripmart.sources.workspace import materialize
@@ -40,9 +41,8 @@ def trip_anomaly_scores(
     Where copies of a trip differ in distance or zones, the one with the greatest distance counts.
     """
     rows = read_passing(spark, source, config.for_metered(), TRIP | MILEAGE | ROUTE)
-    # The greatest struct is found by sorting, which is quickest with the most varied key first.
     silver = (
-        rows.groupBy(*dict.fromkeys([PICKUP, *TRIP, FLEET]))
+        group_trips(rows, [*TRIP, FLEET])
         .agg(F.max(F.struct(DISTANCE, *ROUTE)).alias("route"))
         .select(FLEET, *TRIP, "route.*", trip_minutes().alias("trip_minutes"))
     )

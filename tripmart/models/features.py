@@ -10,7 +10,7 @@ WEEKEND = "is_weekend"
 
 
 def with_time_of_week(trips: DataFrame) -> DataFrame:
-    return trips.withColumns({HOUR: F.hour(PICKUP), WEEKEND: is_weekend(F.col(PICKUP))})
+    return trips.withColumns({HOUR: F.hour(PICKUP), WEEKEND: is_weekend(PICKUP)})
 
 
 def log_band(size: Column, bands_per_doubling: int) -> Column:

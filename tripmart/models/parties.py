@@ -3,9 +3,20 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripmart.columns import FLEET, HOUR, MONTH, ORIGIN, PASSENGERS, PICKUP_ZONE, TRIP, TRIPS, VENDOR
+from tripmart.columns import (
+    FLEET,
+    HOUR,
+    MONTH,
+    ORIGIN,
+    PASSENGERS,
+    PICKUP_ZONE,
+    TRIP,
+    TRIPS,
+    VENDOR,
+)
 from tripmart.config import STANDARD, RunConfig
 from tripmart.models.features import WEEKEND, clamp, with_time_of_week
+from tripmart.operators.cleaning import group_trips
 from tripmart.operators.effects import Factor, fit_effects
 from tripmart.plans.trips import in_month, read_gold, read_passing
 from tripmart.sources.workspace import materialize
@@ -40,7 +51,7 @@ def all_fleet_passenger_estimate(
     zone. This assumes that at the same time and place, parties are alike in all fleets.
     """
     rows = read_passing(spark, source, config, TRIP | ORIGIN)
-    silver = rows.groupBy(FLEET, MONTH, *TRIP).agg(F.min(PICKUP_ZONE).alias(PICKUP_ZONE))
+    silver = group_trips(rows, [FLEET, MONTH, *TRIP]).agg(F.min(PICKUP_ZONE).alias(PICKUP_ZONE))
     party = F.when(F.col(PASSENGERS) > 0, F.col(PASSENGERS))
     groups = with_time_of_week(silver).groupBy(MONTH, WEEKEND, HOUR, PICKUP_ZONE)
     cells = materialize(

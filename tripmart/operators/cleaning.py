@@ -2,24 +2,44 @@
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from tripmart.columns import COPIES, FLEET, REASON
+from tripmart.columns import COPIES, FLEET, PICKUP, REASON
 from tripmart.functions.labels import count_label
 from tripmart.operators.rules import Rules, first_failure, passes
 from tripmart.sources.spines import fill_spine, fleet_spine
 
+PASSED = f"{REASON} IS NULL"
+
+
+def group_trips(rows: DataFrame, identity: Iterable[str]) -> GroupedData:
+    """Group the copies of each trip. They collapse before the shuffle, so none is a hot key.
+
+    An aggregation that outgrows memory sorts by its first key, so the most varied one leads.
+    """
+    return rows.groupBy(*sorted(identity, key=lambda name: name != PICKUP))
+
+
+def count_copies(rows: DataFrame) -> DataFrame:
+    """Each distinct row with its number of `copies`. Nulls compare equal."""
+    counted = group_trips(rows, rows.columns).agg(F.expr(f"count(*) AS {COPIES}"))
+    return counted.selectExpr(*rows.columns, COPIES)
+
+
+def deduplicate(rows: DataFrame) -> DataFrame:
+    return count_copies(rows).drop(COPIES)
+
 
 def clean(rows: DataFrame, rules: Rules) -> DataFrame:
-    """The distinct rows that pass. Copies collapse before the shuffle, so none is a hot key."""
-    return rows.where(passes(rules)).distinct()
+    """The distinct rows that pass."""
+    return deduplicate(rows.where(passes(rules)))
 
 
 def classify(rows: DataFrame, rules: Rules) -> DataFrame:
     """Add each row's reject reason, and blank the values of rejected rows so that they collapse."""
-    passed = F.col(REASON).isNull()
-    blanked = {name: F.when(passed, F.col(name)) for name in rows.columns if name != FLEET}
+    values = [name for name in rows.columns if name != FLEET]
+    blanked = {name: F.expr(f"IF({PASSED}, {name}, NULL)") for name in values}
     return rows.withColumn(REASON, first_failure(rules)).withColumns(blanked)
 
 
@@ -28,25 +48,24 @@ def tally(rows: DataFrame, rules: Rules) -> DataFrame:
 
     This one aggregation costs what `clean` does, and holds both the clean trips and the audit.
     """
-    classified = classify(rows, rules)
-    return classified.groupBy(classified.columns).agg(F.count("*").alias(COPIES))
+    return count_copies(classify(rows, rules))
 
 
 def clean_trips(tallied: DataFrame) -> DataFrame:
-    return tallied.where(F.col(REASON).isNull()).drop(REASON, COPIES)
+    return tallied.where(PASSED).drop(REASON, COPIES)
 
 
 def copies_where(condition: Column) -> Column:
     """Aggregate a tally to the number of raw rows that meet a condition."""
-    return F.zeroifnull(F.sum(F.when(condition, F.col(COPIES))))
+    return F.zeroifnull(F.sum(F.when(condition, F.expr(COPIES))))
 
 
 def audit(tallied: DataFrame, reasons: Iterable[str], fleets: Iterable[str]) -> DataFrame:
     """One row per fleet, in which raw rows equal the losses plus the clean rows."""
-    passed = F.col(REASON).isNull()
+    passed, reason = F.expr(PASSED), F.col(REASON)
     counts = tallied.groupBy(FLEET).agg(
         F.sum(COPIES).alias("raw_rows"),
-        *(copies_where(F.col(REASON) == reason).alias(reason) for reason in reasons),
+        *(copies_where(reason == name).alias(name) for name in reasons),
         (copies_where(passed) - F.count_if(passed)).alias("duplicates"),
         F.count_if(passed).alias("clean_rows"),
     )
@@ -56,12 +75,10 @@ def audit(tallied: DataFrame, reasons: Iterable[str], fleets: Iterable[str]) ->
 def audit_lines(audited: DataFrame) -> DataFrame:
     """An audit as numbered, formatted lines, one per fleet and count."""
     metrics = [name for name in audited.columns if name != FLEET]
-    lines = [
-        F.struct(
-            F.lit(number).alias("line_no"),
-            F.lit(metric).alias("metric"),
-            count_label(F.col(metric)).alias("count_label"),
-        )
-        for number, metric in enumerate(metrics, start=1)
-    ]
-    return audited.select(F.upper(FLEET).alias("fleet_label"), F.inline(F.array(lines)))
+    counts = F.map_from_arrays(F.lit(metrics), F.array(metrics))
+    return audited.select(FLEET, F.posexplode(counts).alias("index", "metric", "rows")).select(
+        F.upper(FLEET).alias("fleet_label"),
+        (F.col("index") + 1).alias("line_no"),
+        "metric",
+        count_label(F.col("rows")).alias("count_label"),
+    )

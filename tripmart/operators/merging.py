@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.columns import COPIES
+from tripmart.operators.cleaning import group_trips
 from tripmart.operators.stacking import union
 
 IS_STORED = "is_stored"
@@ -18,7 +19,7 @@ def match_stored(arriving: DataFrame, stored: DataFrame | None) -> DataFrame:
     sides = [arriving.withColumn(IS_STORED, F.lit(False))]
     if stored is not None:
         sides.append(stored.withColumn(IS_STORED, F.lit(True)))
-    groups = union(sides).groupBy(arriving.columns)
+    groups = group_trips(union(sides), arriving.columns)
     return groups.agg(
         F.count_if(~F.col(IS_STORED)).alias(COPIES), F.bool_or(IS_STORED).alias(IS_STORED)
     ).where(F.col(COPIES) > 0)

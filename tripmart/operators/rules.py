@@ -54,7 +54,7 @@ def first_failure(rules: Rules) -> Column:
 
 def has_plausible_distance() -> Column:
     """Other distances are meter faults. No layer drops them, but analyses of distance do."""
-    return (F.col(DISTANCE) > 0) & (F.col(DISTANCE) <= MAX_PLAUSIBLE_MILES)
+    return F.expr(f"{DISTANCE} > 0 AND {DISTANCE} <= {MAX_PLAUSIBLE_MILES}")
 
 
 def is_plausible_ride() -> Column:

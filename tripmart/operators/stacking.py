@@ -4,12 +4,12 @@ from collections import defaultdict
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tripmart.functions.casts import convert
-from tripmart.functions.names import raw_column
+from tripmart.functions.names import quoted
 
 _WHOLE_TYPES = [T.ByteType(), T.ShortType(), T.IntegerType(), T.LongType()]
 TIME_TYPES = (T.DateType, T.TimestampType, T.TimestampNTZType)
@@ -56,7 +56,7 @@ def stack(frames: Sequence[DataFrame]) -> DataFrame:
 def _widen(frame: DataFrame, types: dict[str, T.DataType]) -> DataFrame:
     own = {field.name.lower(): field.dataType for field in frame.schema}
     casts = {
-        name: _cast(raw_column(name), kind, types[name])
+        name: F.expr(_cast(quoted(name), kind, types[name]))
         for name, kind in own.items()
         if kind != types[name]
     }
@@ -65,9 +65,7 @@ def _widen(frame: DataFrame, types: dict[str, T.DataType]) -> DataFrame:
     return frame.withColumns(casts) if casts else frame
 
 
-def _cast(value: Column, source: T.DataType, target: T.DataType) -> Column:
-    if isinstance(source, T.NullType):
-        value = F.lit(None)
-    elif isinstance(source, TIME_TYPES):
+def _cast(value: str, source: T.DataType, target: T.DataType) -> str:
+    if isinstance(source, TIME_TYPES):
         value = convert(value, source, "timestamp_ntz")
-    return value.cast(target)
+    return f"CAST({value} AS {target.simpleString()})"

@@ -36,7 +36,7 @@ def upsert_mart(change: Change, mart: Mart, new_gold: DataFrame) -> DataFrame:
         parts.append(change.read(mart.name).select(mart.bucket, TOTAL, TRIPS))
     buckets = union(parts).groupBy(mart.bucket)
     totals = buckets.agg(
-        money.merge(F.col(TOTAL)).alias(TOTAL),
+        money.merge(TOTAL).alias(TOTAL),
         F.sum(TRIPS).alias(TRIPS),
         F.zeroifnull(F.sum(NEW_TRIPS)).alias(NEW_TRIPS),
     )

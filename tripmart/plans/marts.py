@@ -39,12 +39,11 @@ class Mart:
 
     def totals(self, gold: DataFrame) -> DataFrame:
         """The mart before division: exact totals, which later trips can be added to."""
-        total = money.total(F.col(self.measure).cast("double"))
         buckets = gold.where(self.covers()).groupBy(self.bucket)
-        return buckets.agg(total.alias(TOTAL), F.count("*").alias(TRIPS))
+        return buckets.agg(money.total(self.measure).alias(TOTAL), F.count("*").alias(TRIPS))
 
     def with_mean(self, totals: DataFrame) -> DataFrame:
-        return totals.withColumn(self.mean, money.rounded_mean(F.col(TOTAL), F.col(TRIPS)))
+        return totals.withColumn(self.mean, money.mean_of_total(TOTAL, TRIPS))
 
     def figures(self, table: DataFrame) -> DataFrame:
         """The mart's own three columns, in key order."""
@@ -108,9 +107,8 @@ def mart_values(trips: DataFrame, config: RunConfig) -> DataFrame:
 
 def mart_means(gold: DataFrame, config: RunConfig) -> DataFrame:
     """Both marts from a single pass, in the columns of `side_by_side`."""
-    mean = money.rounded_mean(money.total(F.col("value")), F.count("*"))
     buckets = mart_values(gold, config).groupBy("mart", "bucket")
-    return buckets.agg(mean.alias("avg_value"), F.count("*").alias(TRIPS))
+    return buckets.agg(money.exact_mean("value").alias("avg_value"), F.count("*").alias(TRIPS))
 
 
 def export_marts(gold: DataFrame, config: RunConfig = STANDARD) -> dict[str, pa.Table]:

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from tripmart.columns import FILE_NAME, FLEET, REASON, TRIP
 from tripmart.config import STANDARD, RunConfig
-from tripmart.functions.names import raw_column
+from tripmart.functions.names import quoted
+from tripmart.operators.cleaning import group_trips
 from tripmart.operators.rules import first_failure, passes, silver_rules
 from tripmart.operators.stacking import stack, union
 from tripmart.plans.stored import SILVER_TABLE, TRIP_PARTITIONS
@@ -42,7 +43,7 @@ def _placed_rows(deliveries: list[Delivery], fleet: str) -> DataFrame:
             if delivery.file.fleet == fleet
         ]
     )
-    raw = F.struct([raw_column(name) for name in bronze.columns if name not in added])
+    raw = F.struct([quoted(name) for name in bronze.columns if name not in added])
     typed = conformed_columns(bronze.schema, fleet)
     return bronze.select(*added, *typed, raw.alias(_raw_values(fleet)))
 
@@ -56,7 +57,8 @@ def _all_except(rows: DataFrame, kept: DataFrame) -> DataFrame:
     word, bit = F.shiftright(_POSITION, 6), (F.col(_POSITION) % 64).cast("int")
     mask = F.call_function("shiftleft", F.lit(1).cast("bigint"), bit)
     words = kept.groupBy(_PART, word.alias("word")).agg(F.bit_or(mask).alias("kept"))
-    marked = rows.withColumn("word", word).join(lookup_table(words, "kept"), [_PART, "word"], "left")
+    bitmap = lookup_table(words, "kept-places")
+    marked = rows.withColumn("word", word).join(bitmap, [_PART, "word"], "left")
     return marked.where(F.zeroifnull("kept").bitwiseAND(mask) == 0).drop("word", "kept")
 
 
@@ -79,7 +81,7 @@ def rejected_trips_quarantine(
     fleets = dict.fromkeys(delivery.file.fleet for delivery in deliveries)
     rows = union(_placed_rows(deliveries, fleet) for fleet in fleets)
 
-    trips = rows.where(passes(rules)).groupBy(*TRIP, FLEET)
+    trips = group_trips(rows.where(passes(rules)), [*TRIP, FLEET])
     first = trips.agg(F.min_by(_PART, _POSITION).alias(_PART), F.min(_POSITION).alias(_POSITION))
     kept = materialize(first, "first-copies")
     reason = F.coalesce(first_failure(rules), F.lit(DUPLICATE))
@@ -87,6 +89,6 @@ def rejected_trips_quarantine(
 
     store = Store(spark, location)
     with store.change() as change:
-        change.replace(SILVER_TABLE, with_month(kept.drop(_PART, _POSITION)), TRIP_PARTITIONS)
+        change.replace(SILVER_TABLE, with_month(kept.select(*TRIP, FLEET)), TRIP_PARTITIONS)
         change.replace(QUARANTINE_TABLE, rejected.drop(_PART, _POSITION), [FLEET])
     return store.read(QUARANTINE_TABLE).select(FILE_NAME, FLEET, *TRIP, REASON)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tripmart.columns import FILE_NAME, FLEET, MONTH, TRIP, TRIPS
 from tripmart.config import STANDARD, MonthlyFile, RunConfig
-from tripmart.operators.cleaning import clean
+from tripmart.operators.cleaning import clean, group_trips
 from tripmart.operators.merging import months_in
 from tripmart.operators.rules import passes, silver_rules
 from tripmart.operators.stacking import union
@@ -40,8 +40,9 @@ REISSUED_FILE = MonthlyFile("yellow", 2023, 3, "reissue")
 def store_tracked_silver(store: Store, source: str, config: RunConfig = STANDARD) -> None:
     """Store Silver with the files that hold each trip."""
     rows = read_rows_by_file(store.spark, source, config.selected_files)
-    trips = rows.where(passes(silver_rules(config))).groupBy(*TRIP, FLEET)
-    silver = with_month(trips.agg(F.bit_or(file_bit()).alias(HOLDERS)))
+    trips = group_trips(rows.where(passes(silver_rules(config))), [*TRIP, FLEET])
+    held = trips.agg(F.bit_or(file_bit()).alias(HOLDERS))
+    silver = with_month(held.select(*TRIP, FLEET, HOLDERS))
     with store.change() as change:
         change.replace(TRACKED_SILVER_TABLE, silver, TRIP_PARTITIONS)
 
@@ -89,7 +90,7 @@ def _compare_holders(
             {"before": holders, "after": holders.bitwiseAND(~bit)}
         ),
     ]
-    trips = union(sides).groupBy(*TRIP, FLEET, MONTH)
+    trips = group_trips(union(sides), [*TRIP, FLEET, MONTH])
     return trips.agg(F.bit_or("before").alias("before"), F.bit_or("after").alias("after"))
 
 

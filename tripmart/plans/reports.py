@@ -15,7 +15,6 @@ PREVIEW_ROWS = {REVENUE: 20, OCCUPANCY: 24}
 def label_revenue(mart: DataFrame) -> DataFrame:
     """Add labels, the peak month (the earliest on a tie) and the unweighted mean of the means."""
     mean, months = F.col("avg_total_amount"), whole_mart()
-    mean_of_means = money.rounded_mean(money.total(mean, months), F.count("*").over(months))
     return mart.select(
         MONTH,
         labels.month_label(F.col(MONTH)).alias("month_label"),
@@ -24,7 +23,7 @@ def label_revenue(mart: DataFrame) -> DataFrame:
         TRIPS,
         (F.row_number().over(months.orderBy(mean.desc(), MONTH)) == 1).alias("is_peak"),
         F.max(mean).over(months).alias("max_avg_amount"),
-        mean_of_means.alias("mean_of_means"),
+        money.exact_mean("avg_total_amount", "OVER ()").alias("mean_of_means"),
     ).orderBy(MONTH)
 
 

@@ -100,5 +100,5 @@ def layers_partitioned_write(
         F.min(PICKUP).alias("first_pickup"),
         F.max(PICKUP).alias("last_pickup"),
         F.sum(PASSENGERS).alias("passenger_sum"),
-        money.exact_sum(F.col(AMOUNT)).alias("amount_sum"),
+        money.exact_sum(AMOUNT).alias("amount_sum"),
     )

@@ -27,24 +27,24 @@ def text_trips_conform(
 def text_cast_failures(spark: SparkSession, source: str, feed: str = TEXT_FEED) -> DataFrame:
     """Count per column the text values that are null, blank, converted or lost in conversion."""
     judged = read_table(spark, source, feed).select(
-        *(_outcome(F.col(name), kind).alias(name) for name, kind in TRIP.items()),
+        *(_outcome(name, kind).alias(name) for name, kind in TRIP.items()),
         *(F.length(name).alias(f"{name}_length") for name in TRIP),
     )
     columns = [
         F.struct(
             F.lit(name).alias("column_name"),
-            *(F.count_if(F.col(name) == code).alias(label) for code, label in enumerate(_OUTCOMES)),
-            F.max(F.when(F.col(name) == _FAILED, F.col(f"{name}_length"))).alias("longest_failure"),
+            *(F.expr(f"count_if({name} = {no}) AS {label}") for no, label in enumerate(_OUTCOMES)),
+            F.expr(f"max({name}_length) FILTER (WHERE {name} = {_FAILED}) AS longest_failure"),
         )
         for name in TRIP
     ]
     return judged.agg(F.array(columns).alias("columns")).select(F.inline("columns"))
 
 
-def _outcome(text: Column, kind: str) -> Column:
-    return (
-        F.when(text.isNull(), _NULL)
-        .when(F.trim(text) == "", _BLANK)
-        .when(convert(text, T.StringType(), kind).isNotNull(), _CONVERTED)
-        .otherwise(_FAILED)
-    )
+def _outcome(text: str, kind: str) -> Column:
+    return F.expr(f"""
+        CASE WHEN {text} IS NULL THEN {_NULL}
+             WHEN trim({text}) = '' THEN {_BLANK}
+             WHEN {convert(text, T.StringType(), kind)} IS NOT NULL THEN {_CONVERTED}
+             ELSE {_FAILED} END
+    """)

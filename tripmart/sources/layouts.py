@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 
 from tripmart.columns import DROPOFF, FLEET, PICKUP, TIMES, TRIP, Schema
 from tripmart.functions.casts import convert
-from tripmart.functions.names import raw_column
+from tripmart.functions.names import quoted
 
 # Each layout's prefix of the pickup and dropoff columns, in order of preference.
 LAYOUTS = {"tpep": "tpep_", "lpep": "lpep_", "unprefixed": ""}
@@ -42,7 +42,7 @@ def conformed_columns(raw: T.StructType, fleet: str, schema: Schema = TRIP) -> l
             raise UnknownLayoutError(
                 f"source '{fleet}' has none of the columns {_SOURCE_NAMES[time]}, only {raw.names}"
             )
-    typed = [_typed(source_fields(raw, name), kind).alias(name) for name, kind in schema.items()]
+    typed = [_typed(source_fields(raw, name), kind, name) for name, kind in schema.items()]
     return [*typed, F.lit(fleet).alias(FLEET)]
 
 
@@ -51,6 +51,6 @@ def conform(raw: DataFrame, fleet: str, schema: Schema = TRIP) -> DataFrame:
     return raw.select(conformed_columns(raw.schema, fleet, schema))
 
 
-def _typed(fields: list[T.StructField], kind: str) -> Column:
-    values = [convert(raw_column(field.name), field.dataType, kind) for field in fields]
-    return F.coalesce(*values) if values else F.lit(None).cast(kind)
+def _typed(fields: list[T.StructField], kind: str, name: str) -> Column:
+    values = [convert(quoted(field.name), field.dataType, kind) for field in fields]
+    return F.expr(f"coalesce({', '.join([*values, f'CAST(NULL AS {kind})'])}) AS {quoted(name)}")
