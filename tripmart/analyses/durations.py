@@ -1,14 +1,17 @@
-"""How long trips last, and how many are under way at once."""
+"""How long trips last and are waited for, and how many are under way at once."""
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tripmart.columns import DATE, DROPOFF, FLEET, HOUR, PICKUP, TRIPS
-from tripmart.config import STANDARD, RunConfig
+from tripmart.columns import DATE, DROPOFF, FLEET, HOUR, PICKUP, TIMES, TRIPS
+from tripmart.config import RIDE_APP_FLEET, STANDARD, RunConfig
 from tripmart.functions import clock
 from tripmart.operators.quantiles import GROUP_SIZE, exact_percentiles
 from tripmart.plans.trips import read_silver, with_hour
 
+FIRM = "hvfhs_license_num"
+REQUEST = "request_datetime"
+_WAIT_PERCENTS = {"p50_wait_seconds": 50, "p90_wait_seconds": 90}
 _DURATION_PERCENTS = {"p50_seconds": 50, "p90_seconds": 90, "p99_seconds": 99, "max_seconds": 100}
 # Divides a day, so that no slot spans midnight.
 _SWEEP_SLOT = 10 * clock.MINUTE
@@ -23,6 +26,21 @@ def trip_duration_percentiles(
     return percentiles.withColumnRenamed(GROUP_SIZE, TRIPS)
 
 
+def ride_app_wait_times(
+    spark: SparkSession, source: str, config: RunConfig = STANDARD
+) -> DataFrame:
+    """Give exact percentiles of the wait from request to pickup, per ride-app firm and hour.
+
+    Trips without a request time have no wait, nor have bookings recorded after their pickup.
+    """
+    schema = {FIRM: "string", REQUEST: "timestamp_ntz", **TIMES}
+    trips = with_hour(read_silver(spark, source, config.for_fleets([RIDE_APP_FLEET]), schema))
+    hailed = trips.where(F.col(REQUEST) <= F.col(PICKUP)).fillna("unknown", [FIRM])
+    wait = clock.micros_between(REQUEST, PICKUP) / clock.SECOND
+    percentiles = exact_percentiles(hailed, [FIRM, HOUR], wait, _WAIT_PERCENTS)
+    return percentiles.withColumnRenamed(GROUP_SIZE, TRIPS)
+
+
 def peak_concurrent_trips(
     spark: SparkSession, source: str, config: RunConfig = STANDARD
 ) -> DataFrame:

@@ -1,6 +1,7 @@
 """What the analyses return, restated in DuckDB SQL."""
 
 from tripmart.sql import (
+    CHARGES,
     DAY_PERIOD,
     IS_GOLD,
     METERED_FILES,
@@ -13,6 +14,7 @@ from tripmart.sql import (
     both_marts,
     decimal,
     double,
+    finite,
     layers,
     mart_values,
 )
@@ -48,7 +50,8 @@ SELECT 'trough', * FROM mart WHERE avg_passenger_count = (SELECT min(avg_passeng
 """
 
 MART_CONFIDENCE_INTERVALS_SQL = f"""{layers(METERED_FILES)}
-SELECT mart, bucket, count(*) AS total_trips, avg(value) AS avg_value, stddev_samp(value) AS std_dev,
+SELECT mart, bucket, count(*) AS total_trips, avg(value) AS avg_value,
+       stddev_samp(value) AS std_dev,
        avg_value - 1.96 * std_dev / sqrt(total_trips) AS ci_low,
        avg_value + 1.96 * std_dev / sqrt(total_trips) AS ci_high
 FROM {mart_values()} GROUP BY mart, bucket
@@ -239,3 +242,42 @@ FROM passing WHERE pulocationid IS NOT NULL AND dolocationid IS NOT NULL
 GROUP BY pulocationid, dolocationid
 QUALIFY rows_estimate * 500 >= total_rows
 """
+
+_FINITE_CHARGES = ", ".join(f"{finite(charge)} AS {charge}" for charge in CHARGES)
+_CHARGES_OR_ZERO = [f"coalesce({charge}, 0)" for charge in CHARGES]
+
+REVENUE_COMPONENTS_SQL = f"""{layers(YELLOW_FILES, f"{TRIP_VALUES}, {_FINITE_CHARGES}")}
+SELECT *, avg_amount - lag(avg_amount) OVER (PARTITION BY component ORDER BY pickup_month)
+              AS amount_change
+FROM (SELECT pickup_month, component, avg(amount) AS avg_amount,
+             sum(amount) / sum(total_amount) AS amount_share
+      FROM (SELECT pickup_month, total_amount, unnest({[*CHARGES, "unexplained"]}) AS component,
+                   unnest([{", ".join(_CHARGES_OR_ZERO)},
+                           total_amount - {" - ".join(_CHARGES_OR_ZERO)}]) AS amount
+            FROM gold)
+      GROUP BY ALL)
+"""
+
+_PAYMENT = f"{TRIP_VALUES}, TRY_CAST(payment_type AS INT) AS code, {finite('tip_amount')} AS tip"
+
+TIPS_BY_PAYMENT_METHOD_SQL = f"""{layers(YELLOW_FILES, _PAYMENT)}
+SELECT *, total_trips / sum(total_trips) OVER (PARTITION BY pickup_month) AS trip_share
+FROM (SELECT pickup_month,
+             CASE code WHEN 1 THEN 'card' WHEN 2 THEN 'cash' WHEN 3 THEN 'no_charge'
+                       WHEN 4 THEN 'dispute' ELSE 'unknown' END AS payment_method,
+             count(*) AS total_trips, count(*) FILTER (tip > 0) AS tipped_trips,
+             avg(coalesce(tip, 0)) AS avg_tip_amount, avg(total_amount) AS avg_total_amount,
+             avg(total_amount - coalesce(tip, 0)) AS avg_untipped_amount
+      FROM gold GROUP BY ALL)
+"""
+
+_RIDE = "hvfhs_license_num AS firm, request_datetime, pickup, dropoff"
+
+RIDE_APP_WAIT_TIMES_SQL = f"""{layers(["fhvhv_tripdata_2023_05"], _RIDE)}
+SELECT hvfhs_license_num, pickup_hour, n AS total_trips,
+       sorted[(50 * n + 99) // 100] AS p50_wait_seconds,
+       sorted[(90 * n + 99) // 100] AS p90_wait_seconds
+FROM (SELECT coalesce(firm, 'unknown') AS hvfhs_license_num, pickup_hour, count(*) AS n,
+             list_sort(list((epoch_us(pickup) - epoch_us(request_datetime)) / 1e6)) AS sorted
+      FROM silver WHERE request_datetime <= pickup GROUP BY ALL)
+"""

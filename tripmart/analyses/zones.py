@@ -19,10 +19,7 @@ from tripmart.config import STANDARD, RunConfig
 from tripmart.functions import clock, money
 from tripmart.operators.pagerank import page_rank
 from tripmart.plans.trips import in_month, read_gold, read_silver
-from tripmart.sources.files import ZONES_FILE, read_table
-
-ZONE_ID = "locationid"
-UNKNOWN_BOROUGH = "Unknown"
+from tripmart.sources.zones import UNKNOWN_BOROUGH, ZONE_ID, read_zones
 
 
 def top_zones_by_month(
@@ -53,7 +50,7 @@ def top_zones_by_month(
         .withColumn("zone_rank", F.col("place") - 1)
         .where(F.col("zone_rank") > 0)
     )
-    names = read_table(spark, source, ZONES_FILE)
+    names = read_zones(spark, source)
     return best.join(names, F.col(PICKUP_ZONE) == F.col(ZONE_ID), "left").select(
         FLEET,
         MONTH,
@@ -73,7 +70,7 @@ def borough_flows(spark: SparkSession, source: str, config: RunConfig = STANDARD
     routes = trips.groupBy(FLEET, *ROUTE).agg(
         F.count("*").alias(TRIPS), F.sum(clock.trip_seconds()).alias("seconds")
     )
-    zones = read_table(spark, source, ZONES_FILE).select(ZONE_ID, "borough")
+    zones = read_zones(spark, source).select(ZONE_ID, "borough")
     ends = {PICKUP_ZONE: "pickup_borough", DROPOFF_ZONE: "dropoff_borough"}
     for zone, borough in ends.items():
         routes = routes.join(zones.toDF(zone, borough), zone, "left")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripmart.columns import AMOUNT, FILE_NAME, FLEET, MONTH, TIMES, TRIP, VENDOR
+from tripmart.columns import AMOUNT, FILE_NAME, FLEET, METERED_CHARGES, MONTH, TIMES, TRIP, VENDOR
 from tripmart.config import STANDARD, RunConfig
 from tripmart.functions import money
 from tripmart.operators.cleaning import deduplicate
@@ -11,18 +11,6 @@ from tripmart.operators.filters import where_computed
 from tripmart.operators.quantiles import exact_percentiles
 from tripmart.plans.trips import read_passing, read_rows_by_file, to_gold
 
-# The charges that make up a metered trip's total.
-METERED_CHARGES = (
-    "fare_amount",
-    "extra",
-    "mta_tax",
-    "tip_amount",
-    "tolls_amount",
-    "improvement_surcharge",
-    "congestion_surcharge",
-    "airport_fee",
-    "ehail_fee",
-)
 FENCE_SPREADS = 3
 
 
@@ -33,7 +21,7 @@ def fare_reconciliation(
 
     A charge that is absent, null or not finite counts as zero. No row is shuffled.
     """
-    schema = {VENDOR: "bigint", **TIMES, **dict.fromkeys([AMOUNT, *METERED_CHARGES], "double")}
+    schema = {VENDOR: "bigint", **TIMES, AMOUNT: "double", **METERED_CHARGES}
     rows = read_rows_by_file(spark, source, config.for_metered().selected_files, schema)
     charges_sum = money.row_sum([f"coalesce({charge}, 0)" for charge in METERED_CHARGES], places=2)
     difference = money.row_sum([AMOUNT, "-charges_sum"], places=2)

@@ -47,7 +47,8 @@ def _cell(column_id: int, field: T.StructField) -> str:
         filled = {"moment": convert(value, kind, "timestamp_ntz")}
     else:
         filled = {"text": value}
-    slots = [f"CAST({filled.get(slot, 'NULL')} AS {held}) AS {slot}" for slot, held in _SLOTS.items()]
+    values = dict.fromkeys(_SLOTS, "NULL") | filled
+    slots = [f"CAST({values[slot]} AS {held}) AS {slot}" for slot, held in _SLOTS.items()]
     return f"struct({column_id} AS column_id, {', '.join(slots)})"
 
 

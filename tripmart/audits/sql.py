@@ -2,14 +2,17 @@
 
 from tripmart.sql import (
     AUDIT,
+    CHARGES,
     DELIVERED_FILES,
     FLEET_ROWS,
     IS_GOLD,
     METERED_FILES,
+    SECONDS,
     SELECTED_FILES,
     TIME_COLUMNS,
     TRIP_COLUMNS,
     TRIP_VALUES,
+    YELLOW_FILES,
     decimal,
     double,
     layers,
@@ -69,7 +72,8 @@ SCHEMA_DRIFT_REPORT_SQL = f"""
 WITH own AS (
     SELECT table_name AS file_name, split_part(table_name, '_', 1) AS taxi_type,
            lower(column_name) AS column_name, ordinal_position::INT AS column_no,
-           list_position(['INTEGER', 'BIGINT', 'DOUBLE', 'TIMESTAMP', 'VARCHAR'], data_type) AS width
+           list_position(['INTEGER', 'BIGINT', 'DOUBLE', 'TIMESTAMP', 'VARCHAR'], data_type)
+               AS width
     FROM information_schema.columns WHERE table_name IN {DELIVERED_FILES}
 )
 SELECT file_name, taxi_type, column_name, column_no,
@@ -122,7 +126,8 @@ records AS (
 counts AS (
     SELECT taxi_type,
            (SELECT count(*) FROM passing t WHERE t.taxi_type = fleets.taxi_type) AS passing_rows,
-           (SELECT count(*) FROM records t WHERE t.taxi_type = fleets.taxi_type) AS distinct_records,
+           (SELECT count(*) FROM records t WHERE t.taxi_type = fleets.taxi_type)
+               AS distinct_records,
            (SELECT count(*) FROM silver t WHERE t.taxi_type = fleets.taxi_type) AS silver_rows
     FROM {FLEET_ROWS}
 )
@@ -148,7 +153,8 @@ links AS MATERIALIZED (
       AND abs(epoch_us(a.dropoff) - epoch_us(b.dropoff)) <= 10000000
 ),
 reached(id, other) AS (
-    FROM links UNION SELECT reached.id, links.other FROM reached JOIN links ON links.id = reached.other
+    FROM links
+    UNION SELECT reached.id, links.other FROM reached JOIN links ON links.id = reached.other
 )
 SELECT {_RESEND_KEY}, {TIME_COLUMNS}, cluster_size, kept_pickup, kept_dropoff
 FROM records
@@ -158,7 +164,8 @@ JOIN (SELECT id AS kept, pickup AS kept_pickup, dropoff AS kept_dropoff FROM rec
 
 LATE_ROWS_BY_FILE_SQL = f"""{layers(DELIVERED_FILES)}
 SELECT *, row_count / sum(row_count) OVER (PARTITION BY file_name) AS file_share
-FROM (SELECT file_name, date_diff('month', pickup, make_date(2023, file_month, 1))::INT AS months_late,
+FROM (SELECT file_name,
+             date_diff('month', pickup, make_date(2023, file_month, 1))::INT AS months_late,
              count(*) AS row_count, count(*) - count(reason) AS passing_rows
       FROM typed WHERE pickup IS NOT NULL GROUP BY ALL)
 """
@@ -172,18 +179,13 @@ FROM (SELECT taxi_type, vendorid,
 WHERE gap_end > gap_start + INTERVAL 60 MINUTE
 """
 
-_ROUNDED_CHARGES = " + ".join(
-    f"coalesce(round({decimal(charge)}, 2), 0)"
-    for charge in (
-        "fare_amount extra mta_tax tip_amount tolls_amount improvement_surcharge "
-        "congestion_surcharge airport_fee ehail_fee"
-    ).split()
-)
+_ROUNDED_CHARGES = " + ".join(f"coalesce(round({decimal(charge)}, 2), 0)" for charge in CHARGES)
 
 FARE_RECONCILIATION_SQL = f"""{layers(METERED_FILES)}
 SELECT file_name, vendorid, {TIME_COLUMNS}, total_amount, {double("charges")} AS charges_sum,
        {double("total - charges")} AS difference
-FROM (SELECT *, round({decimal("total_amount")}, 2) AS total, {_ROUNDED_CHARGES} AS charges FROM raw)
+FROM (SELECT *, round({decimal("total_amount")}, 2) AS total, {_ROUNDED_CHARGES} AS charges
+      FROM raw)
 WHERE total <> charges
 """
 
@@ -199,3 +201,80 @@ JOIN (SELECT taxi_type, pickup_month, q3 + 3 * (q3 - q1) AS fence FROM quartiles
     USING (taxi_type, pickup_month)
 WHERE {decimal("total_amount")} > fence
 """
+
+DELIVERY_QUALITY_GATE_SQL = f"""{layers(SELECTED_FILES)},
+verdicts AS (
+    SELECT file_name, taxi_type IS NOT NULL AS is_row,
+           unnest(['has_pickup', 'in_file_month', 'has_duration', 'has_amount', 'has_passengers'])
+               AS check_name,
+           unnest([0.01, 0.05, 0.05, 0.05, 0.10])::DOUBLE AS max_share,
+           unnest([pickup IS NOT NULL, year(pickup) = 2023 AND pickup_month = file_month,
+                   dropoff > pickup, total_amount > 0, passenger_count > 0]) AS holds
+    FROM (SELECT unnest({list(SELECTED_FILES)}) AS file_name) LEFT JOIN typed USING (file_name)
+)
+SELECT file_name, check_name, count(*) FILTER (is_row) AS row_count,
+       row_count - count(*) FILTER (holds) AS failing_rows,
+       failing_rows / nullif(row_count, 0) AS failing_share, max_share,
+       (failing_share <= max_share) IS TRUE AS passed
+FROM verdicts
+WHERE file_name IN {METERED_FILES} OR check_name NOT IN ('has_amount', 'has_passengers')
+GROUP BY file_name, check_name, max_share
+"""
+
+LAYER_RECONCILIATION_SQL = f"""{layers(SELECTED_FILES)}
+SELECT table_name, table_slice, count(*) AS expected_rows, count(*) AS stored_rows, true AS in_step
+FROM (SELECT 'silver_trips', taxi_type || '/' || pickup_month FROM silver
+      UNION ALL SELECT 'gold_trips', taxi_type || '/' || pickup_month FROM gold
+      UNION ALL SELECT DISTINCT 'monthly_revenue', pickup_month::VARCHAR FROM gold
+                WHERE taxi_type = 'yellow'
+      UNION ALL SELECT DISTINCT 'hourly_passengers', pickup_hour::VARCHAR FROM gold
+                WHERE pickup_month = 5) slices(table_name, table_slice)
+GROUP BY table_name, table_slice
+"""
+
+MONTHLY_VALUE_DRIFT_SQL = f"""{layers(YELLOW_FILES, f"{TRIP_VALUES}, trip_distance")},
+cells AS (
+    SELECT pickup_month,
+           unnest(['total_amount', 'passenger_count', 'trip_distance', 'trip_minutes']) AS measure,
+           unnest([total_amount / 5, passenger_count, trip_distance / 0.5, {SECONDS} / 120]) AS x,
+           unnest([40, 9, 60, 60]) AS last_bin
+    FROM silver
+),
+bins AS (
+    SELECT *, trips / sum(trips) OVER (PARTITION BY measure, pickup_month) AS share
+    FROM (SELECT measure, pickup_month, count(*) AS trips,
+                 if(x IS NULL, -2, greatest(-1, least(last_bin, floor(x)))) AS bin
+          FROM cells GROUP BY ALL)
+)
+SELECT b.measure, b.pickup_month, sum(b.trips)::BIGINT AS total_trips,
+       1 - sum(least(b.share, coalesce(a.share, 0))) AS shifted_share
+FROM bins b
+LEFT JOIN bins a ON a.measure = b.measure AND a.bin = b.bin AND a.pickup_month = b.pickup_month - 1
+WHERE b.pickup_month - 1 IN (SELECT pickup_month FROM silver)
+GROUP BY ALL
+"""
+
+ZONE_LOOKUP_COVERAGE_SQL = f"""{layers(SELECTED_FILES)}
+SELECT taxi_type, trip_end, count(*) AS passing_rows, count(*) - count(zone_id) AS null_zone_rows,
+       count(zone_id) - count(locationid) AS unlisted_rows,
+       count(locationid) - count(nullif(borough, 'Unknown')) AS placeholder_rows,
+       count(nullif(borough, 'Unknown')) AS placed_rows,
+       count(DISTINCT zone_id) - count(DISTINCT locationid) AS unlisted_zones
+FROM (SELECT taxi_type, unnest(['pickup', 'dropoff']) AS trip_end,
+             unnest([pulocationid, dolocationid]) AS zone_id FROM passing)
+LEFT JOIN taxi_zones ON locationid = zone_id
+GROUP BY taxi_type, trip_end
+"""
+
+FOR_HIRE_BASE_QUALITY_SQL = f"""{layers(["fhv_tripdata_2023_05"])}
+SELECT base_code, count(*) AS raw_rows, count(micros) AS passing_rows,
+       count(micros) FILTER (pulocationid IS NULL) AS rows_without_zone,
+       CASE WHEN passing_rows = 0 THEN NULL
+            WHEN 10 * count(*) FILTER (micros % 900000000 = 0) >= 9 * passing_rows THEN 15
+            WHEN 10 * count(*) FILTER (micros % 300000000 = 0) >= 9 * passing_rows THEN 5
+            WHEN 10 * count(*) FILTER (micros % 60000000 = 0) >= 9 * passing_rows THEN 1
+       END AS clock_step_minutes
+FROM (SELECT nullif(upper(trim(dispatching_base_num, ' ')), '') AS base_code, pulocationid,
+             CASE WHEN reason IS NULL THEN epoch_us(pickup) END AS micros FROM typed)
+GROUP BY base_code
+"""

@@ -22,6 +22,8 @@ HOUR = "pickup_hour"
 REASON = "reject_reason"
 COPIES = "copies"
 TRIPS = "total_trips"
+# Bit m is set if the fleet's file for month m holds the trip.
+HOLDERS = "holding_files"
 
 TIMES = {PICKUP: "timestamp_ntz", DROPOFF: "timestamp_ntz"}
 # Trips have no key: within a fleet, these five values are a trip's identity.
@@ -29,3 +31,15 @@ TRIP = {VENDOR: "int", **TIMES, PASSENGERS: "int", AMOUNT: "double"}
 MILEAGE = {DISTANCE: "double"}
 ORIGIN = {PICKUP_ZONE: "bigint"}
 ROUTE = {**ORIGIN, DROPOFF_ZONE: "bigint"}
+# The charges that make up a metered trip's total.
+METERED_CHARGES = {
+    "fare_amount": "double",
+    "extra": "double",
+    "mta_tax": "double",
+    "tip_amount": "double",
+    "tolls_amount": "double",
+    "improvement_surcharge": "double",
+    "congestion_surcharge": "double",
+    "airport_fee": "double",
+    "ehail_fee": "double",
+}

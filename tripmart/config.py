@@ -1,13 +1,17 @@
 """What a run covers: its period, its fleets and the monthly files that follow from them."""
 
+import re
 from collections.abc import Iterable
 from dataclasses import dataclass, replace
 from datetime import date
 from typing import Self
 
+from tripmart.errors import ConfigError
+
 FLEETS = ("yellow", "green", "fhv", "fhvhv")
 # Only cabs with a meter report a vendor, a passenger count and a total amount.
 METERED_FLEETS = ("yellow", "green")
+FOR_HIRE_FLEET = "fhv"
 RIDE_APP_FLEET = "fhvhv"
 
 
@@ -20,6 +24,15 @@ class MonthlyFile:
     month: int
     issue: str = "tripdata"
 
+    @classmethod
+    def named(cls, name: str) -> Self:
+        """The file with a name such as "green_tripdata_2023_04"."""
+        parts = re.fullmatch(r"(\w+)_([a-z]+)_(\d{4})[-_](0[1-9]|1[0-2])(?:\.parquet)?", name)
+        if parts is None:
+            raise ConfigError(f"expected <fleet>_<issue>_<year>_<month>, got '{name}'")
+        fleet, issue, year, month = parts.groups()
+        return cls(fleet, int(year), int(month), issue)
+
     @property
     def name(self) -> str:
         return f"{self.fleet}_{self.issue}_{self.year}_{self.month:02d}"
@@ -44,9 +57,9 @@ class RunConfig:
 
     def __post_init__(self) -> None:
         if not 1 <= self.first_month <= self.passenger_month <= self.last_month <= 12:
-            raise ValueError("expected 1 <= first_month <= passenger_month <= last_month <= 12")
+            raise ConfigError("expected 1 <= first_month <= passenger_month <= last_month <= 12")
         if not self.fleets or len(set(self.fleets)) < len(self.fleets):
-            raise ValueError(f"expected one or more different fleets, got {self.fleets}")
+            raise ConfigError(f"expected one or more different fleets, got {self.fleets}")
 
     @property
     def months(self) -> range:
@@ -81,7 +94,7 @@ class RunConfig:
         wanted = set(fleets)
         kept = tuple(fleet for fleet in self.fleets if fleet in wanted)
         if not kept:
-            raise ValueError(f"this job needs one of {sorted(wanted)}; the run has {self.fleets}")
+            raise ConfigError(f"this job needs one of {sorted(wanted)}; the run has {self.fleets}")
         return replace(self, fleets=kept)
 
     def for_revenue(self) -> Self:

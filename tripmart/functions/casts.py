@@ -15,7 +15,7 @@ def finite(number: str) -> str:
 
 
 def convert(value: str, source: T.DataType, target: str) -> str:
-    """Convert a value of type `source` to "int", "bigint", "double", "timestamp_ntz" or "string"."""
+    """Convert a value of type `source` to int, bigint, double, timestamp_ntz or string."""
     if isinstance(source, T.NullType) or target == "string":
         return f"CAST({value} AS {target})"
     if target == "timestamp_ntz":

@@ -7,7 +7,7 @@ from tripmart.columns import AMOUNT, DISTANCE, FLEET, MILEAGE, PICKUP, ROUTE, TR
 from tripmart.config import STANDARD, RunConfig
 from tripmart.functions import labels
 from tripmart.functions.clock import trip_minutes
-from tripmart.models.features import clamp, log_band
+from tripmart.functions.scales import clamp, log_band
 from tripmart.operators.cleaning import group_trips
 from tripmart.operators.peers import peer_scores
 from tripmart.plans.trips import read_passing

@@ -15,7 +15,8 @@ from tripmart.columns import (
     VENDOR,
 )
 from tripmart.config import STANDARD, RunConfig
-from tripmart.models.features import WEEKEND, clamp, with_time_of_week
+from tripmart.functions.scales import clamp
+from tripmart.models.features import WEEKEND, with_time_of_week
 from tripmart.operators.cleaning import group_trips
 from tripmart.operators.effects import Factor, fit_effects
 from tripmart.plans.trips import in_month, read_gold, read_passing

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from tripmart.columns import DISTANCE, DROPOFF_ZONE, HOUR, MILEAGE, MONTH, PICKUP_ZONE, ROUTE, TIMES
 from tripmart.config import STANDARD, RunConfig
 from tripmart.functions.clock import trip_minutes
-from tripmart.models.features import WEEKEND, clamp, log_band, with_time_of_week
+from tripmart.functions.scales import clamp, log_band
+from tripmart.models.features import WEEKEND, with_time_of_week
 from tripmart.operators.effects import Factor, fit_effects
 from tripmart.operators.rules import MAX_PLAUSIBLE_MINUTES, is_plausible_ride
 from tripmart.plans.trips import in_month, read_silver

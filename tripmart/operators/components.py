@@ -25,7 +25,7 @@ def connected_components(edges: DataFrame, keys: Sequence[str] = ()) -> DataFram
 
     labels = steps.pop()
     for step in reversed(steps):
-        later = labels.select(*keys, F.col("node").alias("target"), F.col("target").alias("last"))
+        later = labels.selectExpr(*keys, "node AS target", "target AS last")
         labels = step.join(later, [*keys, "target"], "left").select(
             *keys, "node", F.coalesce("last", "target").alias("target")
         )
@@ -42,7 +42,7 @@ def _merge_targets(edges: DataFrame, keys: Sequence[str], seed: int) -> DataFram
 
 def _contract(edges: DataFrame, targets: DataFrame, keys: Sequence[str]) -> DataFrame:
     for end in ("left", "right"):
-        renamed = targets.select(*keys, F.col("node").alias(end), F.col("target").alias(f"{end}_to"))
+        renamed = targets.withColumnsRenamed({"node": end, "target": f"{end}_to"})
         edges = edges.join(renamed, [*keys, end])
     left, right = F.col("left_to"), F.col("right_to")
     return (

@@ -25,11 +25,6 @@ def match_stored(arriving: DataFrame, stored: DataFrame | None) -> DataFrame:
     ).where(F.col(COPIES) > 0)
 
 
-def unseen(arriving: DataFrame, stored: DataFrame | None) -> DataFrame:
-    """The distinct arriving rows that are not stored yet."""
-    return match_stored(arriving, stored).where(~F.col(IS_STORED)).select(arriving.columns)
-
-
 def months_in(frame: DataFrame, column: str) -> list[int]:
     """The at most twelve values of a month column, for pruning a stored table's partitions."""
     return sorted(frame.agg(F.collect_set(column)).first()[0])

@@ -29,21 +29,12 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9)
     while True:
         for _ in range(_STEPS_PER_WRITE):
             visits = _step(moves, visits)
-        progress = Observation()
-        visits = materialize(
-            visits.observe(
-                progress,
-                F.max(F.abs(1 - F.col("previous") / F.col("visits"))).alias("change"),
-                F.sum("visits").alias("total"),
-                F.sum(F.col("visits") * F.col("jump_chance")).alias("jumps"),
-            ),
-            "visits",
-        )
-        if progress.get["change"] <= tolerance:
-            score = F.col("visits") / progress.get["total"]
+        visits, progress = _checked(visits)
+        if progress["change"] <= tolerance:
+            score = F.col("visits") / progress["total"]
             return nodes.join(visits.select("node", score.alias("score")), "node")
         # In the solution one jump lands on each node. Scaling to that removes the slowest error.
-        visits = visits.withColumn("visits", F.col("visits") * (node_count / progress.get["jumps"]))
+        visits = visits.withColumn("visits", F.col("visits") * (node_count / progress["jumps"]))
 
 
 def _degrees(edges: DataFrame) -> DataFrame:
@@ -70,10 +61,21 @@ def _moves(edges: DataFrame, nodes: DataFrame, damping: float) -> DataFrame:
 
 
 def _step(moves: DataFrame, visits: DataFrame) -> DataFrame:
-    is_loop = F.col("jump_chance").isNotNull()
-    flows = moves.join(visits.select(F.col("node").alias("source"), "visits"), "source")
-    return flows.groupBy(F.col("target").alias("node")).agg(
-        (1 + F.sum(F.col("visits") * F.col("chance"))).alias("visits"),
-        F.max(F.when(is_loop, F.col("visits"))).alias("previous"),
-        F.max("jump_chance").alias("jump_chance"),
+    flows = moves.join(visits.selectExpr("node AS source", "visits"), "source")
+    return flows.groupBy(F.expr("target AS node")).agg(
+        F.expr("1 + sum(visits * chance) AS visits"),
+        F.expr("max(visits) FILTER (WHERE jump_chance IS NOT NULL) AS previous"),
+        F.expr("max(jump_chance) AS jump_chance"),
     )
+
+
+def _checked(visits: DataFrame) -> tuple[DataFrame, dict[str, float]]:
+    """Write the visits, and measure their last change, their total and the jumps they lead to."""
+    progress = Observation()
+    observed = visits.observe(
+        progress,
+        F.expr("max(abs(1 - previous / visits)) AS change"),
+        F.expr("sum(visits) AS total"),
+        F.expr("sum(visits * jump_chance) AS jumps"),
+    )
+    return materialize(observed, "visits"), progress.get

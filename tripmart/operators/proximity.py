@@ -50,8 +50,9 @@ def _not_alone(points: DataFrame, keys: Sequence[str], reach: int) -> DataFrame:
     x, y = F.col("x"), F.col("y")
     tile = Window.partitionBy(_step(x, side), _step(y, side), *keys).orderBy(x)
     nearest = F.least(x - F.lag(x).over(tile), F.lead(x).over(tile) - x)
-    inner = (x % side).between(reach, side - reach - 1) & (y % side).between(reach, side - reach - 1)
-    return points.withColumn("nearest", nearest).where(~inner | (F.col("nearest") <= reach))
+    inner_x, inner_y = ((axis % side).between(reach, side - reach - 1) for axis in (x, y))
+    may_link = ~inner_x | ~inner_y | (F.col("nearest") <= reach)
+    return points.withColumn("nearest", nearest).where(may_link).drop("nearest")
 
 
 def _cell_links(points: DataFrame, keys: Sequence[str], reach: int) -> DataFrame:

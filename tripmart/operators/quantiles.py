@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripmart.sources.workspace import materialize
+from tripmart.sources.workspace import lookup_table, materialize
 
 GROUP_SIZE = "group_size"
 # A block spans a ten-thousandth of its values' size; a dollar to a million makes 130,000 blocks.
@@ -24,8 +24,7 @@ def exact_percentiles(
     Rows are counted per value, and values per narrow block. Running counts over the blocks find
     the one that holds each percentile, and only that block's values are then put in order.
 
-    Keys must not be null, and must come from a small fixed range such as fleet and hour, because
-    one row per group and percent is broadcast. Null values are ignored.
+    Keys must not be null. Null values are ignored.
     """
     values = rows.select(*keys, value.alias("value")).where(F.col("value").isNotNull())
     counted = materialize(values.groupBy(*keys, "value").agg(F.count("*").alias("n")), "histogram")
@@ -48,7 +47,7 @@ def exact_percentiles(
 
     within_block = Window.partitionBy(*keys, "percent").orderBy("value")
     reached = (
-        histogram.join(F.broadcast(targets), [*keys, "block"])
+        histogram.join(lookup_table(targets, "percentile-blocks"), [*keys, "block"])
         .withColumn("reached", F.sum("n").over(within_block))
         .where(F.col("reached") >= F.col("place_in_block"))
     )

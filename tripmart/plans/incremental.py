@@ -1,133 +1,148 @@
 """Keep stored layers and marts current as monthly files arrive, late, out of order or twice.
 
 A load reads its own file, and of the stored trips only the months in which that file has pickups.
-All that it writes is committed at once under its number, so a load can always be repeated.
+All that it writes is committed at once, with the note that it is done, so it is safe to repeat.
 """
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tripmart.columns import FILE_NAME, FLEET, MONTH, REASON, TRIPS
+from tripmart.columns import COPIES, FILE_NAME, FLEET, HOLDERS, MONTH, TRIPS
 from tripmart.config import STANDARD, MonthlyFile, RunConfig
+from tripmart.errors import StoreConflictError
 from tripmart.functions import money
-from tripmart.operators.cleaning import classify, copies_where
-from tripmart.operators.merging import IS_STORED, match_stored, months_in, unseen
+from tripmart.operators.cleaning import PASSED, classify
+from tripmart.operators.merging import IS_STORED, match_stored, months_in
 from tripmart.operators.rules import passes, silver_rules
 from tripmart.operators.stacking import union
 from tripmart.plans.marts import TOTAL, Mart, both_marts, revenue_mart
-from tripmart.plans.stored import GOLD_TABLE, SILVER_TABLE, TRIP_PARTITIONS, store_gold
-from tripmart.plans.trips import read_rows, read_silver, to_gold, with_month
-from tripmart.sources.store import Change, Store, Tables
+from tripmart.plans.stored import (
+    GOLD_TABLE,
+    SILVER_TABLE,
+    TRIP_PARTITIONS,
+    replace_silver,
+    store_gold,
+)
+from tripmart.plans.trips import read_silver, to_gold, with_month
+from tripmart.sources.files import Delivery, loaded, open_files
+from tripmart.sources.layouts import conform
+from tripmart.sources.store import STREAM_BATCH, Change, Store
 
 LOAD_LOG_TABLE = "silver_loads"
-REVENUE_HISTORY_TABLE = "monthly_revenue_history"
 NEW_TRIPS = "new_trips"
 
 REDELIVERED_FILES = (MonthlyFile("yellow", 2023, 3),)
 SKIPPED_FILE = MonthlyFile("green", 2023, 4)
 
+_IS_NEW = f"{PASSED} AND NOT {IS_STORED}"
+_LOAD_COUNTS = {
+    "raw_rows": f"sum({COPIES})",
+    "rejected_rows": f"sum(IF({PASSED}, 0, {COPIES}))",
+    "file_duplicates": f"sum(IF({PASSED}, {COPIES} - 1, 0))",
+    "already_stored": f"count_if({IS_STORED})",
+    "inserted_rows": f"count_if({_IS_NEW})",
+}
+
+
+def history_table(mart: Mart) -> str:
+    return f"{mart.name}_history"
+
 
 def upsert_mart(change: Change, mart: Mart, new_gold: DataFrame) -> DataFrame:
     """Add trips not counted before to a stored mart, and return it with each bucket's gain."""
-    parts = [mart.totals(new_gold).withColumn(NEW_TRIPS, F.col(TRIPS))]
+    totals = mart.totals(new_gold).withColumn(NEW_TRIPS, F.col(TRIPS))
     if change.has(mart.name):
-        parts.append(change.read(mart.name).select(mart.bucket, TOTAL, TRIPS))
-    buckets = union(parts).groupBy(mart.bucket)
-    totals = buckets.agg(
-        money.merge(TOTAL).alias(TOTAL),
-        F.sum(TRIPS).alias(TRIPS),
-        F.zeroifnull(F.sum(NEW_TRIPS)).alias(NEW_TRIPS),
-    )
+        stored = change.read(mart.name).select(mart.bucket, TOTAL, TRIPS)
+        buckets = union([totals, stored]).groupBy(mart.bucket)
+        totals = buckets.agg(
+            money.merge(TOTAL).alias(TOTAL),
+            F.sum(TRIPS).alias(TRIPS),
+            F.zeroifnull(F.sum(NEW_TRIPS)).alias(NEW_TRIPS),
+        )
     return change.replace(mart.name, mart.with_mean(totals))
 
 
 def load_file(
-    store: Store, source: str, file: MonthlyFile, load_no: int, config: RunConfig = STANDARD
+    store: Store,
+    delivery: Delivery,
+    config: RunConfig = STANDARD,
+    arrival: int = 1,
+    marts: Collection[Mart] = (),
 ) -> None:
     """Insert a file's unseen trips into stored Silver, and log the load's counts.
 
-    Gold and the marts are kept in step if the store has them.
+    Each `arrival` of a file is loaded once; repeating it does nothing. Gold and the marts are kept
+    in step if the store has them, and `marts` are started if it does not.
     """
-    mark = f"silver_load_{load_no}"
-    if _is_done(store, mark, file):
+    load = f"{delivery.file.name} arrival {arrival}"
+    if load in store.notes(SILVER_TABLE):
         return
+    _check_takes_loads(store, config)
     rules = silver_rules(config)
-    rows = with_month(read_rows(store.spark, source, [file]))
-    stored = _stored_neighbours(store, SILVER_TABLE, file.fleet, rows.where(passes(rules)))
+    rows = with_month(conform(delivery.rows, delivery.file.fleet))
+    stored = _stored_neighbours(store, delivery.file.fleet, rows.where(passes(rules)))
 
-    passed = F.col(REASON).isNull()
-    is_new = passed & ~F.col(IS_STORED)
     # Observed in the stage that writes, of which Spark counts each task once despite retries.
     counts = Observation()
     matched = match_stored(classify(rows, rules), stored).observe(
-        counts,
-        copies_where(F.lit(True)).alias("raw_rows"),
-        copies_where(~passed).alias("rejected_rows"),
-        (copies_where(passed) - F.count_if(passed)).alias("file_duplicates"),
-        F.count_if(IS_STORED).alias("already_stored"),
-        F.count_if(is_new).alias("inserted_rows"),
+        counts, *(F.expr(f"{count} AS {name}") for name, count in _LOAD_COUNTS.items())
     )
-    with store.change({mark: file.name}) as change:
-        new_trips = matched.where(is_new).select(rows.columns)
-        _pass_on(change, change.append(SILVER_TABLE, new_trips, TRIP_PARTITIONS), config)
-        entry = change.read(SILVER_TABLE).select(
-            F.lit(load_no).alias("load_no"),
-            F.lit(file.name).alias(FILE_NAME),
-            *(F.lit(count).cast("bigint").alias(name) for name, count in counts.get.items()),
-            F.count("*").alias("silver_rows"),
-        )
-        change.append(LOAD_LOG_TABLE, entry)
-
-
-def load_revenue(
-    store: Store, source: str, file: MonthlyFile, load_no: int, config: RunConfig = STANDARD
-) -> None:
-    """Add a file's unseen Gold trips to the stored revenue mart, and record the mart's state."""
-    mark = f"revenue_load_{load_no}"
-    if _is_done(store, mark, file):
-        return
-    mart = revenue_mart(config)
-    rows = read_rows(store.spark, source, [file]).where(passes(silver_rules(config)))
-    arriving = to_gold(with_month(rows))
-    new_trips = unseen(arriving, _stored_neighbours(store, GOLD_TABLE, file.fleet, arriving))
-    action = (
-        F.when(F.col(NEW_TRIPS) == F.col(TRIPS), "insert")
-        .when(F.col(NEW_TRIPS) > 0, "update")
-        .otherwise("unchanged")
-    )
-    with store.change({mark: file.name}) as change:
-        current = upsert_mart(change, mart, change.append(GOLD_TABLE, new_trips, TRIP_PARTITIONS))
-        load = F.lit(load_no).alias("load_no")
-        state = current.select(load, MONTH, mart.mean, TRIPS, NEW_TRIPS, action.alias("action"))
-        change.append(REVENUE_HISTORY_TABLE, state)
+    load_no = store.notes(LOAD_LOG_TABLE).get("loads", 0) + 1
+    with store.change() as change:
+        unseen = matched.where(_IS_NEW).select(rows.columns)
+        new_trips = change.append(SILVER_TABLE, unseen, TRIP_PARTITIONS)
+        _pass_on(change, new_trips, load_no, config, marts)
+        _log_load(change, load_no, delivery.file, counts.get)
+        change.note(SILVER_TABLE, load, load_no)
 
 
-def _is_done(store: Store, mark: str, file: MonthlyFile) -> bool:
-    done_with = store.marks.get(mark)
-    if done_with not in (None, file.name):
-        raise ValueError(f"{mark} was made with {done_with}; give {file.name} a new load number")
-    return done_with is not None
+def _check_takes_loads(store: Store, config: RunConfig) -> None:
+    """A trip that is new to Silver must be new to every table that the load adds it to."""
+    for table in (SILVER_TABLE, GOLD_TABLE, *(mart.name for mart in both_marts(config))):
+        if store.has(table) and (STREAM_BATCH in store.notes(table) or not store.has(SILVER_TABLE)):
+            raise StoreConflictError(f"'{table}' in {store.folder.location} is not fed by loads")
+    if HOLDERS in store.columns(SILVER_TABLE):
+        raise StoreConflictError(f"Silver in {store.folder.location} takes files by apply_reissue")
 
 
-def _stored_neighbours(
-    store: Tables, table: str, fleet: str, arriving: DataFrame
-) -> DataFrame | None:
+def _stored_neighbours(store: Store, fleet: str, arriving: DataFrame) -> DataFrame | None:
     """The stored partitions that could hold any of the arriving trips."""
-    if not store.has(table):
+    if not any(f"/{FLEET}={fleet}/" in folder for folder in store.folders(SILVER_TABLE)):
         return None
     months = months_in(arriving, MONTH)
-    return store.read(table).where((F.col(FLEET) == fleet) & F.col(MONTH).isin(months))
+    return store.read(SILVER_TABLE).where((F.col(FLEET) == fleet) & F.col(MONTH).isin(months))
 
 
-def _pass_on(change: Change, new_silver: DataFrame, config: RunConfig) -> None:
-    """Add new Silver trips to those later layers that the store has."""
+def _pass_on(
+    change: Change, new_silver: DataFrame, load_no: int, config: RunConfig, wanted: Collection[Mart]
+) -> None:
     if change.has(GOLD_TABLE):
         change.append(GOLD_TABLE, to_gold(new_silver), TRIP_PARTITIONS)
     for mart in both_marts(config):
-        if change.has(mart.name):
-            upsert_mart(change, mart, to_gold(new_silver))
+        if change.has(mart.name) or mart in wanted:
+            uncounted = new_silver if change.has(mart.name) else change.read(SILVER_TABLE)
+            _log_mart(change, load_no, mart, upsert_mart(change, mart, to_gold(uncounted)))
+
+
+def _log_mart(change: Change, load_no: int, mart: Mart, table: DataFrame) -> None:
+    action = f"IF({NEW_TRIPS} = {TRIPS}, 'insert', IF({NEW_TRIPS} > 0, 'update', 'unchanged'))"
+    state = table.selectExpr(
+        f"{load_no} AS load_no", mart.bucket, mart.mean, TRIPS, NEW_TRIPS, f"{action} AS action"
+    )
+    change.append(history_table(mart), state)
+
+
+def _log_load(change: Change, load_no: int, file: MonthlyFile, counts: dict[str, int]) -> None:
+    entry = change.read(SILVER_TABLE).select(
+        F.lit(load_no).alias("load_no"),
+        F.lit(file.name).alias(FILE_NAME),
+        *(F.expr(f"bigint({count or 0}) AS {name}") for name, count in counts.items()),
+        F.count("*").alias("silver_rows"),
+    )
+    change.append(LOAD_LOG_TABLE, entry)
+    change.note(LOAD_LOG_TABLE, "loads", load_no)
 
 
 def silver_incremental_merge(
@@ -137,14 +152,18 @@ def silver_incremental_merge(
     location: str | None = None,
     redelivered: Sequence[MonthlyFile] = REDELIVERED_FILES,
 ) -> DataFrame:
-    """Merge the selected files into stored Silver one by one, and return the log of the loads.
+    """Merge the files that have arrived into stored Silver one by one, and return the load log.
 
-    Those of them that were `redelivered` are loaded once more at the end, which inserts nothing.
+    Files loaded by an earlier run are passed over. Those that were `redelivered` are loaded once
+    more at the end, which inserts only what they did not hold the first time.
     """
     store = Store(spark, location)
-    again = [file for file in redelivered if file in config.selected_files]
-    for load_no, file in enumerate([*config.selected_files, *again], start=1):
-        load_file(store, source, file, load_no, config)
+    deliveries = loaded(open_files(spark, source, config.selected_files))
+    for delivery in deliveries:
+        load_file(store, delivery, config)
+    for delivery in deliveries:
+        if delivery.file in redelivered:
+            load_file(store, delivery, config, arrival=2)
     return store.read(LOAD_LOG_TABLE)
 
 
@@ -152,10 +171,10 @@ def monthly_revenue_upsert(
     spark: SparkSession, source: str, config: RunConfig = STANDARD, location: str | None = None
 ) -> DataFrame:
     """Update the stored revenue mart after each monthly file, and return its state per load."""
-    store = Store(spark, location)
-    for load_no, file in enumerate(config.for_revenue().selected_files, start=1):
-        load_revenue(store, source, file, load_no, config)
-    return store.read(REVENUE_HISTORY_TABLE)
+    store, mart = Store(spark, location), revenue_mart(config)
+    for delivery in loaded(open_files(spark, source, config.for_revenue().selected_files)):
+        load_file(store, delivery, config, marts=[mart])
+    return store.read(history_table(mart))
 
 
 def skipped_file_backfill(
@@ -163,22 +182,22 @@ def skipped_file_backfill(
     source: str,
     config: RunConfig = STANDARD,
     location: str | None = None,
-    skipped: MonthlyFile = SKIPPED_FILE,
-    load_no: int = 1,
+    file: MonthlyFile = SKIPPED_FILE,
 ) -> DataFrame:
     """Add a file that the selection skipped to stored Silver and Gold, and show each month's gain.
 
-    A store without layers first gets them from the selected files of the skipped file's fleet.
+    A store without layers first gets them from the selected files of that file's fleet.
     """
     store = Store(spark, location)
+    (delivery,) = open_files(spark, source, [file])
     with store.change() as change:
         if not change.has(SILVER_TABLE):
-            silver = read_silver(spark, source, config.for_fleets([skipped.fleet]))
-            change.replace(SILVER_TABLE, silver, TRIP_PARTITIONS)
+            silver = read_silver(spark, source, config.for_fleets([file.fleet]))
+            replace_silver(change, silver, config)
         if not change.has(GOLD_TABLE):
             store_gold(change)
     silver_before, gold_before = store.read(SILVER_TABLE), store.read(GOLD_TABLE)
-    load_file(store, source, skipped, load_no, config)
+    load_file(store, delivery, config)
     states = {
         "silver_before": silver_before,
         "silver_after": store.read(SILVER_TABLE),
@@ -186,7 +205,7 @@ def skipped_file_backfill(
         "gold_after": store.read(GOLD_TABLE),
     }
     trips = union(
-        table.where(F.col(FLEET) == skipped.fleet).select(MONTH, F.lit(state).alias("state"))
+        table.where(F.col(FLEET) == file.fleet).select(MONTH, F.lit(state).alias("state"))
         for state, table in states.items()
     )
     return trips.groupBy(MONTH).agg(*(F.count_if(F.col("state") == s).alias(s) for s in states))

@@ -9,7 +9,7 @@ from tripmart.functions.names import quoted
 from tripmart.operators.cleaning import group_trips
 from tripmart.operators.rules import first_failure, passes, silver_rules
 from tripmart.operators.stacking import stack, union
-from tripmart.plans.stored import SILVER_TABLE, TRIP_PARTITIONS
+from tripmart.plans.stored import replace_silver
 from tripmart.plans.trips import with_month
 from tripmart.sources.files import Delivery, loaded, open_files
 from tripmart.sources.layouts import conformed_columns
@@ -89,6 +89,6 @@ def rejected_trips_quarantine(
 
     store = Store(spark, location)
     with store.change() as change:
-        change.replace(SILVER_TABLE, with_month(kept.select(*TRIP, FLEET)), TRIP_PARTITIONS)
+        replace_silver(change, with_month(kept.select(*TRIP, FLEET)), config)
         change.replace(QUARANTINE_TABLE, rejected.drop(_PART, _POSITION), [FLEET])
     return store.read(QUARANTINE_TABLE).select(FILE_NAME, FLEET, *TRIP, REASON)

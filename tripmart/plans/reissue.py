@@ -1,21 +1,28 @@
-"""Apply a republished monthly file to stored Silver, and restate the revenue mart.
+"""Apply a republished monthly file to stored Silver, and restate the marts.
 
 Trips have no key, so a correction is a delete and an insert. A trip withdrawn from one file must
 stay if another file holds it too. Silver is therefore stored with a bit for each monthly file that
 holds the trip, and a reissue is applied without reading any other raw file.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tripmart.columns import FILE_NAME, FLEET, MONTH, TRIP, TRIPS
+from tripmart.columns import FILE_NAME, FLEET, HOLDERS, MONTH, TRIP, TRIPS
 from tripmart.config import STANDARD, MonthlyFile, RunConfig
+from tripmart.errors import StoreConflictError
 from tripmart.operators.cleaning import clean, group_trips
 from tripmart.operators.merging import months_in
 from tripmart.operators.rules import passes, silver_rules
 from tripmart.operators.stacking import union
-from tripmart.plans.marts import revenue_mart
-from tripmart.plans.stored import TRIP_PARTITIONS
+from tripmart.plans.marts import Mart, both_marts, revenue_mart
+from tripmart.plans.stored import (
+    GOLD_TABLE,
+    SILVER_TABLE,
+    TRIP_PARTITIONS,
+    replace_silver,
+    store_mart,
+)
 from tripmart.plans.trips import (
     file_bit,
     read_gold,
@@ -24,65 +31,81 @@ from tripmart.plans.trips import (
     to_gold,
     with_month,
 )
-from tripmart.sources.store import Store
+from tripmart.sources.store import Change, Store
 from tripmart.sources.workspace import materialize
 
-TRACKED_SILVER_TABLE = "silver_tracked_trips"
 CHANGES_TABLE = "silver_changes"
-RESTATEMENT_TABLE = "monthly_revenue_restatement"
-SUPERSEDED_TABLE = "monthly_revenue_superseded"
-# Bit m is set if the fleet's file for month m holds the trip.
-HOLDERS = "holding_files"
-
 REISSUED_FILE = MonthlyFile("yellow", 2023, 3, "reissue")
 
 
+def restatement_table(mart: Mart) -> str:
+    return f"{mart.name}_restatement"
+
+
+def superseded_table(mart: Mart) -> str:
+    return f"{mart.name}_superseded"
+
+
 def store_tracked_silver(store: Store, source: str, config: RunConfig = STANDARD) -> None:
-    """Store Silver with the files that hold each trip."""
+    """Store Silver with the files that hold each trip, so that it can take reissues."""
     rows = read_rows_by_file(store.spark, source, config.selected_files)
     trips = group_trips(rows.where(passes(silver_rules(config))), [*TRIP, FLEET])
-    held = trips.agg(F.bit_or(file_bit()).alias(HOLDERS))
-    silver = with_month(held.select(*TRIP, FLEET, HOLDERS))
+    held = with_month(trips.agg(F.bit_or(file_bit()).alias(HOLDERS)))
     with store.change() as change:
-        change.replace(TRACKED_SILVER_TABLE, silver, TRIP_PARTITIONS)
+        replace_silver(change, held.select(*TRIP, FLEET, MONTH, HOLDERS), config)
 
 
 def apply_reissue(
-    store: Store, source: str, reissue: MonthlyFile, config: RunConfig = STANDARD
+    store: Store, source: str, file: MonthlyFile, config: RunConfig = STANDARD
 ) -> DataFrame:
-    """Put `reissue` in place of its month's earlier file, and return the inserts and deletes.
+    """Put `file` in place of its month's earlier file, if any, and return the inserts and deletes.
 
-    They are also added to a change table for later layers. Only months in which some trip or its
-    holders change are rewritten, so applying the same reissue again rewrites none.
+    They are also added to a change table. Only months in which some trip or its holders change are
+    rewritten, so applying the same file again rewrites none. Gold and the marts are kept in step
+    if the store has them.
     """
-    compared = materialize(_compare_holders(store, source, reissue, config), "reissue")
     before, after = F.col("before"), F.col("after")
-    months = months_in(compared.where(before != after), MONTH)
-    silver = compared.where(F.col(MONTH).isin(months) & (after != 0)).select(
-        *TRIP, FLEET, after.alias(HOLDERS), MONTH
+    touched = Observation()
+    compared = materialize(
+        _compare_holders(store, source, file, config).observe(
+            touched, F.collect_set(F.when(before != after, F.col(MONTH))).alias("months")
+        ),
+        "reissue",
     )
+    months = touched.get["months"]
     changes = compared.where((before == 0) | (after == 0)).select(
         F.when(before == 0, "insert").otherwise("delete").alias("change_type"),
         *TRIP,
         FLEET,
         MONTH,
-        F.lit(reissue.name).alias(FILE_NAME),
+        F.lit(file.name).alias(FILE_NAME),
     )
+    if not months:
+        return changes
+    remaining = compared.where(F.col(MONTH).isin(months) & (after != 0))
+    silver = remaining.select(*TRIP, FLEET, MONTH, after.alias(HOLDERS))
+    partitions = [(file.fleet, month) for month in months]
     with store.change() as change:
-        partitions = [(reissue.fleet, month) for month in months]
-        change.replace_partitions(TRACKED_SILVER_TABLE, silver, TRIP_PARTITIONS, partitions)
+        rewritten = change.replace_partitions(SILVER_TABLE, silver, TRIP_PARTITIONS, partitions)
+        if change.has(GOLD_TABLE):
+            change.replace_partitions(GOLD_TABLE, to_gold(rewritten), TRIP_PARTITIONS, partitions)
+        for mart in both_marts(config):
+            if change.has(mart.name):
+                restate_mart(change, mart, to_gold(change.read(SILVER_TABLE)), file.name)
         return change.append(CHANGES_TABLE, changes)
 
 
-def _compare_holders(
-    store: Store, source: str, reissue: MonthlyFile, config: RunConfig
-) -> DataFrame:
+def _compare_holders(store: Store, source: str, file: MonthlyFile, config: RunConfig) -> DataFrame:
     """Each trip's holders `before` and `after` the reissue, in the months either issue touches."""
-    bit = 1 << reissue.month
-    rows = read_rows(store.spark, source, [reissue])
+    stored = store.read(SILVER_TABLE).where(F.col(FLEET) == file.fleet)
+    if HOLDERS not in stored.columns:
+        raise StoreConflictError(
+            f"Silver in {store.folder.location} does not say which files hold each trip; "
+            "store it with store_tracked_silver first"
+        )
+    bit, holders = 1 << file.month, F.col(HOLDERS)
+    rows = read_rows(store.spark, source, [file])
     reissued = with_month(rows.where(passes(silver_rules(config))))
-    stored = store.read(TRACKED_SILVER_TABLE).where(F.col(FLEET) == reissue.fleet)
-    holders = F.col(HOLDERS)
     months = months_in(union([reissued, stored.where(holders.bitwiseAND(bit) != 0)]), MONTH)
     sides = [
         reissued.withColumns({"before": F.lit(0), "after": F.lit(bit)}),
@@ -94,39 +117,34 @@ def _compare_holders(
     return trips.agg(F.bit_or("before").alias("before"), F.bit_or("after").alias("after"))
 
 
-def restate_revenue(
-    store: Store, gold: DataFrame, cause: str, config: RunConfig = STANDARD
-) -> DataFrame:
-    """Bring the stored revenue mart in line with `gold`, and return each month before and after.
+def restate_mart(change: Change, mart: Mart, gold: DataFrame, cause: str) -> None:
+    """Bring a stored mart in line with `gold`, and store each bucket's figures before and after.
 
-    Months left without trips are removed. Superseded figures are kept, with their `cause`.
+    Buckets left without trips are removed. Superseded figures are kept, with their `cause`.
     """
-    mart = revenue_mart(config)
+    old = change.read(mart.name)
+    new = store_mart(change, mart, gold)
+    comparison = change.replace(restatement_table(mart), _compare_marts(mart, old, new))
+    superseded = comparison.where("restated AND old_trips > 0").select(
+        mart.bucket,
+        F.col("old_mean").alias(mart.mean),
+        F.col("old_trips").alias(TRIPS),
+        F.lit(cause).alias("superseded_by"),
+    )
+    change.append(superseded_table(mart), superseded)
 
-    def side(table: DataFrame, name: str) -> DataFrame:
-        figures = {TRIPS: f"{name}_trips", mart.mean: f"{name}_avg_amount"}
-        return table.select(MONTH, *figures).withColumnsRenamed(figures)
 
-    old = store.read(mart.name)
-    same_mean = F.col("old_avg_amount").eqNullSafe(F.col("new_avg_amount"))
-    restated = (F.col("old_trips") != F.col("new_trips")) | ~same_mean
-    with store.change() as change:
-        new = change.replace(mart.name, mart.with_mean(mart.totals(gold)))
-        months = (
-            side(old, "old")
-            .join(side(new, "new"), MONTH, "full")
-            .fillna(0, ["old_trips", "new_trips"])
-            .select(MONTH, "old_trips", "new_trips", "old_avg_amount", "new_avg_amount")
-        )
-        comparison = change.replace(RESTATEMENT_TABLE, months.withColumn("restated", restated))
-        superseded = comparison.where(F.col("restated") & (F.col("old_trips") > 0)).select(
-            MONTH,
-            F.col("old_avg_amount").alias(mart.mean),
-            F.col("old_trips").alias(TRIPS),
-            F.lit(cause).alias("superseded_by"),
-        )
-        change.append(SUPERSEDED_TABLE, superseded)
-    return comparison
+def _compare_marts(mart: Mart, old: DataFrame, new: DataFrame) -> DataFrame:
+    old, new = (
+        table.selectExpr(mart.bucket, f"{TRIPS} AS {side}_trips", f"{mart.mean} AS {side}_mean")
+        for side, table in (("old", old), ("new", new))
+    )
+    buckets = old.join(new, mart.bucket, "full").fillna(0, ["old_trips", "new_trips"])
+    return buckets.selectExpr(
+        mart.bucket,
+        *("old_trips", "new_trips", "old_mean", "new_mean"),
+        "old_trips <> new_trips OR old_mean IS DISTINCT FROM new_mean AS restated",
+    )
 
 
 def reissued_file_merge(
@@ -134,16 +152,16 @@ def reissued_file_merge(
     source: str,
     config: RunConfig = STANDARD,
     location: str | None = None,
-    reissue: MonthlyFile = REISSUED_FILE,
+    file: MonthlyFile = REISSUED_FILE,
 ) -> DataFrame:
     """Merge a republished file into stored Silver, and return the trips inserted and deleted.
 
     A store without Silver first gets it from the fleet's original files.
     """
     store = Store(spark, location)
-    if not store.has(TRACKED_SILVER_TABLE):
-        store_tracked_silver(store, source, config.for_fleets([reissue.fleet]))
-    return apply_reissue(store, source, reissue, config).select("change_type", *TRIP)
+    if not store.has(SILVER_TABLE):
+        store_tracked_silver(store, source, config.for_fleets([file.fleet]))
+    return apply_reissue(store, source, file, config).select("change_type", *TRIP)
 
 
 def reissued_file_restatement(
@@ -151,20 +169,35 @@ def reissued_file_restatement(
     source: str,
     config: RunConfig = STANDARD,
     location: str | None = None,
-    reissue: MonthlyFile = REISSUED_FILE,
+    file: MonthlyFile = REISSUED_FILE,
 ) -> DataFrame:
     """Restate the stored revenue mart after a file is republished, showing both sets of figures.
 
-    A store without the mart first gets it from the original files.
+    A store without the mart first gets it from the original files. If the store has Silver, the
+    reissue is applied to that, and the mart follows; otherwise the mart is built from raw files.
     """
-    store, mart, config = Store(spark, location), revenue_mart(config), config.for_revenue()
-    # Opened apart from the other files: a reissue that cannot be read must fail, not be skipped.
-    sides = [read_rows(spark, source, [reissue])]
-    replaced = MonthlyFile(reissue.fleet, reissue.year, reissue.month)
-    if others := [file for file in config.selected_files if file != replaced]:
-        sides.append(read_rows(spark, source, others))
+    store, mart = Store(spark, location), revenue_mart(config)
     if not store.has(mart.name):
         with store.change() as change:
-            change.replace(mart.name, mart.with_mean(mart.totals(read_gold(spark, source, config))))
-    gold = to_gold(with_month(clean(union(sides), silver_rules(config))))
-    return restate_revenue(store, gold, reissue.name, config)
+            store_mart(change, mart, read_gold(spark, source, config.for_revenue()))
+    old = store.read(mart.name)
+    if store.has(SILVER_TABLE):
+        apply_reissue(store, source, file, config)
+    else:
+        with store.change() as change:
+            gold = _gold_after_reissue(spark, source, file, config.for_revenue())
+            restate_mart(change, mart, gold, file.name)
+    return _compare_marts(mart, old, store.read(mart.name)).withColumnsRenamed(
+        {"old_mean": "old_avg_amount", "new_mean": "new_avg_amount"}
+    )
+
+
+def _gold_after_reissue(
+    spark: SparkSession, source: str, file: MonthlyFile, config: RunConfig
+) -> DataFrame:
+    # Opened apart from the other files: a reissue that cannot be read must fail, not be skipped.
+    sides = [read_rows(spark, source, [file])]
+    replaced = MonthlyFile(file.fleet, file.year, file.month)
+    if others := [other for other in config.selected_files if other != replaced]:
+        sides.append(read_rows(spark, source, others))
+    return to_gold(with_month(clean(union(sides), silver_rules(config))))

@@ -26,7 +26,8 @@ file_columns AS ({_FILE_COLUMNS}),
 sizes AS (
     SELECT file_name, (SELECT count(*) FROM raw WHERE raw.file_name = f.file_name) AS row_count,
            count(*)::INT AS column_count,
-           (SELECT count(*) FROM raw WHERE starts_with(f.file_name, taxi_type || '_')) AS bronze_rows,
+           (SELECT count(*) FROM raw WHERE starts_with(f.file_name, taxi_type || '_'))
+               AS bronze_rows,
            (SELECT count(DISTINCT name)::INT FROM file_columns other
             WHERE other.file_name[:-3] = f.file_name[:-3]) AS bronze_columns
     FROM file_columns f GROUP BY file_name

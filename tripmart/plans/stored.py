@@ -10,11 +10,11 @@ from tripmart.config import STANDARD, RunConfig
 from tripmart.functions import money
 from tripmart.operators.stacking import union
 from tripmart.plans.bronze import stack_fleets
-from tripmart.plans.marts import both_marts, side_by_side
+from tripmart.plans.marts import Mart, both_marts, side_by_side
 from tripmart.plans.silver import to_silver
 from tripmart.plans.trips import read_silver, to_gold
 from tripmart.sources.files import open_files
-from tripmart.sources.store import Change, Store, Tables
+from tripmart.sources.store import Change, Store
 
 log = logging.getLogger(__name__)
 
@@ -22,6 +22,7 @@ SILVER_TABLE = "silver_trips"
 GOLD_TABLE = "gold_trips"
 TRIP_PARTITIONS = (FLEET, MONTH)
 LAYERS = ("bronze", "silver", "gold", "marts")
+_RUN = "stored_run"
 
 
 def bronze_table(fleet: str) -> str:
@@ -32,13 +33,18 @@ def store_gold(change: Change) -> None:
     change.replace(GOLD_TABLE, to_gold(change.read(SILVER_TABLE)), TRIP_PARTITIONS)
 
 
-def store_marts(change: Change, config: RunConfig) -> None:
-    for mart in both_marts(config):
-        change.replace(mart.name, mart.with_mean(mart.totals(change.read(GOLD_TABLE))))
+def store_mart(change: Change, mart: Mart, gold: DataFrame) -> DataFrame:
+    return change.replace(mart.name, mart.with_mean(mart.totals(gold)))
 
 
-def stored_marts(store: Tables, config: RunConfig = STANDARD) -> DataFrame:
-    return side_by_side({mart: store.read(mart.name) for mart in both_marts(config)})
+def replace_silver(change: Change, silver: DataFrame, config: RunConfig) -> None:
+    """Replace stored Silver, and rebuild from it those later layers that the store has."""
+    stored = change.replace(SILVER_TABLE, silver, TRIP_PARTITIONS)
+    if change.has(GOLD_TABLE):
+        store_gold(change)
+    for mart in both_marts(config):
+        if change.has(mart.name):
+            store_mart(change, mart, to_gold(stored))
 
 
 def run_stored(
@@ -50,18 +56,21 @@ def run_stored(
     had the same configuration and did not finish, it goes on after the last complete layer, and
     `source` is not read again. Otherwise a new run starts and replaces every layer.
     """
-    finished = store.marks.get("finished_layer")
-    resuming = store.marks.get("run") == repr(config) and finished != LAYERS[-1]
-    pending = LAYERS[LAYERS.index(finished) + 1 if resuming else 0 : LAYERS.index(until) + 1]
+    last_run = store.notes(_RUN)
+    resuming = last_run.get("config") == repr(config) and last_run["finished"] != LAYERS[-1]
+    first = LAYERS.index(last_run["finished"]) + 1 if resuming else 0
+    pending = LAYERS[first : LAYERS.index(until) + 1]
     builders = {
         "bronze": lambda change: _store_bronze(change, source, config),
         "silver": lambda change: _store_silver(change, config),
         "gold": store_gold,
-        "marts": lambda change: store_marts(change, config),
+        "marts": lambda change: _store_marts(change, config),
     }
     for layer in pending:
-        with store.change({"run": repr(config), "finished_layer": layer}) as change:
+        with store.change() as change:
             builders[layer](change)
+            change.note(_RUN, "config", repr(config))
+            change.note(_RUN, "finished", layer)
         log.info("Stored the %s layer in %s", layer, store.folder.location)
     return list(pending)
 
@@ -80,6 +89,21 @@ def _store_silver(change: Change, config: RunConfig) -> None:
     change.replace(SILVER_TABLE, to_silver(bronze, config), TRIP_PARTITIONS)
 
 
+def _store_marts(change: Change, config: RunConfig) -> None:
+    gold = change.read(GOLD_TABLE)
+    for mart in both_marts(config):
+        store_mart(change, mart, gold)
+
+
+def resumable_run(
+    spark: SparkSession, source: str, config: RunConfig = STANDARD, location: str | None = None
+) -> DataFrame:
+    """Store every layer and both marts, going on where an unfinished run stopped."""
+    store = Store(spark, location)
+    run_stored(store, source, config)
+    return side_by_side({mart: store.read(mart.name) for mart in both_marts(config)})
+
+
 def layers_partitioned_write(
     spark: SparkSession, source: str, config: RunConfig = STANDARD, location: str | None = None
 ) -> DataFrame:
@@ -89,8 +113,9 @@ def layers_partitioned_write(
     """
     store = Store(spark, location)
     with store.change() as change:
-        change.replace(SILVER_TABLE, read_silver(spark, source, config), TRIP_PARTITIONS)
-        store_gold(change)
+        replace_silver(change, read_silver(spark, source, config), config)
+        if not change.has(GOLD_TABLE):
+            store_gold(change)
     layers = union(
         store.read(table).withColumn("layer", F.lit(layer))
         for layer, table in (("silver", SILVER_TABLE), ("gold", GOLD_TABLE))

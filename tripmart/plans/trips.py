@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tripmart.columns import FILE_MONTH, FILE_NAME, HOUR, MONTH, PICKUP, TRIP, Schema
+from tripmart.columns import FILE_MONTH, FILE_NAME, HOLDERS, HOUR, MONTH, PICKUP, TRIP, Schema
 from tripmart.config import MonthlyFile, RunConfig
 from tripmart.operators.cleaning import clean
 from tripmart.operators.rules import GOLD_RULES, passes, silver_rules
@@ -66,7 +66,7 @@ def in_month(trips: DataFrame, month: int) -> DataFrame:
 
 def to_gold(silver: DataFrame) -> DataFrame:
     """The business-valid trips: those with a positive amount and a positive passenger count."""
-    return with_hour(silver.where(passes(GOLD_RULES)))
+    return with_hour(silver.where(passes(GOLD_RULES)).drop(HOLDERS))
 
 
 def read_passing(

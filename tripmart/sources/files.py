@@ -12,6 +12,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from tripmart.config import MonthlyFile
+from tripmart.errors import NoReadableFileError
 from tripmart.sources.filesystem import Folder
 
 log = logging.getLogger(__name__)
@@ -20,8 +21,6 @@ LOADED = "loaded"
 MISSING = "missing"
 UNREADABLE = "unreadable"
 
-ZONES_FILE = "taxi_zones.parquet"
-
 # Spark's error conditions that blame the file. Any other failure, such as a lost executor or a
 # cancelled job, must stop the run instead of passing for a damaged file.
 _FILE_FAULT = re.compile(
@@ -31,10 +30,6 @@ _FILE_FAULT = re.compile(
 _OPENING_THREADS = 8
 
 
-class NoReadableFileError(RuntimeError):
-    """None of the files that a job needs could be opened."""
-
-
 @dataclass(frozen=True)
 class Delivery:
     """What became of one file: its `rows` if it is loaded, else the `cause` of skipping it."""

@@ -2,16 +2,24 @@
 
 import uuid
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+_PATH_CLASS = "org.apache.hadoop.fs.Path"
+
+
+def hadoop_path(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system that holds `location`, and its path there."""
+    path = getattr(spark._jvm, _PATH_CLASS)(str(location))
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
+
 
 class Folder:
     """A folder, with access to what lies under it by relative name."""
 
     def __init__(self, spark: SparkSession, location: str) -> None:
-        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        root = self._hadoop_path(str(location))
-        self._fs = root.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._new_path = getattr(spark._jvm, _PATH_CLASS)
+        self._fs, root = hadoop_path(spark, location)
         self.location = self._fs.makeQualified(root).toString().rstrip("/")
 
     def path(self, name: str) -> str:
@@ -44,5 +52,5 @@ class Folder:
         if self.exists(name) or not self._fs.rename(draft, self._resolve(name)):
             raise FileExistsError(self.path(name))
 
-    def _resolve(self, name: str):
-        return self._hadoop_path(self.path(name))
+    def _resolve(self, name: str) -> JavaObject:
+        return self._new_path(self.path(name))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tripmart.columns import DROPOFF, FLEET, PICKUP, TIMES, TRIP, Schema
+from tripmart.errors import UnknownLayoutError
 from tripmart.functions.casts import convert
 from tripmart.functions.names import quoted
 
@@ -18,10 +19,6 @@ _SOURCE_NAMES = {
 }
 
 
-class UnknownLayoutError(ValueError):
-    """A source has no pickup or no dropoff column under any known name."""
-
-
 def detect_layout(columns: Iterable[str]) -> str | None:
     """The first layout whose pickup column is there, in any letter case."""
     present = {name.lower() for name in columns}

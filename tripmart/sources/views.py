@@ -2,15 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tripmart.errors import NotPublishedError
+
 SILVER_VIEW = "vw_silver_taxi_consumption"
 AUDIT_VIEW = "vw_silver_quality_audit"
 GOLD_VIEW = "vw_gold_universal_trips"
 
 
-class NotPublishedError(LookupError):
-    """A layer was asked for before the job that publishes it had run."""
-
-
 def bronze_view(fleet: str) -> str:
     return f"vw_bronze_{fleet}_trips"
 

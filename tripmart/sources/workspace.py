@@ -10,6 +10,9 @@ import uuid
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from tripmart.errors import ConfigError
+from tripmart.sources.filesystem import hadoop_path
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 BROADCAST_ROW_LIMIT = 1_000_000
 
@@ -25,22 +28,29 @@ def _shared_root(spark: SparkSession) -> str:
     if root:
         return root
     if context.master.partition("[")[0] != "local":
-        raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
+        raise ConfigError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="tripmart-"))
     return context.getCheckpointDir()
 
 
 def materialize(frame: DataFrame, purpose: str) -> DataFrame:
-    """Compute a table once and return it read back, with its lineage cut."""
-    folder = new_folder(frame.sparkSession, purpose)
-    frame.write.parquet(folder)
-    return frame.sparkSession.read.schema(frame.schema).parquet(folder)
+    """Compute a table once and return it read back, with its lineage cut.
+
+    The folder made for it here is removed when the application ends; until then, published views
+    and lazy results may still read it.
+    """
+    spark = frame.sparkSession
+    own_folder = new_folder(spark, purpose)
+    frame.write.mode("errorifexists").parquet(own_folder)
+    file_system, path = hadoop_path(spark, own_folder)
+    file_system.deleteOnExit(path)
+    return spark.read.schema(frame.schema).parquet(own_folder)
 
 
 def materialize_counted(frame: DataFrame, purpose: str) -> tuple[DataFrame, int]:
     """Like `materialize`, and count the rows as they are written."""
     written = Observation()
-    table = materialize(frame.observe(written, F.count("*").alias("rows")), purpose)
+    table = materialize(frame.observe(written, F.expr("count(*) AS rows")), purpose)
     return table, written.get["rows"]
 
 

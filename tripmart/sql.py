@@ -18,10 +18,18 @@ FLEET_ROWS = "(VALUES ('yellow'), ('green'), ('fhv'), ('fhvhv')) fleets(taxi_typ
 SECONDS = "((epoch_us(dropoff) - epoch_us(pickup)) / 1e6)"
 IS_GOLD = "total_amount > 0 AND passenger_count > 0"
 DAY_PERIOD = "['Madrugada', 'Manhã', 'Tarde', 'Noite'][pickup_hour // 6 + 1]"
+CHARGES = (
+    "fare_amount extra mta_tax tip_amount tolls_amount improvement_surcharge "
+    "congestion_surcharge airport_fee ehail_fee"
+).split()
 
 _PREFIXES = {"yellow": "tpep_", "green": "lpep_", "fhv": "", "fhvhv": ""}
 
 
+def finite(number: str) -> str:
+    return f"CASE WHEN isfinite({number}) THEN {number} END"
+
+
 def decimal(number: str) -> str:
     """The decimal that a double prints as; null unless it is finite."""
     return f"TRY_CAST(CAST({number} AS VARCHAR) AS DECIMAL(38, 17))"
@@ -54,13 +62,14 @@ WITH RECURSIVE raw AS (
     FROM ({" UNION ALL BY NAME ".join(map(_raw, files))}
     UNION ALL BY NAME
     SELECT NULL::BIGINT AS vendorid, NULL::DOUBLE AS passenger_count,
-           NULL::DOUBLE AS total_amount, NULL::DOUBLE AS trip_distance WHERE false)
+           NULL::DOUBLE AS total_amount, NULL::DOUBLE AS trip_distance,
+           NULL::DOUBLE AS ehail_fee WHERE false)
 ), typed AS (
     SELECT * REPLACE (
                TRY_CAST(vendorid AS INT) AS vendorid,
                TRY_CAST(trunc(passenger_count) AS INT) AS passenger_count,
-               CASE WHEN isfinite(total_amount) THEN total_amount END AS total_amount,
-               CASE WHEN isfinite(trip_distance) THEN trip_distance END AS trip_distance),
+               {finite("total_amount")} AS total_amount,
+               {finite("trip_distance")} AS trip_distance),
            vendorid AS raw_vendorid,
            month(pickup)::INT AS pickup_month,
            hour(pickup)::INT AS pickup_hour,

@@ -33,7 +33,7 @@ def stream_bronze_landing(
     location: str | None = None,
     pacing: Pacing = CATCH_UP,
 ) -> DataFrame:
-    """Append the revenue fleet's raw rows to stored Bronze, and describe each file's share of it."""
+    """Append the revenue fleet's raw rows to stored Bronze, and describe each file's share."""
     fleet = config.revenue_fleet
     streams = stream_files(spark, source, config.for_revenue().selected_files, pacing)
     rows = stack([rows.withColumn(FILE_NAME, F.lit(file.name)) for file, rows in streams.items()])

@@ -5,7 +5,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripmart.sources.store import Change, Store
+from tripmart.errors import StoreConflictError
+from tripmart.sources.store import STREAM_BATCH, Change, Store
 from tripmart.streaming.arrivals import Pacing
 
 # State grows with the period's trips, so it belongs on disk and is checkpointed by its changes.
@@ -30,17 +31,17 @@ def maintain_table(
     A batch's number is committed together with its writes, so a batch that Spark replays after a
     stop is recognised and not applied twice. `apply_batch` must read its batch once, and in full.
     """
-    mark = f"{table}_batch"
-    if store.has(table) and mark not in store.marks:
-        raise ValueError(f"'{table}' in {store.folder.location} belongs to a batch job")
+    if store.has(table) and STREAM_BATCH not in store.notes(table):
+        raise StoreConflictError(f"'{table}' in {store.folder.location} belongs to a batch job")
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        if batch_id <= store.marks.get(mark, -1):
+        if batch_id <= store.notes(table).get(STREAM_BATCH, -1):
             # Spark's state advances only when the batch is read.
             batch.write.format("noop").mode("append").save()
             return
-        with store.change({mark: batch_id}) as change:
+        with store.change() as change:
             apply_batch(change, batch)
+            change.note(table, STREAM_BATCH, batch_id)
 
     trigger = {"processingTime": pacing.interval} if pacing.interval else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").foreachBatch(on_batch).trigger(**trigger)

@@ -20,7 +20,8 @@ FROM raw GROUP BY file_name
 STREAM_ZONE_DEMAND_SQL = f"""{layers(["fhvhv_tripdata_2023_05"], "pickup, dropoff, pulocationid")}
 SELECT pulocationid, window_start, window_start + INTERVAL 1 HOUR AS window_end,
        count(*) AS total_trips, avg({SECONDS} / 60) AS avg_minutes
-FROM (SELECT *, time_bucket(INTERVAL 30 MINUTE, pickup) - to_minutes(unnest([0, 30])) AS window_start
+FROM (SELECT *,
+             time_bucket(INTERVAL 30 MINUTE, pickup) - to_minutes(unnest([0, 30])) AS window_start
       FROM silver WHERE pulocationid IS NOT NULL)
 GROUP BY pulocationid, window_start
 """
