@@ -17,6 +17,12 @@ def run_sql(sql: str, source: str | Path) -> pa.Table:
         return pa.table(connection.sql(sql))
 
 
+def tuples(frame: DataFrame, *columns: str) -> list[tuple]:
+    """The rows of a small table, or of some of its columns, sorted with nulls first."""
+    rows = (frame.select(*columns) if columns else frame).collect()
+    return sorted(map(tuple, rows), key=lambda row: [(value is not None, value) for value in row])
+
+
 def assert_matches_sql(result: DataFrame, sql: str, source: str | Path) -> None:
     assert_same_table(result.toArrow(), run_sql(sql, source))
 

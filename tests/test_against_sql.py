@@ -1,0 +1,36 @@
+"""Every job that SQL can restate gives what that SQL does, on ordinary, odd and empty files."""
+
+import pytest
+
+from tests.compare import assert_matches_sql
+from tripmart.analyses import sql as analyses_sql
+from tripmart.audits import sql as audits_sql
+from tripmart.jobs import JOBS
+from tripmart.plans import sql as plans_sql
+from tripmart.streaming import sql as streaming_sql
+
+RESTATED = {
+    name.removesuffix("_SQL").lower(): sql
+    for module in (plans_sql, audits_sql, analyses_sql, streaming_sql)
+    for name, sql in vars(module).items()
+    if name.endswith("_SQL")
+}
+
+
+@pytest.mark.parametrize("job", RESTATED)
+@pytest.mark.parametrize("files", ["sample_source", "odd_source", "empty_source"])
+def test_job_matches_its_sql(spark, request, files, job):
+    source = request.getfixturevalue(files)
+    assert_matches_sql(JOBS[job](spark, source), RESTATED[job], source)
+
+
+@pytest.mark.parametrize(
+    "job", ["silver_trips", "monthly_revenue_report", "text_trips_conform", "fare_reconciliation"]
+)
+def test_session_settings_change_no_result(new_session, odd_source, job):
+    new_session.conf.set("spark.sql.ansi.enabled", "false")
+    new_session.conf.set("spark.sql.adaptive.enabled", "false")
+    new_session.conf.set("spark.sql.caseSensitive", "true")
+    new_session.conf.set("spark.sql.parser.escapedStringLiterals", "true")
+    new_session.conf.set("spark.sql.session.timeZone", "Asia/Kathmandu")
+    assert_matches_sql(JOBS[job](new_session, odd_source), RESTATED[job], odd_source)

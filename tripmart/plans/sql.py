@@ -54,7 +54,7 @@ MONTHLY_REVENUE_SQL = f"{layers(YELLOW_FILES)} FROM {REVENUE_MART}"
 
 HOURLY_PASSENGERS_SQL = f"{layers(SELECTED_FILES)} FROM {PASSENGER_MART}"
 
-STORED_MARTS_SQL = f"{layers(SELECTED_FILES)} FROM {both_marts()}"
+RESUMABLE_RUN_SQL = f"{layers(SELECTED_FILES)} FROM {both_marts()}"
 
 CONFIGURED_PERIOD_RUN_SQL = f"""
 {layers([*YELLOW_FILES[1:4], "green_tripdata_2023_04"], months="2 AND 4")}
