@@ -152,6 +152,29 @@ def write_odd(folder: Path) -> str:
     return landing.source
 
 
+def write_absurd(folder: Path) -> str:
+    """A whole delivery of the most extreme values that its columns can hold."""
+    landing, draw = Landing(folder), random.Random(3)
+    extremes = {
+        pa.float64(): [1.7e308, -1.7e308, 1e200, 1e30, 1e18, 2e9, 1.0, 1e-20, 5e-324],
+        pa.int64(): [2**63 - 1, -(2**63), 2**31 - 1, 1],
+    }
+    far_times = [datetime.min, datetime.max]
+    for name in TRIP_FILES:
+        fields = [field for field in file_schema(name) if field.type in extremes]
+        rows = [
+            _odd_row(draw, name) | {f.name: draw.choice(extremes[f.type]) for f in fields}
+            for _ in range(150)
+        ]
+        rows += [row | {"dropoff": draw.choice(far_times)} for row in rows[:60]]
+        rows += [row | {"pickup": draw.choice(far_times)} for row in rows[:10]]
+        landing.add(name, rows)
+    landing.add(GREEN, [trip("02-02 09:00", 5e-324)])
+    landing.add(TEXT_FEED, [{"vendorid": "1e308", "pickup": "0001-01-01", "dropoff": "9999-12-31"}])
+    landing.add(ZONES, _ODD_ZONES)
+    return landing.source
+
+
 def _odd_row(draw: random.Random, name: str) -> Row:
     day, hour = draw.choice([1, 2, 12, 13, 26, 27]), draw.choice([0, 2, 5, 6, 7, 12, 18, 23])
     usual = f"{MonthlyFile.named(name).month:02d}-{day:02d} {hour:02d}:{draw.choice([0, 30]):02d}"

@@ -1,0 +1,16 @@
+"""No value that a column can hold makes a job fail, although ANSI mode raises on overflow."""
+
+import pytest
+
+from tests.deliveries import write_absurd
+from tripmart.jobs import JOBS
+
+
+@pytest.fixture(scope="module")
+def absurd_source(tmp_path_factory):
+    return write_absurd(tmp_path_factory.mktemp("absurd"))
+
+
+@pytest.mark.parametrize("job", JOBS)
+def test_job_survives_extreme_values(spark, absurd_source, job):
+    assert JOBS[job](spark, absurd_source).toArrow().num_rows > 0

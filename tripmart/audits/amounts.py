@@ -23,11 +23,12 @@ def fare_reconciliation(
     """
     schema = {VENDOR: "bigint", **TIMES, AMOUNT: "double", **METERED_CHARGES}
     rows = read_rows_by_file(spark, source, config.for_metered().selected_files, schema)
-    charges_sum = money.row_sum([f"coalesce({charge}, 0)" for charge in METERED_CHARGES], places=2)
-    difference = money.row_sum([AMOUNT, "-charges_sum"], places=2)
-    sums = rows.select(FILE_NAME, VENDOR, *TIMES, AMOUNT, charges_sum.alias("charges_sum"))
-    checked = sums.withColumn("difference", difference)
-    return where_computed(checked, "difference", F.col("difference") != 0)
+    charges = [f"coalesce({charge}, 0)" for charge in METERED_CHARGES]
+    difference = money.row_sum([AMOUNT, *(f"-{charge}" for charge in charges)], places=2)
+    checked = rows.withColumn("difference", difference)
+    mismatched = where_computed(checked, "difference", F.col("difference") != 0)
+    charges_sum = money.row_sum(charges, places=2).alias("charges_sum")
+    return mismatched.select(FILE_NAME, VENDOR, *TIMES, AMOUNT, charges_sum, "difference")
 
 
 def amount_outliers(spark: SparkSession, source: str, config: RunConfig = STANDARD) -> DataFrame:

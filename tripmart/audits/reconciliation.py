@@ -9,7 +9,7 @@ from tripmart.config import STANDARD, RunConfig
 from tripmart.functions.hashing import row_hash
 from tripmart.operators.stacking import union
 from tripmart.plans.marts import both_marts
-from tripmart.plans.stored import GOLD_TABLE, SILVER_TABLE, TRIP_PARTITIONS, run_stored
+from tripmart.plans.stored import GOLD_TABLE, SILVER_TABLE, TRIP_PARTITIONS, store_gold, store_marts
 from tripmart.plans.trips import read_silver, to_gold
 from tripmart.sources.store import Store
 
@@ -37,14 +37,17 @@ def layer_reconciliation(
 ) -> DataFrame:
     """Check stored Silver against the raw files, and stored Gold and marts against that Silver.
 
-    A store without Silver first gets all layers from the raw files.
+    A store without Silver first gets these tables, and what was written is then checked.
     """
-    store = Store(spark, location)
+    store, silver = Store(spark, location), read_silver(spark, source, config)
     if not store.has(SILVER_TABLE):
-        run_stored(store, source, config)
+        with store.change() as change:
+            change.replace(SILVER_TABLE, silver, TRIP_PARTITIONS)
+            store_gold(change)
+            store_marts(change, config)
     gold = to_gold(store.read(SILVER_TABLE))
     expectations = {
-        SILVER_TABLE: (read_silver(spark, source, config), TRIP_PARTITIONS),
+        SILVER_TABLE: (silver, TRIP_PARTITIONS),
         GOLD_TABLE: (gold, TRIP_PARTITIONS),
         **{mart.name: (mart.build(gold), [mart.bucket]) for mart in both_marts(config)},
     }

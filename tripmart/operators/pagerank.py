@@ -61,7 +61,8 @@ def _moves(edges: DataFrame, nodes: DataFrame, damping: float) -> DataFrame:
 
 
 def _step(moves: DataFrame, visits: DataFrame) -> DataFrame:
-    flows = moves.join(visits.selectExpr("node AS source", "visits"), "source")
+    # Visits leave each step partitioned by node, so a shuffled join moves nothing again.
+    flows = moves.join(visits.selectExpr("node AS source", "visits").hint("shuffle_hash"), "source")
     return flows.groupBy(F.expr("target AS node")).agg(
         F.expr("1 + sum(visits * chance) AS visits"),
         F.expr("max(visits) FILTER (WHERE jump_chance IS NOT NULL) AS previous"),

@@ -28,6 +28,7 @@ from tripmart.plans.stored import (
 from tripmart.plans.trips import read_silver, to_gold, with_month
 from tripmart.sources.files import Delivery, loaded, open_files
 from tripmart.sources.layouts import conform
+from tripmart.sources.spines import small_table
 from tripmart.sources.store import STREAM_BATCH, Change, Store
 
 LOAD_LOG_TABLE = "silver_loads"
@@ -87,17 +88,27 @@ def load_file(
     # Observed in the stage that writes, of which Spark counts each task once despite retries.
     counts = Observation()
     matched = match_stored(classify(rows, rules), stored).observe(
-        counts, *(F.expr(f"{count} AS {name}") for name, count in _LOAD_COUNTS.items())
+        counts, *(F.expr(f"coalesce({count}, 0) AS {name}") for name, count in _LOAD_COUNTS.items())
     )
-    load_no = store.notes(LOAD_LOG_TABLE).get("loads", 0) + 1
+    load_no, stored_rows = store.notes(LOAD_LOG_TABLE).get("loads", 0) + 1, _silver_rows(store)
     with store.change() as change:
         unseen = matched.where(_IS_NEW).select(rows.columns)
         new_trips = change.append(SILVER_TABLE, unseen, TRIP_PARTITIONS)
         _pass_on(change, new_trips, load_no, config, marts)
-        _log_load(change, load_no, delivery.file, counts.get)
+        silver_rows = stored_rows + counts.get["inserted_rows"]
+        _log_load(change, load_no, delivery.file, {**counts.get, "silver_rows": silver_rows})
+        change.note(SILVER_TABLE, "rows", silver_rows)
         change.note(SILVER_TABLE, load, load_no)
 
 
+def _silver_rows(store: Store) -> int:
+    """Silver's size as the last load noted it. Only a Silver built by another job is counted."""
+    noted = store.notes(SILVER_TABLE).get("rows")
+    if noted is None and store.has(SILVER_TABLE):
+        return store.read(SILVER_TABLE).count()
+    return noted or 0
+
+
 def _check_takes_loads(store: Store, config: RunConfig) -> None:
     """A trip that is new to Silver must be new to every table that the load adds it to."""
     for table in (SILVER_TABLE, GOLD_TABLE, *(mart.name for mart in both_marts(config))):
@@ -135,12 +146,8 @@ def _log_mart(change: Change, load_no: int, mart: Mart, table: DataFrame) -> Non
 
 
 def _log_load(change: Change, load_no: int, file: MonthlyFile, counts: dict[str, int]) -> None:
-    entry = change.read(SILVER_TABLE).select(
-        F.lit(load_no).alias("load_no"),
-        F.lit(file.name).alias(FILE_NAME),
-        *(F.expr(f"bigint({count or 0}) AS {name}") for name, count in counts.items()),
-        F.count("*").alias("silver_rows"),
-    )
+    columns = ["load_no int", f"{FILE_NAME} string", *(f"{name} bigint" for name in counts)]
+    entry = small_table(change.spark, [(load_no, file.name, *counts.values())], ", ".join(columns))
     change.append(LOAD_LOG_TABLE, entry)
     change.note(LOAD_LOG_TABLE, "loads", load_no)
 

@@ -11,7 +11,7 @@ from tripmart.operators.stacking import union
 from tripmart.plans.bronze import publish_bronze, published_bronze
 from tripmart.plans.gold import publish_gold
 from tripmart.plans.marts import Mart, both_marts, side_by_side
-from tripmart.plans.reports import publish_report
+from tripmart.plans.reports import log_report, publish_report
 from tripmart.plans.silver import publish_silver
 from tripmart.sources.files import Delivery
 from tripmart.sources.spines import fill_spine, small_table
@@ -49,13 +49,15 @@ def run_medallion(spark: SparkSession, source: str, config: RunConfig = STANDARD
     """Publish every layer, each from the published one before it, replacing any earlier run's.
 
     Skipped files are logged, and the run goes on with the fleets present. The trips are cleaned
-    once for the audit, both marts and both reports.
+    once for the audit, both marts and both reports. The audit and the reports are also logged.
     """
     deliveries = publish_bronze(spark, source, config)
     silver, audit = publish_silver(spark, config)
     gold = publish_gold(spark)
     marts = {mart: mart.publish(gold) for mart in both_marts(config)}
     reports = {mart.name: publish_report(spark, mart.name) for mart in marts}
+    for name, report in reports.items():
+        log_report(name, report)
     bronze = published_bronze(spark, config)
     return MedallionRun(deliveries, bronze, silver, audit, gold, marts, reports)
 

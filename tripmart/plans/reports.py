@@ -1,5 +1,7 @@
 """Reports: the marts with the labels and summary figures that their charts show."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,6 +11,8 @@ from tripmart.functions import labels, money
 from tripmart.plans.marts import OCCUPANCY, REVENUE, hourly_passengers, monthly_revenue, whole_mart
 from tripmart.sources.views import mart_view, publish, read_view, report_view
 
+log = logging.getLogger(__name__)
+
 PREVIEW_ROWS = {REVENUE: 20, OCCUPANCY: 24}
 
 
@@ -47,6 +51,12 @@ def publish_report(spark: SparkSession, mart: str) -> DataFrame:
     return publish(label(read_view(spark, mart_view(mart))), report_view(mart))
 
 
+def log_report(mart: str, report: DataFrame) -> None:
+    """Log a report, which has one row per month or hour."""
+    if log.isEnabledFor(logging.INFO):
+        log.info("Report of %s:\n%s", mart, report.toPandas().to_string(index=False))
+
+
 def preview(spark: SparkSession, mart: str, rows: int | None = None) -> DataFrame:
     """The first rows of a published mart, in key order."""
     table = read_view(spark, mart_view(mart))
