@@ -166,6 +166,7 @@ def write_absurd(folder: Path) -> str:
             _odd_row(draw, name) | {f.name: draw.choice(extremes[f.type]) for f in fields}
             for _ in range(150)
         ]
+        rows += [_resent(row, 4) for row in rows[:20]]
         rows += [row | {"dropoff": draw.choice(far_times)} for row in rows[:60]]
         rows += [row | {"pickup": draw.choice(far_times)} for row in rows[:10]]
         landing.add(name, rows)

@@ -86,11 +86,13 @@ def test_merged_totals_stay_exact(spark):
     assert results(parts, money.merged_sum("part")) == [0.305]
 
 
-def test_amounts_too_large_for_a_decimal_still_count(spark):
-    values = column_of(spark, [1e300, 3e300, 1.0], "double")
+@pytest.mark.parametrize("extremes", [[1e300, 3e300, 1.0], [1e-300, 3e-300]])
+def test_amounts_beyond_a_decimal_still_count(spark, extremes):
+    values = column_of(spark, extremes, "double")
     parts = values.groupBy("x").agg(money.total("x").alias("part"))
-    assert results(values, money.exact_mean("x")) == [pytest.approx(4e300 / 3)]
-    assert results(parts, money.merged_sum("part")) == [pytest.approx(4e300)]
+    mean = round(sum(extremes) / len(extremes), 2)
+    assert results(values, money.exact_mean("x")) == [pytest.approx(mean)]
+    assert results(parts, money.merged_sum("part")) == [pytest.approx(sum(extremes), 1e-9, 0)]
 
 
 def test_row_sum_rounds_each_amount_half_away_from_zero(spark):

@@ -7,8 +7,9 @@ from tests.compare import assert_matches_sql, tuples
 from tests.deliveries import FEBRUARY, FHV, FHVHV, GREEN, JANUARY, MAY, at, trip
 from tripmart.errors import StoreConflictError
 from tripmart.plans.incremental import silver_incremental_merge
-from tripmart.plans.stored import layers_partitioned_write
+from tripmart.plans.stored import SILVER_TABLE, TRIP_PARTITIONS, layers_partitioned_write
 from tripmart.sources.filesystem import Folder
+from tripmart.sources.store import Store
 from tripmart.streaming import live_layers, live_marts, sql
 from tripmart.streaming.arrivals import Pacing
 
@@ -52,6 +53,19 @@ def test_silver_knows_repeats_after_a_restart_and_a_far_future_row(landing, run)
     assert run(live_layers.stream_silver_trips).count() == 4
 
 
+def test_a_stream_goes_on_after_its_table_is_compacted(spark, landing, location, run):
+    for pickup in ("01-01 10:00", "01-02 10:00"):
+        landing.add(JANUARY, [trip(pickup)])
+    live_layers.stream_silver_trips(spark, landing.source, location=location, pacing=Pacing(1))
+    store = Store(spark, location)
+    assert len(store.folders(SILVER_TABLE)) == 2
+    with store.change() as change:
+        change.compact(SILVER_TABLE, TRIP_PARTITIONS)
+    assert len(store.folders(SILVER_TABLE)) == 1
+    landing.add(JANUARY, [trip("01-01 10:00"), trip("01-09 10:00")])
+    assert run(live_layers.stream_silver_trips).count() == 3
+
+
 def test_the_audit_balances_after_every_update(landing, run):
     landing.add(GREEN, [trip("05-02 10:00"), trip(None), trip("06-02 10:00")])
     assert ("green", 3, 1, 0, 1, 0, 0, 1) in tuples(run(live_layers.stream_quality_audit))

@@ -3,7 +3,7 @@
 Adding doubles depends on row order, and a mean that should be exactly 10.075 can fall on either
 side of the tie. Casting every row to a decimal is exact but slow, as it goes through text. So
 whole cents, which is nearly every amount, are added as integers and only the rest as decimals.
-Sums too large for a decimal fall back to doubles instead of failing or losing rows.
+Sums too large or too small for a decimal fall back to doubles instead of failing or losing rows.
 
 A *total* is a struct of the `exact` and the `approximate` sum. It can be stored and merged.
 """
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 # A bigint holds the cents of nine trillion amounts below this.
 _INTEGER_LIMIT = 10_000
-_DECIMAL_LIMIT = "1e19D"
+_DECIMAL_RANGE = "BETWEEN 1e-9D AND 1e19D"
 _PLACES = 18
 
 
@@ -76,7 +76,7 @@ def _sums(amount: str, window: str = "") -> tuple[str, str]:
     whole = _is_whole_cents(amount)
     cents = f"sum(IF({whole}, bigint({_cents(amount)}), NULL)) {window}"
     rest = f"try_sum(IF({whole}, NULL, try_cast({amount} AS decimal(38, {_PLACES})))) {window}"
-    fits = f"sum(abs(double({amount}))) {window} < {_DECIMAL_LIMIT}"
+    fits = f"sum(abs(double({amount}))) {window} {_DECIMAL_RANGE}"
     exact = f"IF({fits}, coalesce({cents}, 0) * 0.01BD + coalesce({rest}, 0), NULL)"
     return exact, f"sum(double({amount})) {window}"
 

@@ -83,12 +83,12 @@ def _settle(bounds: _Range, blocks: pd.DataFrame, deviations: float) -> bool:
     """Narrow a range by all the passes that its blocks decide; true if no pass is left."""
     origin, width = bounds.low, bounds.high - bounds.low
     while True:
-        least, greatest = blocks.least.min(), blocks.greatest.max()
+        least, greatest = float(blocks.least.min()), float(blocks.greatest.max())
         cuts_a_block = least < bounds.low or greatest > bounds.high
         bounds.low, bounds.high = max(bounds.low, least), min(bounds.high, greatest)
         if cuts_a_block or greatest - least < width * _LEAST_FILL:
             return False
-        first = blocks.first_moment.sum() / blocks.n.sum()
+        first = float(blocks.first_moment.sum() / blocks.n.sum())
         variance = max(0.0, blocks.second_moment.sum() / blocks.n.sum() - first**2)
         mean = origin + width * first
         reach = width * math.sqrt(variance) * (deviations + _SLACK) + 8 * math.ulp(mean)
