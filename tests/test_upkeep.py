@@ -5,10 +5,16 @@ import pytest
 from tests.compare import tuples
 from tests.deliveries import APRIL, FEBRUARY, GREEN, GREEN_APRIL, JANUARY, MARCH, MAY, REISSUE, trip
 from tripmart.audits.reconciliation import layer_reconciliation
+from tripmart.config import RunConfig
 from tripmart.errors import NoReadableFileError, StoreConflictError
 from tripmart.plans import incremental, reissue, stored
 from tripmart.plans.marts import OCCUPANCY, REVENUE
-from tripmart.plans.quarantine import QUARANTINE_TABLE, rejected_trips_quarantine, replay
+from tripmart.plans.quarantine import (
+    QUARANTINE_TABLE,
+    quarantine_replay,
+    raw_rows,
+    rejected_trips_quarantine,
+)
 from tripmart.plans.stored import GOLD_TABLE, SILVER_TABLE, TRIP_PARTITIONS
 from tripmart.sources import workspace
 from tripmart.sources.store import Change, Store
@@ -16,6 +22,15 @@ from tripmart.sources.store import Change, Store
 REVENUE_FIGURES = ("pickup_month", "avg_total_amount", "total_trips")
 
 
+@pytest.fixture(params=["broadcast", "shuffled"])
+def either_join(request, new_session, monkeypatch):
+    """A session in which lookups are small enough to broadcast, and one in which none is."""
+    if request.param == "shuffled":
+        monkeypatch.setattr(workspace, "BROADCAST_ROW_LIMIT", -1)
+        new_session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    return new_session
+
+
 def amounts(spark, location, table=SILVER_TABLE):
     return [amount for (amount,) in tuples(Store(spark, location).read(table), "total_amount")]
 
@@ -56,6 +71,24 @@ def test_loads_pick_up_files_as_they_arrive_in_any_order(spark, landing, locatio
     assert amounts(spark, location) == [1.0, 2.0, 3.0]
 
 
+def test_late_repeats_are_recognised(either_join, landing, location):
+    repeated = trip("01-31 23:00", None, vendorid=None)
+    landing.add(JANUARY, [repeated, trip("01-02 10:00")])
+    landing.add(FEBRUARY, [repeated, trip("01-31 23:00")])
+    log = incremental.silver_incremental_merge(either_join, landing.source, location=location)
+    assert tuples(log, "already_stored", "inserted_rows", "silver_rows") == [(0, 2, 2), (1, 1, 3)]
+
+
+def test_a_longer_period_admits_the_early_rows_of_loaded_files(spark, landing, location):
+    landing.add(JANUARY, [trip("01-31 23:00", 1.0), trip("02-01 00:05", 2.0)])
+    january = RunConfig(last_month=1, passenger_month=1)
+    incremental.silver_incremental_merge(spark, landing.source, january, location)
+    assert amounts(spark, location) == [1.0]
+    incremental.silver_incremental_merge(spark, landing.source, location=location)
+    history = incremental.monthly_revenue_upsert(spark, landing.source, location=location)
+    assert tuples(history) == [(2, 1, 1.0, 1, 1, "insert"), (2, 2, 2.0, 1, 1, "insert")]
+
+
 def test_a_stopped_load_is_repeated_without_doubling(spark, landing, location, monkeypatch):
     landing.add(JANUARY, [trip("01-02 10:00", 10.0)])
     incremental.monthly_revenue_upsert(spark, landing.source, location=location)
@@ -155,28 +188,41 @@ def test_loads_and_reissues_refuse_each_others_silver(spark, reissued, location)
         incremental.silver_incremental_merge(spark, reissued, location=location)
 
 
-@pytest.mark.parametrize("broadcast_rows", [workspace.BROADCAST_ROW_LIMIT, 0])
-def test_quarantine_keeps_raw_values(new_session, landing, location, monkeypatch, broadcast_rows):
-    monkeypatch.setattr(workspace, "BROADCAST_ROW_LIMIT", broadcast_rows)
-    new_session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+def test_quarantine_keeps_raw_values_and_a_rerun_replaces_it(either_join, landing, location):
     first = trip("01-02 10:00", 1.0, passenger_count=1.5)
     landing.add(JANUARY, [first, trip(None, 2.0)])
     landing.add(JANUARY, [first])
     landing.add(FEBRUARY, [first | {"airport_fee": 1.25}, trip("02-02 10:00", 3.0)])
 
-    rejected_trips_quarantine(new_session, landing.source, location=location)
-    rejected = rejected_trips_quarantine(new_session, landing.source, location=location)
+    rejected_trips_quarantine(either_join, landing.source, location=location)
+    rejected = rejected_trips_quarantine(either_join, landing.source, location=location)
 
     assert tuples(rejected, "file_name", "reject_reason") == [
         (JANUARY, "duplicate"),
         (JANUARY, "null_pickup"),
         (FEBRUARY, "duplicate"),
     ]
-    assert amounts(new_session, location) == [1.0, 3.0]
-    raw = replay(Store(new_session, location).read(QUARANTINE_TABLE), "yellow")
+    assert amounts(either_join, location) == [1.0, 3.0]
+    raw = raw_rows(Store(either_join, location).read(QUARANTINE_TABLE), "yellow")
     assert tuples(raw, "passenger_count", "airport_fee") == [(1.0, None), (1.0, 1.25), (1.5, None)]
 
 
+def test_a_replay_releases_each_admitted_trip_once(spark, landing, location):
+    early, loaded_since = trip("06-01 00:05", 2.0), trip("06-01 00:10", 3.0)
+    landing.add(GREEN, [trip("05-31 23:00", 1.0), early, early, loaded_since, trip("07-01 10:00")])
+    landing.add("green_tripdata_2023_06", [loaded_since], like=GREEN)
+    rejected_trips_quarantine(spark, landing.source, location=location)
+    june = RunConfig(last_month=6, passenger_month=6)
+    incremental.silver_incremental_merge(spark, landing.source, june, location)
+
+    def replay():
+        return tuples(quarantine_replay(spark, f"{location}/nowhere", june, location))
+
+    assert replay() == [("green", "duplicate", 0, 2), ("green", "invalid_month", 4, 1)]
+    assert replay() == [("green", "duplicate", 2, 2), ("green", "invalid_month", 1, 1)]
+    assert amounts(spark, location) == [1.0, 2.0, 3.0]
+
+
 def test_reconciliation_names_the_slices_that_are_out_of_step(spark, landing, location):
     landing.add(MAY, [trip("04-30 10:00"), trip("05-01 10:00")])
     store = Store(spark, location)

@@ -56,6 +56,7 @@ JOB_GROUPS: dict[str, tuple[Job, ...]] = {
         stored.resumable_run,
         stored.layers_partitioned_write,
         quarantine.rejected_trips_quarantine,
+        quarantine.quarantine_replay,
         incremental.silver_incremental_merge,
         incremental.monthly_revenue_upsert,
         incremental.skipped_file_backfill,

@@ -8,11 +8,11 @@ rows back them. An unseen value has no effect, and null is a value like any othe
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.operators.lookups import attach
-from tripmart.sources.workspace import lookup_table, materialize
+from tripmart.sources.workspace import lookup_table, materialize_measured
 
 
 @dataclass(frozen=True)
@@ -46,11 +46,9 @@ def fit_effects(
     weight = F.lit(1) if weight is None else weight
     inputs = dict.fromkeys(column for factor in factors for column in factor.columns)
     sums = rows.groupBy(*inputs).agg(F.sum(weight).alias("n"), F.sum(weight * target).alias("sum"))
-    overall = Observation()
-    mean = F.try_divide(F.sum("sum"), F.sum("n")).alias("mean")
-    cells = materialize(sums.observe(overall, mean), "training-cells")
+    cells, overall = materialize_measured(sums, "training", mean="try_divide(sum(sum), sum(n))")
 
-    model = EffectsModel(overall.get["mean"])
+    model = EffectsModel(overall["mean"])
     for factor in factors:
         unexplained = F.sum(F.col("sum") - F.col("n") * F.col("fitted"))
         effect = (unexplained / (F.sum("n") + factor.prior_rows)).alias("effect")

@@ -1,10 +1,10 @@
 """PageRank on a weighted graph, by power iteration over DataFrames."""
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.operators.stacking import union
-from tripmart.sources.workspace import materialize, materialize_counted
+from tripmart.sources.workspace import materialize, materialize_counted, materialize_measured
 
 _STEPS_PER_WRITE = 8
 
@@ -29,7 +29,13 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9)
     while True:
         for _ in range(_STEPS_PER_WRITE):
             visits = _step(moves, visits)
-        visits, progress = _checked(visits)
+        visits, progress = materialize_measured(
+            visits,
+            "visits",
+            change="max(abs(1 - previous / visits))",
+            total="sum(visits)",
+            jumps="sum(visits * jump_chance)",
+        )
         if progress["change"] <= tolerance:
             score = F.col("visits") / progress["total"]
             return nodes.join(visits.select("node", score.alias("score")), "node")
@@ -68,15 +74,3 @@ def _step(moves: DataFrame, visits: DataFrame) -> DataFrame:
         F.expr("max(visits) FILTER (WHERE jump_chance IS NOT NULL) AS previous"),
         F.expr("max(jump_chance) AS jump_chance"),
     )
-
-
-def _checked(visits: DataFrame) -> tuple[DataFrame, dict[str, float]]:
-    """Write the visits, and measure their last change, their total and the jumps they lead to."""
-    progress = Observation()
-    observed = visits.observe(
-        progress,
-        F.expr("max(abs(1 - previous / visits)) AS change"),
-        F.expr("sum(visits) AS total"),
-        F.expr("sum(visits * jump_chance) AS jumps"),
-    )
-    return materialize(observed, "visits"), progress.get

@@ -9,12 +9,13 @@ from collections.abc import Collection, Sequence
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tripmart.columns import COPIES, FILE_NAME, FLEET, HOLDERS, MONTH, TRIPS
+from tripmart.columns import COPIES, FILE_NAME, FLEET, HOLDERS, MONTH, TRIP, TRIPS
 from tripmart.config import STANDARD, MonthlyFile, RunConfig
 from tripmart.errors import StoreConflictError
 from tripmart.functions import money
+from tripmart.functions.hashing import row_hash
 from tripmart.operators.cleaning import PASSED, classify
-from tripmart.operators.merging import IS_STORED, match_stored, months_in
+from tripmart.operators.merging import IS_STORED, match_stored
 from tripmart.operators.rules import passes, silver_rules
 from tripmart.operators.stacking import union
 from tripmart.plans.marts import TOTAL, Mart, both_marts, revenue_mart
@@ -25,11 +26,12 @@ from tripmart.plans.stored import (
     replace_silver,
     store_gold,
 )
-from tripmart.plans.trips import read_silver, to_gold, with_month
+from tripmart.plans.trips import in_month, read_silver, to_gold, with_month
 from tripmart.sources.files import Delivery, loaded, open_files
 from tripmart.sources.layouts import conform
 from tripmart.sources.spines import small_table
-from tripmart.sources.store import STREAM_BATCH, Change, Store
+from tripmart.sources.store import STREAM_BATCH, Change, Store, Tables
+from tripmart.sources.workspace import can_broadcast, materialize_measured
 
 LOAD_LOG_TABLE = "silver_loads"
 NEW_TRIPS = "new_trips"
@@ -65,76 +67,109 @@ def upsert_mart(change: Change, mart: Mart, new_gold: DataFrame) -> DataFrame:
     return change.replace(mart.name, mart.with_mean(totals))
 
 
+def add_trips(
+    change: Change, unseen: DataFrame, config: RunConfig, new_marts: Collection[Mart] = ()
+) -> dict[Mart, DataFrame]:
+    """Append trips that stored Silver lacks, and return the marts as they then are.
+
+    Gold and the marts are kept in step if the store has them; `new_marts` are started if not.
+    """
+    _check_takes_additions(change, config)
+    earlier_rows, added = _silver_rows(change), Observation()
+    counted = unseen.observe(added, F.expr("count(*) AS rows"))
+    new_gold = to_gold(change.append(SILVER_TABLE, counted, TRIP_PARTITIONS))
+    change.note(SILVER_TABLE, "rows", earlier_rows + added.get["rows"])
+    if change.has(GOLD_TABLE):
+        change.append(GOLD_TABLE, new_gold, TRIP_PARTITIONS)
+    marts = {}
+    for mart in both_marts(config):
+        if change.has(mart.name):
+            marts[mart] = upsert_mart(change, mart, new_gold)
+        elif mart in new_marts:
+            marts[mart] = upsert_mart(change, mart, to_gold(change.read(SILVER_TABLE)))
+    return marts
+
+
+def _check_takes_additions(store: Tables, config: RunConfig) -> None:
+    """A trip that is new to Silver must be new to every table that it is added to."""
+    for table in (SILVER_TABLE, GOLD_TABLE, *(mart.name for mart in both_marts(config))):
+        if store.has(table) and (STREAM_BATCH in store.notes(table) or not store.has(SILVER_TABLE)):
+            raise StoreConflictError(f"'{table}' in {store.folder.location} is not fed by loads")
+    if HOLDERS in store.columns(SILVER_TABLE):
+        raise StoreConflictError(f"Silver in {store.folder.location} takes files by apply_reissue")
+
+
+def _silver_rows(store: Tables) -> int:
+    """Silver's size as the last addition noted it. Only a Silver built at once is counted."""
+    noted = store.notes(SILVER_TABLE).get("rows")
+    if noted is None and store.has(SILVER_TABLE):
+        return store.read(SILVER_TABLE).count()
+    return noted or 0
+
+
 def load_file(
     store: Store,
     delivery: Delivery,
     config: RunConfig = STANDARD,
     arrival: int = 1,
-    marts: Collection[Mart] = (),
+    new_marts: Collection[Mart] = (),
 ) -> None:
-    """Insert a file's unseen trips into stored Silver, and log the load's counts.
+    """Add a file's unseen trips to the store, and log the load's counts and the marts' states.
 
-    Each `arrival` of a file is loaded once; repeating it does nothing. Gold and the marts are kept
-    in step if the store has them, and `marts` are started if it does not.
+    Each `arrival` of a file is loaded once per period; repeating it does nothing. When the period
+    is extended the file is read again, for the rows that were then out of range.
     """
-    load = f"{delivery.file.name} arrival {arrival}"
+    load = f"{delivery.file.name}, arrival {arrival}, {config.start} to {config.end}"
     if load in store.notes(SILVER_TABLE):
         return
-    _check_takes_loads(store, config)
     rules = silver_rules(config)
     rows = with_month(conform(delivery.rows, delivery.file.fleet))
-    stored = _stored_neighbours(store, delivery.file.fleet, rows.where(passes(rules)))
+    stored = _possible_repeats(store, delivery.file, rows.where(passes(rules)))
 
     # Observed in the stage that writes, of which Spark counts each task once despite retries.
     counts = Observation()
     matched = match_stored(classify(rows, rules), stored).observe(
         counts, *(F.expr(f"coalesce({count}, 0) AS {name}") for name, count in _LOAD_COUNTS.items())
     )
-    load_no, stored_rows = store.notes(LOAD_LOG_TABLE).get("loads", 0) + 1, _silver_rows(store)
     with store.change() as change:
-        unseen = matched.where(_IS_NEW).select(rows.columns)
-        new_trips = change.append(SILVER_TABLE, unseen, TRIP_PARTITIONS)
-        _pass_on(change, new_trips, load_no, config, marts)
-        silver_rows = stored_rows + counts.get["inserted_rows"]
-        _log_load(change, load_no, delivery.file, {**counts.get, "silver_rows": silver_rows})
-        change.note(SILVER_TABLE, "rows", silver_rows)
+        marts = add_trips(change, matched.where(_IS_NEW).select(rows.columns), config, new_marts)
+        load_no = _log_load(change, delivery.file, counts.get)
+        for mart, table in marts.items():
+            _log_mart(change, load_no, mart, table)
         change.note(SILVER_TABLE, load, load_no)
 
 
-def _silver_rows(store: Store) -> int:
-    """Silver's size as the last load noted it. Only a Silver built by another job is counted."""
-    noted = store.notes(SILVER_TABLE).get("rows")
-    if noted is None and store.has(SILVER_TABLE):
-        return store.read(SILVER_TABLE).count()
-    return noted or 0
-
-
-def _check_takes_loads(store: Store, config: RunConfig) -> None:
-    """A trip that is new to Silver must be new to every table that the load adds it to."""
-    for table in (SILVER_TABLE, GOLD_TABLE, *(mart.name for mart in both_marts(config))):
-        if store.has(table) and (STREAM_BATCH in store.notes(table) or not store.has(SILVER_TABLE)):
-            raise StoreConflictError(f"'{table}' in {store.folder.location} is not fed by loads")
-    if HOLDERS in store.columns(SILVER_TABLE):
-        raise StoreConflictError(f"Silver in {store.folder.location} takes files by apply_reissue")
-
+def _possible_repeats(store: Tables, file: MonthlyFile, arriving: DataFrame) -> DataFrame | None:
+    """Stored trips, among them all that the arriving ones repeat.
 
-def _stored_neighbours(store: Store, fleet: str, arriving: DataFrame) -> DataFrame | None:
-    """The stored partitions that could hold any of the arriving trips."""
-    if not any(f"/{FLEET}={fleet}/" in folder for folder in store.folders(SILVER_TABLE)):
+    A file has few strays from other months. While their hashes can be broadcast, those months are
+    sifted by them as they are read, instead of being shuffled whole.
+    """
+    if not any(f"/{FLEET}={file.fleet}/" in folder for folder in store.folders(SILVER_TABLE)):
         return None
-    months = months_in(arriving, MONTH)
-    return store.read(SILVER_TABLE).where((F.col(FLEET) == fleet) & F.col(MONTH).isin(months))
+    stored = store.read(SILVER_TABLE).where(F.col(FLEET) == file.fleet)
+    strays, found = materialize_measured(
+        arriving.where(F.col(MONTH) != file.month).select(MONTH, row_hash(TRIP).alias("hash")),
+        "strays",
+        rows="count(*)",
+        months=f"collect_set({MONTH})",
+    )
+    others = stored.where(F.col(MONTH).isin(found["months"]))
+    if can_broadcast(found["rows"]):
+        hashes = F.broadcast(strays.select("hash"))
+        others = others.join(hashes, row_hash(TRIP) == F.col("hash"), "left_semi")
+    return union([in_month(stored, file.month), others])
 
 
-def _pass_on(
-    change: Change, new_silver: DataFrame, load_no: int, config: RunConfig, wanted: Collection[Mart]
-) -> None:
-    if change.has(GOLD_TABLE):
-        change.append(GOLD_TABLE, to_gold(new_silver), TRIP_PARTITIONS)
-    for mart in both_marts(config):
-        if change.has(mart.name) or mart in wanted:
-            uncounted = new_silver if change.has(mart.name) else change.read(SILVER_TABLE)
-            _log_mart(change, load_no, mart, upsert_mart(change, mart, to_gold(uncounted)))
+def _log_load(change: Change, file: MonthlyFile, counts: dict[str, int]) -> int:
+    """Add a load to the log, and return its number."""
+    load_no = change.notes(LOAD_LOG_TABLE).get("loads", 0) + 1
+    counts = {**counts, "silver_rows": _silver_rows(change)}
+    columns = ["load_no int", f"{FILE_NAME} string", *(f"{name} bigint" for name in counts)]
+    entry = small_table(change.spark, [(load_no, file.name, *counts.values())], ", ".join(columns))
+    change.append(LOAD_LOG_TABLE, entry)
+    change.note(LOAD_LOG_TABLE, "loads", load_no)
+    return load_no
 
 
 def _log_mart(change: Change, load_no: int, mart: Mart, table: DataFrame) -> None:
@@ -145,13 +180,6 @@ def _log_mart(change: Change, load_no: int, mart: Mart, table: DataFrame) -> Non
     change.append(history_table(mart), state)
 
 
-def _log_load(change: Change, load_no: int, file: MonthlyFile, counts: dict[str, int]) -> None:
-    columns = ["load_no int", f"{FILE_NAME} string", *(f"{name} bigint" for name in counts)]
-    entry = small_table(change.spark, [(load_no, file.name, *counts.values())], ", ".join(columns))
-    change.append(LOAD_LOG_TABLE, entry)
-    change.note(LOAD_LOG_TABLE, "loads", load_no)
-
-
 def silver_incremental_merge(
     spark: SparkSession,
     source: str,
@@ -161,16 +189,16 @@ def silver_incremental_merge(
 ) -> DataFrame:
     """Merge the files that have arrived into stored Silver one by one, and return the load log.
 
-    Files loaded by an earlier run are passed over. Those that were `redelivered` are loaded once
-    more at the end, which inserts only what they did not hold the first time.
+    Files loaded by an earlier run are passed over. At the end, a file is loaded once more for each
+    time that it is listed as `redelivered`, which inserts only what it did not hold before.
     """
     store = Store(spark, location)
     deliveries = loaded(open_files(spark, source, config.selected_files))
     for delivery in deliveries:
         load_file(store, delivery, config)
     for delivery in deliveries:
-        if delivery.file in redelivered:
-            load_file(store, delivery, config, arrival=2)
+        for repeat in range(redelivered.count(delivery.file)):
+            load_file(store, delivery, config, arrival=2 + repeat)
     return store.read(LOAD_LOG_TABLE)
 
 
@@ -180,7 +208,12 @@ def monthly_revenue_upsert(
     """Update the stored revenue mart after each monthly file, and return its state per load."""
     store, mart = Store(spark, location), revenue_mart(config)
     for delivery in loaded(open_files(spark, source, config.for_revenue().selected_files)):
-        load_file(store, delivery, config, marts=[mart])
+        load_file(store, delivery, config, new_marts=[mart])
+    if not store.has(mart.name):
+        # Every file had been loaded without the mart, so it starts as of the latest load.
+        with store.change() as change:
+            table = upsert_mart(change, mart, to_gold(change.read(SILVER_TABLE)))
+            _log_mart(change, change.notes(LOAD_LOG_TABLE)["loads"], mart, table)
     return store.read(history_table(mart))
 
 

@@ -3,13 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripmart.columns import FILE_NAME, FLEET, REASON, TRIP
+from tripmart.columns import FILE_NAME, FLEET, MONTH, REASON, TRIP
 from tripmart.config import STANDARD, RunConfig
 from tripmart.functions.names import quoted
 from tripmart.operators.cleaning import group_trips
-from tripmart.operators.rules import first_failure, passes, silver_rules
+from tripmart.operators.merging import months_in
+from tripmart.operators.rules import Rules, first_failure, passes, silver_rules
 from tripmart.operators.stacking import stack, union
-from tripmart.plans.stored import replace_silver
+from tripmart.plans.incremental import add_trips
+from tripmart.plans.stored import SILVER_TABLE, replace_silver
 from tripmart.plans.trips import with_month
 from tripmart.sources.files import Delivery, loaded, open_files
 from tripmart.sources.layouts import conformed_columns
@@ -18,16 +20,76 @@ from tripmart.sources.workspace import lookup_table, materialize
 
 QUARANTINE_TABLE = "quarantine"
 DUPLICATE = "duplicate"
+JANUARY_TO_JUNE = RunConfig(last_month=6)
 # A raw row's place is unique and the same on every reading: a hash of its Parquet part's path, and
 # its position, which is its index in that part under a prefix of the file's month.
 _PART, _POSITION = "source_part", "source_position"
 _ROWS_PER_PART = 2**48
+_BEFORE_ALL_ROWS = -1
+
+
+def rejected_trips_quarantine(
+    spark: SparkSession, source: str, config: RunConfig = STANDARD, location: str | None = None
+) -> DataFrame:
+    """Split the raw rows into stored Silver and a stored quarantine, and list the quarantine.
+
+    Of a trip's copies, one from the earliest month's file is kept. It is found by an aggregation,
+    and all other rows by a join on their place, so that a trip with very many copies never gathers
+    in one task, as it would under a window.
+    """
+    store = Store(spark, location)
+    _split_delivery(store, source, config)
+    return store.read(QUARANTINE_TABLE).select(FILE_NAME, FLEET, *TRIP, REASON)
+
+
+def quarantine_replay(
+    spark: SparkSession,
+    source: str,
+    config: RunConfig = JANUARY_TO_JUNE,
+    location: str | None = None,
+) -> DataFrame:
+    """Move the quarantined trips that a longer period admits into Silver, and count what is left.
+
+    A month's file ends with trips of the next month, which are rejected until that month opens.
+    Raw files are read only for an empty store, which first gets the standard period's split.
+    """
+    store, rules = Store(spark, location), silver_rules(config)
+    if not store.has(QUARANTINE_TABLE) and not store.has(SILVER_TABLE):
+        _split_delivery(store, source, STANDARD)
+    before = store.read(QUARANTINE_TABLE)
+    admitted = with_month(before.where(passes(rules) & (F.col(REASON) != DUPLICATE)))
+    stored = store.read(SILVER_TABLE).where(F.col(MONTH).isin(months_in(admitted, MONTH)))
+    first = _first_copies(union([admitted, stored.withColumn(_POSITION, F.lit(_BEFORE_ALL_ROWS))]))
+    released = materialize(first.where(F.col(_POSITION) != _BEFORE_ALL_ROWS), "released")
+    with store.change() as change:
+        add_trips(change, with_month(released.select(*TRIP, FLEET)), config)
+        after = change.replace(QUARANTINE_TABLE, _rejected(before, released, rules), [FLEET])
+    rows = union([before.withColumn("earlier", F.lit(True)), after])
+    return rows.groupBy(FLEET, REASON).agg(
+        F.count("earlier").alias("rows_before"), F.count_if(F.isnull("earlier")).alias("rows_after")
+    )
+
+
+def raw_rows(quarantine: DataFrame, fleet: str) -> DataFrame:
+    """A fleet's quarantined rows as they were in Bronze, to be inspected or repaired."""
+    return quarantine.where(F.col(FLEET) == fleet).select(f"{_raw_values(fleet)}.*")
 
 
 def _raw_values(fleet: str) -> str:
     return f"raw_{fleet}"
 
 
+def _split_delivery(store: Store, source: str, config: RunConfig) -> None:
+    rules = silver_rules(config)
+    deliveries = loaded(open_files(store.spark, source, config.selected_files))
+    fleets = dict.fromkeys(delivery.file.fleet for delivery in deliveries)
+    rows = union(_placed_rows(deliveries, fleet) for fleet in fleets)
+    kept = materialize(_first_copies(rows.where(passes(rules))), "first-copies")
+    with store.change() as change:
+        replace_silver(change, with_month(kept.select(*TRIP, FLEET)), config)
+        change.replace(QUARANTINE_TABLE, _rejected(rows, kept, rules), [FLEET])
+
+
 def _placed_rows(deliveries: list[Delivery], fleet: str) -> DataFrame:
     """A fleet's conformed rows, each with its place and with all its raw values in a struct."""
     row_index, added = F.col("_metadata.row_index"), (FILE_NAME, _PART, _POSITION)
@@ -48,47 +110,21 @@ def _placed_rows(deliveries: list[Delivery], fleet: str) -> DataFrame:
     return bronze.select(*added, *typed, raw.alias(_raw_values(fleet)))
 
 
-def _all_except(rows: DataFrame, kept: DataFrame) -> DataFrame:
-    """The rows whose place is not in `kept`.
+def _first_copies(rows: DataFrame) -> DataFrame:
+    """Each distinct trip with the place of its first copy."""
+    trips = group_trips(rows, [*TRIP, FLEET])
+    return trips.agg(F.min_by(_PART, _POSITION).alias(_PART), F.min(_POSITION).alias(_POSITION))
+
+
+def _rejected(rows: DataFrame, kept: DataFrame, rules: Rules) -> DataFrame:
+    """The rows whose place is not in `kept`, each with its reason.
 
     Kept places are packed into one bit each. While those bits are few enough to broadcast, the
     wide rows are not shuffled at all; beyond that, no join key holds more than 64 of them.
     """
-    word, bit = F.shiftright(_POSITION, 6), (F.col(_POSITION) % 64).cast("int")
-    mask = F.call_function("shiftleft", F.lit(1).cast("bigint"), bit)
+    word, mask = F.shiftright(_POSITION, 6), F.expr(f"shiftleft(1L, int({_POSITION} % 64))")
     words = kept.groupBy(_PART, word.alias("word")).agg(F.bit_or(mask).alias("kept"))
     bitmap = lookup_table(words, "kept-places")
     marked = rows.withColumn("word", word).join(bitmap, [_PART, "word"], "left")
-    return marked.where(F.zeroifnull("kept").bitwiseAND(mask) == 0).drop("word", "kept")
-
-
-def replay(quarantine: DataFrame, fleet: str) -> DataFrame:
-    """A fleet's quarantined rows as they were in Bronze, to be repaired and cleaned again."""
-    return quarantine.where(F.col(FLEET) == fleet).select(f"{_raw_values(fleet)}.*")
-
-
-def rejected_trips_quarantine(
-    spark: SparkSession, source: str, config: RunConfig = STANDARD, location: str | None = None
-) -> DataFrame:
-    """Split the raw rows into stored Silver and a stored quarantine, and list the quarantine.
-
-    Of a trip's copies, one from the earliest month's file is kept. It is found by an aggregation,
-    and all other rows by a join on their place, so that a trip with very many copies never gathers
-    in one task, as it would under a window.
-    """
-    rules = silver_rules(config)
-    deliveries = loaded(open_files(spark, source, config.selected_files))
-    fleets = dict.fromkeys(delivery.file.fleet for delivery in deliveries)
-    rows = union(_placed_rows(deliveries, fleet) for fleet in fleets)
-
-    trips = group_trips(rows.where(passes(rules)), [*TRIP, FLEET])
-    first = trips.agg(F.min_by(_PART, _POSITION).alias(_PART), F.min(_POSITION).alias(_POSITION))
-    kept = materialize(first, "first-copies")
-    reason = F.coalesce(first_failure(rules), F.lit(DUPLICATE))
-    rejected = _all_except(rows, kept).withColumn(REASON, reason)
-
-    store = Store(spark, location)
-    with store.change() as change:
-        replace_silver(change, with_month(kept.select(*TRIP, FLEET)), config)
-        change.replace(QUARANTINE_TABLE, rejected.drop(_PART, _POSITION), [FLEET])
-    return store.read(QUARANTINE_TABLE).select(FILE_NAME, FLEET, *TRIP, REASON)
+    others = marked.where(F.zeroifnull("kept").bitwiseAND(mask) == 0).drop("word", "kept")
+    return others.withColumn(REASON, F.coalesce(first_failure(rules), F.lit(DUPLICATE)))

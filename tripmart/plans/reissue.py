@@ -5,7 +5,7 @@ stay if another file holds it too. Silver is therefore stored with a bit for eac
 holds the trip, and a reissue is applied without reading any other raw file.
 """
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmart.columns import FILE_NAME, FLEET, HOLDERS, MONTH, TRIP, TRIPS
@@ -32,7 +32,7 @@ from tripmart.plans.trips import (
     with_month,
 )
 from tripmart.sources.store import Change, Store
-from tripmart.sources.workspace import materialize
+from tripmart.sources.workspace import materialize_measured
 
 CHANGES_TABLE = "silver_changes"
 REISSUED_FILE = MonthlyFile("yellow", 2023, 3, "reissue")
@@ -64,15 +64,12 @@ def apply_reissue(
     rewritten, so applying the same file again rewrites none. Gold and the marts are kept in step
     if the store has them.
     """
-    before, after = F.col("before"), F.col("after")
-    touched = Observation()
-    compared = materialize(
-        _compare_holders(store, source, file, config).observe(
-            touched, F.collect_set(F.when(before != after, F.col(MONTH))).alias("months")
-        ),
+    compared, touched = materialize_measured(
+        _compare_holders(store, source, file, config),
         "reissue",
+        months=f"collect_set(IF(before <> after, {MONTH}, NULL))",
     )
-    months = touched.get["months"]
+    months, before, after = touched["months"], F.col("before"), F.col("after")
     changes = compared.where((before == 0) | (after == 0)).select(
         F.when(before == 0, "insert").otherwise("delete").alias("change_type"),
         *TRIP,

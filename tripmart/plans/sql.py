@@ -110,6 +110,23 @@ QUALIFY reason IS NOT NULL
      OR row_number() OVER (PARTITION BY taxi_type, {TRIP_VALUES} ORDER BY file_month) > 1
 """
 
+
+def _quarantine(months: str) -> str:
+    return f"""({layers(SELECTED_FILES, months=months)}
+    SELECT taxi_type, reason AS reject_reason, count(*) AS n
+    FROM typed WHERE reason IS NOT NULL GROUP BY ALL
+    UNION ALL
+    SELECT taxi_type, 'duplicate', count(*) - count(DISTINCT ({TRIP_VALUES})) AS n
+    FROM passing GROUP BY taxi_type HAVING n > 0
+)"""
+
+
+QUARANTINE_REPLAY_SQL = f"""
+SELECT taxi_type, reject_reason, coalesce(a.n, 0) AS rows_before, coalesce(b.n, 0) AS rows_after
+FROM {_quarantine("1 AND 5")} a
+FULL JOIN {_quarantine("1 AND 6")} b USING (taxi_type, reject_reason)
+"""
+
 _LOADS = ", ".join(
     f"({load_no}, '{file}')" for load_no, file in enumerate([*SELECTED_FILES, YELLOW_FILES[2]], 1)
 )

@@ -6,6 +6,7 @@ loss of any executor, holds no memory, and its readers still prune columns and p
 
 import tempfile
 import uuid
+from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -47,14 +48,28 @@ def materialize(frame: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(own_folder)
 
 
-def materialize_counted(frame: DataFrame, purpose: str) -> tuple[DataFrame, int]:
-    """Like `materialize`, and count the rows as they are written."""
+def materialize_measured(
+    frame: DataFrame, purpose: str, **aggregates: str
+) -> tuple[DataFrame, dict[str, Any]]:
+    """Like `materialize`, and take named SQL aggregates of the rows as they are written."""
     written = Observation()
-    table = materialize(frame.observe(written, F.expr("count(*) AS rows")), purpose)
-    return table, written.get["rows"]
+    measures = [F.expr(f"{aggregate} AS {name}") for name, aggregate in aggregates.items()]
+    return materialize(frame.observe(written, *measures), purpose), written.get
+
+
+def materialize_counted(frame: DataFrame, purpose: str) -> tuple[DataFrame, int]:
+    table, measures = materialize_measured(frame, purpose, rows="count(*)")
+    return table, measures["rows"]
+
+
+def can_broadcast(narrow_rows: int) -> bool:
+    return narrow_rows <= BROADCAST_ROW_LIMIT
 
 
 def lookup_table(frame: DataFrame, purpose: str) -> DataFrame:
-    """Prepare a narrow table for joining: broadcast if its counted size allows, else shuffled."""
+    """Prepare a narrow table for joining, by broadcast if its counted size allows.
+
+    Otherwise the join is shuffled, and adaptive execution splits any key that is hot.
+    """
     table, rows = materialize_counted(frame, purpose)
-    return F.broadcast(table) if rows <= BROADCAST_ROW_LIMIT else table
+    return F.broadcast(table) if can_broadcast(rows) else table
