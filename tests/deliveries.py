@@ -63,7 +63,9 @@ class Landing:
         columns = [[_value(row, field) for row in rows] for field in schema]
         self.path(name).mkdir(exist_ok=True)
         part = f"part-{len(list(self.path(name).iterdir()))}.parquet"
-        pq.write_table(pa.table(columns, schema=schema), self.path(name) / part)
+        # A running stream must never see half a part.
+        pq.write_table(pa.table(columns, schema=schema), self.path(name) / f"_{part}")
+        (self.path(name) / f"_{part}").rename(self.path(name) / part)
 
 
 def _value(row: Row, field: pa.Field) -> object:

@@ -1,10 +1,14 @@
 """Streams across batches, restarts and failures."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.compare import assert_matches_sql, tuples
 from tests.deliveries import FEBRUARY, FHV, FHVHV, GREEN, JANUARY, MAY, at, trip
+from tripmart.config import RunConfig
 from tripmart.errors import StoreConflictError
 from tripmart.plans.incremental import silver_incremental_merge
 from tripmart.plans.stored import SILVER_TABLE, TRIP_PARTITIONS, layers_partitioned_write
@@ -116,6 +120,38 @@ def test_a_batch_that_fails_around_its_commit_counts_once(landing, run, monkeypa
     assert tuples(run(live_marts.stream_monthly_revenue)) == [(1, 10.08, 2)]
 
 
+def test_a_running_stream_takes_parts_as_they_land(spark, landing, location):
+    def wait_for_trips(count):
+        deadline = time.monotonic() + 120
+        while not (store := Store(spark, location)).has(SILVER_TABLE) or (
+            store.read(SILVER_TABLE).count() < count
+        ):
+            assert time.monotonic() < deadline and not job.done()
+            time.sleep(0.2)
+
+    landing.add(JANUARY, [trip("01-02 10:00")])
+    arguments = {"location": location, "pacing": Pacing(interval="1 second")}
+    with ThreadPoolExecutor(1) as pool:
+        job = pool.submit(live_layers.stream_silver_trips, spark, landing.source, **arguments)
+        try:
+            wait_for_trips(1)
+            landing.add(JANUARY, [trip("01-02 10:00"), trip("01-03 10:00")])
+            wait_for_trips(2)
+        finally:
+            for query in spark.streams.active:
+                query.processAllAvailable()
+                query.stop()
+    assert job.result().count() == 2
+
+
+def test_a_stream_is_not_resumed_for_another_period(spark, landing, location, run):
+    landing.add(JANUARY, [trip("01-02 10:00")])
+    run(live_marts.stream_hourly_passengers)
+    april = RunConfig(passenger_month=4)
+    with pytest.raises(StoreConflictError):
+        live_marts.stream_hourly_passengers(spark, landing.source, april, location)
+
+
 def test_streams_and_batch_jobs_do_not_share_a_table(landing, run):
     landing.add(JANUARY, [trip("01-02 10:00")])
     run(live_layers.stream_silver_trips)

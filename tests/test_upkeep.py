@@ -89,6 +89,17 @@ def test_a_longer_period_admits_the_early_rows_of_loaded_files(spark, landing, l
     assert tuples(history) == [(2, 1, 1.0, 1, 1, "insert"), (2, 2, 2.0, 1, 1, "insert")]
 
 
+def test_a_store_never_mixes_passenger_months_or_years(spark, landing, location):
+    landing.add(APRIL, [trip("04-02 10:00", passenger_count=4)])
+    landing.add(MAY, [trip("05-02 10:00", passenger_count=2)])
+    until_april = RunConfig(last_month=4, passenger_month=4)
+    stored.resumable_run(spark, landing.source, until_april, location)
+    incremental.silver_incremental_merge(spark, landing.source, location=location)
+    assert tuples(Store(spark, location).read(OCCUPANCY), "avg_passenger_count") == [(2.0,)]
+    with pytest.raises(StoreConflictError, match="2023"):
+        incremental.silver_incremental_merge(spark, landing.source, RunConfig(2024), location)
+
+
 def test_a_stopped_load_is_repeated_without_doubling(spark, landing, location, monkeypatch):
     landing.add(JANUARY, [trip("01-02 10:00", 10.0)])
     incremental.monthly_revenue_upsert(spark, landing.source, location=location)

@@ -9,9 +9,15 @@ from tripmart.config import STANDARD, RunConfig
 from tripmart.functions.hashing import row_hash
 from tripmart.operators.stacking import union
 from tripmart.plans.marts import both_marts
-from tripmart.plans.stored import GOLD_TABLE, SILVER_TABLE, TRIP_PARTITIONS, store_gold, store_marts
+from tripmart.plans.stored import (
+    GOLD_TABLE,
+    SILVER_TABLE,
+    TRIP_PARTITIONS,
+    open_store,
+    store_gold,
+    store_marts,
+)
 from tripmart.plans.trips import read_silver, to_gold
-from tripmart.sources.store import Store
 
 
 def compare_tables(expected: DataFrame, stored: DataFrame, slices: Sequence[str]) -> DataFrame:
@@ -39,7 +45,7 @@ def layer_reconciliation(
 
     A store without Silver first gets these tables, and what was written is then checked.
     """
-    store, silver = Store(spark, location), read_silver(spark, source, config)
+    store, silver = open_store(spark, location, config), read_silver(spark, source, config)
     if not store.has(SILVER_TABLE):
         with store.change() as change:
             change.replace(SILVER_TABLE, silver, TRIP_PARTITIONS)

@@ -23,8 +23,11 @@ from tripmart.plans.stored import (
     GOLD_TABLE,
     SILVER_TABLE,
     TRIP_PARTITIONS,
+    has_mart,
+    open_store,
     replace_silver,
     store_gold,
+    store_totals,
 )
 from tripmart.plans.trips import in_month, read_silver, to_gold, with_month
 from tripmart.sources.files import Delivery, loaded, open_files
@@ -56,7 +59,7 @@ def history_table(mart: Mart) -> str:
 def upsert_mart(change: Change, mart: Mart, new_gold: DataFrame) -> DataFrame:
     """Add trips not counted before to a stored mart, and return it with each bucket's gain."""
     totals = mart.totals(new_gold).withColumn(NEW_TRIPS, F.col(TRIPS))
-    if change.has(mart.name):
+    if has_mart(change, mart):
         stored = change.read(mart.name).select(mart.bucket, TOTAL, TRIPS)
         buckets = union([totals, stored]).groupBy(mart.bucket)
         totals = buckets.agg(
@@ -64,7 +67,7 @@ def upsert_mart(change: Change, mart: Mart, new_gold: DataFrame) -> DataFrame:
             F.sum(TRIPS).alias(TRIPS),
             F.zeroifnull(F.sum(NEW_TRIPS)).alias(NEW_TRIPS),
         )
-    return change.replace(mart.name, mart.with_mean(totals))
+    return store_totals(change, mart, totals)
 
 
 def add_trips(
@@ -72,7 +75,8 @@ def add_trips(
 ) -> dict[Mart, DataFrame]:
     """Append trips that stored Silver lacks, and return the marts as they then are.
 
-    Gold and the marts are kept in step if the store has them; `new_marts` are started if not.
+    Gold and the marts are kept in step if the store has them; `new_marts` are started if not. A
+    mart that was stored for another fleet or month is built anew.
     """
     _check_takes_additions(change, config)
     earlier_rows, added = _silver_rows(change), Observation()
@@ -83,9 +87,9 @@ def add_trips(
         change.append(GOLD_TABLE, new_gold, TRIP_PARTITIONS)
     marts = {}
     for mart in both_marts(config):
-        if change.has(mart.name):
+        if has_mart(change, mart):
             marts[mart] = upsert_mart(change, mart, new_gold)
-        elif mart in new_marts:
+        elif change.has(mart.name) or mart in new_marts:
             marts[mart] = upsert_mart(change, mart, to_gold(change.read(SILVER_TABLE)))
     return marts
 
@@ -192,7 +196,7 @@ def silver_incremental_merge(
     Files loaded by an earlier run are passed over. At the end, a file is loaded once more for each
     time that it is listed as `redelivered`, which inserts only what it did not hold before.
     """
-    store = Store(spark, location)
+    store = open_store(spark, location, config)
     deliveries = loaded(open_files(spark, source, config.selected_files))
     for delivery in deliveries:
         load_file(store, delivery, config)
@@ -206,10 +210,10 @@ def monthly_revenue_upsert(
     spark: SparkSession, source: str, config: RunConfig = STANDARD, location: str | None = None
 ) -> DataFrame:
     """Update the stored revenue mart after each monthly file, and return its state per load."""
-    store, mart = Store(spark, location), revenue_mart(config)
+    store, mart = open_store(spark, location, config), revenue_mart(config)
     for delivery in loaded(open_files(spark, source, config.for_revenue().selected_files)):
         load_file(store, delivery, config, new_marts=[mart])
-    if not store.has(mart.name):
+    if not has_mart(store, mart):
         # Every file had been loaded without the mart, so it starts as of the latest load.
         with store.change() as change:
             table = upsert_mart(change, mart, to_gold(change.read(SILVER_TABLE)))
@@ -228,7 +232,7 @@ def skipped_file_backfill(
 
     A store without layers first gets them from the selected files of that file's fleet.
     """
-    store = Store(spark, location)
+    store = open_store(spark, location, config)
     (delivery,) = open_files(spark, source, [file])
     with store.change() as change:
         if not change.has(SILVER_TABLE):

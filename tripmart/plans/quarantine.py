@@ -11,7 +11,7 @@ from tripmart.operators.merging import months_in
 from tripmart.operators.rules import Rules, first_failure, passes, silver_rules
 from tripmart.operators.stacking import stack, union
 from tripmart.plans.incremental import add_trips
-from tripmart.plans.stored import SILVER_TABLE, replace_silver
+from tripmart.plans.stored import SILVER_TABLE, open_store, replace_silver
 from tripmart.plans.trips import with_month
 from tripmart.sources.files import Delivery, loaded, open_files
 from tripmart.sources.layouts import conformed_columns
@@ -37,7 +37,7 @@ def rejected_trips_quarantine(
     and all other rows by a join on their place, so that a trip with very many copies never gathers
     in one task, as it would under a window.
     """
-    store = Store(spark, location)
+    store = open_store(spark, location, config)
     _split_delivery(store, source, config)
     return store.read(QUARANTINE_TABLE).select(FILE_NAME, FLEET, *TRIP, REASON)
 
@@ -53,7 +53,7 @@ def quarantine_replay(
     A month's file ends with trips of the next month, which are rejected until that month opens.
     Raw files are read only for an empty store, which first gets the standard period's split.
     """
-    store, rules = Store(spark, location), silver_rules(config)
+    store, rules = open_store(spark, location, config), silver_rules(config)
     if not store.has(QUARANTINE_TABLE) and not store.has(SILVER_TABLE):
         _split_delivery(store, source, STANDARD)
     before = store.read(QUARANTINE_TABLE)

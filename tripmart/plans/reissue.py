@@ -20,6 +20,7 @@ from tripmart.plans.stored import (
     GOLD_TABLE,
     SILVER_TABLE,
     TRIP_PARTITIONS,
+    open_store,
     replace_silver,
     store_mart,
 )
@@ -155,7 +156,7 @@ def reissued_file_merge(
 
     A store without Silver first gets it from the fleet's original files.
     """
-    store = Store(spark, location)
+    store = open_store(spark, location, config)
     if not store.has(SILVER_TABLE):
         store_tracked_silver(store, source, config.for_fleets([file.fleet]))
     return apply_reissue(store, source, file, config).select("change_type", *TRIP)
@@ -173,7 +174,7 @@ def reissued_file_restatement(
     A store without the mart first gets it from the original files. If the store has Silver, the
     reissue is applied to that, and the mart follows; otherwise the mart is built from raw files.
     """
-    store, mart = Store(spark, location), revenue_mart(config)
+    store, mart = open_store(spark, location, config), revenue_mart(config)
     if not store.has(mart.name):
         with store.change() as change:
             store_mart(change, mart, read_gold(spark, source, config.for_revenue()))

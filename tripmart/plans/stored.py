@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tripmart.columns import AMOUNT, FLEET, MONTH, PASSENGERS, PICKUP
 from tripmart.config import STANDARD, RunConfig
+from tripmart.errors import StoreConflictError
 from tripmart.functions import money
 from tripmart.operators.stacking import union
 from tripmart.plans.bronze import stack_fleets
@@ -14,7 +15,7 @@ from tripmart.plans.marts import Mart, both_marts, side_by_side
 from tripmart.plans.silver import to_silver
 from tripmart.plans.trips import read_silver, to_gold
 from tripmart.sources.files import open_files
-from tripmart.sources.store import Change, Store
+from tripmart.sources.store import Change, Store, Tables
 
 log = logging.getLogger(__name__)
 
@@ -29,12 +30,35 @@ def bronze_table(fleet: str) -> str:
     return f"bronze_{fleet}"
 
 
+def open_store(spark: SparkSession, location: str | None, config: RunConfig) -> Store:
+    """The store for a run. Its tables are keyed by month alone, so it holds a single year."""
+    store = Store(spark, location)
+    year = store.notes("period").get("year", config.year)
+    if year != config.year:
+        raise StoreConflictError(f"{store.folder.location} holds {year}, not {config.year}")
+    with store.change() as change:
+        change.note("period", "year", year)
+    return store
+
+
 def store_gold(change: Change) -> None:
     change.replace(GOLD_TABLE, to_gold(change.read(SILVER_TABLE)), TRIP_PARTITIONS)
 
 
+def store_totals(change: Change, mart: Mart, totals: DataFrame) -> DataFrame:
+    """Store a mart from its totals, with a note of the slice of Gold that they cover."""
+    stored = change.replace(mart.name, mart.with_mean(totals))
+    change.note(mart.name, "slice", mart.slice_value)
+    return stored
+
+
+def has_mart(store: Tables, mart: Mart) -> bool:
+    """Whether the store has this mart for this slice, and not for another fleet or month."""
+    return store.notes(mart.name).get("slice") == mart.slice_value
+
+
 def store_mart(change: Change, mart: Mart, gold: DataFrame) -> DataFrame:
-    return change.replace(mart.name, mart.with_mean(mart.totals(gold)))
+    return store_totals(change, mart, mart.totals(gold))
 
 
 def store_marts(change: Change, config: RunConfig) -> None:
@@ -99,7 +123,7 @@ def resumable_run(
     spark: SparkSession, source: str, config: RunConfig = STANDARD, location: str | None = None
 ) -> DataFrame:
     """Store every layer and both marts, going on where an unfinished run stopped."""
-    store = Store(spark, location)
+    store = open_store(spark, location, config)
     run_stored(store, source, config)
     return side_by_side({mart: store.read(mart.name) for mart in both_marts(config)})
 
@@ -111,7 +135,7 @@ def layers_partitioned_write(
 
     The tasks that deduplicate also write, so even the largest month is written by all of them.
     """
-    store = Store(spark, location)
+    store = open_store(spark, location, config)
     with store.change() as change:
         replace_silver(change, read_silver(spark, source, config), config)
         if not change.has(GOLD_TABLE):

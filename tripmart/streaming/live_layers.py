@@ -11,7 +11,7 @@ from tripmart.plans.stored import SILVER_TABLE, TRIP_PARTITIONS, bronze_table
 from tripmart.plans.trips import with_month
 from tripmart.sources.layouts import conformed_columns
 from tripmart.sources.spines import fleet_spine
-from tripmart.sources.store import Change, Store
+from tripmart.sources.store import Change
 from tripmart.streaming.arrivals import CATCH_UP, Pacing, stream_files, stream_passing, stream_rows
 from tripmart.streaming.sightings import (
     first_sightings,
@@ -41,7 +41,7 @@ def stream_bronze_landing(
     def append(change: Change, batch: DataFrame) -> None:
         change.append(bronze_table(fleet), batch)
 
-    bronze = maintain_table(rows, Store(spark, location), bronze_table(fleet), append, pacing)
+    bronze = maintain_table(rows, bronze_table(fleet), append, config, location, pacing)
     typed = conformed_columns(bronze.schema, fleet, {**TIMES, PASSENGERS: "double"})
     airport_fee = F.col("airport_fee") if "airport_fee" in bronze.columns else F.lit(None)
     files = bronze.select(FILE_NAME, *typed, airport_fee.alias("airport_fee")).groupBy(FILE_NAME)
@@ -67,7 +67,7 @@ def stream_silver_trips(
     def append(change: Change, batch: DataFrame) -> None:
         change.append(SILVER_TABLE, with_month(batch), TRIP_PARTITIONS)
 
-    return maintain_table(trips, Store(spark, location), SILVER_TABLE, append, pacing)
+    return maintain_table(trips, SILVER_TABLE, append, config, location, pacing)
 
 
 def stream_quality_audit(
@@ -101,7 +101,7 @@ def stream_quality_audit(
         stored = change.read(AUDIT_TABLE) if change.has(AUDIT_TABLE) else None
         change.replace(AUDIT_TABLE, _updated_audit(batch, stored, list(rules), config.fleets))
 
-    return maintain_table(updates, Store(spark, location), AUDIT_TABLE, update, pacing)
+    return maintain_table(updates, AUDIT_TABLE, update, config, location, pacing)
 
 
 def _updated_audit(
@@ -155,4 +155,4 @@ def stream_refund_matching(
     def append(change: Change, batch: DataFrame) -> None:
         change.append(REFUNDED_TABLE, batch)
 
-    return maintain_table(matches, Store(spark, location), REFUNDED_TABLE, append, pacing)
+    return maintain_table(matches, REFUNDED_TABLE, append, config, location, pacing)

@@ -11,7 +11,7 @@ from tripmart.operators.stacking import union
 from tripmart.plans.incremental import upsert_mart
 from tripmart.plans.marts import Mart, passenger_mart, revenue_mart
 from tripmart.plans.trips import to_gold, with_month
-from tripmart.sources.store import Change, Store
+from tripmart.sources.store import Change
 from tripmart.sources.workspace import materialize
 from tripmart.streaming.arrivals import CATCH_UP, Pacing, stream_passing
 from tripmart.streaming.sightings import first_sightings
@@ -22,14 +22,16 @@ _WINDOW_MONTH = "window_month"
 _ZONE_WINDOW = (PICKUP_ZONE, "window_start", "window_end")
 
 
-def _maintain_mart(rows: DataFrame, store: Store, mart: Mart, pacing: Pacing) -> DataFrame:
+def _maintain_mart(
+    rows: DataFrame, mart: Mart, config: RunConfig, location: str | None, pacing: Pacing
+) -> DataFrame:
     """Only the trips that the mart covers enter the stream's state."""
-    covered = to_gold(with_month(rows)).where(mart.covers()).select(FLEET, *TRIP)
+    trips = first_sightings(to_gold(with_month(rows)).where(mart.covers()).select(FLEET, *TRIP))
 
     def upsert(change: Change, batch: DataFrame) -> None:
         upsert_mart(change, mart, to_gold(with_month(batch)))
 
-    return mart.figures(maintain_table(first_sightings(covered), store, mart.name, upsert, pacing))
+    return mart.figures(maintain_table(trips, mart.name, upsert, config, location, pacing))
 
 
 def stream_monthly_revenue(
@@ -41,7 +43,7 @@ def stream_monthly_revenue(
 ) -> DataFrame:
     """Keep the stored revenue mart current, correcting earlier months when late trips arrive."""
     rows = stream_passing(spark, source, config.for_revenue(), pacing)
-    return _maintain_mart(rows, Store(spark, location), revenue_mart(config), pacing)
+    return _maintain_mart(rows, revenue_mart(config), config, location, pacing)
 
 
 def stream_hourly_passengers(
@@ -53,7 +55,7 @@ def stream_hourly_passengers(
 ) -> DataFrame:
     """Keep the stored passenger mart current from the streams of the metered fleets."""
     rows = stream_passing(spark, source, config.for_metered(), pacing)
-    return _maintain_mart(rows, Store(spark, location), passenger_mart(config), pacing)
+    return _maintain_mart(rows, passenger_mart(config), config, location, pacing)
 
 
 def stream_zone_demand(
@@ -67,7 +69,7 @@ def stream_zone_demand(
     schema = TIMES | ORIGIN
     rows = stream_passing(spark, source, config.for_fleets([RIDE_APP_FLEET]), pacing, schema)
     trips = first_sightings(rows.select(*schema).dropna(subset=[PICKUP_ZONE]))
-    windows = maintain_table(trips, Store(spark, location), ZONE_DEMAND_TABLE, _add_demand, pacing)
+    windows = maintain_table(trips, ZONE_DEMAND_TABLE, _add_demand, config, location, pacing)
     avg_minutes = F.col("seconds") / F.col(TRIPS) / 60
     return windows.select(*_ZONE_WINDOW, TRIPS, avg_minutes.alias("avg_minutes"))
 

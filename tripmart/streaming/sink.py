@@ -5,8 +5,10 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tripmart.config import RunConfig
 from tripmart.errors import StoreConflictError
-from tripmart.sources.store import STREAM_BATCH, Change, Store
+from tripmart.plans.stored import open_store
+from tripmart.sources.store import STREAM_BATCH, Change
 from tripmart.streaming.arrivals import Pacing
 
 # State grows with the period's trips, so it belongs on disk and is checkpointed by its changes.
@@ -21,9 +23,10 @@ _STATE_SETTINGS = {
 
 def maintain_table(
     stream: DataFrame,
-    store: Store,
     table: str,
     apply_batch: Callable[[Change, DataFrame], object],
+    config: RunConfig,
+    location: str | None,
     pacing: Pacing,
 ) -> DataFrame:
     """Run a stream from its saved progress, and return the table that `apply_batch` maintains.
@@ -31,8 +34,12 @@ def maintain_table(
     A batch's number is committed together with its writes, so a batch that Spark replays after a
     stop is recognised and not applied twice. `apply_batch` must read its batch once, and in full.
     """
-    if store.has(table) and STREAM_BATCH not in store.notes(table):
-        raise StoreConflictError(f"'{table}' in {store.folder.location} belongs to a batch job")
+    store = open_store(stream.sparkSession, location, config)
+    if store.has(table) and store.notes(table).get("stream_config") != repr(config):
+        raise StoreConflictError(
+            f"'{table}' in {store.folder.location} belongs to a batch job, "
+            "or to a stream of another period or fleets"
+        )
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         if batch_id <= store.notes(table).get(STREAM_BATCH, -1):
@@ -42,6 +49,7 @@ def maintain_table(
         with store.change() as change:
             apply_batch(change, batch)
             change.note(table, STREAM_BATCH, batch_id)
+            change.note(table, "stream_config", repr(config))
 
     trigger = {"processingTime": pacing.interval} if pacing.interval else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").foreachBatch(on_batch).trigger(**trigger)
