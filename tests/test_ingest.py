@@ -9,11 +9,11 @@ from tests.deliveries import APRIL, FEBRUARY, FHV, GREEN, GREEN_APRIL, JANUARY,
 from tripmart.audits.schemas import describe_layouts
 from tripmart.columns import PICKUP
 from tripmart.errors import NoReadableFileError, UnknownLayoutError
-from tripmart.operators.stacking import stack
 from tripmart.plans.bronze import bronze_ingest, bronze_yellow_trips, publish_bronze
 from tripmart.plans.silver import delivery_report, silver_trips
 from tripmart.sources.layouts import conform, detect_layout
 from tripmart.sources.spines import small_table
+from tripmart.sources.stacking import stack
 
 # Made up for the tests: what a failed download leaves under a Parquet name.
 NOT_PARQUET = "<html>Access denied</html>"

@@ -21,12 +21,12 @@ from tripmart.functions.names import quoted
 from tripmart.operators.cleaning import group_trips
 from tripmart.operators.proximity import chain_clusters
 from tripmart.operators.rules import passes, silver_rules
-from tripmart.operators.stacking import union
 from tripmart.plans.bronze import stack_fleets
 from tripmart.plans.trips import file_bit, read_rows_by_file, read_silver
 from tripmart.sources.files import open_files
 from tripmart.sources.layouts import conformed_columns
 from tripmart.sources.spines import fill_spine, fleet_spine
+from tripmart.sources.stacking import union
 
 RESEND_SECONDS = 10
 # What stays the same when a trip is sent again.

@@ -8,9 +8,9 @@ from tripmart.columns import FILE_NAME
 from tripmart.config import STANDARD, RunConfig
 from tripmart.functions.casts import convert, finite
 from tripmart.functions.names import quoted
-from tripmart.operators.stacking import TIME_TYPES, union
 from tripmart.sources.files import loaded, open_files
 from tripmart.sources.spines import small_table
+from tripmart.sources.stacking import TIME_TYPES, union
 
 _COUNTS = ["row_count", "null_count", "unusable_count", "distinct_count"]
 # A value goes in the slot for its kind. Large whole numbers would merge if kept as doubles.

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from tripmart.config import STANDARD, RunConfig
 from tripmart.functions.hashing import row_hash
-from tripmart.operators.stacking import union
 from tripmart.plans.marts import both_marts
 from tripmart.plans.stored import (
     GOLD_TABLE,
@@ -18,6 +17,7 @@ from tripmart.plans.stored import (
     store_marts,
 )
 from tripmart.plans.trips import read_silver, to_gold
+from tripmart.sources.stacking import union
 
 
 def compare_tables(expected: DataFrame, stored: DataFrame, slices: Sequence[str]) -> DataFrame:

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from tripmart.columns import FILE_NAME, FLEET, TRIP, VENDOR
 from tripmart.config import STANDARD, RunConfig
 from tripmart.operators.rules import passes, silver_rules
-from tripmart.operators.stacking import stacked_types, union
 from tripmart.sources.files import loaded, open_files, present_files
 from tripmart.sources.layouts import conform, detect_layout, source_fields
 from tripmart.sources.spines import small_table
+from tripmart.sources.stacking import stacked_types, union
 
 _LAYOUT_COLUMNS = (
     "source_name string, layout string, filled_columns int, passing_rows bigint, vendor_rows bigint"

@@ -45,12 +45,14 @@ def fit_effects(
     """Fit `factors` in the given order, so the broadest should come first."""
     weight = F.lit(1) if weight is None else weight
     inputs = dict.fromkeys(column for factor in factors for column in factor.columns)
-    sums = rows.groupBy(*inputs).agg(F.sum(weight).alias("n"), F.sum(weight * target).alias("sum"))
-    cells, overall = materialize_measured(sums, "training", mean="try_divide(sum(sum), sum(n))")
+    sums = rows.groupBy(*inputs).agg(
+        F.sum(weight).alias("n"), F.sum(weight * target).alias("total")
+    )
+    cells, overall = materialize_measured(sums, "training", mean="try_divide(sum(total), sum(n))")
 
     model = EffectsModel(overall["mean"])
     for factor in factors:
-        unexplained = F.sum(F.col("sum") - F.col("n") * F.col("fitted"))
+        unexplained = F.sum(F.col("total") - F.col("n") * F.col("fitted"))
         effect = (unexplained / (F.sum("n") + factor.prior_rows)).alias("effect")
         effects = model.predict(cells, "fitted").groupBy(*factor.columns).agg(effect)
         fitted = (factor, lookup_table(effects, "effects"))

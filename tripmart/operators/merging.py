@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tripmart.columns import COPIES
 from tripmart.operators.cleaning import group_trips
-from tripmart.operators.stacking import union
+from tripmart.sources.stacking import union
 
 IS_STORED = "is_stored"
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripmart.operators.stacking import union
+from tripmart.sources.stacking import union
 from tripmart.sources.workspace import materialize, materialize_counted, materialize_measured
 
 _STEPS_PER_WRITE = 8

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.operators.lookups import attach
-from tripmart.sources.workspace import lookup_table
+from tripmart.sources.workspace import broadcast_if_small, materialize_measured
 
 
 def peer_scores(
@@ -17,23 +17,29 @@ def peer_scores(
     Peers are the other rows that agree in the listed columns. A row is left out of its own peers,
     or a lone outlier would stretch the spread that it is measured by. One average row of the whole
     table joins every group, so that a row with few peers is held against the table at large.
-    `rows` is read several times, so it should be a written table.
+    `rows` is read once more per value, so it should be a written table.
     """
-    averages = rows.agg(*(F.array(F.avg(v), F.avg(F.col(v) ** 2)).alias(v) for v in peers)).first()
     scored = rows
     for name, keys in peers.items():
         value = F.col(name)
-        groups = rows.groupBy(*keys).agg(
-            F.count(value).alias("n"), F.sum(value).alias("sum"), F.sum(value**2).alias("squares")
+        square = value * value
+        sums = rows.groupBy(*keys).agg(
+            F.count(value).alias("n"), F.sum(value).alias("total"), F.sum(square).alias("squares")
+        )
+        groups, overall = materialize_measured(
+            sums,
+            "peers",
+            groups="count(*)",
+            mean="coalesce(try_divide(sum(total), sum(n)), 0)",
+            mean_square="coalesce(try_divide(sum(squares), sum(n)), 0)",
         )
-        average, average_square = (F.lit(moment).cast("double") for moment in averages[name])
         n = F.nullifzero("n")
-        mean = (F.col("sum") - value + average) / n
-        variance = (F.col("squares") - value**2 + average_square) / n - mean**2
+        mean = (F.col("total") - value + overall["mean"]) / n
+        variance = (F.col("squares") - square + overall["mean_square"]) / n - mean * mean
         spread = F.sqrt(F.greatest(variance, F.lit(least_spread**2)) * (1 + 1 / n))
         scored = (
-            attach(scored, lookup_table(groups, "peers"), keys)
+            attach(scored, broadcast_if_small(groups, overall["groups"]), keys)
             .withColumn(f"{name}_z", (value - mean) / spread)
-            .drop("n", "sum", "squares")
+            .drop("n", "total", "squares")
         )
     return scored

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from tripmart.columns import FILE_MONTH, FILE_NAME, FLEET
 from tripmart.config import STANDARD, RunConfig
 from tripmart.errors import NotPublishedError
-from tripmart.operators.stacking import stack, union
 from tripmart.sources.files import LOADED, Delivery, loaded, open_files
 from tripmart.sources.spines import small_table
+from tripmart.sources.stacking import stack, union
 from tripmart.sources.views import bronze_view, is_published, publish, read_view
 
 NOT_SELECTED = "not_selected"

@@ -17,7 +17,6 @@ from tripmart.functions.hashing import row_hash
 from tripmart.operators.cleaning import PASSED, classify
 from tripmart.operators.merging import IS_STORED, match_stored
 from tripmart.operators.rules import passes, silver_rules
-from tripmart.operators.stacking import union
 from tripmart.plans.marts import TOTAL, Mart, both_marts, revenue_mart
 from tripmart.plans.stored import (
     GOLD_TABLE,
@@ -33,6 +32,7 @@ from tripmart.plans.trips import in_month, read_silver, to_gold, with_month
 from tripmart.sources.files import Delivery, loaded, open_files
 from tripmart.sources.layouts import conform
 from tripmart.sources.spines import small_table
+from tripmart.sources.stacking import union
 from tripmart.sources.store import STREAM_BATCH, Change, Store, Tables
 from tripmart.sources.workspace import can_broadcast, materialize_measured
 

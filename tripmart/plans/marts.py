@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from tripmart.columns import AMOUNT, FLEET, HOUR, MONTH, PASSENGERS, TRIPS
 from tripmart.config import STANDARD, RunConfig
 from tripmart.functions import money
-from tripmart.operators.stacking import union
 from tripmart.plans.trips import read_gold
 from tripmart.sources.spines import small_table
+from tripmart.sources.stacking import union
 from tripmart.sources.views import mart_view, publish
 
 REVENUE = "monthly_revenue"

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from tripmart.columns import TRIPS
 from tripmart.config import STANDARD, RunConfig
-from tripmart.operators.stacking import union
 from tripmart.plans.bronze import publish_bronze, published_bronze
 from tripmart.plans.gold import publish_gold
 from tripmart.plans.marts import Mart, both_marts, side_by_side
@@ -15,6 +14,7 @@ from tripmart.plans.reports import log_report, publish_report
 from tripmart.plans.silver import publish_silver
 from tripmart.sources.files import Delivery
 from tripmart.sources.spines import fill_spine, small_table
+from tripmart.sources.stacking import union
 
 FEBRUARY_TO_APRIL = RunConfig(first_month=2, last_month=4, passenger_month=4)
 

@@ -9,12 +9,12 @@ from tripmart.functions.names import quoted
 from tripmart.operators.cleaning import group_trips
 from tripmart.operators.merging import months_in
 from tripmart.operators.rules import Rules, first_failure, passes, silver_rules
-from tripmart.operators.stacking import stack, union
 from tripmart.plans.incremental import add_trips
 from tripmart.plans.stored import SILVER_TABLE, open_store, replace_silver
 from tripmart.plans.trips import with_month
 from tripmart.sources.files import Delivery, loaded, open_files
 from tripmart.sources.layouts import conformed_columns
+from tripmart.sources.stacking import stack, union
 from tripmart.sources.store import Store
 from tripmart.sources.workspace import lookup_table, materialize
 

@@ -14,7 +14,6 @@ from tripmart.errors import StoreConflictError
 from tripmart.operators.cleaning import clean, group_trips
 from tripmart.operators.merging import months_in
 from tripmart.operators.rules import passes, silver_rules
-from tripmart.operators.stacking import union
 from tripmart.plans.marts import Mart, both_marts, revenue_mart
 from tripmart.plans.stored import (
     GOLD_TABLE,
@@ -32,6 +31,7 @@ from tripmart.plans.trips import (
     to_gold,
     with_month,
 )
+from tripmart.sources.stacking import union
 from tripmart.sources.store import Change, Store
 from tripmart.sources.workspace import materialize_measured
 

@@ -10,10 +10,10 @@ from tripmart.columns import FILE_NAME, FLEET
 from tripmart.config import STANDARD, RunConfig
 from tripmart.operators import cleaning
 from tripmart.operators.rules import silver_rules
-from tripmart.operators.stacking import union
 from tripmart.plans.bronze import delivery_status, publish_bronze, published_bronze
 from tripmart.plans.trips import with_month
 from tripmart.sources.layouts import conform
+from tripmart.sources.stacking import union
 from tripmart.sources.views import AUDIT_VIEW, SILVER_VIEW, publish
 from tripmart.sources.workspace import materialize
 

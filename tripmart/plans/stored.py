@@ -9,12 +9,12 @@ from tripmart.columns import AMOUNT, FLEET, MONTH, PASSENGERS, PICKUP
 from tripmart.config import STANDARD, RunConfig
 from tripmart.errors import StoreConflictError
 from tripmart.functions import money
-from tripmart.operators.stacking import union
 from tripmart.plans.bronze import stack_fleets
 from tripmart.plans.marts import Mart, both_marts, side_by_side
 from tripmart.plans.silver import to_silver
 from tripmart.plans.trips import read_silver, to_gold
 from tripmart.sources.files import open_files
+from tripmart.sources.stacking import union
 from tripmart.sources.store import Change, Store, Tables
 
 log = logging.getLogger(__name__)
@@ -125,7 +125,8 @@ def resumable_run(
     """Store every layer and both marts, going on where an unfinished run stopped."""
     store = open_store(spark, location, config)
     run_stored(store, source, config)
-    return side_by_side({mart: store.read(mart.name) for mart in both_marts(config)})
+    marts = side_by_side({mart: store.read(mart.name) for mart in both_marts(config)})
+    return marts.orderBy("mart", "bucket")
 
 
 def layers_partitioned_write(

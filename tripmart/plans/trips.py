@@ -15,9 +15,9 @@ from tripmart.columns import FILE_MONTH, FILE_NAME, HOLDERS, HOUR, MONTH, PICKUP
 from tripmart.config import MonthlyFile, RunConfig
 from tripmart.operators.cleaning import clean
 from tripmart.operators.rules import GOLD_RULES, passes, silver_rules
-from tripmart.operators.stacking import union
 from tripmart.sources.files import loaded, open_files
 from tripmart.sources.layouts import conform, source_fields
+from tripmart.sources.stacking import union
 
 
 def read_rows(

@@ -66,10 +66,11 @@ def can_broadcast(narrow_rows: int) -> bool:
     return narrow_rows <= BROADCAST_ROW_LIMIT
 
 
-def lookup_table(frame: DataFrame, purpose: str) -> DataFrame:
-    """Prepare a narrow table for joining, by broadcast if its counted size allows.
-
-    Otherwise the join is shuffled, and adaptive execution splits any key that is hot.
-    """
-    table, rows = materialize_counted(frame, purpose)
+def broadcast_if_small(table: DataFrame, rows: int) -> DataFrame:
+    """A larger table is joined by a shuffle, in which adaptive execution splits any hot key."""
     return F.broadcast(table) if can_broadcast(rows) else table
+
+
+def lookup_table(frame: DataFrame, purpose: str) -> DataFrame:
+    """Compute and count a narrow table, and prepare it for joining as its size allows."""
+    return broadcast_if_small(*materialize_counted(frame, purpose))

@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from tripmart.columns import TRIP, Schema
 from tripmart.config import MonthlyFile, RunConfig
 from tripmart.operators.rules import passes, silver_rules
-from tripmart.operators.stacking import union
 from tripmart.sources.files import LOADED, loaded, open_files
 from tripmart.sources.layouts import conform
+from tripmart.sources.stacking import union
 
 
 @dataclass(frozen=True)

@@ -6,11 +6,11 @@ from pyspark.sql import functions as F
 from tripmart.columns import AMOUNT, FILE_NAME, FLEET, PASSENGERS, PICKUP, REASON, TIMES, TRIP
 from tripmart.config import STANDARD, RunConfig
 from tripmart.operators.rules import first_failure, silver_rules
-from tripmart.operators.stacking import stack, union
 from tripmart.plans.stored import SILVER_TABLE, TRIP_PARTITIONS, bronze_table
 from tripmart.plans.trips import with_month
 from tripmart.sources.layouts import conformed_columns
 from tripmart.sources.spines import fleet_spine
+from tripmart.sources.stacking import stack, union
 from tripmart.sources.store import Change
 from tripmart.streaming.arrivals import CATCH_UP, Pacing, stream_files, stream_passing, stream_rows
 from tripmart.streaming.sightings import (

@@ -7,10 +7,10 @@ from tripmart.columns import FLEET, ORIGIN, PICKUP, PICKUP_ZONE, TIMES, TRIP, TR
 from tripmart.config import RIDE_APP_FLEET, STANDARD, RunConfig
 from tripmart.functions.clock import trip_seconds
 from tripmart.operators.merging import months_in
-from tripmart.operators.stacking import union
 from tripmart.plans.incremental import upsert_mart
 from tripmart.plans.marts import Mart, passenger_mart, revenue_mart
 from tripmart.plans.trips import to_gold, with_month
+from tripmart.sources.stacking import union
 from tripmart.sources.store import Change
 from tripmart.sources.workspace import materialize
 from tripmart.streaming.arrivals import CATCH_UP, Pacing, stream_passing
