@@ -15,6 +15,7 @@ from tripmart.operators.components import connected_components
 from tripmart.operators.effects import Factor, fit_effects
 from tripmart.operators.kmeans import refine_clusters
 from tripmart.operators.pagerank import page_rank
+from tripmart.operators.peers import peer_scores
 from tripmart.operators.proximity import chain_clusters
 from tripmart.operators.quantiles import exact_percentiles
 from tripmart.sources.spines import small_table
@@ -109,6 +110,20 @@ def test_kmeans_fills_its_clusters_and_settles(spark, draw, different, expected)
     assert own == pytest.approx(nearest, abs=1e-9)
 
 
+def test_peer_scores_leave_each_row_out_of_its_peers(spark, draw):
+    groups = {"many": [draw.gauss(5, 2) for _ in range(30)], None: [1.0, 2.0, 9.0], "alone": [7.0]}
+    everything = np.concatenate(list(groups.values()))
+    expected = {None: None}
+    for values in groups.values():
+        for value in values:
+            others = [other for other in values if other != value]
+            # The whole table counts as one more peer.
+            peers = np.concatenate([np.repeat(others, len(everything)), everything])
+            expected[value] = (value - peers.mean()) / peers.std() / (1 + 1 / len(values)) ** 0.5
+    scores = peer_scores(grouped(spark, groups | {"void": [None]}), {"x": ["name"]}, 0.1)
+    assert dict(tuples(scores, "x", "x_z")) == pytest.approx(expected)
+
+
 def test_effects_add_up_and_unseen_values_have_none(spark):
     cells = itertools.product({"x": 0, None: 10}.items(), {1: 0, 2: 4}.items())
     rows = [(a, b, float(first + second)) for (a, first), (b, second) in cells]

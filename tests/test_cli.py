@@ -1,4 +1,5 @@
 import inspect
+from pathlib import Path
 
 import pytest
 
@@ -21,6 +22,11 @@ def test_help_says_what_every_job_does():
         assert name in text and inspect.getdoc(job).splitlines()[0] in text
 
 
+def test_the_readme_lists_every_job():
+    readme = (Path(__file__).parent.parent / "README.md").read_text(encoding="utf-8")
+    assert [name for name in JOBS if f"| `{name}` |" not in readme] == []
+
+
 def test_options_become_the_arguments_of_the_job():
     period = arguments("quality_audit in --year 2024 --last-month 3 --fleets green,fhv")
     assert period == {"config": RunConfig(2024, 1, 3, ("green", "fhv"), "yellow", 3)}

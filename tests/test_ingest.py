@@ -3,9 +3,21 @@
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from py4j.protocol import Py4JJavaError
 
 from tests.compare import tuples
-from tests.deliveries import APRIL, FEBRUARY, FHV, GREEN, GREEN_APRIL, JANUARY, MARCH, at, trip
+from tests.deliveries import (
+    APRIL,
+    FEBRUARY,
+    FHV,
+    GREEN,
+    GREEN_APRIL,
+    JANUARY,
+    MARCH,
+    at,
+    sample_folder,
+    trip,
+)
 from tripmart.audits.schemas import describe_layouts
 from tripmart.columns import PICKUP
 from tripmart.errors import NoReadableFileError, UnknownLayoutError
@@ -38,6 +50,33 @@ def test_damaged_files_are_reported_and_the_rest_is_cleaned(new_session, landing
     assert f"{MARCH} is missing" in caplog.text
 
 
+@pytest.fixture
+def intact():
+    return (sample_folder("sf0.001") / f"{FEBRUARY}.parquet").read_bytes()
+
+
+# The damage is made up for the test. A Parquet file ends in its footer and eight more bytes.
+@pytest.mark.parametrize(
+    "damage",
+    [
+        pytest.param(lambda data: data[: len(data) // 2], id="cut short"),
+        pytest.param(lambda data: b"PAR1" + b"\xff" * (len(data) - 12) + data[-8:], id="garbled"),
+        pytest.param(lambda data: data[:-8] + b"\xff\xff\xff\x7fPAR1", id="wrong footer length"),
+    ],
+)
+def test_any_broken_footer_makes_a_file_unreadable(spark, landing, intact, damage):
+    landing.add(JANUARY, [trip("01-05 10:00")])
+    landing.path(FEBRUARY).write_bytes(damage(intact))
+    january, february, *_ = publish_bronze(spark, landing.source)
+    assert (january.status, february.status) == ("loaded", "unreadable")
+
+
+def test_damage_behind_a_sound_footer_fails_the_job(spark, landing, intact):
+    landing.path(FEBRUARY).write_bytes(b"PAR1" + b"\xff" * 500 + intact[504:])
+    with pytest.raises(Py4JJavaError, match=FEBRUARY):
+        silver_trips(spark, landing.source)
+
+
 def test_a_delivery_without_a_readable_file_fails(spark, landing):
     landing.path(JANUARY).write_bytes(b"")
     with pytest.raises(NoReadableFileError, match=f"{JANUARY} is unreadable"):

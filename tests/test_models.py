@@ -1,6 +1,7 @@
 """Models against plain baselines on held-out trips, and on trips with planted patterns."""
 
 import math
+import random
 
 import numpy as np
 import pandas as pd
@@ -114,14 +115,14 @@ def test_models_score_every_odd_trip(spark, odd_source):
     assert local(trip_duration_model(spark, odd_source)).predicted_minutes.between(0.01, 180).all()
 
 
-def test_forecast_is_about_as_good_as_the_weekly_mean(spark, sample_source):
+def test_forecast_is_about_as_good_as_the_weekly_mean(spark, source):
     hours = pd.date_range("2023-01-01", "2023-05-31 23:00", freq="h")
-    pickups = trips_of(sample_source, "silver").pickup.dt.floor("h")
+    pickups = trips_of(source, "silver").pickup.dt.floor("h")
     counts = pickups.value_counts().reindex(hours, fill_value=0)
     training, actual = counts[:-168], counts[-168:]
     means = training.groupby([training.index.weekday, training.index.hour]).mean()
     baseline = np.array([means[hour.weekday(), hour.hour] for hour in actual.index])
-    forecast = local(hourly_demand_forecast(spark, sample_source)).sort_values("hour_start")
+    forecast = local(hourly_demand_forecast(spark, source)).sort_values("hour_start")
     assert forecast.hour_start.tolist() == actual.index.tolist()
     assert forecast.actual_trips.tolist() == actual.tolist()
     assert math.dist(forecast.forecast_trips, actual) <= 1.05 * math.dist(baseline, actual)
@@ -164,6 +165,26 @@ def test_uncounted_trips_get_the_parties_of_their_hour(spark, landing):
     assert morning == pytest.approx((8, 1, 0, 1, None, 1.0, 1.0), abs=0.05)
 
 
+def test_withheld_party_sizes_are_recovered_from_hour_and_zone(spark, landing):
+    draw = random.Random(5)
+
+    def rides(month, zones):
+        for number in range(3000):
+            hour, zone = draw.choice([1, 8]), draw.choice(zones)
+            party = 1 + (hour == 1) * draw.randrange(3) + (zone == 7) * draw.randrange(3)
+            pickup = f"{month}-{1 + number % 28:02d} {hour:02d}:00"
+            yield trip(pickup, 1.0 + number, passenger_count=party, pulocationid=zone)
+
+    withheld = list(rides("05", [7, 7, 7, None]))
+    landing.add(APRIL, list(rides("04", [7, 1, None])))
+    landing.add(MAY, [ride | {"passenger_count": None} for ride in withheld])
+    truth = pd.DataFrame(withheld)
+    means = truth.passenger_count.groupby(truth.pickup.dt.hour).mean().to_dict()
+    hours = all_fleet_passenger_estimate(spark, landing.source)
+    estimates = dict(tuples(hours, "pickup_hour", "avg_passenger_count"))
+    assert estimates == pytest.approx(means, abs=0.1)
+
+
 def test_passenger_estimate_covers_every_silver_trip_of_the_month(spark, source):
     trips = trips_of(source, "silver", SELECTED_FILES).query("pickup_month == 5")
     hours = local(all_fleet_passenger_estimate(spark, source)).set_index("pickup_hour")

@@ -21,11 +21,11 @@ LOADED = "loaded"
 MISSING = "missing"
 UNREADABLE = "unreadable"
 
-# Spark's error conditions that blame the file. Any other failure, such as a lost executor or a
-# cancelled job, must stop the run instead of passing for a damaged file.
+# Spark's error conditions that blame the file, and Parquet's error for a garbled footer. Any other
+# failure, such as a lost executor or connection, must stop the run instead of passing for damage.
 _FILE_FAULT = re.compile(
-    r"(?:CANNOT_READ_FILE_FOOTER|UNABLE_TO_INFER_SCHEMA|CANNOT_MERGE_SCHEMAS"
-    r"|COLUMN_ALREADY_EXISTS|PARQUET_TYPE_[A-Z_]+)\][^\n]*"
+    r"(CANNOT_READ_FILE_FOOTER|UNABLE_TO_INFER_SCHEMA|CANNOT_MERGE_SCHEMAS"
+    r"|COLUMN_ALREADY_EXISTS|PARQUET_TYPE_[A-Z_]+|TProtocolException)[\]:] *(.*)"
 )
 _OPENING_THREADS = 8
 
@@ -93,4 +93,4 @@ def _open(spark: SparkSession, landing: Folder, file: MonthlyFile) -> Delivery:
         fault = _FILE_FAULT.search(str(error))
         if fault is None:
             raise
-        return Delivery(file, UNREADABLE, path, cause=fault.group().replace("]", ":", 1))
+        return Delivery(file, UNREADABLE, path, cause=": ".join(fault.groups()))
