@@ -83,6 +83,28 @@ def write_empty(folder: Path) -> str:
     return landing.source
 
 
+def write_restyled(folder: Path, source: str) -> str:
+    """The same rows as another publisher might write them, with other spellings and types."""
+    for name in (*TRIP_FILES, TEXT_FEED, ZONES):
+        table = pq.read_table(f"{source}/{name}.parquet")
+        if name not in TRIP_FILES:
+            pq.write_table(table, folder / f"{name}.parquet")
+            continue
+        file = MonthlyFile.named(name)
+        spell = str.title if file.month % 2 else str.upper
+        columns = {spell(column): _restyled(column, table[column]) for column in table.column_names}
+        pq.write_table(pa.table(columns), folder / file.spellings[-1], row_group_size=100)
+    return str(folder)
+
+
+def _restyled(name: str, values: pa.ChunkedArray) -> pa.Array | pa.ChunkedArray:
+    if values.null_count == len(values):
+        return pa.nulls(len(values))
+    if pa.types.is_timestamp(values.type):
+        return values.cast(pa.timestamp("us", "UTC"))
+    return values.cast(pa.float64()) if name.endswith("locationid") else values
+
+
 _NOT_FINITE = [None, math.nan, math.inf, -math.inf]
 _CHARGES = [0.0, 0.0, 0.5, 1.0, 2.5, 0.1, 0.2, 1.005, -0.005, 2.675, *_NOT_FINITE]
 _ODD_VALUES = {

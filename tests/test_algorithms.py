@@ -92,7 +92,7 @@ def test_chain_clusters_are_those_of_all_pairs(spark, draw):
 
 
 def test_page_rank_with_dead_ends_loops_and_a_cycle(spark):
-    edges = [(1, 2, 5), (2, 3, 1), (3, 1, 1), (3, 3, 2), (3, 4, 1), (5, 1, 9), (2, 6, 1)]
+    edges = [(1, 2, 5), (2, 3, 1), (3, 1, 1), (3, 3, 2), (3, 4, 1), (5, 1, 9), (2, 6, 1), (6, 6, 1)]
     ranked = page_rank(small_table(spark, edges, "source bigint, target bigint, weight bigint"))
     scores = dict(tuples(ranked, "node", "score"))
     assert scores == pytest.approx(brute_force.long_run_shares(edges), rel=1e-7)

@@ -5,7 +5,7 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from tests.compare import assert_matches_sql, assert_same_table, run_sql
-from tests.deliveries import write_absurd
+from tests.deliveries import write_absurd, write_restyled
 from tripmart.analyses import sql as analyses_sql
 from tripmart.audits import sql as audits_sql
 from tripmart.jobs import JOBS
@@ -18,6 +18,13 @@ RESTATED = {
     for name, sql in vars(module).items()
     if name.endswith("_SQL")
 }
+# These show the files' own column names or types.
+SHOW_RAW_SCHEMA = ("bronze_yellow_trips", "column_profile", "schema_drift_report")
+
+
+@pytest.fixture(scope="module")
+def restyled_source(tmp_path_factory, odd_source):
+    return write_restyled(tmp_path_factory.mktemp("restyled"), odd_source)
 
 
 @pytest.fixture(scope="module")
@@ -47,6 +54,12 @@ def test_job_matches_its_sql(runs, request, job, files):
     assert_same_table(runs[job, files].result(), expected)
 
 
+@pytest.mark.parametrize("files", ["restyled_source"])
+@pytest.mark.parametrize("job", [job for job in RESTATED if job not in SHOW_RAW_SCHEMA])
+def test_spellings_and_storage_types_change_no_result(runs, odd_source, job, files):
+    assert_same_table(runs[job, files].result(), run_sql(RESTATED[job], odd_source))
+
+
 @pytest.mark.parametrize("files", ["absurd_source"])
 @pytest.mark.parametrize("job", JOBS)
 def test_no_value_makes_a_job_overflow_or_divide_by_zero(runs, job, files):

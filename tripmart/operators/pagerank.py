@@ -15,14 +15,16 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9)
     `edges` has one row per `source` and `target`, with a positive `weight`. With chance `damping`
     a walker follows an edge; otherwise, or at a dead end, it jumps to any node.
 
-    As all jumps are uniform, scores are proportional to the solution of
-    visits = 1 + damping * (visits passed along the edges), in which a step is one join and one
-    sum. Steps go on until none changes a node's visits by more than the fraction `tolerance`.
+    A score is proportional to a node's visits times the length of a visit, which follows from its
+    edge to itself. As all jumps are uniform, visits = 1 + (visits passed on from other nodes), in
+    which a step is one join and one sum. Steps go on until none changes a node's visits by more
+    than the fraction `tolerance`.
     """
     edges = materialize(edges, "graph")
-    nodes, node_count = materialize_counted(_degrees(edges), "nodes")
+    nodes, node_count = materialize_counted(_nodes(edges, damping), "nodes")
+    degrees = nodes.drop("visit_length")
     if not node_count:
-        return nodes.withColumn("score", F.lit(None).cast("double"))
+        return degrees.withColumn("score", F.lit(None).cast("double"))
     moves = materialize(_moves(edges, nodes, damping), "moves")
 
     visits = nodes.select("node", F.lit(1 / (1 - damping)).alias("visits"))
@@ -33,37 +35,41 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9)
             visits,
             "visits",
             change="max(abs(1 - previous / visits))",
-            total="sum(visits)",
-            jumps="sum(visits * jump_chance)",
+            total="sum(visits * visit_length)",
+            jumps="sum(visits * visit_length * jump_chance)",
         )
         if progress["change"] <= tolerance:
-            score = F.col("visits") / progress["total"]
-            return nodes.join(visits.select("node", score.alias("score")), "node")
+            score = F.col("visits") * F.col("visit_length") / progress["total"]
+            return degrees.join(visits.select("node", score.alias("score")), "node")
         # In the solution one jump lands on each node. Scaling to that removes the slowest error.
         visits = visits.withColumn("visits", F.col("visits") * (node_count / progress["jumps"]))
 
 
-def _degrees(edges: DataFrame) -> DataFrame:
-    ends = union(
-        edges.select(F.col(end).alias("node"), F.col("weight").alias(weight))
-        for end, weight in (("source", "weight_out"), ("target", "weight_in"))
-    )
-    return ends.groupBy("node").agg(
-        *(F.zeroifnull(F.sum(weight)).alias(weight) for weight in ("weight_out", "weight_in"))
+def _nodes(edges: DataFrame, damping: float) -> DataFrame:
+    loop = "IF(source = target, weight, 0) AS weight_loop"
+    starts = edges.selectExpr("source AS node", "weight AS weight_out", loop)
+    ends = edges.selectExpr("target AS node", "weight AS weight_in")
+    stay_chance = damping * F.zeroifnull(F.sum("weight_loop") / F.sum("weight_out"))
+    nodes = union([starts, ends]).groupBy("node")
+    return nodes.agg(
+        F.zeroifnull(F.sum("weight_out")).alias("weight_out"),
+        F.zeroifnull(F.sum("weight_in")).alias("weight_in"),
+        (1 / (1 - stay_chance)).alias("visit_length"),
     )
 
 
 def _moves(edges: DataFrame, nodes: DataFrame, damping: float) -> DataFrame:
-    """The chance of each edge, plus an idle loop that keeps each node and its jump chance."""
-    chance = damping * F.col("weight") / F.col("weight_out")
-    followed = edges.join(nodes, F.col("source") == F.col("node"))
+    """The chance that a visit ends along each edge, plus an idle loop with each node's figures."""
+    chance = F.col("visit_length") * damping * F.col("weight") / F.col("weight_out")
+    onward = edges.where("source <> target").join(nodes, F.col("source") == F.col("node"))
     loops = nodes.select(
         F.col("node").alias("source"),
         F.col("node").alias("target"),
         F.lit(0.0).alias("chance"),
+        "visit_length",
         F.when(F.col("weight_out") > 0, 1 - damping).otherwise(1.0).alias("jump_chance"),
     )
-    return union([followed.select("source", "target", chance.alias("chance")), loops])
+    return union([onward.select("source", "target", chance.alias("chance")), loops])
 
 
 def _step(moves: DataFrame, visits: DataFrame) -> DataFrame:
@@ -71,6 +77,7 @@ def _step(moves: DataFrame, visits: DataFrame) -> DataFrame:
     flows = moves.join(visits.selectExpr("node AS source", "visits").hint("shuffle_hash"), "source")
     return flows.groupBy(F.expr("target AS node")).agg(
         F.expr("1 + sum(visits * chance) AS visits"),
-        F.expr("max(visits) FILTER (WHERE jump_chance IS NOT NULL) AS previous"),
+        F.expr("max(visits) FILTER (WHERE source = target) AS previous"),
+        F.expr("max(visit_length) AS visit_length"),
         F.expr("max(jump_chance) AS jump_chance"),
     )
