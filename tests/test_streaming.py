@@ -1,5 +1,6 @@
 """Streams across batches, restarts and failures."""
 
+import shutil
 import time
 from concurrent.futures import ThreadPoolExecutor
 
@@ -9,7 +10,7 @@ from pyspark.errors import StreamingQueryException
 from tests.compare import assert_matches_sql, tuples
 from tests.deliveries import FEBRUARY, FHV, FHVHV, GREEN, JANUARY, MAY, at, trip
 from tripmart.config import RunConfig
-from tripmart.errors import StoreConflictError
+from tripmart.errors import DamagedFileError, StoreConflictError
 from tripmart.plans.incremental import silver_incremental_merge
 from tripmart.plans.stored import SILVER_TABLE, TRIP_PARTITIONS, layers_partitioned_write
 from tripmart.sources.filesystem import Folder
@@ -152,6 +153,24 @@ def test_a_stream_is_not_resumed_for_another_period(spark, landing, location, ru
         live_marts.stream_hourly_passengers(spark, landing.source, april, location)
 
 
+def test_a_store_copied_without_its_progress_is_refused(spark, landing, location, run):
+    landing.add(JANUARY, [trip("01-02 10:00")])
+    run(live_layers.stream_bronze_landing)
+    copy = shutil.copytree(location, f"{location}-copy", ignore=shutil.ignore_patterns("_progress"))
+    with pytest.raises(StoreConflictError, match="progress"):
+        live_layers.stream_bronze_landing(spark, landing.source, location=copy)
+
+
+def test_a_stream_awaits_an_empty_folder_but_stops_at_a_damaged_part(landing, run):
+    landing.add(JANUARY, [trip("01-02 10:00")])
+    landing.path(FEBRUARY).mkdir()
+    assert run(live_layers.stream_bronze_landing).count() == 1
+    # Made up for the test: text under a Parquet name.
+    (landing.path(FEBRUARY) / "part-0.parquet").write_text("This is not Parquet.")
+    with pytest.raises(DamagedFileError, match=FEBRUARY):
+        run(live_layers.stream_bronze_landing)
+
+
 def test_streams_and_batch_jobs_do_not_share_a_table(landing, run):
     landing.add(JANUARY, [trip("01-02 10:00")])
     run(live_layers.stream_silver_trips)

@@ -13,6 +13,10 @@ class NoReadableFileError(TripmartError):
     """None of the files that a job needs could be opened."""
 
 
+class DamagedFileError(TripmartError):
+    """A file is damaged, and the job cannot go on without it."""
+
+
 class UnknownLayoutError(TripmartError):
     """A source has no pickup or no dropoff column under any known name."""
 

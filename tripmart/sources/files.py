@@ -40,6 +40,11 @@ class Delivery:
     rows: DataFrame | None = None
     cause: str | None = None
 
+    @property
+    def is_damaged(self) -> bool:
+        """Unreadable for another reason than being a folder that has no parts yet."""
+        return self.status == UNREADABLE and not self.cause.startswith("UNABLE_TO_INFER_SCHEMA")
+
 
 def open_files(spark: SparkSession, source: str, files: Sequence[MonthlyFile]) -> list[Delivery]:
     """Try every file, warn about each one skipped, and fail only if none loads.

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tripmart.columns import TRIP, Schema
 from tripmart.config import MonthlyFile, RunConfig
+from tripmart.errors import DamagedFileError
 from tripmart.operators.rules import passes, silver_rules
 from tripmart.sources.files import LOADED, loaded, open_files
 from tripmart.sources.layouts import conform
@@ -33,10 +34,13 @@ def stream_files(
 ) -> dict[MonthlyFile, DataFrame]:
     """One stream per file, each with that file's own schema.
 
-    Spark resumes a query only with the sources it began with. A file that is missing or unreadable
-    therefore holds its place with an empty stream, and is read from the first start that finds it.
+    Spark resumes a query only with the sources it began with. A file that has not arrived therefore
+    holds its place with an empty stream, and is read from the first start that finds it. A damaged
+    one stops the job, as an unfinished batch may still need its other parts.
     """
     deliveries = open_files(spark, source, files)
+    if damage := [f"{d.file.name}: {d.cause}" for d in deliveries if d.is_damaged]:
+        raise DamagedFileError("; ".join(damage))
     stand_in = loaded(deliveries)[0]
     streams = {}
     for delivery in deliveries:

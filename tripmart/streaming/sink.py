@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tripmart.config import RunConfig
 from tripmart.errors import StoreConflictError
 from tripmart.plans.stored import open_store
-from tripmart.sources.store import STREAM_BATCH, Change
+from tripmart.sources.store import STREAM_BATCH, Change, Store
 from tripmart.streaming.arrivals import Pacing
 
 # State grows with the period's trips, so it belongs on disk and is checkpointed by its changes.
@@ -35,11 +35,8 @@ def maintain_table(
     stop is recognised and not applied twice. `apply_batch` must read its batch once, and in full.
     """
     store = open_store(stream.sparkSession, location, config)
-    if store.has(table) and store.notes(table).get("stream_config") != repr(config):
-        raise StoreConflictError(
-            f"'{table}' in {store.folder.location} belongs to a batch job, "
-            "or to a stream of another period or fleets"
-        )
+    if store.has(table):
+        _check_resumable(store, table, config)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         if batch_id <= store.notes(table).get(STREAM_BATCH, -1):
@@ -54,7 +51,7 @@ def maintain_table(
     trigger = {"processingTime": pacing.interval} if pacing.interval else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").foreachBatch(on_batch).trigger(**trigger)
     with _state_defaults(store.spark):
-        query = writer.start(checkpointLocation=store.folder.path(f"_progress/{table}"))
+        query = writer.start(checkpointLocation=store.folder.path(_progress_folder(table)))
     try:
         query.awaitTermination()
     finally:
@@ -62,6 +59,19 @@ def maintain_table(
     return store.read(table)
 
 
+def _progress_folder(table: str) -> str:
+    return f"_progress/{table}"
+
+
+def _check_resumable(store: Store, table: str, config: RunConfig) -> None:
+    subject = f"'{table}' in {store.folder.location}"
+    if store.notes(table).get("stream_config") != repr(config):
+        raise StoreConflictError(f"{subject} belongs to a batch job or to another run's stream")
+    # Spark would number its batches from zero again, and they would pass for replays.
+    if not store.folder.exists(_progress_folder(table)):
+        raise StoreConflictError(f"{subject} has lost its stream's saved progress")
+
+
 @contextmanager
 def _state_defaults(spark: SparkSession) -> Iterator[None]:
     """Lend the session those state settings that it lacks. A query copies them as it starts."""
