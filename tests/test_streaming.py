@@ -3,6 +3,7 @@
 import shutil
 import time
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -145,6 +146,14 @@ def test_a_running_stream_takes_parts_as_they_land(spark, landing, location):
     assert job.result().count() == 2
 
 
+def test_state_is_kept_on_disk_and_the_session_is_left_as_it_was(spark, landing, location, run):
+    landing.add(JANUARY, [trip("01-02 10:00")])
+    settings = spark.conf.getAll
+    run(live_layers.stream_silver_trips)
+    assert list(Path(location).glob("_progress/*/state/**/*.changelog"))
+    assert spark.conf.getAll == settings
+
+
 def test_a_stream_is_not_resumed_for_another_period(spark, landing, location, run):
     landing.add(JANUARY, [trip("01-02 10:00")])
     run(live_marts.stream_hourly_passengers)

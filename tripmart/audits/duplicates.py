@@ -88,7 +88,8 @@ def resent_trip_clusters(
 
     Records are linked if they agree in vendor, zones and amount, and their pickups and their
     dropoffs are each within ten seconds. Every record of a chain of links is listed, with the
-    times of the chain's earliest record.
+    times of the chain's earliest record. Distinct records are searched half an hour at a time,
+    which for meters that report whole seconds bounds the rows of a task.
     """
     keys, start = [FLEET, *_RESEND_KEY], clock.midnight(config.start)
     records = read_silver(spark, source, config.for_metered(), _RESEND_KEY | TIMES)

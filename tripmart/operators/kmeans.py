@@ -51,6 +51,7 @@ def _means(assigned: DataFrame, vector: str) -> Centres:
 
 
 def _assign(points: DataFrame, vector: str, centres: Centres) -> DataFrame:
+    # As JSON the centres are one literal, not one per coordinate.
     squared_distances = F.transform(
         F.from_json(F.lit(json.dumps(centres)), "array<array<double>>"),
         lambda centre: F.aggregate(

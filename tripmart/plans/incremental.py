@@ -39,6 +39,7 @@ from tripmart.sources.workspace import can_broadcast, materialize_measured
 LOAD_LOG_TABLE = "silver_loads"
 NEW_TRIPS = "new_trips"
 
+# In the standard period, one file was delivered twice and one lies outside the selection.
 REDELIVERED_FILES = (MonthlyFile("yellow", 2023, 3),)
 SKIPPED_FILE = MonthlyFile("green", 2023, 4)
 

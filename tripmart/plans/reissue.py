@@ -36,6 +36,7 @@ from tripmart.sources.store import Change, Store
 from tripmart.sources.workspace import materialize_measured
 
 CHANGES_TABLE = "silver_changes"
+# The file of the standard period that was published again.
 REISSUED_FILE = MonthlyFile("yellow", 2023, 3, "reissue")
 
 
