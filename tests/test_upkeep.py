@@ -234,6 +234,13 @@ def test_a_replay_releases_each_admitted_trip_once(spark, landing, location):
     assert amounts(spark, location) == [1.0, 2.0, 3.0]
 
 
+def test_a_replay_starts_an_empty_store_in_its_own_year(spark, landing):
+    landing.add("green_tripdata_2024_01", [trip("2024-02-01 00:05")], like=GREEN)
+    config = RunConfig(2024, last_month=2, passenger_month=1)
+    counts = quarantine_replay(spark, landing.source, config)
+    assert tuples(counts) == [("green", "invalid_month", 1, 0)]
+
+
 def test_reconciliation_names_the_slices_that_are_out_of_step(spark, landing, location):
     landing.add(MAY, [trip("04-30 10:00"), trip("05-01 10:00")])
     store = Store(spark, location)

@@ -1,5 +1,7 @@
 """Keep every raw row that Silver removes, so that it can be inspected and replayed."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -51,11 +53,12 @@ def quarantine_replay(
     """Move the quarantined trips that a longer period admits into Silver, and count what is left.
 
     A month's file ends with trips of the next month, which are rejected until that month opens.
-    Raw files are read only for an empty store, which first gets the standard period's split.
+    Raw files are read only for an empty store, which is first split as it was a month earlier.
     """
     store, rules = open_store(spark, location, config), silver_rules(config)
     if not store.has(QUARANTINE_TABLE) and not store.has(SILVER_TABLE):
-        _split_delivery(store, source, STANDARD)
+        month_before = max(config.last_month - 1, config.passenger_month)
+        _split_delivery(store, source, replace(config, last_month=month_before))
     before = store.read(QUARANTINE_TABLE)
     admitted = with_month(before.where(passes(rules) & (F.col(REASON) != DUPLICATE)))
     stored = store.read(SILVER_TABLE).where(F.col(MONTH).isin(months_in(admitted, MONTH)))
