@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripmart.sources.workspace import materialize_counted
+from tripmart.sources.workspace import materialize, materialize_counted, temporary_tables
 
 
 def connected_components(edges: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
@@ -16,6 +16,11 @@ def connected_components(edges: DataFrame, keys: Sequence[str] = ()) -> DataFram
     graph shrinks geometrically, so a chain of n nodes takes about log n steps, and a huge
     component never meets on one join key.
     """
+    with temporary_tables() as scope:
+        return scope.keep(materialize(_label(edges, keys), "components"))
+
+
+def _label(edges: DataFrame, keys: Sequence[str]) -> DataFrame:
     edges, remaining = materialize_counted(edges, "edges")
     steps = [_merge_targets(edges, keys, seed=0)]
     while remaining:

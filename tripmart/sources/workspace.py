@@ -6,46 +6,129 @@ loss of any executor, holds no memory, and its readers still prune columns and p
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from functools import cache
 from typing import Any
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tripmart.errors import ConfigError
-from tripmart.sources.filesystem import hadoop_path
+from tripmart.sources.filesystem import Folder, hadoop_path
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 BROADCAST_ROW_LIMIT = 1_000_000
+_SESSION_SETTING = "tripmart.workspace"
+
+
+class _OwnFolder:
+    """A folder named here for one table, which lasts until the application ends at the longest."""
+
+    def __init__(self, spark: SparkSession, purpose: str) -> None:
+        self.location = f"{_table_root(spark)}/{purpose}-{uuid.uuid4().hex}"
+        self._fs, self._path = hadoop_path(spark, self.location)
+
+    def write(self, frame: DataFrame, partition_by: tuple[str, ...]) -> None:
+        try:
+            frame.write.mode("errorifexists").partitionBy(*partition_by).parquet(self.location)
+        except BaseException:
+            self.remove()
+            raise
+        self._fs.deleteOnExit(self._path)
+
+    def remove(self) -> None:
+        self._fs.delete(self._path, True)
+        self._fs.cancelDeleteOnExit(self._path)
+
+
+class Scope:
+    """The intermediate tables made within one `temporary_tables` block."""
+
+    def __init__(self, outer: "Scope | None") -> None:
+        self._outer = outer
+        self.folders: set[_OwnFolder] = set()
+
+    def keep(self, table: DataFrame) -> DataFrame:
+        """Let a table outlive the block. It passes to the enclosing block, if there is one."""
+        self.folders.discard(_folders[table])
+        if self._outer is not None:
+            self._outer.folders.add(_folders[table])
+        return table
+
+
+_folders: WeakKeyDictionary[DataFrame, _OwnFolder] = WeakKeyDictionary()
+_scope: ContextVar[Scope | None] = ContextVar("scope", default=None)
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """Name a folder that nothing has used yet and that every executor can reach."""
-    return f"{_shared_root(spark).rstrip('/')}/tripmart/{purpose}-{uuid.uuid4().hex}"
+    return f"{_shared_root(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
-    if root:
-        return root
-    if context.master.partition("[")[0] != "local":
+    if not root and context.master.partition("[")[0] != "local":
         raise ConfigError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tripmart-"))
-    return context.getCheckpointDir()
+    return f"{(root or _local_root()).rstrip('/')}/tripmart"
+
+
+@cache
+def _local_root() -> str:
+    return tempfile.mkdtemp(prefix="tripmart-")
+
+
+def _table_root(spark: SparkSession) -> str:
+    """Each session keeps its tables apart, so that it can tell what it holds."""
+    if not spark.conf.get(_SESSION_SETTING, None):
+        spark.conf.set(_SESSION_SETTING, uuid.uuid4().hex)
+    return f"{_shared_root(spark)}/tables-{spark.conf.get(_SESSION_SETTING)}"
+
+
+def held_tables(spark: SparkSession) -> list[str]:
+    """The folders of this session's intermediate tables that are in storage now."""
+    root = Folder(spark, _table_root(spark))
+    return [root.path(name) for name in root.find("*")]
 
 
-def materialize(frame: DataFrame, purpose: str) -> DataFrame:
+def materialize(frame: DataFrame, purpose: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
     """Compute a table once and return it read back, with its lineage cut.
 
-    The folder made for it here is removed when the application ends; until then, published views
-    and lazy results may still read it.
+    It lasts until it is released, its `temporary_tables` block ends or the application does.
     """
     spark = frame.sparkSession
-    own_folder = new_folder(spark, purpose)
-    frame.write.mode("errorifexists").parquet(own_folder)
-    file_system, path = hadoop_path(spark, own_folder)
-    file_system.deleteOnExit(path)
-    return spark.read.schema(frame.schema).parquet(own_folder)
+    folder = _OwnFolder(spark, purpose)
+    if (scope := _scope.get()) is not None:
+        scope.folders.add(folder)
+    folder.write(frame, partition_by)
+    table = spark.read.schema(frame.schema).parquet(folder.location)
+    if partition_by:
+        table = table.select(*frame.columns)
+    _folders[table] = folder
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Free the storage of tables that `materialize` returned. Any other table is left alone."""
+    for table in tables:
+        if table in _folders:
+            _folders.pop(table).remove()
+
+
+@contextmanager
+def temporary_tables() -> Iterator[Scope]:
+    """Release every table materialized in the block when it ends or fails, but for those kept."""
+    scope = Scope(_scope.get())
+    token = _scope.set(scope)
+    try:
+        yield scope
+    finally:
+        _scope.reset(token)
+        for folder in scope.folders:
+            folder.remove()
 
 
 def materialize_measured(
