@@ -7,9 +7,21 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmart.errors import ConfigError
-from tripmart.llm import bpe, extraction, language, mixing, repeats, simhash
+from tripmart.llm import (
+    bpe,
+    extraction,
+    importance,
+    language,
+    mixing,
+    multi_index,
+    nn_descent,
+    repeats,
+    simhash,
+    toxicity,
+)
 from tripmart.llm.vocabulary import Vocabulary
 from tripmart.sources.files import read_table
+from tripmart.sources.workspace import lookup_table, temporary_tables
 
 SHINGLE_WORDS = 3
 MAX_BIT_DISTANCE = 3
@@ -19,6 +31,10 @@ REPEAT_BYTES = 50
 SCHEDULES = ((7.0, 5.0, 3.0), (1.0, 2.0, 3.0), (0.5, 0.5, 2.5))
 MIX_BUDGET = 1.5
 MAX_EPOCHS = 2.0
+NEAREST_CODES = 10
+NEAREST_VECTORS = 20
+# The rows of `embeddings` that are searched for.
+IS_QUERY = "vec_id % 20 = 0"
 VOCABULARY_FILE = "word_bpe_49k.json"
 
 
@@ -38,6 +54,35 @@ def near_duplicates(spark: SparkSession, source: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
 
 
+def nearest_sign_codes(spark: SparkSession, source: str) -> DataFrame:
+    """Find for every twentieth embedding exactly the ten whose signs differ least from its own."""
+    vectors = read_table(spark, source, "embeddings.parquet")
+    codes = vectors.select("vec_id", multi_index.sign_code("embedding").alias("code"))
+    return multi_index.nearest_codes(codes, codes.where(IS_QUERY), NEAREST_CODES)
+
+
+def quality_sample(spark: SparkSession, source: str) -> DataFrame:
+    """Weigh every document by its likeness to those labelled good, and draw by these weights.
+
+    As large a share of the corpus is drawn as is good among the labelled; all, without labels.
+    """
+    docs, labels = read_documents(spark, source), read_table(spark, source, "labels.parquet")
+    is_good = F.col("quality") == 1
+    with temporary_tables():
+        good = lookup_table(labels.where(is_good).select("doc_id"), "good")
+        log_ratios = importance.fit_log_ratios(docs.join(good, "doc_id", "left_semi"), docs)
+    share = labels.agg(F.coalesce(F.avg(is_good.cast("int")), F.lit(1.0))).first()[0]
+    return importance.resample(docs, log_ratios, round(share * docs.count()))
+
+
+def nearest_vectors(spark: SparkSession, source: str) -> DataFrame:
+    """Find for every twentieth embedding the twenty with the largest inner products, or nearly."""
+    vectors = read_table(spark, source, "embeddings.parquet")
+    with temporary_tables() as scope:
+        graph = nn_descent.build_graph(vectors)
+        return scope.keep(nn_descent.search_graph(graph, vectors.where(IS_QUERY), NEAREST_VECTORS))
+
+
 def page_texts(spark: SparkSession, source: str) -> DataFrame:
     """Extract the main text of every page."""
     pages = extraction.extract_main_text(read_table(spark, source, "pages.parquet"))
@@ -63,6 +108,16 @@ def document_languages(spark: SparkSession, source: str) -> DataFrame:
     return identified.select("doc_id", _language_held_out().alias("held_out"), "lang_pred", "score")
 
 
+def document_toxicity(spark: SparkSession, source: str) -> DataFrame:
+    """Score every document for toxicity, having learnt from four fifths of them."""
+    docs, held_out = read_documents(spark, source), _in_fold(0, 5)
+    labels = read_table(spark, source, "labels.parquet")
+    model = toxicity.train_toxicity_model(docs.where(~held_out), labels.where(~held_out))
+    predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
+    scored = toxicity.score_toxicity(docs, model)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted)
+
+
 def document_tokens(spark: SparkSession, source: str) -> DataFrame:
     """Encode and decode every document, and digest both results."""
     return tokenize(read_documents(spark, source)).drop("ids")
