@@ -1,6 +1,7 @@
 import math
 from datetime import UTC, date, datetime
 from decimal import ROUND_HALF_UP, Decimal
+from itertools import permutations
 
 import pytest
 from hypothesis import given, settings
@@ -95,6 +96,16 @@ def test_amounts_beyond_a_decimal_still_count(spark, extremes):
     assert results(parts, money.merged_sum("part")) == [pytest.approx(sum(extremes), 1e-9, 0)]
 
 
+@pytest.mark.parametrize("absurd", [12_345_678_901.25, 1e19, 1e300])
+def test_absurd_amounts_that_cancel_leave_the_others_exact_in_any_order(spark, absurd):
+    orders = list(permutations([absurd, 10.15, -absurd]))
+    rows = small_table(spark, orders, "a double, b double, c double")
+    assert results(rows, money.row_sum(["a", "b", "c"])) == [10.15] * 6
+    grouped = rows.selectExpr("*", "explode(array(a, b, c)) AS x").groupBy("a", "b", "c")
+    sums = grouped.agg(money.exact_sum("x").alias("sum"), money.exact_mean("x").alias("mean"))
+    assert tuples(sums, "sum", "mean") == [(10.15, 3.38)] * 6
+
+
 def test_row_sum_rounds_each_amount_half_away_from_zero(spark):
     pairs = [(0.1, 0.2), (1.005, 1.005), (-2.675, 0.0), (1e300, 1.0), (1.0, None)]
     rows = small_table(spark, pairs, "a double, b double")

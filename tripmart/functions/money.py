@@ -1,66 +1,96 @@
 """Exact arithmetic on doubles that stand for the decimals they print as.
 
 Adding doubles depends on row order, and a mean that should be exactly 10.075 can fall on either
-side of the tie. Casting every row to a decimal is exact but slow, as it goes through text. So
-whole cents, which is nearly every amount, are added as integers and only the rest as decimals.
-Sums too large or too small for a decimal fall back to doubles instead of failing or losing rows.
+side of the tie. Casting every row to a decimal is exact but slow, as it goes through text, and no
+one decimal type holds every amount. So whole cents, which is nearly every amount, are added as
+integers, and the others in tiers by size. An absurd amount thus never touches the sum of ordinary
+ones. Only amounts below 1e-9, and those from 1e25 up, are added as doubles, among themselves.
 
-A *total* is a struct of the `exact` and the `approximate` sum. It can be stored and merged.
+A *total* is a struct of the sums of all tiers. It can be stored and merged.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A bigint holds the cents of nine trillion amounts below this.
 _INTEGER_LIMIT = 10_000
-_DECIMAL_RANGE = "BETWEEN 1e-9D AND 1e19D"
 _PLACES = 18
+# Each tier's least size, its limit and its decimal places. Each holds a trillion amounts or more.
+_TIERS = {
+    "tiny": ("0D", "1e-9D", None),
+    "small": ("1e-9D", "1e7D", _PLACES),
+    "large": ("1e7D", "1e16D", 10),
+    "vast": ("1e16D", "1e25D", 0),
+    "beyond": ("1e25D", None, None),
+}
+_FIELDS = ("cents", *_TIERS)
+
+# SQL over a total `t`. Sums of neighbouring tiers may cancel, so they are added from the top down.
+_OVERSIZED = " + ".join(f"try_cast(nvl(t.{n}, 0) AS decimal(37, 10))" for n in ("vast", "large"))
+_ORDINARY = "nvl(t.cents, 0) * 0.01BD + nvl(t.small, 0)"
+_EXACT = f"try_cast({_OVERSIZED} AS decimal(37, 17)) + try_cast({_ORDINARY} AS decimal(37, 17))"
+_NEAREST_DOUBLE = f"""(
+    coalesce(double({_EXACT}), double({_OVERSIZED}) + double({_ORDINARY}), double(t.vast))
+    + nvl(t.beyond, 0) + nvl(t.tiny, 0)
+)"""
 
 
 def total(amount: str) -> Column:
     """Aggregate amounts to a total."""
-    return _total(*_sums(amount))
+    return F.expr(_total(amount))
 
 
 def merge(totals: str) -> Column:
     """Aggregate totals to their total."""
-    return _total(*_merged_sums(totals))
+    return F.expr(_merged(totals))
 
 
 def exact_sum(amount: str) -> Column:
     """Aggregate amounts to the double nearest to their sum; null without any."""
-    return _nearest_double(*_sums(amount))
+    return F.expr(_of_total(_total(amount), _NEAREST_DOUBLE))
 
 
 def merged_sum(totals: str) -> Column:
     """Aggregate totals to the double nearest to their sum."""
-    return _nearest_double(*_merged_sums(totals))
+    return F.expr(_of_total(_merged(totals), _NEAREST_DOUBLE))
 
 
 def exact_mean(amount: str, window: str = "") -> Column:
     """Aggregate amounts to their mean, rounded half up to cents. `window` is an OVER clause."""
-    return _rounded_quotient(*_sums(amount, window), f"count({amount}) {window}")
+    return mean_of_total(_total(amount, window), f"count({amount}) {window}")
 
 
 def mean_of_total(of_total: str, count: str) -> Column:
     """A total divided by a count, rounded half up to cents."""
-    return _rounded_quotient(f"{of_total}.exact", f"{of_total}.approximate", count)
+    exact = f"IF(nvl(t.beyond, 0) = 0, round(try_divide({_EXACT}, n), 2), NULL)"
+    mean = f"coalesce(double({exact}), round(try_divide({_NEAREST_DOUBLE}, n), 2))"
+    return F.expr(_of_total(of_total, mean, count))
 
 
 def row_sum(amounts: Sequence[str], places: int = _PLACES) -> Column:
     """Add amounts of one row exactly, after rounding each to `places`, halves away from zero."""
-    decimal = f"decimal(37, {places})"
-    as_decimals = f"""aggregate(
-        array({", ".join(amounts)}),
-        CAST(0 AS {decimal}),
-        (so_far, amount) -> try_cast(so_far + try_cast(amount AS {decimal}) AS {decimal})
-    )"""
+
+    def tier_sum(tier: str) -> str:
+        if tier == "cents" or (tier == "tiny" and places < _PLACES):
+            return "0"
+        own_places = _TIERS[tier][2]
+        kind = "double" if own_places is None else f"decimal(37, {min(own_places, places)})"
+        return f"""aggregate(
+            filter(terms, term -> {_in_tier("term", tier)}),
+            CAST(0 AS {kind}),
+            (so_far, term) -> CAST(so_far + CAST(term AS {kind}) AS {kind})
+        )"""
+
+    by_tier = _of_total(_struct(tier_sum), _NEAREST_DOUBLE)
     return F.expr(f"""
         CASE WHEN {" AND ".join(map(_is_whole_cents, amounts))}
              THEN ({" + ".join(map(_cents, amounts))}) / 100
-             ELSE coalesce(double({as_decimals}), {" + ".join(amounts)}) END
+             ELSE transform(
+                 array(array({", ".join(amounts)})),
+                 terms -> IF(exists(terms, term -> term IS NULL), NULL, {by_tier})
+             )[0] END
     """)
 
 
@@ -72,28 +102,35 @@ def _is_whole_cents(amount: str) -> str:
     return f"({_cents(amount)} / 100 = ({amount}) AND abs(double({amount})) < {_INTEGER_LIMIT})"
 
 
-def _sums(amount: str, window: str = "") -> tuple[str, str]:
-    whole = _is_whole_cents(amount)
-    cents = f"sum(IF({whole}, bigint({_cents(amount)}), NULL)) {window}"
-    rest = f"try_sum(IF({whole}, NULL, try_cast({amount} AS decimal(38, {_PLACES})))) {window}"
-    fits = f"sum(abs(double({amount}))) {window} {_DECIMAL_RANGE}"
-    exact = f"IF({fits}, coalesce({cents}, 0) * 0.01BD + coalesce({rest}, 0), NULL)"
-    return exact, f"sum(double({amount})) {window}"
+def _in_tier(amount: str, tier: str) -> str:
+    least, limit, _ = _TIERS[tier]
+    size = f"abs(double({amount}))"
+    return f"{size} >= {least}" + (f" AND {size} < {limit}" if limit else "")
+
 
+def _total(amount: str, window: str = "") -> str:
+    def tier_sum(tier: str) -> str:
+        if tier == "cents":
+            return f"sum(IF({_is_whole_cents(amount)}, bigint({_cents(amount)}), NULL)) {window}"
+        places = _TIERS[tier][2]
+        value = f"try_cast({amount} AS {'double' if places is None else f'decimal(38, {places})'})"
+        belongs = _in_tier(amount, tier)
+        if tier == "small":
+            belongs += f" AND NOT {_is_whole_cents(amount)}"
+        return f"sum(IF({belongs}, {value}, NULL)) {window}"
 
-def _merged_sums(totals: str) -> tuple[str, str]:
-    exact, approximate = f"{totals}.exact", f"{totals}.approximate"
-    all_exact = f"count({exact}) = count({approximate})"
-    return f"IF({all_exact}, try_sum({exact}), NULL)", f"sum({approximate})"
+    return _struct(tier_sum)
 
 
-def _total(exact: str, approximate: str) -> Column:
-    return F.expr(f"named_struct('exact', {exact}, 'approximate', {approximate})")
+def _merged(totals: str) -> str:
+    return _struct(lambda tier: f"sum({totals}.{tier})")
 
 
-def _nearest_double(exact: str, approximate: str) -> Column:
-    return F.expr(f"coalesce(double({exact}), {approximate})")
+def _struct(tier_sum: Callable[[str], str]) -> str:
+    return f"named_struct({', '.join(f'{tier!r}, {tier_sum(tier)}' for tier in _FIELDS)})"
 
 
-def _rounded_quotient(exact: str, approximate: str, count: str) -> Column:
-    return _nearest_double(*(f"round(try_divide({s}, {count}), 2)" for s in (exact, approximate)))
+def _of_total(of_total: str, formula: str, count: str = "0") -> str:
+    """A formula over the total `t` and the count `n`, or null if the total holds no amount."""
+    value = f"IF({' AND '.join(f't.{tier} IS NULL' for tier in _FIELDS)}, NULL, {formula})"
+    return f"zip_with(array({of_total}), array({count}), (t, n) -> {value})[0]"
