@@ -192,6 +192,20 @@ def test_passenger_estimate_covers_every_silver_trip_of_the_month(spark, source)
     assert (hours.avg_passenger_count >= 1).all()
 
 
+def test_large_parties_count_alike_whether_counted_or_estimated(spark, landing):
+    landing.add(JANUARY, [trip("05-02 10:00", passenger_count=party) for party in (20, None)])
+    (hour,) = all_fleet_passenger_estimate(spark, landing.source).collect()
+    assert hour.avg_counted_passengers == hour.avg_estimated_passengers == 20
+
+
+def test_absurd_amounts_rank_by_size_and_mask_no_lesser_fault(spark, landing):
+    amounts = [12 + number / 100 for number in range(2_000)] + [900.0, 1e7, 1e200]
+    landing.add(JANUARY, [trip("01-02 10:00", amount) for amount in amounts])
+    scores = trip_anomaly_scores(spark, landing.source).where("is_anomaly")
+    (low, first), (middle, second), (high, third) = tuples(scores, "anomaly_score", "total_amount")
+    assert [first, second, third] == amounts[-3:] and low < middle < high
+
+
 def test_planted_meter_faults_score_highest(spark, landing):
     def ride(number, **fault):
         usual = trip(f"01-02 10:{number % 60:02d}", 12 + number / 100, 10 + number % 3)

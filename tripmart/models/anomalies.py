@@ -1,5 +1,7 @@
 """Meter faults that pass every fixed rule, found by comparing each trip with similar ones."""
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,7 +9,7 @@ from tripmart.columns import AMOUNT, DISTANCE, FLEET, MILEAGE, PICKUP, ROUTE, TR
 from tripmart.config import STANDARD, RunConfig
 from tripmart.functions import labels
 from tripmart.functions.clock import trip_minutes
-from tripmart.functions.scales import clamp, log_band
+from tripmart.functions.scales import log_band
 from tripmart.operators.cleaning import group_trips
 from tripmart.operators.peers import peer_scores
 from tripmart.plans.trips import read_passing
@@ -22,16 +24,15 @@ _PEERS = {
 }
 # On the logarithmic scale, so differences of under a tenth are never more than one deviation.
 _LEAST_SPREAD = 0.1
-_LARGEST_SIZE = 1e6
 
 
 def _log_size(value: Column) -> Column:
-    """Refunds are sized like their charges; the cap keeps an absurd value from masking others."""
-    return F.log1p(clamp(F.abs(value), 0, _LARGEST_SIZE))
+    """Refunds are sized like their charges."""
+    return F.log1p(F.abs(value))
 
 
 def trip_anomaly_scores(
-    spark: SparkSession, source: str, config: RunConfig = STANDARD
+    spark: SparkSession, source: str, config: RunConfig = STANDARD, largest_peer: float = 1e6
 ) -> DataFrame:
     """Score every metered Silver trip by how ill its amount, duration, distance and zones agree.
 
@@ -39,6 +40,9 @@ def trip_anomaly_scores(
     distance and time of day, and the distance fits the two zones. A missing value gives a null
     z-score. `anomaly_score` is the length of their vector, and `main_signal` names the largest.
     Where copies of a trip differ in distance or zones, the one with the greatest distance counts.
+
+    A trip is scored on its own values, however large. As a peer of others, a value counts as
+    `largest_peer` at most, so that one absurd trip does not make the faults beside it look usual.
     """
     rows = read_passing(spark, source, config.for_metered(), TRIP | MILEAGE | ROUTE)
     silver = (
@@ -62,7 +66,7 @@ def trip_anomaly_scores(
     largest = F.greatest(
         *(F.struct(size.alias("size"), F.lit(name).alias("name")) for name, size in sizes.items())
     )
-    return peer_scores(trips, _PEERS, _LEAST_SPREAD).select(
+    return peer_scores(trips, _PEERS, _LEAST_SPREAD, math.log1p(largest_peer)).select(
         *silver.columns,
         *(f"{signal}_z" for signal in _PEERS),
         score.alias("anomaly_score"),

@@ -1,5 +1,7 @@
 """How many people share a ride, where it is not counted or not yet known."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,8 +24,6 @@ from tripmart.operators.effects import Factor, fit_effects
 from tripmart.plans.trips import in_month, read_gold, read_passing
 from tripmart.sources.workspace import materialize
 
-# Larger counts are typing errors, and are taken as this many when party sizes are learnt.
-LARGEST_PARTY = 9
 _TIME_AND_PLACE = (Factor((HOUR,), 2), Factor((WEEKEND, HOUR), 50), Factor((PICKUP_ZONE,), 100))
 _VENDOR = Factor((VENDOR,), 100)
 
@@ -60,7 +60,7 @@ def all_fleet_passenger_estimate(
             F.count(party).alias("counted"),
             F.count_if(party.isNull()).alias("uncounted"),
             F.sum(party).alias("passengers"),
-            F.avg(clamp(party, 1, LARGEST_PARTY)).alias("usual_party"),
+            F.avg(party).alias("usual_party"),
         ),
         "party-cells",
     )
@@ -68,7 +68,7 @@ def all_fleet_passenger_estimate(
     model = fit_effects(cells.where(counted > 0), F.col("usual_party"), _TIME_AND_PLACE, counted)
 
     known = F.zeroifnull(F.sum("passengers"))
-    estimated = F.sum(uncounted * clamp(F.col("party"), 1, LARGEST_PARTY))
+    estimated = F.sum(uncounted * clamp(F.col("party"), 1, math.inf))
     trips = F.sum(counted + uncounted)
     hours = model.predict(in_month(cells, config.passenger_month), "party").groupBy(HOUR)
     return hours.agg(

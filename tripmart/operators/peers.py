@@ -1,27 +1,33 @@
 """Score how far a row's values lie from those of comparable rows."""
 
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripmart.functions.scales import clamp
 from tripmart.operators.lookups import attach
 from tripmart.sources.workspace import broadcast_if_small, materialize_measured
 
 
 def peer_scores(
-    rows: DataFrame, peers: Mapping[str, Sequence[str]], least_spread: float
+    rows: DataFrame,
+    peers: Mapping[str, Sequence[str]],
+    least_spread: float,
+    largest_peer: float = math.inf,
 ) -> DataFrame:
     """For each value column in `peers`, add `<value>_z`: its z-score among the row's peers.
 
     Peers are the other rows that agree in the listed columns. A row is left out of its own peers,
     or a lone outlier would stretch the spread that it is measured by. One average row of the whole
     table joins every group, so that a row with few peers is held against the table at large.
+    A value enters its peers' mean and spread as `largest_peer` at most, but is itself scored whole.
     `rows` is read once more per value, so it should be a written table.
     """
     scored = rows
     for name, keys in peers.items():
-        value = F.col(name)
+        value = clamp(F.col(name), -math.inf, largest_peer)
         square = value * value
         sums = rows.groupBy(*keys).agg(
             F.count(value).alias("n"), F.sum(value).alias("total"), F.sum(square).alias("squares")
@@ -39,7 +45,7 @@ def peer_scores(
         spread = F.sqrt(F.greatest(variance, F.lit(least_spread**2)) * (1 + 1 / n))
         scored = (
             attach(scored, broadcast_if_small(groups, overall["groups"]), keys)
-            .withColumn(f"{name}_z", (value - mean) / spread)
+            .withColumn(f"{name}_z", (F.col(name) - mean) / spread)
             .drop("n", "total", "squares")
         )
     return scored
