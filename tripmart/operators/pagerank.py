@@ -4,7 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.sources.stacking import union
-from tripmart.sources.workspace import materialize, materialize_counted, materialize_measured
+from tripmart.sources.workspace import (
+    materialize,
+    materialize_counted,
+    materialize_measured,
+    temporary_tables,
+)
 
 _STEPS_PER_WRITE = 8
 
@@ -20,6 +25,11 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9)
     which a step is one join and one sum. Steps go on until none changes a node's visits by more
     than the fraction `tolerance`.
     """
+    with temporary_tables() as scope:
+        return scope.keep(materialize(_scores(edges, damping, tolerance), "page-rank"))
+
+
+def _scores(edges: DataFrame, damping: float, tolerance: float) -> DataFrame:
     edges = materialize(edges, "graph")
     nodes, node_count = materialize_counted(_nodes(edges, damping), "nodes")
     degrees = nodes.drop("visit_length")
