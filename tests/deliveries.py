@@ -3,6 +3,7 @@
 import math
 import os
 import random
+import uuid
 from collections.abc import Sequence
 from datetime import datetime, timedelta
 from functools import cache
@@ -24,6 +25,8 @@ Row = dict[str, object]
 
 
 def sample_folder(scale: str) -> Path:
+    if not os.environ.get("TEST_DATA_DIR"):
+        raise RuntimeError("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return Path(os.environ["TEST_DATA_DIR"]) / scale
 
 
@@ -67,6 +70,14 @@ class Landing:
         pq.write_table(pa.table(columns, schema=schema), self.path(name) / f"_{part}")
         (self.path(name) / f"_{part}").rename(self.path(name) / part)
 
+    def withdraw(self, name: str) -> None:
+        """Take a file out of the delivery, under a name that no job looks for."""
+        self.path(name).rename(self.folder / f"_withdrawn-{uuid.uuid4().hex}")
+
+    def replace(self, name: str, rows: Sequence[Row]) -> None:
+        self.withdraw(name)
+        self.add(name, rows)
+
 
 def _value(row: Row, field: pa.Field) -> object:
     role = next((r for r in ("pickup", "dropoff") if field.name.endswith(f"{r}_datetime")), None)
@@ -148,9 +159,9 @@ _ODD_TEXT_TIMES = [
     *["2023-02-30", "2023-05-02 24:00", "2023-5-2", "05/02/2023", "2023-05-02 21:45:08Z", "now"],
 ]
 _ODD_ZONES = [
-    {"locationid": 1, "borough": "Norte", "zone_name": "Docks"},
-    {"locationid": 2, "borough": "São Brás", "zone_name": "Docks"},
-    {"locationid": 3, "borough": "norte", "zone_name": None},
+    {"locationid": 1, "borough": "Norte", "zone_name": "Docks", "service_zone": "Core"},
+    {"locationid": 2, "borough": "São Brás", "zone_name": "Docks", "service_zone": "Outer"},
+    {"locationid": 3, "borough": "norte", "zone_name": None, "service_zone": "Airport"},
     {"locationid": 4, "borough": "Unknown", "zone_name": "Outside"},
     {"locationid": 5, "borough": None, "zone_name": "Nowhere"},
 ]

@@ -3,7 +3,6 @@
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from py4j.protocol import Py4JJavaError
 
 from tests.compare import tuples
 from tests.deliveries import (
@@ -20,8 +19,9 @@ from tests.deliveries import (
 )
 from tripmart.audits.schemas import describe_layouts
 from tripmart.columns import PICKUP
-from tripmart.errors import NoReadableFileError, UnknownLayoutError
+from tripmart.errors import DamagedFileError, NoReadableFileError, UnknownLayoutError
 from tripmart.plans.bronze import bronze_ingest, bronze_yellow_trips, publish_bronze
+from tripmart.plans.marts import monthly_revenue
 from tripmart.plans.silver import delivery_report, silver_trips
 from tripmart.sources.layouts import conform, detect_layout
 from tripmart.sources.spines import small_table
@@ -73,10 +73,18 @@ def test_any_broken_footer_makes_a_file_unreadable(spark, landing, intact, damag
 
 def test_damage_behind_a_sound_footer_fails_the_job(spark, landing, intact):
     landing.path(FEBRUARY).write_bytes(b"PAR1" + b"\xff" * 500 + intact[504:])
-    with pytest.raises(Py4JJavaError, match=FEBRUARY):
+    with pytest.raises(DamagedFileError, match=FEBRUARY):
         silver_trips(spark, landing.source)
 
 
+def test_a_month_whose_parts_differ_in_type_reaches_the_mart(spark, landing):
+    for amount, like in enumerate([FEBRUARY, JANUARY, FEBRUARY, JANUARY], start=1):
+        landing.add(FEBRUARY, [trip("02-05 10:00", amount, passenger_count=1.5)], like=like)
+    assert tuples(monthly_revenue(spark, landing.source)) == [(2, 2.5, 4)]
+    parties = tuples(bronze_yellow_trips(spark, landing.source), "passenger_count")
+    assert parties == [(1.0,), (1.0,), (1.5,), (1.5,)]
+
+
 def test_a_delivery_without_a_readable_file_fails(spark, landing):
     landing.path(JANUARY).write_bytes(b"")
     with pytest.raises(NoReadableFileError, match=f"{JANUARY} is unreadable"):

@@ -11,15 +11,18 @@ from tests.deliveries import FHV, FHVHV, GREEN, GREEN_APRIL, JANUARY, MAY, Landi
 from tripmart.analyses.mart_figures import month_over_month, peak_and_trough_hours
 from tripmart.columns import DROPOFF, PICKUP
 from tripmart.config import STANDARD, RunConfig
-from tripmart.errors import NotPublishedError
+from tripmart.errors import DamagedFileError, NotPublishedError
 from tripmart.operators import cleaning
 from tripmart.operators.rules import silver_rules
+from tripmart.plans import medallion
 from tripmart.plans.gold import publish_gold
 from tripmart.plans.marts import OCCUPANCY, REVENUE, export_marts
 from tripmart.plans.medallion import run_medallion
-from tripmart.plans.reports import preview, publish_report
-from tripmart.plans.silver import publish_silver
+from tripmart.plans.refresh import refresh_session
+from tripmart.plans.reports import monthly_revenue_report, preview, publish_report
+from tripmart.plans.silver import publish_silver, silver_trips
 from tripmart.sources.spines import small_table
+from tripmart.sources.workspace import held_results, materialize
 
 
 @pytest.fixture(scope="module")
@@ -108,6 +111,51 @@ def test_previews_and_exports_come_in_key_order(run, session):
     }
 
 
+def test_previews_show_twenty_months_or_twenty_four_hours_unless_told(new_session, source):
+    for mart, limit in ((REVENUE, 20), (OCCUPANCY, 24)):
+        for rows in (limit, limit + 1):
+            new_session.range(rows, 0, -1).createOrReplaceTempView(f"vw_gold_{mart}")
+            expected = [(n, n, rows > limit) for n in range(1, limit + 1)]
+            assert preview(new_session, mart).collect() == expected
+    assert monthly_revenue_report(new_session, source, preview_rows=1).count() == 3
+    assert tuples(new_session.table("vw_preview_monthly_revenue")) == [(1, 1, 10.08, 2, True)]
+
+
+def published(session):
+    views = (row.viewName for row in session.sql("SHOW VIEWS").collect())
+    return {view: session.table(view).count() for view in views}
+
+
+def test_reruns_leave_one_silver_and_whatever_the_caller_holds(new_session, source):
+    callers = materialize(new_session.range(3), "callers")
+    held = held_results(new_session)
+    log = refresh_session(new_session, [source, f"{source}/nowhere", source])
+    assert tuples(log.where("taxi_type = 'yellow'").drop("taxi_type")) == [
+        (1, "published", 8, 5, 0),
+        (2, "failed", 8, 5, 0),
+        (3, "published", 8, 5, 0),
+    ]
+    silver_trips(new_session, source)
+    (kept,) = held_results(new_session) - held
+    assert kept.startswith("silver") and callers.count() == 3
+    assert all(published(new_session).values())
+
+
+def test_a_run_that_fails_early_or_late_publishes_nothing(new_session, source, landing, monkeypatch):
+    run_medallion(new_session, source)
+    before, held = published(new_session), held_results(new_session)
+    landing.add(JANUARY, [trip("01-02 10:00")])
+    with monkeypatch.context() as patch, pytest.raises(TypeError):
+        patch.setattr(medallion, "publish_report", None)
+        run_medallion(new_session, landing.source)
+    # Made up for the test: garbled rows behind a sound footer.
+    (part,) = landing.path(JANUARY).iterdir()
+    part.write_bytes(b"PAR1" + b"\xff" * 300 + part.read_bytes()[304:])
+    with pytest.raises(DamagedFileError, match=JANUARY):
+        run_medallion(new_session, landing.source)
+    assert published(new_session) == before and held_results(new_session) <= held
+
+
 def test_tied_peak_hours_are_all_kept(spark, source):
     extremes = tuples(peak_and_trough_hours(spark, source), "extreme", "pickup_hour")
     assert extremes == [("peak", 2), ("peak", 23), ("trough", 6)]

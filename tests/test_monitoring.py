@@ -35,6 +35,13 @@ def test_amounts_in_cents_show_as_drift(spark, landing):
     assert set(shifts.values()) == {0}
 
 
+def test_a_move_among_large_amounts_shows_as_drift(spark, landing):
+    landing.add(JANUARY, [trip("01-02 10:00", 200.0)])
+    landing.add(FEBRUARY, [trip("02-02 10:00", 20_000.0)])
+    shifts = dict(tuples(monthly_value_drift(spark, landing.source), "measure", "shifted_share"))
+    assert shifts["total_amount"] == 1
+
+
 def test_bases_that_round_their_clock_are_recognised(spark, landing):
     pickups = {" k1": "10:15", "K1 ": "10:30", "K2": "10:05", "K3": "10:05:07"}
     landing.add(FHV, [trip(f"05-02 {t}", dispatching_base_num=b) for b, t in pickups.items()])

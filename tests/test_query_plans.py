@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from tests.deliveries import JANUARY, trip
 from tripmart.analyses.estimates import approx_frequent_routes, sampled_monthly_revenue
 from tripmart.analyses.zones import top_zones_by_month
 from tripmart.audits.amounts import fare_reconciliation
@@ -11,9 +12,10 @@ from tripmart.audits.losses import quality_audit
 from tripmart.columns import PICKUP, TRIP
 from tripmart.plans.marts import hourly_passengers, monthly_revenue
 from tripmart.plans.medallion import run_medallion
+from tripmart.plans.quarantine import QUARANTINE_TABLE, rejected_trips_quarantine
 from tripmart.plans.stored import SILVER_TABLE, layers_partitioned_write
 from tripmart.sources import workspace
-from tripmart.sources.store import Store
+from tripmart.sources.store import Change, Store
 
 
 @pytest.fixture
@@ -48,11 +50,34 @@ def test_the_audit_of_all_fleets_shuffles_trips_once(spark, sample_source, plan)
     assert trip_shuffles(plan(quality_audit(spark, sample_source))) == 1
 
 
-def test_a_run_cleans_once_for_the_audit_and_both_reports(new_session, sample_source):
+def test_a_run_cleans_once_and_its_reports_scan_no_trips(new_session, sample_source, plan):
     run = run_medallion(new_session, sample_source)
-    for table in (run.audit, *run.reports.values()):
-        assert set(table.inputFiles()) == set(run.silver.inputFiles())
     assert not any("tripdata" in file for file in run.silver.inputFiles())
+    assert set(run.gold.inputFiles()) == set(run.silver.inputFiles())
+    for table in (run.audit, *run.marts.values(), *run.reports.values()):
+        assert table.inputFiles() == []
+    for mart in run.marts:
+        pruned = rf"PartitionFilters: .*{mart.slice_column}#\d+ = {mart.slice_value}"
+        assert re.search(pruned, plan(mart.totals(run.gold)))
+
+
+def test_raw_rows_reach_the_quarantine_unshuffled_however_many_are_duplicates(
+    new_session, landing, monkeypatch, plan
+):
+    new_session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    monkeypatch.setattr(workspace, "BROADCAST_ROW_LIMIT", 0)
+    append, plans = Change.append, []
+
+    def note_plan(change, table, rows, *partition_by):
+        if table == QUARANTINE_TABLE:
+            plans.append(plan(rows))
+        return append(change, table, rows, *partition_by)
+
+    monkeypatch.setattr(Change, "append", note_plan)
+    for _ in range(3):
+        landing.add(JANUARY, [trip("01-02 10:00")] * 5_000 + [trip(None)])
+    assert rejected_trips_quarantine(new_session, landing.source).count() == 15_002
+    assert len(plans) == 3 and not any("hashpartitioning" in text for text in plans)
 
 
 def test_reconciling_fares_shuffles_nothing(spark, sample_source, plan):

@@ -1,5 +1,6 @@
 """Stored and intermediate tables."""
 
+from collections import defaultdict
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
@@ -8,7 +9,9 @@ import pytest
 
 from tests.compare import tuples
 from tripmart.errors import ConfigError, NotStoredError, StoreConflictError
+from tripmart.sources import store as store_module
 from tripmart.sources import workspace
+from tripmart.sources.filesystem import Folder
 from tripmart.sources.spines import small_table
 from tripmart.sources.store import Store
 
@@ -17,6 +20,17 @@ def table(spark, *rows):
     return small_table(spark, rows, "part int, value string")
 
 
+def on_disk(spark, location):
+    """Table "t" as any reader of Parquet sees it."""
+    rows = spark.read.parquet(f"{location}/t")
+    assert sorted(rows.columns) == ["part", "value"]
+    return tuples(rows, "part", "value")
+
+
+def files_outside_tables(location):
+    return list(Path(location).glob("_*/**/*.parquet"))
+
+
 def test_a_later_session_reads_what_was_committed(spark, new_session, location):
     with Store(spark, location).change() as change:
         change.append("t", table(spark, (1, "a"), (2, "b")), ["part"])
@@ -40,18 +54,66 @@ def test_a_change_that_stops_midway_leaves_no_trace(spark, location):
         assert tuples(view.read("t")) == [(1, "a")]
         with pytest.raises(NotStoredError):
             view.read("other")
-    assert len(store.unused_folders()) == 2
+    assert on_disk(spark, location) == [(1, "a")]
+    assert files_outside_tables(location) == []
 
 
-def test_replacing_leaves_no_stale_partition_or_note_and_deletes_nothing(spark, location):
+def test_replacing_leaves_no_stale_partition_or_note_or_file(spark, location):
     store = Store(spark, location)
     with store.change() as change:
-        earlier = change.append("t", table(spark, (1, "a"), (2, "b")), ["part"])
+        change.append("t", table(spark, (1, "a"), (2, "b")), ["part"])
         change.note("t", "loads", 1)
     with store.change() as change:
         change.replace("t", table(spark, (2, "c")), ["part"])
     assert (tuples(store.read("t")), store.notes("t")) == ([(2, "c")], {})
-    assert earlier.count() == 2
+    assert on_disk(spark, location) == [(2, "c")]
+    assert files_outside_tables(location) == store.unused_folders() == []
+
+
+def test_files_that_this_run_did_not_write_are_only_set_aside(spark, location, monkeypatch):
+    with Store(spark, location).change() as change:
+        change.append("t", table(spark, (1, "a")), ["part"])
+    table(spark, (9, "abandoned")).write.parquet(f"{location}/_staging/killed")
+    earlier = {file.name for file in Path(location).rglob("*.parquet")}
+    monkeypatch.setattr(store_module, "_own_files", defaultdict(set))
+    store = Store(spark, location)
+    with store.change() as change:
+        change.replace("t", table(spark, (2, "b")), ["part"])
+    assert on_disk(spark, location) == [(2, "b")]
+    assert {file.name for file in Path(location).glob("_retired/**/*.parquet")} == earlier
+    assert len(store.unused_folders()) == 2
+
+
+@pytest.mark.parametrize("moves_done", [0, 1, 2, 3])
+def test_a_commit_that_stops_while_moving_files_is_finished(spark, location, monkeypatch, moves_done):
+    with Store(spark, location).change() as change:
+        change.append("t", table(spark, (1, "a"), (2, "b")), ["part"])
+    move, moves = Folder.move, iter(range(moves_done, -1, -1))
+
+    def move_or_stop(folder, name, new_name):
+        if not next(moves):
+            raise KeyboardInterrupt
+        move(folder, name, new_name)
+
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(Folder, "move", move_or_stop)
+        with Store(spark, location).change() as change:
+            change.replace_partitions("t", table(spark, (1, "c"), (2, "d")), ["part"], [(1,)])
+    store = Store(spark, location)
+    assert not store.has("t")
+    with store.change():
+        pass
+    assert tuples(store.read("t")) == on_disk(spark, location) == [(1, "c"), (2, "b"), (2, "d")]
+
+
+def test_the_commit_log_stays_short_and_still_refuses_a_stale_writer(spark, location):
+    store, stale = Store(spark, location), Store(spark, location)
+    for number in range(25):
+        with store.change() as change:
+            change.note("run", "number", number)
+    assert len(list(Path(location).rglob("*.json"))) == 10
+    with pytest.raises(StoreConflictError), stale.change() as change:
+        change.note("run", "number", -1)
 
 
 def test_replacing_partitions_leaves_the_others(spark, location):
@@ -59,7 +121,7 @@ def test_replacing_partitions_leaves_the_others(spark, location):
     with store.change() as change:
         change.append("t", table(spark, (1, "a"), (2, "b"), (11, "c")), ["part"])
         change.replace_partitions("t", table(spark, (2, "d")), ["part"], [(1,), (2,)])
-    assert tuples(store.read("t")) == [(2, "d"), (11, "c")]
+    assert tuples(store.read("t")) == on_disk(spark, location) == [(2, "d"), (11, "c")]
 
 
 def test_appended_rows_may_bring_new_columns(spark, location):
@@ -67,6 +129,7 @@ def test_appended_rows_may_bring_new_columns(spark, location):
         change.append("t", table(spark, (1, "a")))
         change.append("t", small_table(spark, [(1.5, True)], "part double, flag boolean"))
         assert tuples(change.read("t")) == [(1.0, "a", None), (1.5, None, True)]
+    assert tuples(spark.read.parquet(f"{location}/t")) == [(1.0, "a", None), (1.5, None, True)]
 
 
 def test_the_second_of_two_writers_is_refused(spark, location):
@@ -85,6 +148,19 @@ def test_intermediate_tables_lie_in_the_shared_checkpoint_folder(spark):
     assert all(Path(urlparse(file).path).is_relative_to(shared) for file in written.inputFiles())
 
 
+def test_a_block_releases_its_tables_but_for_those_kept_even_if_it_fails(new_session):
+    callers = workspace.materialize(new_session.range(1), "callers")
+    held = workspace.held_results(new_session)
+    with pytest.raises(KeyboardInterrupt), workspace.temporary_tables() as scope:
+        workspace.materialize(new_session.range(2), "scratch")
+        kept = scope.keep(workspace.materialize(new_session.range(3), "result"))
+        raise KeyboardInterrupt
+    assert workspace.held_results(new_session) - held == {workspace.folder_name(kept)}
+    assert (callers.count(), kept.count()) == (1, 3)
+    workspace.release(kept)
+    assert workspace.held_results(new_session) <= held
+
+
 def test_a_cluster_without_a_shared_folder_gets_no_local_one():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ConfigError, match="spark.checkpoint.dir"):

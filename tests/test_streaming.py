@@ -64,10 +64,10 @@ def test_a_stream_goes_on_after_its_table_is_compacted(spark, landing, location,
         landing.add(JANUARY, [trip(pickup)])
     live_layers.stream_silver_trips(spark, landing.source, location=location, pacing=Pacing(1))
     store = Store(spark, location)
-    assert len(store.folders(SILVER_TABLE)) == 2
+    assert len(store.read(SILVER_TABLE).inputFiles()) == 2
     with store.change() as change:
         change.compact(SILVER_TABLE, TRIP_PARTITIONS)
-    assert len(store.folders(SILVER_TABLE)) == 1
+    assert len(store.read(SILVER_TABLE).inputFiles()) == 1
     landing.add(JANUARY, [trip("01-01 10:00"), trip("01-09 10:00")])
     assert run(live_layers.stream_silver_trips).count() == 3
 
@@ -122,28 +122,41 @@ def test_a_batch_that_fails_around_its_commit_counts_once(landing, run, monkeypa
     assert tuples(run(live_marts.stream_monthly_revenue)) == [(1, 10.08, 2)]
 
 
-def test_a_running_stream_takes_parts_as_they_land(spark, landing, location):
-    def wait_for_trips(count):
-        deadline = time.monotonic() + 120
-        while not (store := Store(spark, location)).has(SILVER_TABLE) or (
-            store.read(SILVER_TABLE).count() < count
-        ):
+@pytest.mark.parametrize(
+    ("stream", "table", "amounts"),
+    [
+        (live_layers.stream_silver_trips, SILVER_TABLE, [1, 2, 3]),
+        (live_layers.stream_bronze_landing, "bronze_yellow", [1, 1, 1, 2, 3]),
+    ],
+    ids=["silver", "bronze"],
+)
+def test_a_running_stream_takes_parts_and_months_as_they_land(
+    new_session, landing, location, stream, table, amounts
+):
+    def wait_for_batch(number):
+        deadline = time.monotonic() + 180
+        while not Path(location, "_progress", table, "commits", str(number)).exists():
             assert time.monotonic() < deadline and not job.done()
             time.sleep(0.2)
 
-    landing.add(JANUARY, [trip("01-02 10:00")])
+    repeated = trip("01-02 10:00", 1.0)
+    landing.add(JANUARY, [repeated])
     arguments = {"location": location, "pacing": Pacing(interval="1 second")}
     with ThreadPoolExecutor(1) as pool:
-        job = pool.submit(live_layers.stream_silver_trips, spark, landing.source, **arguments)
+        job = pool.submit(stream, new_session, landing.source, **arguments)
         try:
-            wait_for_trips(1)
-            landing.add(JANUARY, [trip("01-02 10:00"), trip("01-03 10:00")])
-            wait_for_trips(2)
+            wait_for_batch(0)
+            landing.add(JANUARY, [repeated, trip("01-03 10:00", 2.0)])
+            wait_for_batch(1)
+            # February has another type of passenger count, and one more column.
+            landing.add(FEBRUARY, [repeated, trip("02-03 10:00", 3.0)])
+            wait_for_batch(2)
         finally:
-            for query in spark.streams.active:
-                query.processAllAvailable()
+            for query in new_session.streams.active:
                 query.stop()
-    assert job.result().count() == 2
+    job.result()
+    stored = new_session.read.parquet(f"{location}/{table}")
+    assert [amount for (amount,) in tuples(stored, "total_amount")] == amounts
 
 
 def test_state_is_kept_on_disk_and_the_session_is_left_as_it_was(spark, landing, location, run):

@@ -1,12 +1,14 @@
 """Stored layers through restarts, incremental loads, backfills, reissues and quarantine."""
 
+import os
+
 import pytest
 
 from tests.compare import tuples
 from tests.deliveries import APRIL, FEBRUARY, GREEN, GREEN_APRIL, JANUARY, MARCH, MAY, REISSUE, trip
 from tripmart.audits.reconciliation import layer_reconciliation
 from tripmart.config import RunConfig
-from tripmart.errors import NoReadableFileError, StoreConflictError
+from tripmart.errors import DamagedFileError, NoReadableFileError, StoreConflictError
 from tripmart.plans import incremental, reissue, stored
 from tripmart.plans.marts import OCCUPANCY, REVENUE
 from tripmart.plans.quarantine import (
@@ -16,6 +18,7 @@ from tripmart.plans.quarantine import (
     rejected_trips_quarantine,
 )
 from tripmart.plans.stored import GOLD_TABLE, SILVER_TABLE, TRIP_PARTITIONS
+from tripmart.plans.sync import SYNC_LOG_TABLE, landing_folder_sync
 from tripmart.sources import workspace
 from tripmart.sources.store import Change, Store
 
@@ -35,6 +38,18 @@ def amounts(spark, location, table=SILVER_TABLE):
     return [amount for (amount,) in tuples(Store(spark, location).read(table), "total_amount")]
 
 
+def month_files(spark, location, month):
+    files = Store(spark, location).read(SILVER_TABLE).inputFiles()
+    return {file for file in files if f"/pickup_month={month}/" in file}
+
+
+def contents(spark, location):
+    """The layers and marts of a store, as any reader of Parquet sees them."""
+    tables = (SILVER_TABLE, GOLD_TABLE, REVENUE, OCCUPANCY)
+    folders = (spark.read.parquet(f"{location}/{table}") for table in tables)
+    return [tuples(folder.drop("new_trips", "measure_total")) for folder in folders]
+
+
 def stop_after_writing(monkeypatch, table):
     """Make the process stop once a table's files are written, before they are committed."""
     append = Change.append
@@ -71,6 +86,21 @@ def test_loads_pick_up_files_as_they_arrive_in_any_order(spark, landing, locatio
     assert amounts(spark, location) == [1.0, 2.0, 3.0]
 
 
+def test_new_parts_and_every_redelivery_are_loaded_once(spark, landing, location):
+    def load():
+        log = incremental.silver_incremental_merge(spark, landing.source, location=location)
+        return tuples(log, "load_no", "raw_rows", "inserted_rows")
+
+    first, second, third = (trip("03-02 10:00", amount) for amount in (1.0, 2.0, 3.0))
+    landing.add(MARCH, [first])
+    load()
+    landing.add(MARCH, [second], like=JANUARY)
+    load()
+    landing.replace(MARCH, [first, second, third])
+    assert load() == load() == [(1, 1, 1), (2, 1, 1), (3, 3, 1)]
+    assert amounts(spark, location) == [1.0, 2.0, 3.0]
+
+
 def test_late_repeats_are_recognised(either_join, landing, location):
     repeated = trip("01-31 23:00", None, vendorid=None)
     landing.add(JANUARY, [repeated, trip("01-02 10:00")])
@@ -139,38 +169,38 @@ def test_a_backfill_reaches_the_marts_once_and_again_after_a_rebuild(spark, land
 
 @pytest.fixture
 def reissued(landing):
-    """March loses a February trip and one that April also holds, and has one amount corrected."""
+    """March loses a February trip and one that April also holds, and has one amount corrected.
+
+    It also gains a trip that January holds already, which changes that month's holders only.
+    """
     also_in_april, same = trip("03-31 23:00", 4.0), trip("03-02 10:00", 5.0, vendorid=None)
     landing.add(JANUARY, [trip("01-02 10:00", 1.0)])
     landing.add(MARCH, [trip("02-27 10:00", 2.0), trip("03-05 10:00", 3.0), also_in_april, same])
     landing.add(APRIL, [also_in_april])
-    landing.add(REISSUE, [trip("03-05 10:00", 6.0), same, same])
+    landing.add(REISSUE, [trip("03-05 10:00", 6.0), same, same, trip("01-02 10:00", 1.0)])
     return landing.source
 
 
 def test_a_reissue_changes_only_what_differs_and_only_once(spark, reissued, location):
-    store = Store(spark, location)
-    reissue.store_tracked_silver(store, reissued)
-    with store.change() as change:
-        stored.store_gold(change)
-    (january,) = (folder for folder in store.folders(SILVER_TABLE) if folder.endswith("=1"))
+    stored.layers_partitioned_write(spark, reissued, location=location)
+    january = month_files(spark, location, 1)
 
     changes = reissue.reissued_file_merge(spark, reissued, location=location)
 
     expected = [("delete", 2.0), ("delete", 3.0), ("insert", 6.0)]
     assert tuples(changes, "change_type", "total_amount") == expected
     assert amounts(spark, location) == amounts(spark, location, GOLD_TABLE) == [1.0, 4.0, 5.0, 6.0]
-    folders = Store(spark, location).folders(SILVER_TABLE)
-    assert january in folders
+    assert month_files(spark, location, 1) == january
+    march = month_files(spark, location, 3)
     assert reissue.reissued_file_merge(spark, reissued, location=location).isEmpty()
-    assert Store(spark, location).folders(SILVER_TABLE) == folders
+    assert month_files(spark, location, 3) == march
     assert amounts(spark, location, reissue.CHANGES_TABLE) == [2.0, 3.0, 6.0]
 
 
 @pytest.mark.parametrize("from_silver", [False, True])
 def test_a_restatement_keeps_the_superseded_figures(spark, reissued, location, from_silver):
     if from_silver:
-        reissue.store_tracked_silver(Store(spark, location), reissued)
+        stored.layers_partitioned_write(spark, reissued, location=location)
     months = reissue.reissued_file_restatement(spark, reissued, location=location)
     assert tuples(months) == [
         (1, 1, 1, 1.0, 1.0, False),
@@ -190,13 +220,77 @@ def test_a_missing_reissue_withdraws_nothing(spark, landing, location):
     assert amounts(spark, location) == [3.0]
 
 
-def test_loads_and_reissues_refuse_each_others_silver(spark, reissued, location):
-    stored.layers_partitioned_write(spark, reissued, location=location)
-    with pytest.raises(StoreConflictError):
-        reissue.reissued_file_merge(spark, reissued, location=location)
-    reissue.store_tracked_silver(Store(spark, location), reissued)
-    with pytest.raises(StoreConflictError):
-        incremental.silver_incremental_merge(spark, reissued, location=location)
+def test_all_upkeep_jobs_in_turn_on_one_store_equal_a_fresh_build(spark, landing, reissued, location):
+    stored.resumable_run(spark, reissued, location=location)
+    landing.add(MAY, [trip("05-02 10:00", 7.0), trip("03-05 10:00", 3.0)])
+    incremental.silver_incremental_merge(spark, reissued, location=location)
+    landing.add(GREEN_APRIL, [trip("05-01 00:10", 8.0, passenger_count=3)])
+    incremental.skipped_file_backfill(spark, reissued, location=location)
+    assert reissue.reissued_file_merge(spark, reissued, location=location).count() == 2
+    months = reissue.reissued_file_restatement(spark, reissued, location=location)
+    assert months.where("restated").isEmpty()
+    assert incremental.silver_incremental_merge(spark, reissued, location=location).count() == 2
+    slices = tuples(layer_reconciliation(spark, reissued, location=location), "in_step")
+    assert set(slices) == {(True,)}
+
+    landing.withdraw(MARCH)
+    landing.path(REISSUE).rename(landing.path(MARCH))
+    landing.path(GREEN_APRIL).rename(landing.path(GREEN))
+    stored.resumable_run(spark, reissued, location=f"{location}-fresh")
+    assert contents(spark, location) == contents(spark, f"{location}-fresh")
+
+
+def test_a_stopped_sync_is_repeated_and_then_equals_a_fresh_build(
+    either_join, landing, location, monkeypatch
+):
+    spark, also_in_may = either_join, trip("02-28 23:00", 2.0, vendorid=None)
+    landing.add(JANUARY, [trip("01-02 10:00", 1.0)])
+    landing.add(FEBRUARY, [also_in_may, trip("02-02 10:00", 3.0), trip("05-01 07:00", 4.0)])
+    landing.add(MARCH, [trip("03-02 10:00", 5.0)])
+    landing.add(MAY, [also_in_may])
+    stored.resumable_run(spark, landing.source, location=location)
+    january, before = month_files(spark, location, 1), contents(spark, location)
+
+    landing.withdraw(FEBRUARY)
+    landing.replace(MARCH, [trip("03-02 10:00", 6.0), trip("01-02 10:00", 1.0)])
+    landing.add(MAY, [trip("05-02 10:00", 7.0, passenger_count=2.5)], like=JANUARY)
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        stop_after_writing(patch, SYNC_LOG_TABLE)
+        landing_folder_sync(spark, landing.source, location=location)
+    assert contents(spark, location) == before
+
+    log = landing_folder_sync(spark, landing.source, location=location).drop("sync_no", "taxi_type")
+    assert tuples(log) == [(1, 0, 0, 1, 1), (2, 0, 1, 1, 1), (3, 1, 1, 1, 1), (5, 1, 1, 1, 1)]
+    assert month_files(spark, location, 1) == january
+    stored.resumable_run(spark, landing.source, location=f"{location}-fresh")
+    assert contents(spark, location) == contents(spark, f"{location}-fresh")
+
+
+def test_a_sync_reads_no_unchanged_file_and_takes_no_damage_for_a_withdrawal(spark, landing, location):
+    landing.add(JANUARY, [trip("01-02 10:00", 1.0)])
+    landing.add(MARCH, [trip("03-02 10:00", 2.0)])
+    landing_folder_sync(spark, landing.source, location=location)
+    # Made up for the test: a part that is garbled, though its size and time stamp are as before.
+    (part,) = landing.path(JANUARY).iterdir()
+    status = part.stat()
+    part.write_bytes(b"x" * status.st_size)
+    os.utime(part, ns=(status.st_atime_ns, status.st_mtime_ns))
+    landing.withdraw(MARCH)
+    landing_folder_sync(spark, landing.source, location=location)
+    part.touch()
+    with pytest.raises(DamagedFileError, match=JANUARY):
+        landing_folder_sync(spark, landing.source, location=location)
+    with pytest.raises(NoReadableFileError):
+        landing_folder_sync(spark, f"{location}/nowhere", location=location)
+    assert amounts(spark, location) == [1.0]
+
+
+def test_a_rerun_for_a_shorter_period_leaves_no_stale_rows_on_disk(spark, landing, location):
+    landing.add(JANUARY, [trip("01-02 10:00", 1.0), trip("02-01 00:05", 2.0)])
+    for config in (RunConfig(), RunConfig(last_month=1, passenger_month=1)):
+        stored.layers_partitioned_write(spark, landing.source, config, location)
+    for table in (SILVER_TABLE, GOLD_TABLE):
+        assert tuples(spark.read.parquet(f"{location}/{table}"), "total_amount") == [(1.0,)]
 
 
 def test_quarantine_keeps_raw_values_and_a_rerun_replaces_it(either_join, landing, location):
@@ -214,6 +308,7 @@ def test_quarantine_keeps_raw_values_and_a_rerun_replaces_it(either_join, landin
         (FEBRUARY, "duplicate"),
     ]
     assert amounts(either_join, location) == [1.0, 3.0]
+    assert either_join.read.parquet(f"{location}/{QUARANTINE_TABLE}").count() == 3
     raw = raw_rows(Store(either_join, location).read(QUARANTINE_TABLE), "yellow")
     assert tuples(raw, "passenger_count", "airport_fee") == [(1.0, None), (1.0, 1.25), (1.5, None)]
 
@@ -255,3 +350,10 @@ def test_reconciliation_names_the_slices_that_are_out_of_step(spark, landing, lo
         (GOLD_TABLE, "yellow/5", 1, 1),
         (SILVER_TABLE, "yellow/3", 1, 0),
     ]
+
+
+def test_reconciliation_reports_the_tables_that_a_store_lacks(spark, landing, location):
+    landing.add(MAY, [trip("05-01 10:00")])
+    incremental.monthly_revenue_upsert(spark, landing.source, location=location)
+    slices = layer_reconciliation(spark, landing.source, location=location).where("NOT in_step")
+    assert tuples(slices) == [(GOLD_TABLE, "absent", 1, 0, False), (OCCUPANCY, "absent", 1, 0, False)]

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from tripmart.columns import AMOUNT, METERED_CHARGES, MONTH, TRIP, TRIPS
 from tripmart.config import STANDARD, RunConfig
-from tripmart.plans.trips import read_gold
+from tripmart.operators.cleaning import group_trips
+from tripmart.plans.trips import read_gold, read_passing, to_gold
 
 PAYMENT_TYPE = "payment_type"
 TIP = "tip_amount"
@@ -16,10 +17,13 @@ PAYMENT_METHODS = ("card", "cash", "no_charge", "dispute")
 def revenue_components(spark: SparkSession, source: str, config: RunConfig = STANDARD) -> DataFrame:
     """Split each month's mean amount into its charges, to see which of them moves it.
 
-    Gold trips are told apart by their charges too, and a missing charge counts as zero. What the
-    charges leave of the total is "unexplained", so a month's components add up to its mean.
+    The trips are those of the revenue mart. Where the copies of one differ in a charge, it counts
+    with their greatest, and a missing charge as zero. What the charges leave of the total is
+    "unexplained", so a month's components add up to the mart's mean before rounding.
     """
-    trips = read_gold(spark, source, config.for_revenue(), TRIP | METERED_CHARGES)
+    rows = to_gold(read_passing(spark, source, config.for_revenue(), TRIP | METERED_CHARGES))
+    charges = (F.max(charge).alias(charge) for charge in METERED_CHARGES)
+    trips = group_trips(rows, [*TRIP, MONTH]).agg(*charges)
     means = [F.avg(F.zeroifnull(charge)) for charge in METERED_CHARGES]
     components = F.map_from_arrays(
         F.lit([*METERED_CHARGES, "unexplained"]), F.array(*means, F.avg(AMOUNT) - sum(means))

@@ -244,6 +244,7 @@ QUALIFY rows_estimate * 500 >= total_rows
 """
 
 _FINITE_CHARGES = ", ".join(f"{finite(charge)} AS {charge}" for charge in CHARGES)
+_GREATEST_CHARGES = ", ".join(f"max({charge}) AS {charge}" for charge in CHARGES)
 _CHARGES_OR_ZERO = [f"coalesce({charge}, 0)" for charge in CHARGES]
 
 REVENUE_COMPONENTS_SQL = f"""{layers(YELLOW_FILES, f"{TRIP_VALUES}, {_FINITE_CHARGES}")}
@@ -254,7 +255,7 @@ FROM (SELECT pickup_month, component, avg(amount) AS avg_amount,
       FROM (SELECT pickup_month, total_amount, unnest({[*CHARGES, "unexplained"]}) AS component,
                    unnest([{", ".join(_CHARGES_OR_ZERO)},
                            total_amount - {" - ".join(_CHARGES_OR_ZERO)}]) AS amount
-            FROM gold)
+            FROM (SELECT pickup_month, {TRIP_VALUES}, {_GREATEST_CHARGES} FROM gold GROUP BY ALL))
       GROUP BY ALL)
 """
 
@@ -281,3 +282,34 @@ FROM (SELECT coalesce(firm, 'unknown') AS hvfhs_license_num, pickup_hour, count(
              list_sort(list((epoch_us(pickup) - epoch_us(request_datetime)) / 1e6)) AS sorted
       FROM silver WHERE request_datetime <= pickup GROUP BY ALL)
 """
+
+_APP_CHARGES = ("tolls", "bcf", "sales_tax", "congestion_surcharge", "airport_fee")
+_APP_EXTRAS = " + ".join(f"coalesce({decimal(charge)}, 0)" for charge in _APP_CHARGES)
+
+MATCHED_RIDE_PRICES_SQL = f"""{layers([*YELLOW_FILES, "fhvhv_tripdata_2023_05"])},
+served AS (SELECT locationid FROM taxi_zones WHERE service_zone IS NOT NULL),
+rides AS (
+    SELECT DISTINCT taxi_type, pickup_hour, pickup, dropoff, pulocationid, dolocationid,
+           if(taxi_type = 'yellow',
+              {decimal("total_amount")} - coalesce({decimal("tip_amount")}, 0),
+              {decimal("base_passenger_fare")} + {_APP_EXTRAS}) AS price
+    FROM passing
+    WHERE pickup_month = 5 AND pulocationid IN (FROM served) AND dolocationid IN (FROM served)
+      AND if(taxi_type = 'yellow', total_amount, base_passenger_fare) > 0 AND price > 0
+),
+pairs AS (
+    SELECT cab.pickup_hour, cab.price AS cab_price,
+           first(app.price ORDER BY abs(epoch_us(app.pickup) - epoch_us(cab.pickup)),
+                                    app.pickup, app.price) AS app_price
+    FROM (FROM rides WHERE taxi_type = 'yellow') cab
+    LEFT JOIN (FROM rides WHERE taxi_type = 'fhvhv') app
+      ON app.pulocationid = cab.pulocationid AND app.dolocationid = cab.dolocationid
+     AND app.pickup BETWEEN cab.pickup - INTERVAL 60 MINUTE AND cab.pickup + INTERVAL 60 MINUTE
+    GROUP BY cab.pickup_hour, cab.pickup, cab.dropoff, cab.pulocationid, cab.dolocationid, cab.price
+)
+SELECT pickup_hour, count(*) AS cab_rides, count(app_price) AS matched_rides,
+       count(*) FILTER (cab_price < app_price) AS cab_cheaper,
+       avg({double("cab_price")}) FILTER (app_price IS NOT NULL) AS avg_cab_price,
+       avg({double("app_price")}) AS avg_app_price
+FROM pairs GROUP BY pickup_hour
+"""

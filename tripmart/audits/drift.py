@@ -1,18 +1,23 @@
 """Whether the values of one month look like those of the month before."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripmart.columns import AMOUNT, DISTANCE, MILEAGE, MONTH, PASSENGERS, TRIP, TRIPS
 from tripmart.config import STANDARD, RunConfig
 from tripmart.functions.clock import trip_minutes
-from tripmart.functions.scales import clamp
 from tripmart.plans.trips import read_silver
 
-# Each measure's bin width, and the value from which on all share the last bin.
+# Each measure's bin width, and the value from which on each doubling has two bins.
 _BINS = {AMOUNT: (5, 200), PASSENGERS: (1, 9), DISTANCE: (0.5, 30), "trip_minutes": (2, 120)}
 
 
+def _bin(value: Column, width: float, top: float) -> Column:
+    # The small addition keeps an exact doubling from falling short of its bin by rounding.
+    beyond = top / width + 2 * F.log2(value / top) + 1e-9
+    return F.floor(F.when(value < 0, -1).when(value < top, value / width).otherwise(beyond))
+
+
 def monthly_value_drift(
     spark: SparkSession, source: str, config: RunConfig = STANDARD
 ) -> DataFrame:
@@ -23,10 +28,7 @@ def monthly_value_drift(
     here, though it breaks no rule. Nulls and negative values each have a bin of their own.
     """
     trips = read_silver(spark, source, config.for_revenue(), TRIP | MILEAGE)
-    bins = [
-        F.floor(clamp(F.col(measure), -width, top) / width)
-        for measure, (width, top) in _BINS.items()
-    ]
+    bins = [_bin(F.col(measure), *scale) for measure, scale in _BINS.items()]
     cells = F.explode(F.map_from_arrays(F.lit(list(_BINS)), F.array(bins))).alias("measure", "bin")
     counts = (
         trips.withColumn("trip_minutes", trip_minutes())
@@ -34,7 +36,7 @@ def monthly_value_drift(
         .groupBy("measure", MONTH, "bin")
         .agg(F.count("*").alias(TRIPS))
     )
-    # From here on there are at most 63 bins per measure and month.
+    # From here on there are at most some 2,100 bins per measure and month.
     share = F.col(TRIPS) / F.sum(TRIPS).over(Window.partitionBy("measure", MONTH))
     month_before = Window.orderBy(MONTH).rangeBetween(-1, -1)
     compared = counts.withColumn("share", share).withColumns(

@@ -7,16 +7,13 @@ from pyspark.sql import functions as F
 
 from tripmart.config import STANDARD, RunConfig
 from tripmart.functions.hashing import row_hash
+from tripmart.operators.cleaning import clean
+from tripmart.operators.rules import silver_rules
+from tripmart.plans.manifest import read_manifest
 from tripmart.plans.marts import both_marts
-from tripmart.plans.stored import (
-    GOLD_TABLE,
-    SILVER_TABLE,
-    TRIP_PARTITIONS,
-    open_store,
-    store_gold,
-    store_marts,
-)
-from tripmart.plans.trips import read_silver, to_gold
+from tripmart.plans.stored import GOLD_TABLE, SILVER_TABLE, TRIP_PARTITIONS, open_store
+from tripmart.plans.sync import sync_store
+from tripmart.plans.trips import read_rows, to_gold, with_month
 from tripmart.sources.stacking import union
 
 
@@ -41,26 +38,36 @@ def compare_tables(expected: DataFrame, stored: DataFrame, slices: Sequence[str]
 def layer_reconciliation(
     spark: SparkSession, source: str, config: RunConfig = STANDARD, location: str | None = None
 ) -> DataFrame:
-    """Check stored Silver against the raw files, and stored Gold and marts against that Silver.
+    """Check stored Silver against the files it was loaded from, and Gold and marts against it.
 
-    A store without Silver first gets these tables, and what was written is then checked.
+    Backfilled files count, and a reissue in place of the file it replaced; for a stream's Silver,
+    the selected files do. A table that the store lacks gets one row, with the slice "absent". An
+    empty store is first filled by a sync, whose work is then checked.
     """
-    store, silver = open_store(spark, location, config), read_silver(spark, source, config)
-    if not store.has(SILVER_TABLE):
-        with store.change() as change:
-            change.replace(SILVER_TABLE, silver, TRIP_PARTITIONS)
-            store_gold(change)
-            store_marts(change, config)
-    gold = to_gold(store.read(SILVER_TABLE))
+    store, marts = open_store(spark, location, config), both_marts(config)
+    if not any(map(store.has, (SILVER_TABLE, GOLD_TABLE, *(mart.name for mart in marts)))):
+        sync_store(store, source, config)
+    files = [entry.file for entry in read_manifest(store, SILVER_TABLE).values()]
+    rows = read_rows(spark, source, files or config.selected_files)
+    silver = with_month(clean(rows, silver_rules(config)))
+    gold = to_gold(store.read(SILVER_TABLE) if store.has(SILVER_TABLE) else silver)
     expectations = {
         SILVER_TABLE: (silver, TRIP_PARTITIONS),
         GOLD_TABLE: (gold, TRIP_PARTITIONS),
-        **{mart.name: (mart.build(gold), [mart.bucket]) for mart in both_marts(config)},
+        **{mart.name: (mart.build(gold), [mart.bucket]) for mart in marts},
     }
-    return union(
-        compare_tables(expected, store.read(table), slices).select(
-            F.lit(table).alias("table_name"), "*"
+
+    def check(table: str, expected: DataFrame, slices: Sequence[str]) -> DataFrame:
+        if store.has(table):
+            return compare_tables(expected, store.read(table), slices)
+        return expected.selectExpr(
+            "'absent' AS table_slice",
+            "count(*) AS expected_rows",
+            "0L AS stored_rows",
+            "false AS in_step",
         )
-        for table, (expected, slices) in expectations.items()
-        if store.has(table)
+
+    return union(
+        check(table, *expectation).select(F.lit(table).alias("table_name"), "*")
+        for table, expectation in expectations.items()
     )

@@ -16,6 +16,8 @@ from tripmart.sql import (
     decimal,
     double,
     layers,
+    mart_values,
+    rounded_mean,
 )
 
 QUALITY_AUDIT_SQL = f"{layers(SELECTED_FILES)} FROM {AUDIT}"
@@ -221,7 +223,8 @@ WHERE file_name IN {METERED_FILES} OR check_name NOT IN ('has_amount', 'has_pass
 GROUP BY file_name, check_name, max_share
 """
 
-LAYER_RECONCILIATION_SQL = f"""{layers(SELECTED_FILES)}
+# What a store that is in step must show. Tests of their own cover stores that are not.
+LAYER_RECONCILIATION_SQL = f"""{layers(DELIVERED_FILES)}
 SELECT table_name, table_slice, count(*) AS expected_rows, count(*) AS stored_rows, true AS in_step
 FROM (SELECT 'silver_trips', taxi_type || '/' || pickup_month FROM silver
       UNION ALL SELECT 'gold_trips', taxi_type || '/' || pickup_month FROM gold
@@ -237,13 +240,14 @@ cells AS (
     SELECT pickup_month,
            unnest(['total_amount', 'passenger_count', 'trip_distance', 'trip_minutes']) AS measure,
            unnest([total_amount / 5, passenger_count, trip_distance / 0.5, {SECONDS} / 120]) AS x,
-           unnest([40, 9, 60, 60]) AS last_bin
+           unnest([40, 9, 60, 60]) AS linear_bins
     FROM silver
 ),
 bins AS (
     SELECT *, trips / sum(trips) OVER (PARTITION BY measure, pickup_month) AS share
     FROM (SELECT measure, pickup_month, count(*) AS trips,
-                 if(x IS NULL, -2, greatest(-1, least(last_bin, floor(x)))) AS bin
+                 CASE WHEN x IS NULL THEN -2 WHEN x < 0 THEN -1 WHEN x < linear_bins THEN floor(x)
+                      ELSE linear_bins + floor(2 * log2(x / linear_bins) + 1e-9) END AS bin
           FROM cells GROUP BY ALL)
 )
 SELECT b.measure, b.pickup_month, sum(b.trips)::BIGINT AS total_trips,
@@ -278,3 +282,16 @@ FROM (SELECT nullif(upper(trim(dispatching_base_num, ' ')), '') AS base_code, pu
              CASE WHEN reason IS NULL THEN epoch_us(pickup) END AS micros FROM typed)
 GROUP BY base_code
 """
+
+MART_LINEAGE_SQL = f"""{layers(METERED_FILES, f"{TRIP_VALUES}, file_name")},
+held AS (SELECT * EXCLUDE (file_name), list(file_name) AS files FROM gold GROUP BY ALL),
+trips AS (FROM {mart_values("held")})
+SELECT mart, bucket, file_name,
+       count(*) FILTER (list_contains(files, file_name)) AS held_trips,
+       count(*) FILTER (files = [file_name]) AS sole_trips, count(*) AS total_trips,
+       {rounded_mean("value")} AS avg_value,
+       {rounded_mean("if(files = [file_name], NULL, value)")} AS avg_without_file
+FROM (SELECT DISTINCT mart, bucket, unnest(files) AS file_name FROM trips)
+JOIN trips USING (mart, bucket)
+GROUP BY mart, bucket, file_name
+"""

@@ -15,6 +15,8 @@ from tripmart.streaming.arrivals import CATCH_UP, Pacing
 
 log = logging.getLogger(__name__)
 
+_PASSED_ON = ("location", "file", "redelivered", "preview_rows")
+
 
 def main(argv: Sequence[str] | None = None) -> int:
     parser = build_parser()
@@ -60,14 +62,12 @@ def job_arguments(job: Job, options: argparse.Namespace) -> dict[str, object]:
     """The keyword arguments that the options stand for. Those not given keep the job's defaults."""
     parameters = inspect.signature(job).parameters
     given = {name: value for name, value in vars(options).items() if value is not None}
-    arguments = {name: given[name] for name in ("location", "file") if name in given}
+    arguments = {name: given[name] for name in _PASSED_ON if name in given}
     if "config" in parameters:
         changes = {f.name: given[f.name] for f in fields(RunConfig) if f.name in given}
         if "last_month" in changes:
             changes.setdefault("passenger_month", changes["last_month"])
         arguments["config"] = replace(parameters["config"].default, **changes)
-    if "redelivered" in parameters:
-        arguments["redelivered"] = options.redelivered
     if "pacing" in parameters:
         arguments["pacing"] = Pacing(options.files_per_batch, options.every)
     return arguments
@@ -99,7 +99,9 @@ def _add_options(command: argparse.ArgumentParser, job: Job) -> None:
     if "file" in parameters:
         add("--file", type=MonthlyFile.named, help=f"default: {parameters['file'].default.name}")
     if "redelivered" in parameters:
-        add("--redelivered", type=MonthlyFile.named, nargs="+", default=[], metavar="FILE")
+        add("--redelivered", type=MonthlyFile.named, nargs="+", metavar="FILE")
+    if "preview_rows" in parameters:
+        add("--preview-rows", type=int, help=f"default: {parameters['preview_rows'].default}")
     if "pacing" in parameters:
         add("--every", metavar="INTERVAL", help='keep running, a batch every "30 seconds", say')
         add("--files-per-batch", type=int, default=CATCH_UP.files_per_batch)

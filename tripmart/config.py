@@ -37,6 +37,10 @@ class MonthlyFile:
     def name(self) -> str:
         return f"{self.fleet}_{self.issue}_{self.year}_{self.month:02d}"
 
+    @property
+    def first_issue(self) -> Self:
+        return replace(self, issue="tripdata")
+
     @property
     def spellings(self) -> tuple[str, str]:
         """The names it may be delivered under: year and month joined by "_" or by "-"."""
@@ -75,6 +79,10 @@ class RunConfig:
         """The first day after the period."""
         return date(self.year + self.last_month // 12, self.last_month % 12 + 1, 1)
 
+    @property
+    def period(self) -> str:
+        return f"{self.start} to {self.end}"
+
     @property
     def candidate_files(self) -> list[MonthlyFile]:
         """Every fleet's file for every month of the period."""

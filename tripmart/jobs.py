@@ -4,13 +4,23 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from tripmart.analyses import charges, demand, durations, estimates, mart_figures, revenue, zones
+from tripmart.analyses import (
+    charges,
+    demand,
+    durations,
+    estimates,
+    mart_figures,
+    revenue,
+    tariffs,
+    zones,
+)
 from tripmart.audits import (
     amounts,
     completeness,
     drift,
     duplicates,
     gate,
+    lineage,
     losses,
     origins,
     profile,
@@ -29,6 +39,7 @@ from tripmart.plans import (
     reports,
     silver,
     stored,
+    sync,
     text_feed,
 )
 from tripmart.streaming import live_layers, live_marts
@@ -47,6 +58,7 @@ JOB_GROUPS: dict[str, tuple[Job, ...]] = {
         marts.monthly_revenue,
         marts.hourly_passengers,
         marts.mart_export,
+        reports.mart_preview,
         reports.monthly_revenue_report,
         reports.hourly_passengers_report,
         text_feed.text_trips_conform,
@@ -62,6 +74,7 @@ JOB_GROUPS: dict[str, tuple[Job, ...]] = {
         incremental.skipped_file_backfill,
         reissue.reissued_file_merge,
         reissue.reissued_file_restatement,
+        sync.landing_folder_sync,
     ),
     "Audits": (
         losses.quality_audit,
@@ -71,6 +84,7 @@ JOB_GROUPS: dict[str, tuple[Job, ...]] = {
         losses.gold_exclusion_audit,
         gate.delivery_quality_gate,
         reconciliation.layer_reconciliation,
+        lineage.mart_lineage,
         schemas.schema_drift_report,
         drift.monthly_value_drift,
         profile.column_profile,
@@ -99,6 +113,7 @@ JOB_GROUPS: dict[str, tuple[Job, ...]] = {
         revenue.fleet_hourly_amount,
         charges.revenue_components,
         charges.tips_by_payment_method,
+        tariffs.matched_ride_prices,
         demand.trip_cube,
         demand.day_period_summary,
         demand.party_size_by_hour,

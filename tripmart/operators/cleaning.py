@@ -1,14 +1,14 @@
 """Apply quality rules, remove duplicates, and account for every row removed."""
 
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tripmart.columns import COPIES, FLEET, PICKUP, REASON
 from tripmart.functions.labels import count_label
 from tripmart.operators.rules import Rules, first_failure, passes
-from tripmart.sources.spines import fill_spine, fleet_spine
+from tripmart.sources.spines import fill_spine, fleet_spine, small_table
 
 PASSED = f"{REASON} IS NULL"
 
@@ -62,14 +62,38 @@ def copies_where(condition: Column) -> Column:
 
 def audit(tallied: DataFrame, reasons: Iterable[str], fleets: Iterable[str]) -> DataFrame:
     """One row per fleet, in which raw rows equal the losses plus the clean rows."""
-    passed, reason = F.expr(PASSED), F.col(REASON)
-    counts = tallied.groupBy(FLEET).agg(
-        F.sum(COPIES).alias("raw_rows"),
-        *(copies_where(reason == name).alias(name) for name in reasons),
-        (copies_where(passed) - F.count_if(passed)).alias("duplicates"),
-        F.count_if(passed).alias("clean_rows"),
-    )
-    return fill_spine(fleet_spine(tallied.sparkSession, fleets), counts)
+    sums = (F.expr(f"sum({share}) AS {name}") for name, share in _audit_shares(reasons).items())
+    return fill_spine(fleet_spine(tallied.sparkSession, fleets), tallied.groupBy(FLEET).agg(*sums))
+
+
+def observe_audit(
+    tallied: DataFrame, counts: Observation, reasons: Iterable[str], fleets: Iterable[str]
+) -> DataFrame:
+    """The same tally, whose audit is taken into `counts` when it is written."""
+    shares = _audit_shares(reasons).values()
+
+    def sums(fleet: str) -> Column:
+        own = (f"coalesce(sum(IF({FLEET} = '{fleet}', {share}, 0)), 0)" for share in shares)
+        return F.expr(f"array({', '.join(own)})").alias(fleet)
+
+    return tallied.observe(counts, *map(sums, fleets))
+
+
+def observed_audit(
+    spark: SparkSession, counts: Observation, reasons: Iterable[str], fleets: Collection[str]
+) -> DataFrame:
+    columns = [f"{FLEET} string", *(f"{name} bigint" for name in _audit_shares(reasons))]
+    return small_table(spark, [(f, *counts.get[f]) for f in fleets], ", ".join(columns))
+
+
+def _audit_shares(reasons: Iterable[str]) -> dict[str, str]:
+    """What one row of a tally adds to each count of the audit."""
+    return {
+        "raw_rows": COPIES,
+        **{reason: f"IF({REASON} = '{reason}', {COPIES}, 0)" for reason in reasons},
+        "duplicates": f"IF({PASSED}, {COPIES} - 1, 0)",
+        "clean_rows": f"IF({PASSED}, 1, 0)",
+    }
 
 
 def audit_lines(audited: DataFrame) -> DataFrame:

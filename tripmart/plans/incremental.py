@@ -1,180 +1,104 @@
 """Keep stored layers and marts current as monthly files arrive, late, out of order or twice.
 
-A load reads its own file, and of the stored trips only the months in which that file has pickups.
-All that it writes is committed at once, with the note that it is done, so it is safe to repeat.
+A load reads those parts of its file that the store has not seen, known by name, size and time
+stamp, and only ever inserts. All that it writes is committed at once, so it is safe to repeat.
 """
 
+import logging
 from collections.abc import Collection, Sequence
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripmart.columns import COPIES, FILE_NAME, FLEET, HOLDERS, MONTH, TRIP, TRIPS
+from tripmart.columns import FILE_NAME, FLEET, MONTH, TRIPS
 from tripmart.config import STANDARD, MonthlyFile, RunConfig
-from tripmart.errors import StoreConflictError
-from tripmart.functions import money
-from tripmart.functions.hashing import row_hash
-from tripmart.operators.cleaning import PASSED, classify
-from tripmart.operators.merging import IS_STORED, match_stored
-from tripmart.operators.rules import passes, silver_rules
-from tripmart.plans.marts import TOTAL, Mart, both_marts, revenue_mart
+from tripmart.errors import NoReadableFileError
+from tripmart.plans.manifest import LoadedFile, read_manifest, write_manifest
+from tripmart.plans.marts import Mart, revenue_mart
 from tripmart.plans.stored import (
     GOLD_TABLE,
+    NEW_TRIPS,
     SILVER_TABLE,
-    TRIP_PARTITIONS,
+    build_silver,
     has_mart,
     open_store,
-    replace_silver,
     store_gold,
-    store_totals,
+    upsert_mart,
 )
-from tripmart.plans.trips import in_month, read_silver, to_gold, with_month
-from tripmart.sources.files import Delivery, loaded, open_files
-from tripmart.sources.layouts import conform
+from tripmart.plans.trips import rows_by_file, to_gold
+from tripmart.plans.upkeep import LOAD_COUNTS, merge_rows
+from tripmart.sources.files import LOADED, list_parts, open_parts
 from tripmart.sources.spines import small_table
 from tripmart.sources.stacking import union
-from tripmart.sources.store import STREAM_BATCH, Change, Store, Tables
-from tripmart.sources.workspace import can_broadcast, materialize_measured
+from tripmart.sources.store import Change, Store
+from tripmart.sources.workspace import temporary_tables
 
-LOAD_LOG_TABLE = "silver_loads"
-NEW_TRIPS = "new_trips"
+log = logging.getLogger(__name__)
 
-# In the standard period, one file was delivered twice and one lies outside the selection.
-REDELIVERED_FILES = (MonthlyFile("yellow", 2023, 3),)
+LOAD_LOG_TABLE = "silver_loads"
+# The file of the standard period that lies outside the selection.
 SKIPPED_FILE = MonthlyFile("green", 2023, 4)
 
-_IS_NEW = f"{PASSED} AND NOT {IS_STORED}"
-_LOAD_COUNTS = {
-    "raw_rows": f"sum({COPIES})",
-    "rejected_rows": f"sum(IF({PASSED}, 0, {COPIES}))",
-    "file_duplicates": f"sum(IF({PASSED}, {COPIES} - 1, 0))",
-    "already_stored": f"count_if({IS_STORED})",
-    "inserted_rows": f"count_if({_IS_NEW})",
-}
+_LOAD_LOG = ", ".join(
+    ["load_no int", f"{FILE_NAME} string", *(f"{n} bigint" for n in (*LOAD_COUNTS, "silver_rows"))]
+)
 
 
 def history_table(mart: Mart) -> str:
     return f"{mart.name}_history"
 
 
-def upsert_mart(change: Change, mart: Mart, new_gold: DataFrame) -> DataFrame:
-    """Add trips not counted before to a stored mart, and return it with each bucket's gain."""
-    totals = mart.totals(new_gold).withColumn(NEW_TRIPS, F.col(TRIPS))
-    if has_mart(change, mart):
-        stored = change.read(mart.name).select(mart.bucket, TOTAL, TRIPS)
-        buckets = union([totals, stored]).groupBy(mart.bucket)
-        totals = buckets.agg(
-            money.merge(TOTAL).alias(TOTAL),
-            F.sum(TRIPS).alias(TRIPS),
-            F.zeroifnull(F.sum(NEW_TRIPS)).alias(NEW_TRIPS),
-        )
-    return store_totals(change, mart, totals)
-
-
-def add_trips(
-    change: Change, unseen: DataFrame, config: RunConfig, new_marts: Collection[Mart] = ()
-) -> dict[Mart, DataFrame]:
-    """Append trips that stored Silver lacks, and return the marts as they then are.
-
-    Gold and the marts are kept in step if the store has them; `new_marts` are started if not. A
-    mart that was stored for another fleet or month is built anew.
-    """
-    _check_takes_additions(change, config)
-    earlier_rows, added = _silver_rows(change), Observation()
-    counted = unseen.observe(added, F.expr("count(*) AS rows"))
-    new_gold = to_gold(change.append(SILVER_TABLE, counted, TRIP_PARTITIONS))
-    change.note(SILVER_TABLE, "rows", earlier_rows + added.get["rows"])
-    if change.has(GOLD_TABLE):
-        change.append(GOLD_TABLE, new_gold, TRIP_PARTITIONS)
-    marts = {}
-    for mart in both_marts(config):
-        if has_mart(change, mart):
-            marts[mart] = upsert_mart(change, mart, new_gold)
-        elif change.has(mart.name) or mart in new_marts:
-            marts[mart] = upsert_mart(change, mart, to_gold(change.read(SILVER_TABLE)))
-    return marts
-
-
-def _check_takes_additions(store: Tables, config: RunConfig) -> None:
-    """A trip that is new to Silver must be new to every table that it is added to."""
-    for table in (SILVER_TABLE, GOLD_TABLE, *(mart.name for mart in both_marts(config))):
-        if store.has(table) and (STREAM_BATCH in store.notes(table) or not store.has(SILVER_TABLE)):
-            raise StoreConflictError(f"'{table}' in {store.folder.location} is not fed by loads")
-    if HOLDERS in store.columns(SILVER_TABLE):
-        raise StoreConflictError(f"Silver in {store.folder.location} takes files by apply_reissue")
-
-
-def _silver_rows(store: Tables) -> int:
-    """Silver's size as the last addition noted it. Only a Silver built at once is counted."""
-    noted = store.notes(SILVER_TABLE).get("rows")
-    if noted is None and store.has(SILVER_TABLE):
-        return store.read(SILVER_TABLE).count()
-    return noted or 0
-
-
-def load_file(
+def load_files(
     store: Store,
-    delivery: Delivery,
+    source: str,
+    files: Sequence[MonthlyFile],
     config: RunConfig = STANDARD,
-    arrival: int = 1,
     new_marts: Collection[Mart] = (),
+    again: bool = False,
 ) -> None:
-    """Add a file's unseen trips to the store, and log the load's counts and the marts' states.
+    """Add the unseen trips of each file in turn, and log each load's counts and the marts' states.
 
-    Each `arrival` of a file is loaded once per period; repeating it does nothing. When the period
-    is extended the file is read again, for the rows that were then out of range.
+    A file without new or changed parts is passed over, unless it is to be read `again` or the
+    period has changed. So is one that is missing or unreadable, or that a reissue has replaced.
     """
-    load = f"{delivery.file.name}, arrival {arrival}, {config.start} to {config.end}"
-    if load in store.notes(SILVER_TABLE):
-        return
-    rules = silver_rules(config)
-    rows = with_month(conform(delivery.rows, delivery.file.fleet))
-    stored = _possible_repeats(store, delivery.file, rows.where(passes(rules)))
-
-    # Observed in the stage that writes, of which Spark counts each task once despite retries.
-    counts = Observation()
-    matched = match_stored(classify(rows, rules), stored).observe(
-        counts, *(F.expr(f"coalesce({count}, 0) AS {name}") for name, count in _LOAD_COUNTS.items())
-    )
-    with store.change() as change:
-        marts = add_trips(change, matched.where(_IS_NEW).select(rows.columns), config, new_marts)
-        load_no = _log_load(change, delivery.file, counts.get)
-        for mart, table in marts.items():
+    landed, usable = list_parts(store.spark, source, files), False
+    for missing in (file for file in files if file not in landed):
+        log.warning("Skipped a file. %s is missing", missing.name)
+    for file, parts in landed.items():
+        earlier = read_manifest(store, SILVER_TABLE).get(file.first_issue)
+        known = earlier.parts if earlier else frozenset()
+        is_current = earlier and earlier.period == config.period and not again
+        paths = [path for part, path in parts.items() if not (is_current and part in known)]
+        if earlier and earlier.file != file:
+            log.warning("Skipped a file. %s stands in place of %s", earlier.file.name, file.name)
+        elif paths:
+            delivery = open_parts(store.spark, file, paths)
+            if delivery.status != LOADED:
+                log.warning("Skipped a file. %s is unreadable: %s", file.name, delivery.cause)
+                continue
+            loaded = LoadedFile(file, config.period, known.union(parts))
+            _load(store, rows_by_file([delivery]), loaded, config, new_marts)
+        usable = True
+    if not usable:
+        names = ", ".join(file.name for file in files)
+        raise NoReadableFileError(f"none of {names} in {source} can be read")
+
+
+def _load(
+    store: Store, rows: DataFrame, loaded: LoadedFile, config: RunConfig, marts: Collection[Mart]
+) -> None:
+    with temporary_tables(), store.change() as change:
+        merge = merge_rows(change, rows, config, added=[loaded.file], new_marts=marts)
+        manifest = read_manifest(change, SILVER_TABLE) | {loaded.file.first_issue: loaded}
+        write_manifest(change, SILVER_TABLE, manifest)
+
+        load_no = change.notes(LOAD_LOG_TABLE).get("loads", 0) + 1
+        counts = [*map(merge.counts.get, LOAD_COUNTS), change.notes(SILVER_TABLE)["rows"]]
+        entry = small_table(change.spark, [(load_no, loaded.file.name, *counts)], _LOAD_LOG)
+        change.append(LOAD_LOG_TABLE, entry)
+        change.note(LOAD_LOG_TABLE, "loads", load_no)
+        for mart, table in merge.marts.items():
             _log_mart(change, load_no, mart, table)
-        change.note(SILVER_TABLE, load, load_no)
-
-
-def _possible_repeats(store: Tables, file: MonthlyFile, arriving: DataFrame) -> DataFrame | None:
-    """Stored trips, among them all that the arriving ones repeat.
-
-    A file has few strays from other months. While their hashes can be broadcast, those months are
-    sifted by them as they are read, instead of being shuffled whole.
-    """
-    if not any(f"/{FLEET}={file.fleet}/" in folder for folder in store.folders(SILVER_TABLE)):
-        return None
-    stored = store.read(SILVER_TABLE).where(F.col(FLEET) == file.fleet)
-    strays, found = materialize_measured(
-        arriving.where(F.col(MONTH) != file.month).select(MONTH, row_hash(TRIP).alias("hash")),
-        "strays",
-        rows="count(*)",
-        months=f"collect_set({MONTH})",
-    )
-    others = stored.where(F.col(MONTH).isin(found["months"]))
-    if can_broadcast(found["rows"]):
-        hashes = F.broadcast(strays.select("hash"))
-        others = others.join(hashes, row_hash(TRIP) == F.col("hash"), "left_semi")
-    return union([in_month(stored, file.month), others])
-
-
-def _log_load(change: Change, file: MonthlyFile, counts: dict[str, int]) -> int:
-    """Add a load to the log, and return its number."""
-    load_no = change.notes(LOAD_LOG_TABLE).get("loads", 0) + 1
-    counts = {**counts, "silver_rows": _silver_rows(change)}
-    columns = ["load_no int", f"{FILE_NAME} string", *(f"{name} bigint" for name in counts)]
-    entry = small_table(change.spark, [(load_no, file.name, *counts.values())], ", ".join(columns))
-    change.append(LOAD_LOG_TABLE, entry)
-    change.note(LOAD_LOG_TABLE, "loads", load_no)
-    return load_no
 
 
 def _log_mart(change: Change, load_no: int, mart: Mart, table: DataFrame) -> None:
@@ -190,20 +114,19 @@ def silver_incremental_merge(
     source: str,
     config: RunConfig = STANDARD,
     location: str | None = None,
-    redelivered: Sequence[MonthlyFile] = REDELIVERED_FILES,
+    redelivered: Sequence[MonthlyFile] = (),
 ) -> DataFrame:
     """Merge the files that have arrived into stored Silver one by one, and return the load log.
 
-    Files loaded by an earlier run are passed over. At the end, a file is loaded once more for each
-    time that it is listed as `redelivered`, which inserts only what it did not hold before.
+    New and changed parts are found by themselves. A file that is listed as `redelivered` is read
+    whole at the end in any case, which inserts only what it did not hold before.
     """
     store = open_store(spark, location, config)
-    deliveries = loaded(open_files(spark, source, config.selected_files))
-    for delivery in deliveries:
-        load_file(store, delivery, config)
-    for delivery in deliveries:
-        for repeat in range(redelivered.count(delivery.file)):
-            load_file(store, delivery, config, arrival=2 + repeat)
+    load_files(store, source, config.selected_files, config)
+    for file in redelivered:
+        load_files(store, source, [file], config, again=True)
+    if not store.has(LOAD_LOG_TABLE):
+        return small_table(spark, [], _LOAD_LOG)
     return store.read(LOAD_LOG_TABLE)
 
 
@@ -212,13 +135,12 @@ def monthly_revenue_upsert(
 ) -> DataFrame:
     """Update the stored revenue mart after each monthly file, and return its state per load."""
     store, mart = open_store(spark, location, config), revenue_mart(config)
-    for delivery in loaded(open_files(spark, source, config.for_revenue().selected_files)):
-        load_file(store, delivery, config, new_marts=[mart])
-    if not has_mart(store, mart):
-        # Every file had been loaded without the mart, so it starts as of the latest load.
+    load_files(store, source, config.for_revenue().selected_files, config, new_marts=[mart])
+    if not has_mart(store, mart) or not store.has(history_table(mart)):
+        # Every file was in the store already, so the history starts as of the latest load.
         with store.change() as change:
-            table = upsert_mart(change, mart, to_gold(change.read(SILVER_TABLE)))
-            _log_mart(change, change.notes(LOAD_LOG_TABLE)["loads"], mart, table)
+            table = upsert_mart(change, mart, to_gold(change.read(SILVER_TABLE)), F.lit(False))
+            _log_mart(change, change.notes(LOAD_LOG_TABLE).get("loads", 0), mart, table)
     return store.read(history_table(mart))
 
 
@@ -234,15 +156,14 @@ def skipped_file_backfill(
     A store without layers first gets them from the selected files of that file's fleet.
     """
     store = open_store(spark, location, config)
-    (delivery,) = open_files(spark, source, [file])
     with store.change() as change:
         if not change.has(SILVER_TABLE):
-            silver = read_silver(spark, source, config.for_fleets([file.fleet]))
-            replace_silver(change, silver, config)
+            build_silver(change, source, config.for_fleets([file.fleet]))
         if not change.has(GOLD_TABLE):
             store_gold(change)
+    # A load only adds files, so these two still read the tables as they were.
     silver_before, gold_before = store.read(SILVER_TABLE), store.read(GOLD_TABLE)
-    load_file(store, delivery, config)
+    load_files(store, source, [file], config)
     states = {
         "silver_before": silver_before,
         "silver_after": store.read(SILVER_TABLE),

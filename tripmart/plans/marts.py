@@ -11,7 +11,7 @@ from tripmart.columns import AMOUNT, FLEET, HOUR, MONTH, PASSENGERS, TRIPS
 from tripmart.config import STANDARD, RunConfig
 from tripmart.functions import money
 from tripmart.plans.trips import read_gold
-from tripmart.sources.spines import small_table
+from tripmart.sources.spines import local_copy, small_table
 from tripmart.sources.stacking import union
 from tripmart.sources.views import mart_view, publish
 
@@ -86,6 +86,12 @@ def side_by_side(tables: dict[Mart, DataFrame]) -> DataFrame:
     )
 
 
+def publish_computed_marts(gold: DataFrame, config: RunConfig) -> dict[Mart, DataFrame]:
+    """Compute both marts now, each from its slice of Gold, so that no reader scans trips again."""
+    computed = {mart: local_copy(mart.with_mean(mart.totals(gold))) for mart in both_marts(config)}
+    return {mart: publish(mart.figures(t), mart_view(mart.name)) for mart, t in computed.items()}
+
+
 def mart_values(trips: DataFrame, config: RunConfig) -> DataFrame:
     """Repeat each trip for every mart that covers it, adding `mart`, `bucket` and `value`.
 

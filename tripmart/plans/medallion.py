@@ -9,12 +9,13 @@ from tripmart.columns import TRIPS
 from tripmart.config import STANDARD, RunConfig
 from tripmart.plans.bronze import publish_bronze, published_bronze
 from tripmart.plans.gold import publish_gold
-from tripmart.plans.marts import Mart, both_marts, side_by_side
+from tripmart.plans.marts import Mart, both_marts, publish_computed_marts, side_by_side
 from tripmart.plans.reports import log_report, publish_report
-from tripmart.plans.silver import publish_silver
+from tripmart.plans.silver import publish_silver, publishing_layers
 from tripmart.sources.files import Delivery
 from tripmart.sources.spines import fill_spine, small_table
 from tripmart.sources.stacking import union
+from tripmart.sources.views import mart_view, report_view
 
 FEBRUARY_TO_APRIL = RunConfig(first_month=2, last_month=4, passenger_month=4)
 
@@ -49,13 +50,16 @@ def run_medallion(spark: SparkSession, source: str, config: RunConfig = STANDARD
     """Publish every layer, each from the published one before it, replacing any earlier run's.
 
     Skipped files are logged, and the run goes on with the fleets present. The trips are cleaned
-    once for the audit, both marts and both reports. The audit and the reports are also logged.
+    once for the audit, both marts and both reports. The audit and the reports are also logged. A
+    run keeps one Silver and releases the one before it; a run that fails publishes nothing.
     """
-    deliveries = publish_bronze(spark, source, config)
-    silver, audit = publish_silver(spark, config)
-    gold = publish_gold(spark)
-    marts = {mart: mart.publish(gold) for mart in both_marts(config)}
-    reports = {mart.name: publish_report(spark, mart.name) for mart in marts}
+    views = [view(mart.name) for mart in both_marts(config) for view in (mart_view, report_view)]
+    with publishing_layers(spark, config, views):
+        deliveries = publish_bronze(spark, source, config)
+        silver, audit = publish_silver(spark, config)
+        gold = publish_gold(spark)
+        marts = publish_computed_marts(gold, config)
+        reports = {mart.name: publish_report(spark, mart.name) for mart in marts}
     for name, report in reports.items():
         log_report(name, report)
     bronze = published_bronze(spark, config)

@@ -1,33 +1,39 @@
 """Keep every raw row that Silver removes, so that it can be inspected and replayed."""
 
+from collections.abc import Iterable
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripmart.columns import FILE_NAME, FLEET, MONTH, REASON, TRIP
+from tripmart.columns import FILE_MONTH, FILE_NAME, FLEET, HOLDERS, REASON, TRIP
 from tripmart.config import STANDARD, RunConfig
 from tripmart.functions.names import quoted
 from tripmart.operators.cleaning import group_trips
-from tripmart.operators.merging import months_in
 from tripmart.operators.rules import Rules, first_failure, passes, silver_rules
-from tripmart.plans.incremental import add_trips
-from tripmart.plans.stored import SILVER_TABLE, open_store, replace_silver
-from tripmart.plans.trips import with_month
-from tripmart.sources.files import Delivery, loaded, open_files
+from tripmart.operators.sifting import IS_MARKED, PART, POSITION, mark_places
+from tripmart.plans.stored import (
+    SILVER_TABLE,
+    open_selected,
+    open_store,
+    rebuild_later_layers,
+    store_silver,
+)
+from tripmart.plans.trips import file_bit, with_month
+from tripmart.plans.upkeep import INSERTED, merge_rows
+from tripmart.sources.files import Delivery
 from tripmart.sources.layouts import conformed_columns
+from tripmart.sources.spines import local_copy
 from tripmart.sources.stacking import stack, union
-from tripmart.sources.store import Store
-from tripmart.sources.workspace import lookup_table, materialize
+from tripmart.sources.store import Change, Store
+from tripmart.sources.workspace import materialize_counted, temporary_tables
 
 QUARANTINE_TABLE = "quarantine"
 DUPLICATE = "duplicate"
 JANUARY_TO_JUNE = RunConfig(last_month=6)
 # A raw row's place is unique and the same on every reading: a hash of its Parquet part's path, and
 # its position, which is its index in that part under a prefix of the file's month.
-_PART, _POSITION = "source_part", "source_position"
 _ROWS_PER_PART = 2**48
-_BEFORE_ALL_ROWS = -1
 
 
 def rejected_trips_quarantine(
@@ -35,9 +41,9 @@ def rejected_trips_quarantine(
 ) -> DataFrame:
     """Split the raw rows into stored Silver and a stored quarantine, and list the quarantine.
 
-    Of a trip's copies, one from the earliest month's file is kept. It is found by an aggregation,
-    and all other rows by a join on their place, so that a trip with very many copies never gathers
-    in one task, as it would under a window.
+    Of a trip's copies, one from the earliest month's file is kept. It is found by an aggregation
+    of the narrow columns, so that a trip with very many copies never gathers in one task. The wide
+    raw rows are sifted by their places as they are read, and are never shuffled.
     """
     store = open_store(spark, location, config)
     _split_delivery(store, source, config)
@@ -60,17 +66,20 @@ def quarantine_replay(
         month_before = max(config.last_month - 1, config.passenger_month)
         _split_delivery(store, source, replace(config, last_month=month_before))
     before = store.read(QUARANTINE_TABLE)
-    admitted = with_month(before.where(passes(rules) & (F.col(REASON) != DUPLICATE)))
-    stored = store.read(SILVER_TABLE).where(F.col(MONTH).isin(months_in(admitted, MONTH)))
-    first = _first_copies(union([admitted, stored.withColumn(_POSITION, F.lit(_BEFORE_ALL_ROWS))]))
-    released = materialize(first.where(F.col(_POSITION) != _BEFORE_ALL_ROWS), "released")
-    with store.change() as change:
-        add_trips(change, with_month(released.select(*TRIP, FLEET)), config)
-        after = change.replace(QUARANTINE_TABLE, _rejected(before, released, rules), [FLEET])
-    rows = union([before.withColumn("earlier", F.lit(True)), after])
-    return rows.groupBy(FLEET, REASON).agg(
-        F.count("earlier").alias("rows_before"), F.count_if(F.isnull("earlier")).alias("rows_after")
-    )
+    admitted = before.where(passes(rules) & (F.col(REASON) != DUPLICATE))
+    with temporary_tables(), store.change() as change:
+        inserted = merge_rows(change, admitted, config).changes.where(INSERTED)
+        trip = F.struct(*TRIP, FLEET)
+        new = inserted.select(trip.alias("new"))
+        released = _first_copies(admitted).join(new, trip == F.col("new"), "left_semi")
+        staying = (rows.where(~F.col(IS_MARKED)) for rows in mark_places(before, released))
+        _store_quarantine(change, staying, rules)
+        rows = union([before.withColumn("earlier", F.lit(True)), change.read(QUARANTINE_TABLE)])
+        counts = rows.groupBy(FLEET, REASON).agg(
+            F.count("earlier").alias("rows_before"),
+            F.count_if(F.isnull("earlier")).alias("rows_after"),
+        )
+        return local_copy(counts)
 
 
 def raw_rows(quarantine: DataFrame, fleet: str) -> DataFrame:
@@ -84,28 +93,43 @@ def _raw_values(fleet: str) -> str:
 
 def _split_delivery(store: Store, source: str, config: RunConfig) -> None:
     rules = silver_rules(config)
-    deliveries = loaded(open_files(store.spark, source, config.selected_files))
+    deliveries, manifest = open_selected(store.spark, source, config)
     fleets = dict.fromkeys(delivery.file.fleet for delivery in deliveries)
     rows = union(_placed_rows(deliveries, fleet) for fleet in fleets)
-    kept = materialize(_first_copies(rows.where(passes(rules))), "first-copies")
-    with store.change() as change:
-        replace_silver(change, with_month(kept.select(*TRIP, FLEET)), config)
-        change.replace(QUARANTINE_TABLE, _rejected(rows, kept, rules), [FLEET])
+    passing = rows.where(passes(rules))
+    with temporary_tables(), store.change() as change:
+        kept, count = materialize_counted(_first_copies(passing), "first-copies")
+        rebuild_later_layers(change, store_silver(change, kept, count, manifest), config)
+        # A kept row is listed twice, which leaves the places of the duplicates.
+        places = union(table.select(PART, POSITION) for table in (passing, kept))
+        is_rejected = F.col(IS_MARKED) | first_failure(rules).isNotNull()
+        batches = (batch.where(is_rejected) for batch in mark_places(rows, places))
+        _store_quarantine(change, batches, rules)
+
+
+def _store_quarantine(change: Change, batches: Iterable[DataFrame], rules: Rules) -> None:
+    """Replace the quarantine. A row that fails no rule is there as a duplicate."""
+    reason = F.coalesce(first_failure(rules), F.lit(DUPLICATE))
+    change.drop(QUARANTINE_TABLE)
+    for batch in batches:
+        change.append(QUARANTINE_TABLE, batch.drop(IS_MARKED).withColumn(REASON, reason), [FLEET])
 
 
 def _placed_rows(deliveries: list[Delivery], fleet: str) -> DataFrame:
     """A fleet's conformed rows, each with its place and with all its raw values in a struct."""
-    row_index, added = F.col("_metadata.row_index"), (FILE_NAME, _PART, _POSITION)
+    row_index, added = F.col("_metadata.row_index"), (FILE_NAME, FILE_MONTH, PART, POSITION)
     bronze = stack(
         [
-            delivery.rows.select(
+            scan.rows.select(
                 "*",
                 F.lit(delivery.file.name).alias(FILE_NAME),
-                F.xxhash64("_metadata.file_path").alias(_PART),
-                (row_index + delivery.file.month * _ROWS_PER_PART).alias(_POSITION),
+                F.lit(delivery.file.month).alias(FILE_MONTH),
+                F.xxhash64("_metadata.file_path").alias(PART),
+                (row_index + delivery.file.month * _ROWS_PER_PART).alias(POSITION),
             )
             for delivery in deliveries
             if delivery.file.fleet == fleet
+            for scan in delivery.scans
         ]
     )
     raw = F.struct([quoted(name) for name in bronze.columns if name not in added])
@@ -114,20 +138,10 @@ def _placed_rows(deliveries: list[Delivery], fleet: str) -> DataFrame:
 
 
 def _first_copies(rows: DataFrame) -> DataFrame:
-    """Each distinct trip with the place of its first copy."""
-    trips = group_trips(rows, [*TRIP, FLEET])
-    return trips.agg(F.min_by(_PART, _POSITION).alias(_PART), F.min(_POSITION).alias(_POSITION))
-
-
-def _rejected(rows: DataFrame, kept: DataFrame, rules: Rules) -> DataFrame:
-    """The rows whose place is not in `kept`, each with its reason.
-
-    Kept places are packed into one bit each. While those bits are few enough to broadcast, the
-    wide rows are not shuffled at all; beyond that, no join key holds more than 64 of them.
-    """
-    word, mask = F.shiftright(_POSITION, 6), F.expr(f"shiftleft(1L, int({_POSITION} % 64))")
-    words = kept.groupBy(_PART, word.alias("word")).agg(F.bit_or(mask).alias("kept"))
-    bitmap = lookup_table(words, "kept-places")
-    marked = rows.withColumn("word", word).join(bitmap, [_PART, "word"], "left")
-    others = marked.where(F.zeroifnull("kept").bitwiseAND(mask) == 0).drop("word", "kept")
-    return others.withColumn(REASON, F.coalesce(first_failure(rules), F.lit(DUPLICATE)))
+    """Each distinct trip with the place of its first copy, and with its holding files."""
+    trips = group_trips(rows, [*TRIP, FLEET]).agg(
+        F.min_by(PART, POSITION).alias(PART),
+        F.min(POSITION).alias(POSITION),
+        F.bit_or(file_bit()).alias(HOLDERS),
+    )
+    return with_month(trips)

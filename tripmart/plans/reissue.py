@@ -1,39 +1,24 @@
 """Apply a republished monthly file to stored Silver, and restate the marts.
 
-Trips have no key, so a correction is a delete and an insert. A trip withdrawn from one file must
-stay if another file holds it too. Silver is therefore stored with a bit for each monthly file that
-holds the trip, and a reissue is applied without reading any other raw file.
+The store knows which files hold each trip, so no other raw file is read.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripmart.columns import FILE_NAME, FLEET, HOLDERS, MONTH, TRIP, TRIPS
+from tripmart.columns import FILE_NAME, TRIP, TRIPS
 from tripmart.config import STANDARD, MonthlyFile, RunConfig
-from tripmart.errors import StoreConflictError
-from tripmart.operators.cleaning import clean, group_trips
-from tripmart.operators.merging import months_in
-from tripmart.operators.rules import passes, silver_rules
-from tripmart.plans.marts import Mart, both_marts, revenue_mart
-from tripmart.plans.stored import (
-    GOLD_TABLE,
-    SILVER_TABLE,
-    TRIP_PARTITIONS,
-    open_store,
-    replace_silver,
-    store_mart,
-)
-from tripmart.plans.trips import (
-    file_bit,
-    read_gold,
-    read_rows,
-    read_rows_by_file,
-    to_gold,
-    with_month,
-)
+from tripmart.operators.cleaning import clean
+from tripmart.operators.rules import silver_rules
+from tripmart.plans.manifest import read_manifest, take_stock, write_manifest
+from tripmart.plans.marts import Mart, revenue_mart
+from tripmart.plans.stored import SILVER_COLUMNS, SILVER_TABLE, build_silver, open_store, store_mart
+from tripmart.plans.trips import read_gold, read_rows, read_rows_by_file, to_gold, with_month
+from tripmart.plans.upkeep import DELETED, INSERTED, merge_rows
+from tripmart.sources.spines import local_copy
 from tripmart.sources.stacking import union
 from tripmart.sources.store import Change, Store
-from tripmart.sources.workspace import materialize_measured
+from tripmart.sources.workspace import temporary_tables
 
 CHANGES_TABLE = "silver_changes"
 # The file of the standard period that was published again.
@@ -48,81 +33,39 @@ def superseded_table(mart: Mart) -> str:
     return f"{mart.name}_superseded"
 
 
-def store_tracked_silver(store: Store, source: str, config: RunConfig = STANDARD) -> None:
-    """Store Silver with the files that hold each trip, so that it can take reissues."""
-    rows = read_rows_by_file(store.spark, source, config.selected_files)
-    trips = group_trips(rows.where(passes(silver_rules(config))), [*TRIP, FLEET])
-    held = with_month(trips.agg(F.bit_or(file_bit()).alias(HOLDERS)))
-    with store.change() as change:
-        replace_silver(change, held.select(*TRIP, FLEET, MONTH, HOLDERS), config)
-
-
 def apply_reissue(
     store: Store, source: str, file: MonthlyFile, config: RunConfig = STANDARD
 ) -> DataFrame:
     """Put `file` in place of its month's earlier file, if any, and return the inserts and deletes.
 
-    They are also added to a change table. Only months in which some trip or its holders change are
-    rewritten, so applying the same file again rewrites none. Gold and the marts are kept in step
+    They are also added to a change table, under the next `change_no`. A month without any keeps
+    its files, so applying the same file again changes nothing. Gold and the marts are kept in step
     if the store has them.
     """
-    compared, touched = materialize_measured(
-        _compare_holders(store, source, file, config),
-        "reissue",
-        months=f"collect_set(IF(before <> after, {MONTH}, NULL))",
-    )
-    months, before, after = touched["months"], F.col("before"), F.col("after")
-    changes = compared.where((before == 0) | (after == 0)).select(
-        F.when(before == 0, "insert").otherwise("delete").alias("change_type"),
-        *TRIP,
-        FLEET,
-        MONTH,
-        F.lit(file.name).alias(FILE_NAME),
-    )
-    if not months:
-        return changes
-    remaining = compared.where(F.col(MONTH).isin(months) & (after != 0))
-    silver = remaining.select(*TRIP, FLEET, MONTH, after.alias(HOLDERS))
-    partitions = [(file.fleet, month) for month in months]
-    with store.change() as change:
-        rewritten = change.replace_partitions(SILVER_TABLE, silver, TRIP_PARTITIONS, partitions)
-        if change.has(GOLD_TABLE):
-            change.replace_partitions(GOLD_TABLE, to_gold(rewritten), TRIP_PARTITIONS, partitions)
-        for mart in both_marts(config):
-            if change.has(mart.name):
-                restate_mart(change, mart, to_gold(change.read(SILVER_TABLE)), file.name)
-        return change.append(CHANGES_TABLE, changes)
-
-
-def _compare_holders(store: Store, source: str, file: MonthlyFile, config: RunConfig) -> DataFrame:
-    """Each trip's holders `before` and `after` the reissue, in the months either issue touches."""
-    stored = store.read(SILVER_TABLE).where(F.col(FLEET) == file.fleet)
-    if HOLDERS not in stored.columns:
-        raise StoreConflictError(
-            f"Silver in {store.folder.location} does not say which files hold each trip; "
-            "store it with store_tracked_silver first"
-        )
-    bit, holders = 1 << file.month, F.col(HOLDERS)
-    rows = read_rows(store.spark, source, [file])
-    reissued = with_month(rows.where(passes(silver_rules(config))))
-    months = months_in(union([reissued, stored.where(holders.bitwiseAND(bit) != 0)]), MONTH)
-    sides = [
-        reissued.withColumns({"before": F.lit(0), "after": F.lit(bit)}),
-        stored.where(F.col(MONTH).isin(months)).withColumns(
-            {"before": holders, "after": holders.bitwiseAND(~bit)}
-        ),
-    ]
-    trips = group_trips(union(sides), [*TRIP, FLEET, MONTH])
-    return trips.agg(F.bit_or("before").alias("before"), F.bit_or("after").alias("after"))
-
-
-def restate_mart(change: Change, mart: Mart, gold: DataFrame, cause: str) -> None:
-    """Bring a stored mart in line with `gold`, and store each bucket's figures before and after.
-
-    Buckets left without trips are removed. Superseded figures are kept, with their `cause`.
-    """
-    old = change.read(mart.name)
-    new = store_mart(change, mart, gold)
+    stock = take_stock(store.spark, source, [file], config)
+    rows = read_rows_by_file(store.spark, source, [file])
+    change_no = store.notes(CHANGES_TABLE).get("changes", 0) + 1
+    with temporary_tables(), store.change() as change:
+        merge = merge_rows(change, rows, config, cleared=[file])
+        write_manifest(change, SILVER_TABLE, read_manifest(change, SILVER_TABLE) | stock)
+        if merge.counts["inserted_rows"] or merge.deleted_rows or not change.has(CHANGES_TABLE):
+            changes = merge.changes.where(f"{INSERTED} OR {DELETED}").select(
+                F.expr(f"IF({INSERTED}, 'insert', 'delete') AS change_type"),
+                *SILVER_COLUMNS,
+                F.lit(file.name).alias(FILE_NAME),
+                F.lit(change_no).alias("change_no"),
+            )
+            change.append(CHANGES_TABLE, changes)
+            change.note(CHANGES_TABLE, "changes", change_no)
+            for mart, new in merge.marts.items():
+                _record_restatement(change, mart, store.read(mart.name), new, file.name)
+    return store.read(CHANGES_TABLE).where(F.col("change_no") == change_no)
+
+
+def _record_restatement(
+    change: Change, mart: Mart, old: DataFrame, new: DataFrame, cause: str
+) -> None:
+    """Store each bucket's figures before and after, and keep the superseded with their `cause`."""
     comparison = change.replace(restatement_table(mart), _compare_marts(mart, old, new))
     superseded = comparison.where("restated AND old_trips > 0").select(
         mart.bucket,
@@ -159,7 +102,8 @@ def reissued_file_merge(
     """
     store = open_store(spark, location, config)
     if not store.has(SILVER_TABLE):
-        store_tracked_silver(store, source, config.for_fleets([file.fleet]))
+        with store.change() as change:
+            build_silver(change, source, config.for_fleets([file.fleet]))
     return apply_reissue(store, source, file, config).select("change_type", *TRIP)
 
 
@@ -172,20 +116,23 @@ def reissued_file_restatement(
 ) -> DataFrame:
     """Restate the stored revenue mart after a file is republished, showing both sets of figures.
 
-    A store without the mart first gets it from the original files. If the store has Silver, the
-    reissue is applied to that, and the mart follows; otherwise the mart is built from raw files.
+    If the store has Silver, the reissue is applied to that and the mart follows; otherwise the
+    mart is built from raw files. A store without the mart first gets it as it was before.
     """
     store, mart = open_store(spark, location, config), revenue_mart(config)
     if not store.has(mart.name):
         with store.change() as change:
-            store_mart(change, mart, read_gold(spark, source, config.for_revenue()))
-    old = store.read(mart.name)
+            if change.has(SILVER_TABLE):
+                store_mart(change, mart, to_gold(change.read(SILVER_TABLE)))
+            else:
+                store_mart(change, mart, read_gold(spark, source, config.for_revenue()))
+    old = local_copy(mart.figures(store.read(mart.name)))
     if store.has(SILVER_TABLE):
         apply_reissue(store, source, file, config)
     else:
         with store.change() as change:
             gold = _gold_after_reissue(spark, source, file, config.for_revenue())
-            restate_mart(change, mart, gold, file.name)
+            _record_restatement(change, mart, old, store_mart(change, mart, gold), file.name)
     return _compare_marts(mart, old, store.read(mart.name)).withColumnsRenamed(
         {"old_mean": "old_avg_amount", "new_mean": "new_avg_amount"}
     )

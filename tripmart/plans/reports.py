@@ -8,8 +8,17 @@ from pyspark.sql import functions as F
 from tripmart.columns import HOUR, MONTH, TRIPS
 from tripmart.config import STANDARD, RunConfig
 from tripmart.functions import labels, money
-from tripmart.plans.marts import OCCUPANCY, REVENUE, hourly_passengers, monthly_revenue, whole_mart
-from tripmart.sources.views import mart_view, publish, read_view, report_view
+from tripmart.plans.marts import (
+    OCCUPANCY,
+    REVENUE,
+    hourly_passengers,
+    monthly_revenue,
+    publish_computed_marts,
+    whole_mart,
+)
+from tripmart.plans.trips import read_gold
+from tripmart.sources.stacking import union
+from tripmart.sources.views import mart_view, preview_view, publish, read_view, report_view
 
 log = logging.getLogger(__name__)
 
@@ -58,22 +67,55 @@ def log_report(mart: str, report: DataFrame) -> None:
 
 
 def preview(spark: SparkSession, mart: str, rows: int | None = None) -> DataFrame:
-    """The first rows of a published mart, in key order."""
-    table = read_view(spark, mart_view(mart))
-    return table.orderBy(table.columns[0]).limit(PREVIEW_ROWS[mart] if rows is None else rows)
+    """The first rows of a published mart in key order, numbered, and whether it `has_more`."""
+    table, rows = read_view(spark, mart_view(mart)), PREVIEW_ROWS[mart] if rows is None else rows
+    numbered = table.select(
+        F.row_number().over(whole_mart().orderBy(table.columns[0])).alias("row_no"),
+        "*",
+        (F.count("*").over(whole_mart()) > rows).alias("has_more"),
+    )
+    return numbered.where(F.col("row_no") <= rows).orderBy("row_no")
+
+
+def mart_preview(
+    spark: SparkSession, source: str, config: RunConfig = STANDARD, preview_rows: int = 3
+) -> DataFrame:
+    """Publish both marts, and show the first rows of each: the usual number, and `preview_rows`."""
+    marts = publish_computed_marts(read_gold(spark, source, config.for_metered()), config)
+    return union(
+        preview(spark, mart.name, limit)
+        .withColumnsRenamed({mart.bucket: "bucket", mart.mean: "avg_value"})
+        .select(F.lit(mart.name).alias("mart"), F.lit(limit).alias("row_limit"), "*")
+        for mart in marts
+        for limit in dict.fromkeys((PREVIEW_ROWS[mart.name], preview_rows))
+    )
 
 
 def monthly_revenue_report(
-    spark: SparkSession, source: str, config: RunConfig = STANDARD
+    spark: SparkSession,
+    source: str,
+    config: RunConfig = STANDARD,
+    preview_rows: int = PREVIEW_ROWS[REVENUE],
 ) -> DataFrame:
-    """Give the data behind the revenue chart: labelled means, the peak and the overall line."""
+    """Give the data behind the revenue chart: labelled means, the peak and the overall line.
+
+    The mart's first `preview_rows` rows are published as `vw_preview_monthly_revenue`.
+    """
     monthly_revenue(spark, source, config)
+    publish(preview(spark, REVENUE, preview_rows), preview_view(REVENUE))
     return publish_report(spark, REVENUE)
 
 
 def hourly_passengers_report(
-    spark: SparkSession, source: str, config: RunConfig = STANDARD
+    spark: SparkSession,
+    source: str,
+    config: RunConfig = STANDARD,
+    preview_rows: int = PREVIEW_ROWS[OCCUPANCY],
 ) -> DataFrame:
-    """Give the data behind the passenger chart: labelled means with their periods of the day."""
+    """Give the data behind the passenger chart: labelled means with their periods of the day.
+
+    The mart's first `preview_rows` rows are published as `vw_preview_hourly_passengers`.
+    """
     hourly_passengers(spark, source, config)
+    publish(preview(spark, OCCUPANCY, preview_rows), preview_view(OCCUPANCY))
     return publish_report(spark, OCCUPANCY)

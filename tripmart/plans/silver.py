@@ -1,20 +1,30 @@
 """Silver: all fleets in one typed table, cleaned and deduplicated, with an audit of the losses."""
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
+from contextlib import AbstractContextManager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tripmart.columns import FILE_NAME, FLEET
+from tripmart.columns import FILE_NAME, FLEET, MONTH
 from tripmart.config import STANDARD, RunConfig
 from tripmart.operators import cleaning
 from tripmart.operators.rules import silver_rules
 from tripmart.plans.bronze import delivery_status, publish_bronze, published_bronze
-from tripmart.plans.trips import with_month
+from tripmart.plans.trips import to_gold, with_month
+from tripmart.sources.files import naming_damaged_files
 from tripmart.sources.layouts import conform
 from tripmart.sources.stacking import union
-from tripmart.sources.views import AUDIT_VIEW, SILVER_VIEW, publish
+from tripmart.sources.views import (
+    AUDIT_VIEW,
+    GOLD_VIEW,
+    SILVER_VIEW,
+    all_or_nothing,
+    bronze_view,
+    is_published,
+    publish,
+)
 from tripmart.sources.workspace import materialize
 
 log = logging.getLogger(__name__)
@@ -31,7 +41,7 @@ def to_silver(bronze: Mapping[str, DataFrame], config: RunConfig) -> DataFrame:
 def publish_lazy_silver(spark: SparkSession, config: RunConfig = STANDARD) -> DataFrame:
     """Publish Silver as a plan over Bronze, which is cheapest when it has a single reader."""
     spark.catalog.dropTempView(AUDIT_VIEW)
-    return publish(to_silver(published_bronze(spark, config), config), SILVER_VIEW)
+    return _replace_silver(to_silver(published_bronze(spark, config), config))
 
 
 def publish_silver(
@@ -39,18 +49,37 @@ def publish_silver(
 ) -> tuple[DataFrame, DataFrame]:
     """Clean the published Bronze tables once; publish and return Silver and its audit.
 
-    Both read one written tally, so raw rows are scanned and shuffled a single time however many
-    readers follow, and nothing is left cached. The audit is also logged.
+    Raw rows are scanned and shuffled a single time. Silver is written by fleet and month, and the
+    audit is counted on the way, so nothing else is kept. The Silver that this one replaces is
+    released, and DataFrames taken from it can no longer be read. The audit is also logged.
     """
-    bronze = published_bronze(spark, config)
-    rules = silver_rules(config)
-    tallied = materialize(cleaning.tally(conform_fleets(bronze), rules), "silver")
-    silver = publish(with_month(cleaning.clean_trips(tallied)), SILVER_VIEW)
-    audit = publish(cleaning.audit(tallied, rules, bronze), AUDIT_VIEW)
+    bronze, rules, counts = published_bronze(spark, config), silver_rules(config), Observation()
+    tallied = cleaning.tally(conform_fleets(bronze), rules)
+    tallied = cleaning.observe_audit(tallied, counts, rules, bronze)
+    with naming_damaged_files():
+        written = materialize(with_month(cleaning.clean_trips(tallied)), "silver", (FLEET, MONTH))
+    silver = _replace_silver(written, owned=True)
+    audit = publish(cleaning.observed_audit(spark, counts, rules, bronze), AUDIT_VIEW)
     log_audit(audit)
     return silver, audit
 
 
+def publishing_layers(
+    spark: SparkSession, config: RunConfig, more_views: Iterable[str] = ()
+) -> AbstractContextManager[None]:
+    """A block that publishes the layers, and that leaves the earlier ones in place if it fails."""
+    views = [*map(bronze_view, config.fleets), SILVER_VIEW, AUDIT_VIEW, GOLD_VIEW, *more_views]
+    return all_or_nothing(spark, views)
+
+
+def _replace_silver(silver: DataFrame, owned: bool = False) -> DataFrame:
+    """A published Gold follows, as it would otherwise read the Silver that is released."""
+    published = publish(silver, SILVER_VIEW, owned)
+    if is_published(silver.sparkSession, GOLD_VIEW):
+        publish(to_gold(published), GOLD_VIEW)
+    return published
+
+
 def log_audit(audit: DataFrame) -> None:
     """Log an audit's seven lines per fleet."""
     if log.isEnabledFor(logging.INFO):
@@ -60,8 +89,9 @@ def log_audit(audit: DataFrame) -> None:
 
 def silver_trips(spark: SparkSession, source: str, config: RunConfig = STANDARD) -> DataFrame:
     """Publish Bronze, then Silver and its audit, and return the Silver trips."""
-    publish_bronze(spark, source, config)
-    silver, _ = publish_silver(spark, config)
+    with publishing_layers(spark, config):
+        publish_bronze(spark, source, config)
+        silver, _ = publish_silver(spark, config)
     return silver
 
 

@@ -1,5 +1,7 @@
 """What the layer, mart and maintenance jobs return, restated in DuckDB SQL."""
 
+from collections.abc import Sequence
+
 from tripmart.sql import (
     DAY_PERIOD,
     FLEET_ROWS,
@@ -127,12 +129,12 @@ FROM {_quarantine("1 AND 5")} a
 FULL JOIN {_quarantine("1 AND 6")} b USING (taxi_type, reject_reason)
 """
 
-_LOADS = ", ".join(
-    f"({load_no}, '{file}')" for load_no, file in enumerate([*SELECTED_FILES, YELLOW_FILES[2]], 1)
-)
 
-SILVER_INCREMENTAL_MERGE_SQL = f"""{layers(SELECTED_FILES)},
-loads(load_no, file_name) AS (VALUES {_LOADS}),
+def load_log(files: Sequence[str]) -> str:
+    """The log of loading these files, in this order, into an empty store."""
+    loads = ", ".join(f"({load_no}, '{file}')" for load_no, file in enumerate(files, start=1))
+    return f"""{layers(SELECTED_FILES)},
+loads(load_no, file_name) AS (VALUES {loads}),
 arrivals AS (
     SELECT load_no, count(*) AS copies,
            load_no = min(load_no) OVER (PARTITION BY taxi_type, {TRIP_VALUES}) AS is_new
@@ -149,6 +151,9 @@ FROM loads LEFT JOIN arrivals USING (load_no)
 GROUP BY load_no, file_name
 """
 
+
+SILVER_INCREMENTAL_MERGE_SQL = load_log(SELECTED_FILES)
+
 MONTHLY_REVENUE_UPSERT_SQL = f"""{layers(YELLOW_FILES)},
 trips AS (
     SELECT pickup_month, total_amount, min(file_month) AS first_load
@@ -239,3 +244,12 @@ FROM (SELECT {column} AS text, {conversion} AS value,
       FROM yellow_text_export)"""
     for column, conversion in _TEXT_CONVERSIONS.items()
 )
+
+MART_PREVIEW_SQL = f"""{layers(METERED_FILES)}
+SELECT mart, row_limit,
+       (row_number() OVER (PARTITION BY mart, row_limit ORDER BY bucket))::INT AS row_no,
+       bucket, avg_value, total_trips,
+       count(*) OVER (PARTITION BY mart, row_limit) > row_limit AS has_more
+FROM (SELECT *, unnest([if(mart = 'monthly_revenue', 20, 24), 3]) AS row_limit FROM {both_marts()})
+QUALIFY row_no <= row_limit
+"""

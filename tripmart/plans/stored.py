@@ -2,26 +2,43 @@
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripmart.columns import AMOUNT, FLEET, MONTH, PASSENGERS, PICKUP
+from tripmart.columns import (
+    AMOUNT,
+    FILE_MONTH,
+    FLEET,
+    HOLDERS,
+    MONTH,
+    PASSENGERS,
+    PICKUP,
+    TRIP,
+    TRIPS,
+)
 from tripmart.config import STANDARD, RunConfig
 from tripmart.errors import StoreConflictError
 from tripmart.functions import money
-from tripmart.plans.bronze import stack_fleets
-from tripmart.plans.marts import Mart, both_marts, side_by_side
-from tripmart.plans.silver import to_silver
-from tripmart.plans.trips import read_silver, to_gold
-from tripmart.sources.files import open_files
-from tripmart.sources.stacking import union
+from tripmart.plans.manifest import Manifest, read_manifest, take_stock, write_manifest
+from tripmart.plans.marts import TOTAL, Mart, both_marts, side_by_side
+from tripmart.plans.trips import held_trips, rows_by_file, to_gold
+from tripmart.sources.files import Delivery, loaded, open_files
+from tripmart.sources.layouts import conformed_columns
+from tripmart.sources.stacking import stack, union
 from tripmart.sources.store import Change, Store, Tables
+from tripmart.sources.workspace import materialize_counted, temporary_tables
 
 log = logging.getLogger(__name__)
 
 SILVER_TABLE = "silver_trips"
 GOLD_TABLE = "gold_trips"
 TRIP_PARTITIONS = (FLEET, MONTH)
+SILVER_COLUMNS = (*TRIP, *TRIP_PARTITIONS)
+# Nearly every trip is held by the file of its pickup month and by no other. Only the rest are
+# listed, with their holding files, in a small table beside Silver.
+HOLDERS_TABLE = "silver_holders"
+USUAL_HOLDERS = f"shiftleft(1, {MONTH})"
+NEW_TRIPS = "new_trips"
 LAYERS = ("bronze", "silver", "gold", "marts")
 _RUN = "stored_run"
 
@@ -61,15 +78,58 @@ def store_mart(change: Change, mart: Mart, gold: DataFrame) -> DataFrame:
     return store_totals(change, mart, mart.totals(gold))
 
 
+def upsert_mart(
+    change: Change, mart: Mart, new_gold: DataFrame, still_valid: Column | None = None
+) -> DataFrame:
+    """Add trips to a stored mart, or to its `still_valid` buckets, and return each one's gain."""
+    totals = mart.totals(new_gold).withColumn(NEW_TRIPS, F.col(TRIPS))
+    if has_mart(change, mart):
+        stored = change.read(mart.name).select(mart.bucket, TOTAL, TRIPS)
+        stored = stored if still_valid is None else stored.where(still_valid)
+        buckets = union([totals, stored]).groupBy(mart.bucket)
+        totals = buckets.agg(
+            money.merge(TOTAL).alias(TOTAL),
+            F.sum(TRIPS).alias(TRIPS),
+            F.zeroifnull(F.sum(NEW_TRIPS)).alias(NEW_TRIPS),
+        )
+    return store_totals(change, mart, totals)
+
+
 def store_marts(change: Change, config: RunConfig) -> None:
     gold = change.read(GOLD_TABLE)
     for mart in both_marts(config):
         store_mart(change, mart, gold)
 
 
-def replace_silver(change: Change, silver: DataFrame, config: RunConfig) -> None:
-    """Replace stored Silver, and rebuild from it those later layers that the store has."""
-    stored = change.replace(SILVER_TABLE, silver, TRIP_PARTITIONS)
+def open_selected(
+    spark: SparkSession, source: str, config: RunConfig
+) -> tuple[list[Delivery], Manifest]:
+    """The selected files that can be read, and the manifest of a Silver built from them."""
+    stock = take_stock(spark, source, config.selected_files, config)
+    deliveries = loaded(open_files(spark, source, config.selected_files))
+    return deliveries, {d.file: stock[d.file] for d in deliveries if d.file in stock}
+
+
+def store_silver(change: Change, held: DataFrame, rows: int, manifest: Manifest) -> DataFrame:
+    """Store a written table of so many trips with their holders, in place of an earlier Silver."""
+    unusual = held.where(f"{HOLDERS} <> {USUAL_HOLDERS}").select(*SILVER_COLUMNS, HOLDERS)
+    change.replace(HOLDERS_TABLE, unusual.hint("rebalance", *TRIP_PARTITIONS), TRIP_PARTITIONS)
+    stored = change.replace(SILVER_TABLE, held.select(*SILVER_COLUMNS), TRIP_PARTITIONS)
+    change.note(SILVER_TABLE, "rows", rows)
+    write_manifest(change, SILVER_TABLE, manifest)
+    return stored
+
+
+def build_silver(change: Change, source: str, config: RunConfig) -> None:
+    """Replace stored Silver with the trips of the selected files. Later layers follow."""
+    deliveries, manifest = open_selected(change.spark, source, config)
+    with temporary_tables():
+        held = materialize_counted(held_trips(rows_by_file(deliveries), config), "held-trips")
+        rebuild_later_layers(change, store_silver(change, *held, manifest), config)
+
+
+def rebuild_later_layers(change: Change, stored: DataFrame, config: RunConfig) -> None:
+    """Rebuild from a newly `stored` Silver those later layers that the store has."""
     if change.has(GOLD_TABLE):
         store_gold(change)
     for mart in both_marts(config):
@@ -106,17 +166,25 @@ def run_stored(
 
 
 def _store_bronze(change: Change, source: str, config: RunConfig) -> None:
-    tables = stack_fleets(open_files(change.spark, source, config.selected_files))
+    deliveries, manifest = open_selected(change.spark, source, config)
+    write_manifest(change, _RUN, manifest)
     for fleet in config.fleets:
         change.drop(bronze_table(fleet))
-    for fleet, table in tables.items():
-        change.append(bronze_table(fleet), table)
+        own = [delivery for delivery in deliveries if delivery.file.fleet == fleet]
+        if files := [d.rows.withColumn(FILE_MONTH, F.lit(d.file.month)) for d in own]:
+            change.append(bronze_table(fleet), stack(files))
 
 
 def _store_silver(change: Change, config: RunConfig) -> None:
     fleets = [fleet for fleet in config.fleets if change.has(bronze_table(fleet))]
     bronze = {fleet: change.read(bronze_table(fleet)) for fleet in fleets}
-    change.replace(SILVER_TABLE, to_silver(bronze, config), TRIP_PARTITIONS)
+    rows = union(
+        table.select(*conformed_columns(table.schema, fleet), FILE_MONTH)
+        for fleet, table in bronze.items()
+    )
+    with temporary_tables():
+        held = materialize_counted(held_trips(rows, config), "held-trips")
+        store_silver(change, *held, read_manifest(change, _RUN))
 
 
 def resumable_run(
@@ -134,11 +202,11 @@ def layers_partitioned_write(
 ) -> DataFrame:
     """Store Silver and Gold by fleet and month, in place of earlier ones, and describe each slice.
 
-    The tasks that deduplicate also write, so even the largest month is written by all of them.
+    Trips are not gathered by month for writing, so even the largest is written by all tasks.
     """
     store = open_store(spark, location, config)
     with store.change() as change:
-        replace_silver(change, read_silver(spark, source, config), config)
+        build_silver(change, source, config)
         if not change.has(GOLD_TABLE):
             store_gold(change)
     layers = union(

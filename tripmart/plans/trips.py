@@ -5,17 +5,27 @@ names, and fleets that cannot contribute drop out of the plan.
 """
 
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tripmart.columns import FILE_MONTH, FILE_NAME, HOLDERS, HOUR, MONTH, PICKUP, TRIP, Schema
+from tripmart.columns import (
+    FILE_MONTH,
+    FILE_NAME,
+    FLEET,
+    HOLDERS,
+    HOUR,
+    MONTH,
+    PICKUP,
+    TRIP,
+    Schema,
+)
 from tripmart.config import MonthlyFile, RunConfig
-from tripmart.operators.cleaning import clean
+from tripmart.operators.cleaning import clean, group_trips
 from tripmart.operators.rules import GOLD_RULES, passes, silver_rules
-from tripmart.sources.files import loaded, open_files
+from tripmart.sources.files import Delivery, loaded, open_files
 from tripmart.sources.layouts import conform, source_fields
 from tripmart.sources.stacking import union
 
@@ -26,9 +36,9 @@ def read_rows(
     """Every raw row, conformed. A fleet's files share a scan where the needed columns agree."""
     scans = defaultdict(list)
     for delivery in loaded(open_files(spark, source, files)):
-        raw = delivery.rows.schema
-        fields = tuple(field for name in schema for field in source_fields(raw, name))
-        scans[delivery.file.fleet, fields].append(delivery.path)
+        for scan in delivery.scans:
+            fields = tuple(f for name in schema for f in source_fields(scan.rows.schema, name))
+            scans[delivery.file.fleet, fields].extend(scan.paths)
     return union(
         conform(spark.read.schema(T.StructType(list(fields))).parquet(*paths), fleet, schema)
         for (fleet, fields), paths in scans.items()
@@ -39,11 +49,15 @@ def read_rows_by_file(
     spark: SparkSession, source: str, files: Sequence[MonthlyFile], schema: Schema = TRIP
 ) -> DataFrame:
     """Every raw row, conformed, with the name and the month of its file."""
+    return rows_by_file(open_files(spark, source, files), schema)
+
+
+def rows_by_file(deliveries: Iterable[Delivery], schema: Schema = TRIP) -> DataFrame:
     return union(
         conform(delivery.rows, delivery.file.fleet, schema).withColumns(
             {FILE_NAME: F.lit(delivery.file.name), FILE_MONTH: F.lit(delivery.file.month)}
         )
-        for delivery in loaded(open_files(spark, source, files))
+        for delivery in loaded(deliveries)
     )
 
 
@@ -52,6 +66,12 @@ def file_bit() -> Column:
     return F.call_function("shiftleft", F.lit(1), F.col(FILE_MONTH))
 
 
+def held_trips(rows: DataFrame, config: RunConfig) -> DataFrame:
+    """The Silver trips among rows that have a `file_month`, each with its `holding_files`."""
+    trips = group_trips(rows.where(passes(silver_rules(config))), [*TRIP, FLEET])
+    return with_month(trips.agg(F.bit_or(file_bit()).alias(HOLDERS)))
+
+
 def with_month(trips: DataFrame) -> DataFrame:
     return trips.withColumn(MONTH, F.month(PICKUP))
 
@@ -66,7 +86,7 @@ def in_month(trips: DataFrame, month: int) -> DataFrame:
 
 def to_gold(silver: DataFrame) -> DataFrame:
     """The business-valid trips: those with a positive amount and a positive passenger count."""
-    return with_hour(silver.where(passes(GOLD_RULES)).drop(HOLDERS))
+    return with_hour(silver.where(passes(GOLD_RULES)))
 
 
 def read_passing(

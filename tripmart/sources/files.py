@@ -2,8 +2,9 @@
 
 import logging
 import re
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from py4j.protocol import Py4JJavaError
@@ -12,8 +13,9 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from tripmart.config import MonthlyFile
-from tripmart.errors import NoReadableFileError
+from tripmart.errors import DamagedFileError, NoReadableFileError
 from tripmart.sources.filesystem import Folder
+from tripmart.sources.stacking import stack
 
 log = logging.getLogger(__name__)
 
@@ -24,19 +26,35 @@ UNREADABLE = "unreadable"
 # Spark's error conditions that blame the file, and Parquet's error for a garbled footer. Any other
 # failure, such as a lost executor or connection, must stop the run instead of passing for damage.
 _FILE_FAULT = re.compile(
-    r"(CANNOT_READ_FILE_FOOTER|UNABLE_TO_INFER_SCHEMA|CANNOT_MERGE_SCHEMAS"
+    r"(CANNOT_READ_FILE_FOOTER|UNABLE_TO_INFER_SCHEMA"
     r"|COLUMN_ALREADY_EXISTS|PARQUET_TYPE_[A-Z_]+|TProtocolException)[\]:] *(.*)"
 )
+_SCHEMA_CONFLICT = re.compile("CANNOT_MERGE_SCHEMAS|COLUMN_ALREADY_EXISTS")
+_READ_FAULT = re.compile(r"FAILED_READ_FILE[\w.]*\] Encountered error while reading file (\S+)\.")
 _OPENING_THREADS = 8
 
+# The path of each part of a file, under a key made of the part's name, size and time stamp.
+Parts = dict[str, str]
+
+
+@dataclass(frozen=True)
+class Scan:
+    """Parts, or folders of parts, that one Parquet reader can take together."""
+
+    paths: tuple[str, ...]
+    rows: DataFrame
+
 
 @dataclass(frozen=True)
 class Delivery:
-    """What became of one file: its `rows` if it is loaded, else the `cause` of skipping it."""
+    """What became of one file: its `rows` if it is loaded, else the `cause` of skipping it.
+
+    The rows come from several `scans` if the file's parts disagree in the type of a column.
+    """
 
     file: MonthlyFile
     status: str
-    path: str | None = None
+    scans: tuple[Scan, ...] = ()
     rows: DataFrame | None = None
     cause: str | None = None
 
@@ -78,24 +96,74 @@ def present_files(
     return [file for file in files if _locate(landing, file)]
 
 
+def list_parts(
+    spark: SparkSession, source: str, files: Iterable[MonthlyFile]
+) -> dict[MonthlyFile, Parts]:
+    """The parts of those `files` that have any. No file is opened."""
+    landing, found = Folder(spark, source), {}
+    for file in files:
+        name = _locate(landing, file)
+        for part, size, time_stamp in landing.data_files(name) if name else ():
+            found.setdefault(file, {})[f"{part} {size} {time_stamp}"] = landing.path(part)
+    return found
+
+
+def open_parts(spark: SparkSession, file: MonthlyFile, paths: Sequence[str]) -> Delivery:
+    """Try some or all parts of a file. One damaged part makes them all unreadable."""
+    try:
+        scans = _scans(spark, paths)
+    except (PySparkException, Py4JJavaError) as error:
+        fault = _FILE_FAULT.search(str(error))
+        if fault is None:
+            raise
+        return Delivery(file, UNREADABLE, cause=": ".join(fault.groups()))
+    rows = scans[0].rows if len(scans) == 1 else stack([scan.rows for scan in scans])
+    return Delivery(file, LOADED, tuple(scans), rows)
+
+
+@contextmanager
+def naming_damaged_files() -> Iterator[None]:
+    """Explain a failure to decode a file, which shows only when its rows are read."""
+    try:
+        yield
+    except (PySparkException, Py4JJavaError) as error:
+        fault = _READ_FAULT.search(str(error))
+        if fault is None:
+            raise
+        raise DamagedFileError(f"the rows of {fault[1]} cannot be read") from error
+
+
 def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
     """Read a Parquet table that lies beside the monthly files."""
     return spark.read.parquet(Folder(spark, source).path(name))
 
 
 def _locate(landing: Folder, file: MonthlyFile) -> str | None:
-    return next((landing.path(name) for name in file.spellings if landing.exists(name)), None)
+    return next(filter(landing.exists, file.spellings), None)
 
 
 def _open(spark: SparkSession, landing: Folder, file: MonthlyFile) -> Delivery:
-    path = _locate(landing, file)
-    if path is None:
+    name = _locate(landing, file)
+    if name is None:
         return Delivery(file, MISSING, cause=f"not found in {landing.location}")
+    return open_parts(spark, file, [landing.path(name)])
+
+
+def _scans(spark: SparkSession, paths: Sequence[str]) -> list[Scan]:
+    """One scan per schema. Parts that conflict are halved until each half can be read as one."""
     try:
         # Merging makes executors read the footer of every part, so a damaged one shows up now.
-        return Delivery(file, LOADED, path, spark.read.parquet(path, mergeSchema=True))
+        return [Scan(tuple(paths), spark.read.parquet(*paths, mergeSchema=True))]
     except (PySparkException, Py4JJavaError) as error:
-        fault = _FILE_FAULT.search(str(error))
-        if fault is None:
+        if not _SCHEMA_CONFLICT.search(str(error)):
+            raise
+        if len(paths) == 1:
+            parent, _, name = paths[0].rpartition("/")
+            paths = [f"{parent}/{part}" for part, *_ in Folder(spark, parent).data_files(name)]
+        if len(paths) == 1:
             raise
-        return Delivery(file, UNREADABLE, path, cause=": ".join(fault.groups()))
+    paths, by_schema = sorted(paths), {}
+    for half in (paths[: len(paths) // 2], paths[len(paths) // 2 :]):
+        for scan in _scans(spark, half):
+            by_schema.setdefault(scan.rows.schema, []).extend(scan.paths)
+    return [Scan(tuple(own), spark.read.schema(s).parquet(*own)) for s, own in by_schema.items()]

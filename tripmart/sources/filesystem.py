@@ -1,6 +1,7 @@
 """The few file operations that DataFrames lack, on any file system that Spark is set up for."""
 
 import uuid
+from collections.abc import Iterator
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -28,12 +29,33 @@ class Folder:
     def exists(self, name: str) -> bool:
         return self._fs.exists(self._resolve(name))
 
+    def is_file(self, name: str) -> bool:
+        return self._fs.isFile(self._resolve(name))
+
     def find(self, pattern: str) -> list[str]:
         """The sorted relative names that match a glob pattern."""
         matches = self._fs.globStatus(self._resolve(pattern)) or []
         depth = pattern.count("/") + 1
         return sorted("/".join(m.getPath().toString().split("/")[-depth:]) for m in matches)
 
+    def descendants(self, name: str) -> list[str]:
+        """The relative names of all files and folders under a folder."""
+        children = self.find(f"{name}/*")
+        return children and children + self.descendants(f"{name}/*")
+
+    def data_files(self, name: str) -> Iterator[tuple[str, int, int]]:
+        """The relative name, size and time stamp of each file that Spark reads for `name`."""
+        is_file = self.is_file(name)
+        for status in self._fs.listStatus(self._resolve(name)):
+            own_name = status.getPath().getName()
+            entry = name if is_file else f"{name}/{own_name}"
+            if own_name.startswith(("_", ".")) or own_name.endswith("._COPYING_"):
+                continue
+            if status.isDirectory():
+                yield from self.data_files(entry)
+            else:
+                yield entry, status.getLen(), status.getModificationTime()
+
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._resolve(name))
         try:
@@ -55,5 +77,16 @@ class Folder:
         if self.exists(name) or not self._fs.rename(draft, self._resolve(name)):
             raise FileExistsError(self.path(name))
 
+    def move(self, name: str, new_name: str) -> None:
+        """Rename a file or folder to a name that is not yet taken."""
+        target = self._resolve(new_name)
+        self._fs.mkdirs(target.getParent())
+        if self._fs.exists(target) or not self._fs.rename(self._resolve(name), target):
+            raise OSError(f"cannot move {self.path(name)} to {self.path(new_name)}")
+
+    def remove(self, name: str) -> None:
+        """Delete a file or folder. Only for those that the caller itself has made in this run."""
+        self._fs.delete(self._resolve(name), True)
+
     def _resolve(self, name: str) -> JavaObject:
         return self._new_path(self.path(name))

@@ -19,6 +19,11 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], ddl: str) -> Data
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
+def local_copy(small: DataFrame) -> DataFrame:
+    """Compute a table that the calendar or the fleets bound in size, and hold it in the plan."""
+    return small.sparkSession.createDataFrame(small.toArrow(), small.schema)
+
+
 def fleet_spine(spark: SparkSession, fleets: Iterable[str]) -> DataFrame:
     return small_table(spark, [(fleet,) for fleet in fleets], f"{FLEET} string")
 

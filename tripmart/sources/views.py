@@ -1,13 +1,22 @@
 """Session views, through which each layer hands its table to the next and to SQL users."""
 
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tripmart.errors import NotPublishedError
+from tripmart.sources.workspace import folder_name, release, retain, session_id
 
 SILVER_VIEW = "vw_silver_taxi_consumption"
 AUDIT_VIEW = "vw_silver_quality_audit"
 GOLD_VIEW = "vw_gold_universal_trips"
 
+# By session: the intermediate table that each view owns, and the tables of views that an
+# unfinished `all_or_nothing` block has replaced.
+_owned: dict[str, dict[str, DataFrame]] = {}
+_replaced: dict[str, list[DataFrame]] = {}
+
 
 def bronze_view(fleet: str) -> str:
     return f"vw_bronze_{fleet}_trips"
@@ -21,12 +30,55 @@ def report_view(mart: str) -> str:
     return f"vw_report_{mart}"
 
 
-def publish(frame: DataFrame, name: str) -> DataFrame:
-    """Name a table in the session, replacing any earlier one, and return it under that name."""
+def preview_view(mart: str) -> str:
+    return f"vw_preview_{mart}"
+
+
+def publish(frame: DataFrame, name: str, owned: bool = False) -> DataFrame:
+    """Name a table in the session, replacing any earlier one, and return it under that name.
+
+    An intermediate table that is `owned` by the view lasts until the view is published again.
+    """
     frame.createOrReplaceTempView(name)
+    session = session_id(frame.sparkSession)
+    earlier = _owned.get(session, {}).pop(name, None)
+    if owned:
+        _owned.setdefault(session, {})[name] = retain(frame)
+    if earlier is not None and session in _replaced:
+        _replaced[session].append(earlier)
+    elif earlier is not None:
+        release(earlier)
     return frame.sparkSession.table(name)
 
 
+@contextmanager
+def all_or_nothing(spark: SparkSession, names: Iterable[str]) -> Iterator[None]:
+    """If the block fails, give the named views back the tables that they had before it."""
+    session = session_id(spark)
+    before = {name: spark.table(name) if is_published(spark, name) else None for name in names}
+    owned_before = dict(_owned.get(session, {}))
+    unneeded = _replaced[session] = []
+    try:
+        yield
+    except BaseException:
+        for name, table in before.items():
+            if table is None:
+                spark.catalog.dropTempView(name)
+            else:
+                table.createOrReplaceTempView(name)
+        unneeded += _owned.get(session, {}).values()
+        _owned[session] = owned_before
+        raise
+    finally:
+        del _replaced[session]
+        release(*set(unneeded) - set(_owned.get(session, {}).values()))
+
+
+def owned_folders(spark: SparkSession) -> set[str]:
+    """The names of the intermediate tables that the session's views need."""
+    return set(map(folder_name, _owned.get(session_id(spark), {}).values()))
+
+
 def is_published(spark: SparkSession, name: str) -> bool:
     return spark.catalog.tableExists(name)
 

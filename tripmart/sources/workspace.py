@@ -21,7 +21,6 @@ from tripmart.sources.filesystem import Folder, hadoop_path
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 BROADCAST_ROW_LIMIT = 1_000_000
-_SESSION_SETTING = "tripmart.workspace"
 
 
 class _OwnFolder:
@@ -29,6 +28,7 @@ class _OwnFolder:
 
     def __init__(self, spark: SparkSession, purpose: str) -> None:
         self.location = f"{_table_root(spark)}/{purpose}-{uuid.uuid4().hex}"
+        self.is_retained = False
         self._fs, self._path = hadoop_path(spark, self.location)
 
     def write(self, frame: DataFrame, partition_by: tuple[str, ...]) -> None:
@@ -81,17 +81,19 @@ def _local_root() -> str:
     return tempfile.mkdtemp(prefix="tripmart-")
 
 
+def session_id(spark: SparkSession) -> str:
+    return spark._jsparkSession.sessionUUID()
+
+
 def _table_root(spark: SparkSession) -> str:
     """Each session keeps its tables apart, so that it can tell what it holds."""
-    if not spark.conf.get(_SESSION_SETTING, None):
-        spark.conf.set(_SESSION_SETTING, uuid.uuid4().hex)
-    return f"{_shared_root(spark)}/tables-{spark.conf.get(_SESSION_SETTING)}"
+    return f"{_shared_root(spark)}/tables-{session_id(spark)}"
 
 
-def held_tables(spark: SparkSession) -> list[str]:
-    """The folders of this session's intermediate tables that are in storage now."""
-    root = Folder(spark, _table_root(spark))
-    return [root.path(name) for name in root.find("*")]
+def held_results(spark: SparkSession) -> set[str]:
+    """The names of the session's tables in the checkpoint folder, and of all that is cached."""
+    cached = spark.sparkContext._jsc.getPersistentRDDs()
+    return {*Folder(spark, _table_root(spark)).find("*"), *(f"cached-{key}" for key in cached)}
 
 
 def materialize(frame: DataFrame, purpose: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
@@ -111,6 +113,17 @@ def materialize(frame: DataFrame, purpose: str, partition_by: tuple[str, ...] =
     return table
 
 
+def retain(table: DataFrame) -> DataFrame:
+    """Take a materialized table out of every `temporary_tables` block; only `release` frees it."""
+    _folders[table].is_retained = True
+    return table
+
+
+def folder_name(table: DataFrame) -> str:
+    """The name under which `held_results` lists a materialized table."""
+    return _folders[table].location.rpartition("/")[2]
+
+
 def release(*tables: DataFrame) -> None:
     """Free the storage of tables that `materialize` returned. Any other table is left alone."""
     for table in tables:
@@ -128,7 +141,8 @@ def temporary_tables() -> Iterator[Scope]:
     finally:
         _scope.reset(token)
         for folder in scope.folders:
-            folder.remove()
+            if not folder.is_retained:
+                folder.remove()
 
 
 def materialize_measured(

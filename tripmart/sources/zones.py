@@ -12,3 +12,8 @@ UNKNOWN_BOROUGH = "Unknown"
 def read_zones(spark: SparkSession, source: str) -> DataFrame:
     """One row per `locationid`, with its `borough` and `zone_name`."""
     return read_table(spark, source, ZONES_FILE).select(ZONE_ID, "borough", "zone_name")
+
+
+def read_served_zones(spark: SparkSession, source: str) -> DataFrame:
+    """The `locationid` of every zone that has a service zone, and so is no placeholder."""
+    return read_table(spark, source, ZONES_FILE).where("service_zone IS NOT NULL").select(ZONE_ID)

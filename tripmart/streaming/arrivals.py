@@ -1,7 +1,6 @@
 """Monthly files as streams. Rows arrive as new files, or as new parts in a file's folder."""
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,7 +8,7 @@ from tripmart.columns import TRIP, Schema
 from tripmart.config import MonthlyFile, RunConfig
 from tripmart.errors import DamagedFileError
 from tripmart.operators.rules import passes, silver_rules
-from tripmart.sources.files import LOADED, loaded, open_files
+from tripmart.sources.files import LOADED, list_parts, loaded, open_files
 from tripmart.sources.layouts import conform
 from tripmart.sources.stacking import union
 
@@ -29,43 +28,50 @@ class Pacing:
 CATCH_UP = Pacing()
 
 
-def stream_files(
-    spark: SparkSession, source: str, files: Sequence[MonthlyFile], pacing: Pacing
-) -> dict[MonthlyFile, DataFrame]:
-    """One stream per file, each with that file's own schema.
-
-    Spark resumes a query only with the sources it began with. A file that has not arrived therefore
-    holds its place with an empty stream, and is read from the first start that finds it. A damaged
-    one stops the job, as an unfinished batch may still need its other parts.
-    """
-    deliveries = open_files(spark, source, files)
-    if damage := [f"{d.file.name}: {d.cause}" for d in deliveries if d.is_damaged]:
-        raise DamagedFileError("; ".join(damage))
-    stand_in = loaded(deliveries)[0]
-    streams = {}
-    for delivery in deliveries:
-        is_there = delivery.status == LOADED
-        model = delivery if is_there else stand_in
-        folder, name = model.path.rsplit("/", 1)
-        reader = spark.readStream.schema(model.rows.schema).options(
-            maxFilesPerTrigger=pacing.files_per_batch,
-            # By default Spark ignores a part whose time stamp is a week behind the newest.
-            maxFileAge="36500d",
-        )
-        # Unlike a plain path, a pattern in braces may name a single file, or nothing at all.
-        streams[delivery.file] = reader.parquet(f"{folder}/{{{name if is_there else '_awaited'}}}")
-    return streams
-
-
-def stream_rows(
-    spark: SparkSession, source: str, config: RunConfig, pacing: Pacing, schema: Schema = TRIP
-) -> DataFrame:
-    """The raw rows of all selected files as one conformed stream."""
-    streams = stream_files(spark, source, config.selected_files, pacing)
-    return union(conform(stream, file.fleet, schema) for file, stream in streams.items())
-
-
-def stream_passing(
-    spark: SparkSession, source: str, config: RunConfig, pacing: Pacing, schema: Schema = TRIP
-) -> DataFrame:
-    return stream_rows(spark, source, config, pacing, schema).where(passes(silver_rules(config)))
+@dataclass
+class Arrivals:
+    """The selected files of a run as streams, and those of them that are still `awaited`."""
+
+    spark: SparkSession
+    source: str
+    config: RunConfig
+    pacing: Pacing
+    awaited: list[MonthlyFile] = field(default_factory=list)
+
+    def files(self) -> dict[MonthlyFile, DataFrame]:
+        """One stream per file, each with that file's own schema.
+
+        Spark resumes a query only with the sources it began with. A file that has not arrived
+        therefore holds its place with an empty stream. A damaged one stops the job, as an
+        unfinished batch may still need its other parts, and so does one that no stream can read.
+        """
+        deliveries = open_files(self.spark, self.source, self.config.selected_files)
+        faults = [f"{d.file.name}: {d.cause}" for d in deliveries if d.is_damaged]
+        faults += [f"{d.file.name}: its parts differ in type" for d in deliveries if d.scans[1:]]
+        if faults:
+            raise DamagedFileError("; ".join(faults))
+        self.awaited = [delivery.file for delivery in deliveries if delivery.status != LOADED]
+        streams = {}
+        for delivery in deliveries:
+            (scan,) = delivery.scans or loaded(deliveries)[0].scans
+            folder, name = scan.paths[0].rsplit("/", 1)
+            reader = self.spark.readStream.schema(scan.rows.schema).options(
+                maxFilesPerTrigger=self.pacing.files_per_batch,
+                # By default Spark ignores a part whose time stamp is a week behind the newest.
+                maxFileAge="36500d",
+            )
+            # Unlike a plain path, a pattern in braces may name a single file, or nothing at all.
+            pattern = f"{{{name if delivery.scans else '_awaited'}}}"
+            streams[delivery.file] = reader.parquet(f"{folder}/{pattern}")
+        return streams
+
+    def rows(self, schema: Schema = TRIP) -> DataFrame:
+        """The raw rows of all files as one conformed stream."""
+        return union(conform(stream, file.fleet, schema) for file, stream in self.files().items())
+
+    def passing(self, schema: Schema = TRIP) -> DataFrame:
+        return self.rows(schema).where(passes(silver_rules(self.config)))
+
+    def has_new_file(self) -> bool:
+        """Whether a file has landed that was not there when the streams were last made."""
+        return bool(list_parts(self.spark, self.source, self.awaited))

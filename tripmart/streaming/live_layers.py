@@ -12,7 +12,7 @@ from tripmart.sources.layouts import conformed_columns
 from tripmart.sources.spines import fleet_spine
 from tripmart.sources.stacking import stack, union
 from tripmart.sources.store import Change
-from tripmart.streaming.arrivals import CATCH_UP, Pacing, stream_files, stream_passing, stream_rows
+from tripmart.streaming.arrivals import CATCH_UP, Arrivals, Pacing
 from tripmart.streaming.sightings import (
     first_sightings,
     is_new,
@@ -34,14 +34,12 @@ def stream_bronze_landing(
     pacing: Pacing = CATCH_UP,
 ) -> DataFrame:
     """Append the revenue fleet's raw rows to stored Bronze, and describe each file's share."""
-    fleet = config.revenue_fleet
-    streams = stream_files(spark, source, config.for_revenue().selected_files, pacing)
-    rows = stack([rows.withColumn(FILE_NAME, F.lit(file.name)) for file, rows in streams.items()])
+    fleet, arrivals = config.revenue_fleet, Arrivals(spark, source, config.for_revenue(), pacing)
 
     def append(change: Change, batch: DataFrame) -> None:
         change.append(bronze_table(fleet), batch)
 
-    bronze = maintain_table(rows, bronze_table(fleet), append, config, location, pacing)
+    bronze = maintain_table(arrivals, _raw_rows, bronze_table(fleet), append, config, location)
     typed = conformed_columns(bronze.schema, fleet, {**TIMES, PASSENGERS: "double"})
     airport_fee = F.col("airport_fee") if "airport_fee" in bronze.columns else F.lit(None)
     files = bronze.select(FILE_NAME, *typed, airport_fee.alias("airport_fee")).groupBy(FILE_NAME)
@@ -54,6 +52,11 @@ def stream_bronze_landing(
     )
 
 
+def _raw_rows(arrivals: Arrivals) -> DataFrame:
+    streams = arrivals.files().items()
+    return stack([rows.withColumn(FILE_NAME, F.lit(file.name)) for file, rows in streams])
+
+
 def stream_silver_trips(
     spark: SparkSession,
     source: str,
@@ -62,12 +65,15 @@ def stream_silver_trips(
     pacing: Pacing = CATCH_UP,
 ) -> DataFrame:
     """Clean all fleets as their rows arrive, appending each trip to stored Silver once."""
-    trips = first_sightings(stream_passing(spark, source, config, pacing))
+
+    def new_trips(arrivals: Arrivals) -> DataFrame:
+        return first_sightings(arrivals.passing())
 
     def append(change: Change, batch: DataFrame) -> None:
         change.append(SILVER_TABLE, with_month(batch), TRIP_PARTITIONS)
 
-    return maintain_table(trips, SILVER_TABLE, append, config, location, pacing)
+    arrivals = Arrivals(spark, source, config, pacing)
+    return maintain_table(arrivals, new_trips, SILVER_TABLE, append, config, location)
 
 
 def stream_quality_audit(
@@ -82,27 +88,31 @@ def stream_quality_audit(
     Every row feeds a running count for its fleet and outcome. A row that passes also feeds an
     entry for its trip, which tells whether the trip is new.
     """
-    rules = silver_rules(config)
-    rows = stream_rows(spark, source, config, pacing).withColumn(REASON, first_failure(rules))
+    reasons = list(silver_rules(config))
+
+    def update(change: Change, batch: DataFrame) -> None:
+        stored = change.read(AUDIT_TABLE) if change.has(AUDIT_TABLE) else None
+        change.replace(AUDIT_TABLE, _updated_audit(batch, stored, reasons, config.fleets))
+
+    arrivals = Arrivals(spark, source, config, pacing)
+    return maintain_table(arrivals, _audit_updates, AUDIT_TABLE, update, config, location)
+
+
+def _audit_updates(arrivals: Arrivals) -> DataFrame:
+    rows = arrivals.rows().withColumn(REASON, first_failure(silver_rules(arrivals.config)))
     passed, is_count = F.col(REASON).isNull(), F.col("is_count")
     entries = (
         rows.withColumn("is_count", F.explode(F.lit([True, False])))
         .where(is_count | passed)
         .withColumns({name: F.when(~is_count, F.col(name)) for name in TRIP})
     )
-    updates = (
+    return (
         with_batch_time(entries)
         .groupBy(FLEET, REASON, *TRIP)
         .agg(F.count_if(is_count).alias("rows"), sightings(~is_count).alias("seen"))
         .select(FLEET, REASON, "rows", is_new(F.col("seen")).alias("is_new_trip"))
     )
 
-    def update(change: Change, batch: DataFrame) -> None:
-        stored = change.read(AUDIT_TABLE) if change.has(AUDIT_TABLE) else None
-        change.replace(AUDIT_TABLE, _updated_audit(batch, stored, list(rules), config.fleets))
-
-    return maintain_table(updates, AUDIT_TABLE, update, config, location, pacing)
-
 
 def _updated_audit(
     updates: DataFrame, stored: DataFrame | None, reasons: list[str], fleets: tuple[str, ...]
@@ -142,17 +152,21 @@ def stream_refund_matching(
 
     The two share a state entry under the unsigned amount, so either may come first.
     """
+
+    def append(change: Change, batch: DataFrame) -> None:
+        change.append(REFUNDED_TABLE, batch)
+
+    arrivals = Arrivals(spark, source, config.for_revenue(), pacing)
+    return maintain_table(arrivals, _new_matches, REFUNDED_TABLE, append, config, location)
+
+
+def _new_matches(arrivals: Arrivals) -> DataFrame:
     amount, is_charge = F.col(AMOUNT), F.col("is_charge")
-    rows = stream_passing(spark, source, config.for_revenue(), pacing).where(amount != 0)
+    rows = arrivals.passing().where(amount != 0)
     unsigned = with_batch_time(rows).withColumns({"is_charge": amount > 0, AMOUNT: F.abs(amount)})
     trips = unsigned.groupBy(*TRIP).agg(
         sightings(is_charge).alias("charge"), sightings(~is_charge).alias("refund")
     )
     charge, refund = F.col("charge"), F.col("refund")
     just_matched = was_seen(charge) & was_seen(refund) & (is_new(charge) | is_new(refund))
-    matches = trips.where(just_matched).select(*TRIP)
-
-    def append(change: Change, batch: DataFrame) -> None:
-        change.append(REFUNDED_TABLE, batch)
-
-    return maintain_table(matches, REFUNDED_TABLE, append, config, location, pacing)
+    return trips.where(just_matched).select(*TRIP)

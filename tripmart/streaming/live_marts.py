@@ -6,14 +6,13 @@ from pyspark.sql import functions as F
 from tripmart.columns import FLEET, ORIGIN, PICKUP, PICKUP_ZONE, TIMES, TRIP, TRIPS
 from tripmart.config import RIDE_APP_FLEET, STANDARD, RunConfig
 from tripmart.functions.clock import trip_seconds
-from tripmart.operators.merging import months_in
-from tripmart.plans.incremental import upsert_mart
 from tripmart.plans.marts import Mart, passenger_mart, revenue_mart
+from tripmart.plans.stored import upsert_mart
 from tripmart.plans.trips import to_gold, with_month
 from tripmart.sources.stacking import union
 from tripmart.sources.store import Change
 from tripmart.sources.workspace import materialize
-from tripmart.streaming.arrivals import CATCH_UP, Pacing, stream_passing
+from tripmart.streaming.arrivals import CATCH_UP, Arrivals, Pacing
 from tripmart.streaming.sightings import first_sightings
 from tripmart.streaming.sink import maintain_table
 
@@ -23,15 +22,17 @@ _ZONE_WINDOW = (PICKUP_ZONE, "window_start", "window_end")
 
 
 def _maintain_mart(
-    rows: DataFrame, mart: Mart, config: RunConfig, location: str | None, pacing: Pacing
+    arrivals: Arrivals, mart: Mart, config: RunConfig, location: str | None
 ) -> DataFrame:
-    """Only the trips that the mart covers enter the stream's state."""
-    trips = first_sightings(to_gold(with_month(rows)).where(mart.covers()).select(FLEET, *TRIP))
+    def new_trips(arrivals: Arrivals) -> DataFrame:
+        """Only the trips that the mart covers enter the stream's state."""
+        covered = to_gold(with_month(arrivals.passing())).where(mart.covers())
+        return first_sightings(covered.select(FLEET, *TRIP))
 
     def upsert(change: Change, batch: DataFrame) -> None:
         upsert_mart(change, mart, to_gold(with_month(batch)))
 
-    return mart.figures(maintain_table(trips, mart.name, upsert, config, location, pacing))
+    return mart.figures(maintain_table(arrivals, new_trips, mart.name, upsert, config, location))
 
 
 def stream_monthly_revenue(
@@ -42,8 +43,8 @@ def stream_monthly_revenue(
     pacing: Pacing = CATCH_UP,
 ) -> DataFrame:
     """Keep the stored revenue mart current, correcting earlier months when late trips arrive."""
-    rows = stream_passing(spark, source, config.for_revenue(), pacing)
-    return _maintain_mart(rows, revenue_mart(config), config, location, pacing)
+    arrivals = Arrivals(spark, source, config.for_revenue(), pacing)
+    return _maintain_mart(arrivals, revenue_mart(config), config, location)
 
 
 def stream_hourly_passengers(
@@ -54,8 +55,8 @@ def stream_hourly_passengers(
     pacing: Pacing = CATCH_UP,
 ) -> DataFrame:
     """Keep the stored passenger mart current from the streams of the metered fleets."""
-    rows = stream_passing(spark, source, config.for_metered(), pacing)
-    return _maintain_mart(rows, passenger_mart(config), config, location, pacing)
+    arrivals = Arrivals(spark, source, config.for_metered(), pacing)
+    return _maintain_mart(arrivals, passenger_mart(config), config, location)
 
 
 def stream_zone_demand(
@@ -66,14 +67,17 @@ def stream_zone_demand(
     pacing: Pacing = CATCH_UP,
 ) -> DataFrame:
     """Follow ride-app demand per pickup zone, in one-hour windows that start every half hour."""
-    schema = TIMES | ORIGIN
-    rows = stream_passing(spark, source, config.for_fleets([RIDE_APP_FLEET]), pacing, schema)
-    trips = first_sightings(rows.select(*schema).dropna(subset=[PICKUP_ZONE]))
-    windows = maintain_table(trips, ZONE_DEMAND_TABLE, _add_demand, config, location, pacing)
+    arrivals = Arrivals(spark, source, config.for_fleets([RIDE_APP_FLEET]), pacing)
+    windows = maintain_table(arrivals, _new_rides, ZONE_DEMAND_TABLE, _add_demand, config, location)
     avg_minutes = F.col("seconds") / F.col(TRIPS) / 60
     return windows.select(*_ZONE_WINDOW, TRIPS, avg_minutes.alias("avg_minutes"))
 
 
+def _new_rides(arrivals: Arrivals) -> DataFrame:
+    schema = TIMES | ORIGIN
+    return first_sightings(arrivals.passing(schema).select(*schema).dropna(subset=[PICKUP_ZONE]))
+
+
 def _add_demand(change: Change, trips: DataFrame) -> None:
     """Add new trips to the stored windows, rewriting only the months that they fall in."""
     windowed = trips.withColumn("window", F.window(PICKUP, "1 hour", "30 minutes")).select(
@@ -86,7 +90,7 @@ def _add_demand(change: Change, trips: DataFrame) -> None:
     figures, months = _sum_windows(windowed), []
     if change.has(ZONE_DEMAND_TABLE):
         gains = materialize(figures, "zone-demand")
-        months = months_in(gains, _WINDOW_MONTH)
+        months = gains.agg(F.collect_set(_WINDOW_MONTH)).first()[0]
         stored = change.read(ZONE_DEMAND_TABLE).where(F.col(_WINDOW_MONTH).isin(months))
         figures = _sum_windows(union([gains, stored]))
     change.replace_partitions(ZONE_DEMAND_TABLE, figures, [_WINDOW_MONTH], [(m,) for m in months])

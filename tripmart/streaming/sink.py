@@ -4,13 +4,17 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from tripmart.config import RunConfig
 from tripmart.errors import StoreConflictError
 from tripmart.plans.stored import open_store
 from tripmart.sources.store import STREAM_BATCH, Change, Store
-from tripmart.streaming.arrivals import Pacing
+from tripmart.sources.workspace import temporary_tables
+from tripmart.streaming.arrivals import Arrivals
 
+# How often a running job looks for the files that it awaits.
+_WATCH_SECONDS = 2
 # State grows with the period's trips, so it belongs on disk and is checkpointed by its changes.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -22,19 +26,43 @@ _STATE_SETTINGS = {
 
 
 def maintain_table(
-    stream: DataFrame,
+    arrivals: Arrivals,
+    make_stream: Callable[[Arrivals], DataFrame],
     table: str,
     apply_batch: Callable[[Change, DataFrame], object],
     config: RunConfig,
     location: str | None,
-    pacing: Pacing,
 ) -> DataFrame:
     """Run a stream from its saved progress, and return the table that `apply_batch` maintains.
 
     A batch's number is committed together with its writes, so a batch that Spark replays after a
     stop is recognised and not applied twice. `apply_batch` must read its batch once, and in full.
+    When an awaited file lands, a job that keeps running makes its stream anew, with that file's
+    schema, and goes on from its saved progress.
     """
-    store = open_store(stream.sparkSession, location, config)
+    while True:
+        stream = make_stream(arrivals)
+        store = open_store(arrivals.spark, location, config)
+        location = store.folder.location
+        query = _start(stream, store, table, apply_batch, config, arrivals.pacing.interval)
+        try:
+            while not query.awaitTermination(_WATCH_SECONDS):
+                if arrivals.pacing.interval and arrivals.has_new_file():
+                    break
+            else:
+                return open_store(arrivals.spark, location, config).read(table)
+        finally:
+            query.stop()
+
+
+def _start(
+    stream: DataFrame,
+    store: Store,
+    table: str,
+    apply_batch: Callable[[Change, DataFrame], object],
+    config: RunConfig,
+    interval: str | None,
+) -> StreamingQuery:
     if store.has(table):
         _check_resumable(store, table, config)
 
@@ -43,20 +71,15 @@ def maintain_table(
             # Spark's state advances only when the batch is read.
             batch.write.format("noop").mode("append").save()
             return
-        with store.change() as change:
+        with temporary_tables(), store.change() as change:
             apply_batch(change, batch)
             change.note(table, STREAM_BATCH, batch_id)
             change.note(table, "stream_config", repr(config))
 
-    trigger = {"processingTime": pacing.interval} if pacing.interval else {"availableNow": True}
+    trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").foreachBatch(on_batch).trigger(**trigger)
     with _state_defaults(store.spark):
-        query = writer.start(checkpointLocation=store.folder.path(_progress_folder(table)))
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
-    return store.read(table)
+        return writer.start(checkpointLocation=store.folder.path(_progress_folder(table)))
 
 
 def _progress_folder(table: str) -> str:
