@@ -38,8 +38,13 @@ _PARCELS = "receiver long, sender long, records binary"
 _SPAN_LIST = "array<struct<start:int,end:int>>"
 _ANCHOR = np.dtype([("anchor", "u8"), ("passages", "u2")])
 _VERDICT = np.dtype([("anchor", "u8"), ("crowded", "?")])
-# `version` tells apart different texts under one id.
-_SPAN = np.dtype([("id", "i8"), ("version", "i4"), ("start", "i4"), ("end", "i4")])
+# Consecutive windows, by their position in their block.
+_RUN = np.dtype([("position", "u4"), ("windows", "u4")])
+# What a block sends to itself, under these two senders, for when its answers come in: its documents
+# (`version` tells apart texts under one id), and the passages that equal an earlier one of its own.
+_DOCUMENTS, _COPIES = -1, -2
+_DOCUMENT = np.dtype([("id", "i8"), ("version", "i4"), ("position", "u4")])
+_COPY = np.dtype([("position", "u4"), ("windows", "u4"), ("original", "u4")])
 # So many positions are hashed at a time, which keeps the work within the processor's cache.
 _STRIDE = 1 << 15
 _ODD = 0x9E3779B97F4A7C15
@@ -134,7 +139,8 @@ def _repeated_spans(texts: DataFrame, length: int, sizing: Sizing) -> DataFrame:
     size = texts.agg(F.sum(F.length("text"))).first()[0] or 1
     block_count = math.ceil(size / sizing.block_bytes)
     block = F.pmod(F.xxhash64("id", "version"), F.lit(block_count))
-    blocks = texts.withColumn("block", block).groupBy("block")
+    texts = texts.withColumn("block", block).repartition("block")
+    blocks = texts.dropDuplicates(["block", "id", "version"]).groupBy("block")
 
     def report(key: tuple, documents: pa.Table) -> pa.Table:
         return _report_anchors(_Block(key, documents, length), block_count)
@@ -152,27 +158,32 @@ def _repeated_spans(texts: DataFrame, length: int, sizing: Sizing) -> DataFrame:
         return _deal_passages(_Block(key, documents, length), parcels, bucket_count)
 
     def search(parcels: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for spans in _search_bucket(parcels, length, 4 * sizing.bucket_passages):
-            yield from spans.to_batches()
+        for answers in _search_bucket(parcels, length, 4 * sizing.bucket_passages):
+            yield from answers.to_batches()
+
+    def merge(parcels: pa.Table) -> pa.Table:
+        return _merge_answers(parcels, length)
 
     return (
         blocks.cogroup(verdicts.groupBy("receiver"))
-        .applyInArrow(deal, f"{_PARCELS}, settled boolean")
+        .applyInArrow(deal, _PARCELS)
         .groupBy("receiver")
         .applyInArrow(search, _PARCELS)
         .groupBy("receiver")
-        .applyInArrow(_merge_spans, f"id long, version int, spans {_SPAN_LIST}")
+        .applyInArrow(merge, f"id long, version int, spans {_SPAN_LIST}")
     )
 
 
 class _Block:
-    """The documents of one block laid end to end, and their passages."""
+    """The documents of one block laid end to end in the order of their ids, and their passages."""
 
     def __init__(self, key: tuple, documents: pa.Table, length: int) -> None:
-        self.number, self.length, self.documents = key[0].as_py(), length, documents
+        documents = documents.sort_by([("id", "ascending"), ("version", "ascending")])
         data, sizes = arrays.from_binary(documents["text"])
+        self.number, self.length = key[0].as_py(), length
         self.text = Text(data, _passage_width(length))
         self.bounds = arrays.offsets(sizes)
+        self.documents = _records(_DOCUMENT, documents["id"], documents["version"], self.bounds[:-1])
 
     def passages(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The position, the number of windows and the anchor of every passage."""
@@ -183,21 +194,36 @@ class _Block:
         found = [self._passages(at, is_window[at : at + _STRIDE]) for at in range(0, size, _STRIDE)]
         return tuple(np.concatenate(column) for column in zip(*found, strict=True))
 
-    def spans(self, positions: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-        """Stretches of the block as spans of their documents."""
-        rows = np.searchsorted(self.bounds, positions, "right") - 1
-        starts = positions - self.bounds[rows]
-        ids, versions = (arrays.to_numpy(self.documents[name])[rows] for name in ("id", "version"))
-        return _records(_SPAN, ids, versions, starts, starts + sizes)
-
-    def digests(self, positions: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-        """A hash of the bytes of each stretch."""
+    def digests(self, runs: np.ndarray) -> np.ndarray:
+        """A hash of the bytes of each run."""
+        positions, sizes = runs["position"].astype(np.int64), self._sizes(runs)
         digests = sizes.astype(np.uint64)
         for done in range(0, self.text.depth, 8):
             unused_bits = (64 - 8 * np.clip(sizes - done, 0, 8)).astype(np.uint64)
             digests = arrays.scramble(digests + (self.text.words[positions + done] << unused_bits))
         return digests
 
+    def find_copies(self, runs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which of some ascending runs equal an earlier one, and a record for each of those."""
+        _, firsts, groups = np.unique(self.digests(runs), return_index=True, return_inverse=True)
+        originals = runs[firsts[groups]]
+        is_copy = (originals["position"] < runs["position"]) & (originals["windows"] == runs["windows"])
+        shared = self.text.common_prefixes(runs["position"][is_copy], originals["position"][is_copy])
+        is_copy[is_copy] = shared >= self._sizes(runs)[is_copy]
+        copies = _records(_COPY, runs["position"], runs["windows"], originals["position"])
+        return is_copy, copies[is_copy]
+
+    def spell_out(self, runs: np.ndarray) -> np.ndarray:
+        """Runs as passages: with their document's id and their bytes, padded with zeros."""
+        width = self.text.depth
+        content = sliding_window_view(np.pad(self.text.data, (0, width)), width)[runs["position"]]
+        content *= np.arange(width) < self._sizes(runs)[:, None]
+        ids = self.documents["id"][_rows_at(self.documents, runs["position"])]
+        return _records(_passage_type(self.length), ids, runs, content)
+
+    def _sizes(self, runs: np.ndarray) -> np.ndarray:
+        return runs["windows"].astype(np.int64) + self.length - 1
+
     def _passages(self, at: int, is_window: np.ndarray) -> tuple[np.ndarray, ...]:
         gram, choices = _anchor_length(self.length), _most_windows(self.length)
         count = len(is_window) + choices - 1
@@ -234,7 +260,7 @@ def _passage_width(length: int) -> int:
 
 
 def _passage_type(length: int) -> np.dtype:
-    return np.dtype([("span", _SPAN), ("bytes", "u1", (_passage_width(length),))])
+    return np.dtype([("id", "i8"), ("run", _RUN), ("bytes", "u1", (_passage_width(length),))])
 
 
 def _report_anchors(block: _Block, receivers: int) -> pa.Table:
@@ -255,102 +281,95 @@ def _judge_anchors(parcels: pa.Table, crowded_passages: int) -> pa.Table:
 
 
 def _deal_passages(block: _Block, parcels: pa.Table, buckets: int) -> pa.Table:
-    """Address the passages of repeated anchors to their buckets, each distinct one only once.
-
-    The later copies of a passage are repeats whatever a bucket finds, and go as `settled` spans.
-    """
+    """Address the passages of repeated anchors to their buckets, each distinct one only once."""
     verdicts, _ = _unpack(parcels, _VERDICT)
     positions, windows, anchors = block.passages()
     found = pd.Index(np.ascontiguousarray(verdicts["anchor"])).get_indexer(anchors)
-    repeated = np.flatnonzero(found >= 0)
-    is_crowded = verdicts["crowded"][found[repeated]]
-    whole, split = repeated[~is_crowded], repeated[is_crowded]
-    single_windows = arrays.ranges(positions[split], windows[split])
-    positions = np.concatenate([positions[whole], single_windows])
-    sizes = np.concatenate([windows[whole], np.ones_like(single_windows)]) + block.length - 1
-    digests = block.digests(positions, sizes)
-    routes = np.concatenate([arrays.scramble(anchors[whole]), digests[len(whole) :]]) % buckets
-
-    spans = block.spans(positions, sizes)
-    order = np.lexsort((spans["id"], digests))
-    first = np.empty_like(order)
-    first[order] = order[np.repeat(*arrays.runs(digests[order]))]
-    alike = np.flatnonzero((first != np.arange(len(first))) & (sizes == sizes[first]))
-    shared = block.text.common_prefixes(positions[alike], positions[first[alike]])
-    is_copy = np.zeros(len(first), bool)
-    is_copy[alike] = shared >= sizes[alike]
-    later = _merged(spans[is_copy & (spans["id"] > spans["id"][first])])
-
-    width = block.text.depth
-    content = sliding_window_view(np.pad(block.text.data, (0, width)), width)[positions[~is_copy]]
-    content *= np.arange(width) < sizes[~is_copy, None]
-    passages = _records(_passage_type(block.length), spans[~is_copy], content)
-    sent = _pack(passages, routes[~is_copy], block.number)
-    settled = _pack(later, np.full(len(later), block.number))
-    is_settled = pa.array(np.repeat([False, True], [len(sent), len(settled)]))
-    return pa.concat_tables([sent, settled]).append_column("settled", is_settled)
+    runs, verdicts = _records(_RUN, positions, windows)[found >= 0], verdicts[found[found >= 0]]
+    is_copy, copies = block.find_copies(runs)
+    whole, crowded = ~is_copy & ~verdicts["crowded"], ~is_copy & verdicts["crowded"]
+
+    singles = _records(_RUN, _windows_of(runs[crowded]), 1)
+    is_copy, single_copies = block.find_copies(singles)
+    singles = singles[~is_copy]
+    routes = np.concatenate([arrays.scramble(verdicts["anchor"][whole]), block.digests(singles)])
+    passages = block.spell_out(np.concatenate([runs[whole], singles]))
+    notes = {_DOCUMENTS: block.documents, _COPIES: np.concatenate([copies, single_copies])}
+    to_itself = (_pack(own, np.full(len(own), block.number), kind) for kind, own in notes.items())
+    return pa.concat_tables([_pack(passages, routes % buckets, block.number), *to_itself])
 
 
 def _search_bucket(parcels: Iterator[pa.RecordBatch], length: int, room: int) -> Iterator[pa.Table]:
-    """Address to their blocks the spans of a bucket's passages that an earlier document holds.
+    """Answer each block with the runs of its windows that an earlier document holds.
 
     Whenever more than `room` passages have come in, those that are wholly repeats are answered
     and let go: their windows live on in the earlier documents.
     """
     held, blocks = np.empty(0, _passage_type(length)), np.empty(0, np.int64)
     for batch in parcels:
-        table, settled = pa.table(batch).drop_columns("settled"), arrays.to_numpy(batch["settled"])
-        yield table.filter(settled)
+        table, is_note = pa.table(batch), arrays.to_numpy(batch["sender"]) < 0
+        yield table.filter(is_note)
         if len(held) > room:
-            spans, rows = _earlier_windows(held, length)
-            spent = spans == held["span"][rows]
-            yield _pack(spans[spent], blocks[rows[spent]])
+            runs, rows = _earlier_windows(held, length)
+            spent = runs == held["run"][rows]
+            yield _pack(runs[spent], blocks[rows[spent]])
             held, blocks = np.delete(held, rows[spent]), np.delete(blocks, rows[spent])
             room = max(room, 2 * len(held))
-        passages, senders = _unpack(table.filter(~settled), held.dtype)
+        passages, senders = _unpack(table.filter(~is_note), held.dtype)
         held, blocks = np.concatenate([held, passages]), np.concatenate([blocks, senders])
-    spans, rows = _earlier_windows(held, length)
-    yield _pack(spans, blocks[rows])
+    runs, rows = _earlier_windows(held, length)
+    yield _pack(runs, blocks[rows])
 
 
 def _earlier_windows(passages: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """The spans of the windows that a smaller id also holds, and the passage of each span."""
-    width, spans = _passage_width(length), passages["span"]
+    """The runs of windows that a smaller id also holds, and the passage of each run."""
+    width, runs = _passage_width(length), passages["run"]
     text = Text(passages["bytes"].ravel(), length)
-    windows = spans["end"] - spans["start"] - length + 1
-    suffixes = text.suffix_array(arrays.ranges(np.arange(len(spans)) * width, windows))
+    suffixes = text.suffix_array(arrays.ranges(np.arange(len(runs)) * width, runs["windows"]))
     is_new = np.ones(len(suffixes), bool)
     is_new[1:] = text.common_prefixes(suffixes[:-1], suffixes[1:]) < length
-    ids = np.ascontiguousarray(spans["id"])[suffixes // width]
+    ids = np.ascontiguousarray(passages["id"])[suffixes // width]
     first_ids = np.minimum.reduceat(ids, np.flatnonzero(is_new))[np.cumsum(is_new) - 1]
 
     repeated = np.sort(suffixes[ids > first_ids])
     starts, counts = arrays.runs(repeated - np.arange(len(repeated)), repeated // width)
     rows, skipped = np.divmod(repeated[starts], width)
-    found = spans[rows]
-    found["start"] += skipped
-    found["end"] = found["start"] + counts + length - 1
-    return found, rows
-
-
-def _merged(spans: np.ndarray) -> np.ndarray:
-    """The same bytes as ordered spans that neither overlap nor touch."""
-    spans = spans.take(np.lexsort((spans["start"], spans["version"], spans["id"])))
-    document = arrays.owners(arrays.runs(spans["id"], spans["version"])[1]) << 32
-    reach = np.maximum.accumulate(document + spans["end"])
-    begins = np.ones(len(spans), bool)
-    begins[1:] = (document + spans["start"])[1:] > reach[:-1]
-    merged = spans[begins]
-    merged["end"] = (reach - document)[np.roll(begins, -1)]
-    return merged
-
-
-def _merge_spans(parcels: pa.Table) -> pa.Table:
-    spans = _merged(_unpack(parcels, _SPAN)[0])
-    firsts, counts = arrays.runs(spans["id"], spans["version"])
-    pairs = pa.StructArray.from_arrays([spans["start"], spans["end"]], ["start", "end"])
-    columns = {name: spans[name][firsts] for name in ("id", "version")}
-    return pa.table({**columns, "spans": arrays.to_lists(pairs, counts)})
+    return _records(_RUN, runs["position"][rows] + skipped, counts), rows
+
+
+def _merge_answers(parcels: pa.Table, length: int) -> pa.Table:
+    """The spans of each document of a block that has any."""
+    kinds = arrays.to_numpy(parcels["sender"])
+    documents, _ = _unpack(parcels.filter(kinds == _DOCUMENTS), _DOCUMENT)
+    copies, _ = _unpack(parcels.filter(kinds == _COPIES), _COPY)
+    answered, copied = _windows_of(_unpack(parcels.filter(kinds >= 0), _RUN)[0]), _windows_of(copies)
+    is_repeat = np.zeros(max(answered.max(initial=0), copied.max(initial=0)) + 1, bool)
+    is_repeat[answered] = True
+
+    # A copy in a later document is a repeat in any case, and any other fares like its original.
+    own, first = (documents["id"][_rows_at(documents, copies[n])] for n in ("position", "original"))
+    is_repeat[_windows_of(copies[own > first])] = True
+    originals = arrays.ranges(copies["original"], copies["windows"])
+    for _copies_of in ("single windows", "whole passages"):
+        is_repeat[copied] |= is_repeat[originals]
+
+    starts, windows = arrays.runs(is_repeat)
+    starts, ends = starts[is_repeat[starts]], (starts + windows + length - 1)[is_repeat[starts]]
+    rows = _rows_at(documents, starts)
+    begins = (starts > np.roll(ends, 1)) | (np.diff(rows, prepend=-1) > 0)
+    rows, origins = rows[begins], documents["position"][rows[begins]]
+    bounds = [(side - origins).astype(np.int32) for side in (starts[begins], ends[np.roll(begins, -1)])]
+    firsts, counts = arrays.runs(rows)
+    spans = arrays.to_lists(pa.StructArray.from_arrays(bounds, ["start", "end"]), counts)
+    return pa.table({**{n: documents[n][rows[firsts]] for n in ("id", "version")}, "spans": spans})
+
+
+def _rows_at(documents: np.ndarray, positions: np.ndarray) -> np.ndarray:
+    return np.searchsorted(documents["position"], positions, "right") - 1
+
+
+def _windows_of(runs: np.ndarray) -> np.ndarray:
+    return arrays.ranges(runs["position"], runs["windows"])
 
 
 def _records(dtype: np.dtype, *fields: np.ndarray) -> np.ndarray:
