@@ -29,6 +29,7 @@ _PARAGRAPHS = _HEADINGS | _names("address caption dd dt figcaption li p pre summ
 _GROUPINGS = _names("blockquote details dl figure hgroup ol table tbody tfoot thead tr ul")
 _CONTAINERS = _names("article aside center div fieldset footer form header main nav section td")
 _BLOCKS = _PARAGRAPHS | _GROUPINGS | _CONTAINERS | _names("dialog hr menu")
+_BOXES = _names("center div ol section table ul")
 _VOID = _names("area base br col embed hr img input link meta param source track wbr")
 _FRAME = _names("body head html")
 _FURNITURE = _names(
@@ -111,6 +112,7 @@ class _Element:
     chars: int = 0
     link_chars: int = 0
     heading_chars: int = 0
+    has_prose: bool = False
     points: float = 0.0
     kept: bool = False
 
@@ -128,8 +130,8 @@ class _Element:
 
     def is_clutter(self) -> bool:
         """A form or a box of links, which is no part of the article even if it stands within."""
-        is_box = self.tag in _CONTAINERS and self.tag != "td" or self.tag in ("ol", "ul", "table")
-        return self.tag == "form" or is_box and self.link_density() > _MENU_LINK_DENSITY
+        is_menu = not self.has_prose and self.link_density() > _MENU_LINK_DENSITY
+        return self.tag == "form" or (is_menu and self.tag in _BOXES)
 
 
 @dataclass(slots=True)
@@ -219,11 +221,11 @@ def _new_element(tag: str, attributes: dict[str, str | None], parent: _Element)
         parent.is_furniture
         or hidden
         or tag in _FURNITURE
-        or (is_site_header or is_named_furniture) and not in_code
+        or ((is_site_header or is_named_furniture) and not in_code)
     )
     element.is_content = tag in ("article", "main") or not words.isdisjoint(_CONTENT_WORDS)
     element.in_content = parent.in_content or element.is_content
-    element.in_link = parent.in_link or tag == "a" and "href" in attributes
+    element.in_link = parent.in_link or (tag == "a" and "href" in attributes)
     return element
 
 
@@ -234,6 +236,7 @@ def _score(page: _Page) -> None:
         owner.chars += visible
         owner.link_chars += block.link_chars
         owner.heading_chars += visible * (owner.tag in _HEADINGS)
+        owner.has_prose |= visible - 2 * block.link_chars > 2 * _FULL_PARAGRAPH
         commas = sum(map(block.text.count, ",،、，"))
         points = (1 + commas + min(size / 100, 3)) * min(size / _FULL_PARAGRAPH, 1) ** 2
         ancestor = owner.parent if owner.tag in _PARAGRAPHS else owner
@@ -245,6 +248,7 @@ def _score(page: _Page) -> None:
         element.parent.chars += element.chars
         element.parent.link_chars += element.link_chars
         element.parent.heading_chars += element.heading_chars
+        element.parent.has_prose |= element.has_prose
 
 
 def _article_parts(page: _Page, best: _Element) -> list[_Element]:
