@@ -12,7 +12,7 @@ import numpy as np
 
 # So many imagined rows, which behave as the rows of both labels together do, join every estimate.
 _PRIOR_ROWS = 1.0
-_MAX_STEPS = 200
+_MAX_STEPS = 400
 _TOLERANCE = 1e-6
 
 
@@ -41,19 +41,23 @@ class LabelModel:
 def fit_label_model(votes: np.ndarray, counts: np.ndarray, labels: np.ndarray) -> LabelModel:
     """Fit to patterns of `votes` seen `counts` times. `labels` is 0 or 1 where known, else NaN.
 
-    Unknown labels start out as 1 wherever a voter fires, which fixes what label 1 stands for.
+    Unknown labels start out the nearer to 1 the more voters fire, which fixes what 1 stands for.
     """
-    unknown = np.isnan(labels)
-    beliefs = np.where(unknown, np.where(votes.any(axis=1), 0.9, 0.01), labels)
-    for _ in range(_MAX_STEPS):
-        model = _maximise(votes, np.stack([counts * (1 - beliefs), counts * beliefs]))
+    unknown, rows = np.isnan(labels), counts.sum()
+    beliefs = np.where(unknown, 1 - 0.99 * 0.6 ** votes.sum(axis=1), labels)
+    # A dependency costs two parameters, for which the Bayesian information criterion asks this
+    # gain. At first far more is asked, or the forest would explain what the label should.
+    fair_price = np.log(rows + 2)
+    for step in range(_MAX_STEPS):
+        price = max(0.1 * rows * 0.9**step, fair_price)
+        model = _maximise(votes, np.stack([counts * (1 - beliefs), counts * beliefs]), price)
         before, beliefs = beliefs, np.where(unknown, model.posterior(votes), labels)
-        if np.abs(beliefs - before).max(initial=0) < _TOLERANCE:
+        if price == fair_price and np.abs(beliefs - before).max(initial=0) < _TOLERANCE:
             break
     return model
 
 
-def _maximise(votes: np.ndarray, weights: np.ndarray) -> LabelModel:
+def _maximise(votes: np.ndarray, weights: np.ndarray, dependency_price: float) -> LabelModel:
     """The likeliest model if each pattern occurs `weights[label]` times with each label."""
     voters = np.arange(votes.shape[1])
     sides = np.hstack([1 - votes, votes]).astype(float)
@@ -67,8 +71,7 @@ def _maximise(votes: np.ndarray, weights: np.ndarray) -> LabelModel:
     singles = np.stack([rows[:, None] - fired, fired], axis=1).clip(1e-12)
     expected = np.einsum("lai,lbj->laibj", singles, singles / rows.clip(1e-12)[:, None, None])
     information = (pairs * np.log(pairs.clip(1e-12) / expected)).sum(axis=(0, 1, 3))
-    # A dependency costs two parameters, for which the Bayesian information criterion asks this.
-    parents = _heaviest_forest(information, np.log(rows.sum() + 2))
+    parents = _heaviest_forest(information, dependency_price)
 
     with_parent = pairs[:, :, voters, :, parents].transpose(1, 0, 2, 3)
     given = (with_parent[:, :, 1] + _PRIOR_ROWS * rates[:, :, None]) / (

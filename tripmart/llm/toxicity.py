@@ -9,7 +9,7 @@
 """
 
 import math
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
@@ -112,7 +112,7 @@ def train_toxicity_model(
         labels, labelled = save_counted(labels.agg(F.max("label").alias("label")), "labels")
         examples = _examples(texts, _sample(labels, labelled, sample_rows, seed))
         mined = _telling_terms(*examples, least_precision=0.8, limit=_MINED_TERMS)
-        voters = (*voters, *_as_lexicons(mined, MAX_VOTERS - len(voters)))
+        voters = (*voters, *_as_lexicons(mined, voters))
 
         ballots = texts.select("id", _votes(voters).alias("votes")).join(labels, "id", "left")
         ballots, count = save_counted(ballots, "votes")
@@ -186,8 +186,8 @@ def _examples(texts: DataFrame, labels: DataFrame) -> tuple[DataFrame, int, floa
 
 def _telling_terms(
     examples: DataFrame, count: int, share: float, least_precision: float, limit: int
-) -> list[str]:
-    """The terms whose texts are most surely more toxic than the usual `share`, surest first."""
+) -> dict[str, int]:
+    """The terms most surely more toxic than the usual `share`, each with its number of texts."""
 
     def count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -206,15 +206,20 @@ def _telling_terms(
     divergence = p * F.log(p / share) + F.zeroifnull((1 - p) * F.log((1 - p) / (1 - share)))
     evidence = F.col("texts") * divergence
     telling = counts.where((p >= max(least_precision, share)) & (evidence >= _LEAST_EVIDENCE))
-    return [row.term for row in telling.orderBy(evidence.desc(), "term").take(limit)]
+    return {row.term: row.texts for row in telling.orderBy(evidence.desc(), "term").take(limit)}
 
 
-def _as_lexicons(terms: Sequence[str], count: int) -> list[Voter]:
-    """Deal terms in turn to at most `count` voters, keeping those that begin alike together."""
-    families: dict[str, set[str]] = {}
-    for term in terms:
-        families.setdefault(term[: _STEM_LENGTHS[0]], set()).add(term)
-    hands = (list(families.values())[first::count] for first in range(count))
+def _as_lexicons(terms: dict[str, int], voters: Sequence[Voter]) -> list[Voter]:
+    """Deal the terms that `voters` lack to further voters in turn, so that each word is a vote.
+
+    A word stays together with those of its stems that occur in no other text.
+    """
+    alike = defaultdict(set)
+    for term, texts in terms.items():
+        alike[term[: _STEM_LENGTHS[0]], texts].add(term)
+    new = [own for own in alike.values() if all(voter.terms.isdisjoint(own) for voter in voters)]
+    count = MAX_VOTERS - len(voters)
+    hands = (new[first::count] for first in range(count))
     return [Voter(f"mined_{n}", frozenset().union(*hand)) for n, hand in enumerate(hands) if hand]
 
 
