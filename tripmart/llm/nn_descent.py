@@ -10,7 +10,7 @@ Equal vectors are one node, named by their hash, so copies cannot fill a list of
 """
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import pairwise
@@ -167,11 +167,11 @@ def measure_recall(
     """The share of the true k nearest that `found` holds, by brute force for `sample` queries."""
     asked = _usable_rows(queries, id_col, vector_col).orderBy(F.xxhash64("id")).limit(sample)
     asked = asked.select("id", _padded(graph.dimensions)).toArrow()
+    query_ids, vectors = _matrix(asked, "id", graph.dimensions)
 
-    def nearest_in_batch(batches):
-        query_ids, vectors = _matrix(asked, "id", graph.dimensions)
+    def nearest_in_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, rows = _matrix(batch.sort_by("id"), "id", graph.dimensions)
+            ids, rows = _matrix(batch.sort_by("id"), "id")
             scores = np.einsum("qd,rd->qr", vectors, rows)
             best = np.argsort(-scores, axis=1, kind="stable")[:, : k + 1]
             scores = np.take_along_axis(scores, best, axis=1).ravel()
