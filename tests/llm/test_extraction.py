@@ -23,13 +23,14 @@ LINKS = f'<p><a href="/other">{OTHER}</a></p>' * 6
     [
         f"<div>{LINKS}</div><div>{BOTH}</div><div>Imprint</div>",
         f"<div>{BOTH}<div>{LINKS}</div></div>",
-        f"<div><div><div><p>{FIRST}</div></div><div>Buy</div><div><div><p>{SECOND}</div></div></div>",
+        f"<div><div><div><p>{FIRST}</div></div><div>Buy</div><div><div><p>{SECOND}</div></div>",
         f"<header>{OTHER}</header><nav>{OTHER}</nav><main>{BOTH}</main><aside>{OTHER}</aside>",
         f'<div class="post">{BOTH}</div><div id="userComments">{f"<p>{OTHER}</p>" * 40}</div>',
-        f'<article><p>{FIRST}<div class="ad-slot">{OTHER}</div><p>{SECOND}<footer>x</footer></article>',
-        f'<article>{BOTH}<form><p>{OTHER}</p></form><p hidden>x<p style="display: none">y</article>',
+        f'<article><p>{FIRST}<div class="ad-slot">{OTHER}</div><p>{SECOND}<footer>x</footer>',
+        f'<article>{BOTH}<form><p>{OTHER}</p></form><p hidden>x<p style="display: none">y',
         f'<form><div class="has-sidebar"><div>{BOTH}</div><div class="sidebar">{OTHER}</div></div>',
-        f'<title>{OTHER}</title><script>"</p><p>{OTHER}"</script><style>p {{}}</style>{BOTH}<!-- x -->',
+        f'<title>{OTHER}</title><script>"</p><p>{OTHER}"</script>{BOTH}<!-- {OTHER} -->',
+        f'<style>p {{}}</style><div class="content-sidebar-wrap"><main>{BOTH}</main>{OTHER}</div>',
         f"<table><tr><td>{LINKS}<td>{FIRST}<br>\n<br>{SECOND}</table>",
         f"<DIV><P><b>{FIRST}<br><P>{SECOND}</b></span></DIV></div><![if x]><![?]>",
         f"<article><div><p>{FIRST}</p></div><ul><li>{SECOND}</ul></article><div><p>{OTHER}</div>",

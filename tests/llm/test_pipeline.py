@@ -13,6 +13,7 @@ from tests.llm.corpus import (
     vocabulary_path,
     with_clashing_columns,
 )
+from tripmart.llm.frames import with_stored_order
 from tripmart.sources.spines import small_table
 from tripmart.sources.workspace import held_results, materialize
 
@@ -69,6 +70,16 @@ def test_every_copy_in_the_mix_is_encoded(results):
     assert Counter((row.doc_id, *row.ids) for row in results["bpe_encoding"]) == expected
 
 
+def test_encoded_rows_keep_their_place_in_the_stored_order(spark, tmp_path):
+    docs = small_table(spark, [(n, prose(n, n), None, None, None) for n in range(90)], DOCUMENTS)
+    ordered = docs.repartitionByRange(4, "doc_id").sortWithinPartitions("doc_id")
+    ordered.write.parquet(f"{tmp_path}/t")
+    _, encode = corpus_pipeline.STAGES[-1]
+    encoded = encode(spark, spark.read.parquet(f"{tmp_path}/t"), "unused")
+    assert sorted(row[:2] for row in encoded.collect()) == [(n, n) for n in range(90)]
+    assert with_stored_order(docs, "position").where("position IS NULL").count() == 90
+
+
 def test_a_run_over_no_documents_gives_none_and_keeps_only_its_result(new_session, tmp_path):
     small_table(new_session, [], DOCUMENTS).write.parquet(str(tmp_path / "documents.parquet"))
     held = held_results(new_session)

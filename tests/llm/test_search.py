@@ -24,7 +24,7 @@ def best(rows, query_ids, k, cost):
     """Each query's k other rows of least cost, as (query, rank, id, cost)."""
     found = []
     for query in query_ids:
-        costs = sorted((cost(rows[query], value), id_) for id_, value in rows.items() if id_ != query)
+        costs = sorted((cost(rows[query], row), id_) for id_, row in rows.items() if id_ != query)
         found += [(query, rank, id_, own) for rank, (own, id_) in enumerate(costs[:k], start=1)]
     return found
 
@@ -55,7 +55,8 @@ def test_a_query_gets_all_codes_if_there_are_too_few(spark):
 
 
 def test_the_code_query_equals_its_sql(spark, small_source):
-    assert_matches_sql(nearest_sign_codes(spark, small_source), NEAREST_SIGN_CODES_SQL, small_source)
+    found = nearest_sign_codes(spark, small_source)
+    assert_matches_sql(found, NEAREST_SIGN_CODES_SQL, small_source)
 
 
 def test_new_queries_reach_high_recall_despite_copies_and_unequal_lengths(spark):

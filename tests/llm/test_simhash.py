@@ -22,7 +22,8 @@ from tripmart.sources.spines import small_table
 
 def test_fingerprints_follow_their_definition(spark):
     ship_library(spark)
-    texts = [None, "", " \t\n", "One", "one  TWO", "a b c d", "É é\xa0x\x1cy\x0bz", "a b c " * 30_000]
+    texts = [None, "", " \t\n", "One", "one  TWO", "a b c d", "É é\xa0x\x1cy\x0bz"]
+    texts.append("a b c " * 30_000)
     docs = texts_table(spark, list(enumerate(texts)))
     prints = tuples(docs.select("doc_id", simhash.fingerprint(F.col("text"))))
     assert [value % 2**64 for _, value in prints] == list(map(brute_force.fingerprint, texts))

@@ -1,4 +1,4 @@
-"""The label model and the toxicity classifier. The abuse in these texts is made up for the tests."""
+"""The label model and the toxicity classifier. All abuse here is made up for the tests."""
 
 import zlib
 

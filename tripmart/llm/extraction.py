@@ -213,16 +213,13 @@ def _new_element(tag: str, attributes: dict[str, str | None], parent: _Element)
         )
     # A header within the content holds the article's headline; any other is the site's.
     is_site_header = (tag == "header" or "header" in words) and not parent.in_content
-    is_named_furniture = tag != "main" and not words.isdisjoint(_FURNITURE_WORDS)
+    is_so_named = not words.isdisjoint(_FURNITURE_WORDS)
     in_code = parent.block.tag == "pre" or parent.tag == "code"
     element = _Element(tag, parent)
     element.block = element if tag in _BLOCKS else parent.block
-    element.is_furniture = (
-        parent.is_furniture
-        or hidden
-        or tag in _FURNITURE
-        or ((is_site_header or is_named_furniture) and not in_code)
-    )
+    seems_furniture = parent.is_furniture or ((is_site_header or is_so_named) and not in_code)
+    # A page's main element is content even within a wrapper that is named after its sidebar.
+    element.is_furniture = hidden or tag in _FURNITURE or (seems_furniture and tag != "main")
     element.is_content = tag in ("article", "main") or not words.isdisjoint(_CONTENT_WORDS)
     element.in_content = parent.in_content or element.is_content
     element.in_link = parent.in_link or (tag == "a" and "href" in attributes)

@@ -2,9 +2,12 @@
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tripmart.sources.workspace import lookup_table
+
 
 def unused_name(frame: DataFrame, name: str) -> str:
     """A name for a working column that clashes with none of the caller's."""
@@ -41,6 +44,24 @@ def first_rows(
     return kept if rank_col else kept.drop(rank)
 
 
+def with_stored_order(table: DataFrame, output_col: str) -> DataFrame:
+    """Number the rows of a Parquet table, from 0, in the order in which Spark wrote them.
+
+    A scan does not keep the order of the files. For any other table, the number is null.
+    """
+    place = unused_name(table, "place")
+    try:
+        placed = table.withColumn(place, table.metadataColumn("_metadata"))
+    except AnalysisException:
+        return table.withColumn(output_col, F.lit(None).cast("long"))
+    file, offset = unused_name(table, "file"), unused_name(table, "offset")
+    placed = placed.withColumn(file, F.col(place)["file_name"])
+    earlier = F.sum("count").over(Window.orderBy(F.length(file), file)) - F.col("count")
+    files = lookup_table(placed.groupBy(file).count().select(file, earlier.alias(offset)), "files")
+    number = F.col(offset) + F.col(place)["row_index"]
+    return placed.join(files, file).withColumn(output_col, number).drop(place, file, offset)
+
+
 def is_usable_vector(column: str) -> Column:
     """Whether a vector is present, wholly finite and not zero."""
     finite = F.forall(column, lambda x: x.isNotNull() & (F.abs(x) < float("inf")))

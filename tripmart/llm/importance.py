@@ -113,6 +113,7 @@ def _bucket_counts(docs: DataFrame, text_col: str, buckets: int) -> np.ndarray:
             counts += np.bincount(_features(texts, buckets)[0], minlength=buckets)
         yield pa.record_batch({"bucket": np.flatnonzero(counts), "count": counts[counts > 0]})
 
-    partial = docs.select(F.col(text_col).cast("string")).mapInArrow(count, "bucket long, count long")
+    texts = docs.select(F.col(text_col).cast("string"))
+    partial = texts.mapInArrow(count, "bucket long, count long")
     totals = partial.groupBy("bucket").agg(F.sum("count").alias("count")).toArrow()
     return np.bincount(*map(arrays.to_numpy, totals.columns), minlength=buckets)

@@ -165,14 +165,17 @@ def _tiled(rows: DataFrame, tile_rows: int) -> DataFrame:
     return (
         rows.join(cells, ["segment", "cell"])
         .withColumn("own", F.expr("pmod(xxhash64(id), IF(is_query, query_tiles, item_tiles))"))
-        .withColumn("other", F.expr("explode(sequence(0, IF(is_query, item_tiles, query_tiles) - 1))"))
+        .withColumn("others", F.expr("sequence(0, IF(is_query, item_tiles, query_tiles) - 1)"))
+        .withColumn("other", F.explode("others"))
         .withColumn("item_tile", F.expr("IF(is_query, other, own)"))
         .withColumn("query_tile", F.expr("IF(is_query, own, other)"))
-        .drop("own", "other", "item_tiles", "query_tiles")
+        .drop("own", "other", "others", "item_tiles", "query_tiles")
     )
 
 
-def _probe(rows: pa.Table, layout: _Layout, segment: int, cell: int, radius: int, k: int) -> pa.Table:
+def _probe(
+    rows: pa.Table, layout: _Layout, segment: int, cell: int, radius: int, k: int
+) -> pa.Table:
     """Each query's k nearest among a tile's items whose key is exactly `radius` bits from its."""
     codes = arrays.from_binary(rows["code"])[0].reshape(len(rows), -1)
     ids, is_query = arrays.to_numpy(rows["id"]), arrays.to_numpy(rows["is_query"])

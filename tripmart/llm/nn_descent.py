@@ -35,6 +35,8 @@ _RANDOM_GROUP = 512
 # In one comparison of a neighbourhood, a node is offered this many of the others at most.
 _OFFERS = 8
 _LISTS = "node long, links array<long>, scores array<float>"
+# A query's walk: the best nodes reached, all that it has chosen to leave, and those it leaves next.
+_WALKS = "id long, vector array<float>, members array<long>, left array<long>, next array<long>"
 
 
 @dataclass(frozen=True)
@@ -81,23 +83,17 @@ def build_graph(
         nodes, size = save_counted(rows.select("node", vector).dropDuplicates(["node"]), "nodes")
         blocks = _block_count(nodes, size * 2 * degree, dimensions)
 
-        groups, lists = _random_groups(nodes, size, degree), None
+        groups = _random_groups(nodes, size, degree)
+        lists = items.sparkSession.createDataFrame([], _LISTS).limit(0)
         for _ in range(max_steps + 1):
-            groups = groups.withColumn("block", F.pmod("node", F.lit(blocks)))
-            bars = nodes.withColumn("bar", F.lit(None).cast("float"))
-            if lists is not None:
-                worst = lists.select("node", F.get("scores", degree - 1).alias("bar"))
-                bars = nodes.join(worst, "node", "left")
-            offers = _with_vectors(groups, bars, partial(_compare, degree), _LISTS)
-            improved, changes = save_measured(
-                _merge(offers, lists, degree, blocks),
+            spent = groups, lists
+            lists, changes = save_measured(
+                _improve(lists, groups, nodes, degree, blocks),
                 "neighbours",
                 fresh="coalesce(sum(size(array_remove(fresh, false))), 0)",
             )
-            if lists is not None:
-                release(lists, neighbourhoods)
-            lists = improved
-            groups = neighbourhoods = save(_neighbourhoods(lists, degree), "neighbourhoods")
+            groups = save(_neighbourhoods(lists, degree), "neighbourhoods")
+            release(*spent)
             if changes["fresh"] <= tolerance * size * degree:
                 break
         links = save(groups.selectExpr("node", "members AS links"), "links")
@@ -126,7 +122,6 @@ def search_graph(
         raise ConfigError(f"expected a positive k and width, got {k} and {width}")
     shortlist, dimensions = 2 * (k + 1), graph.dimensions
     step = partial(_advance, shortlist, width)
-    state = "id long, vector array<float>, members array<long>, left array<long>, next array<long>"
     entries = [node for (node,) in graph.nodes.select("node").orderBy("node").take(width)]
     with temporary_tables() as scope:
         queries, active = save_counted(_usable_rows(queries, id_col, vector_col), "queries")
@@ -140,13 +135,12 @@ def search_graph(
             lists = union([walks.drop("next"), reached.selectExpr("id", "links AS members")])
             blocks = _block_count(queries, active * width * 2 * graph.degree, dimensions)
             lists = lists.withColumn("block", F.pmod(F.xxhash64("id"), F.lit(blocks)))
-            walks, progress = save_measured(
-                _with_vectors(lists, graph.nodes, step, state), "walks", n="count_if(size(next) > 0)"
-            )
+            walks = _with_vectors(lists, graph.nodes, step, _WALKS)
+            walks, progress = save_measured(walks, "walks", n="count_if(size(next) > 0)")
             finished.append(walks.where("size(next) = 0"))
             walks, active = walks.where("size(next) > 0"), progress["n"]
 
-        best = union(finished).select("id", F.explode(F.slice("members", 1, shortlist)).alias("node"))
+        best = union(finished).selectExpr("id", f"explode(slice(members, 1, {shortlist})) AS node")
         asked = best.join(queries.selectExpr("id", "vector AS query"), "id")
         # Of equal vectors only the first k can be an answer, and one more if the query is one.
         rows = first_rows(graph.rows, ["node"], ["id"], k + 1)
@@ -248,21 +242,31 @@ def _with_vectors(lists: DataFrame, nodes: DataFrame, work: Callable, schema: st
     return both.applyInArrow(lambda own, vectors: work(own, vectors), schema)
 
 
-def _merge(offers: DataFrame, lists: DataFrame | None, degree: int, blocks: int) -> DataFrame:
-    """Each node's best links among those that it has and those offered, and which are `fresh`."""
+def _improve(
+    lists: DataFrame, groups: DataFrame, nodes: DataFrame, degree: int, blocks: int
+) -> DataFrame:
+    """One step of the descent: each node's best links, after all `groups` compared themselves."""
+    block = F.pmod("node", F.lit(blocks))
+    bars = lists.select("node", F.get("scores", degree - 1).alias("bar"))
+    offers = _with_vectors(
+        groups.withColumn("block", block),
+        nodes.join(bars, "node", "left"),
+        partial(_compare, degree),
+        _LISTS,
+    )
+    sides = {False: lists.drop("fresh"), True: offers}
+    rows = union(side.withColumn("is_offer", F.lit(is_offer)) for is_offer, side in sides.items())
+    by_block = rows.withColumn("block", block).groupBy("block")
+    return by_block.applyInArrow(lambda own: _merge(degree, own), f"{_LISTS}, fresh array<boolean>")
 
-    def merge(rows: pa.Table) -> pa.Table:
-        rows = rows.sort_by("is_offer")
-        owners, nodes = pd.factorize(arrays.to_numpy(rows["node"]))
-        (links, counts), (scores, _) = map(arrays.from_lists, (rows["links"], rows["scores"]))
-        owners, fresh = np.repeat(owners, counts), np.repeat(arrays.to_numpy(rows["is_offer"]), counts)
-        return _best_lists(nodes, owners, degree, links=links, scores=scores, fresh=fresh)
 
-    rows = offers.withColumn("is_offer", F.lit(True))
-    if lists is not None:
-        rows = rows.unionByName(lists.drop("fresh").withColumn("is_offer", F.lit(False)))
-    by_block = rows.withColumn("block", F.pmod("node", F.lit(blocks))).groupBy("block")
-    return by_block.applyInArrow(merge, f"{_LISTS}, fresh array<boolean>")
+def _merge(degree: int, rows: pa.Table) -> pa.Table:
+    """Each node's best links among those that it has and those offered, and which are `fresh`."""
+    rows = rows.sort_by("is_offer")
+    owners, nodes = pd.factorize(arrays.to_numpy(rows["node"]))
+    (links, counts), (scores, _) = map(arrays.from_lists, (rows["links"], rows["scores"]))
+    owners, fresh = owners.repeat(counts), arrays.to_numpy(rows["is_offer"]).repeat(counts)
+    return _best_lists(nodes, owners, degree, links=links, scores=scores, fresh=fresh)
 
 
 def _matrix(rows: pa.Table, key: str, dimensions: int = -1) -> tuple[np.ndarray, np.ndarray]:
@@ -297,24 +301,24 @@ def _compare(degree: int, groups: pa.Table, fetched: pa.Table) -> pa.Table:
         scores[(group[:, None] == group) | (old[:, None] & old)] = -np.inf
         last = max(len(group) - _OFFERS, 0)
         needed = np.maximum(np.partition(scores, last)[:, last], bars[group])
-        chosen = np.flatnonzero(scores >= needed[:, None])
-        offers.append((group[chosen // len(group)], group[chosen % len(group)], scores.flat[chosen]))
+        takers, offered = np.nonzero(scores >= needed[:, None])
+        offers.append((group[takers], group[offered], scores[takers, offered]))
     owners, others, scores = map(np.concatenate, zip(*offers, strict=True))
     return _best_lists(nodes, owners, degree, links=nodes[others], scores=scores)
 
 
 def _advance(shortlist: int, width: int, lists: pa.Table, fetched: pa.Table) -> pa.Table:
-    """Score all nodes that each query has reached, keep the best, and choose the `next` to leave."""
+    """Score the nodes that each query has reached, keep the best, and choose the `next` ones."""
     nodes, vectors = _matrix(fetched.sort_by("node"), "node")
     lists, index = lists.sort_by("id"), pd.Index(nodes)
     reached, sizes = arrays.from_lists(lists["members"])
-    first_rows_of_query, _ = arrays.runs(arrays.to_numpy(lists["id"]))
-    reached = np.split(index.get_indexer(reached), arrays.offsets(sizes)[first_rows_of_query[1:]])
+    firsts, _ = arrays.runs(arrays.to_numpy(lists["id"]))
+    reached = np.split(index.get_indexer(reached), arrays.offsets(sizes)[firsts[1:]])
     walks = lists.filter(lists["vector"].is_valid())
     _, queries = _matrix(walks, "id")
 
-    states = []
-    for query, candidates, left in zip(queries, reached, arrays.to_numpy(walks["left"]), strict=True):
+    states, left_before = [], arrays.to_numpy(walks["left"])
+    for query, candidates, left in zip(queries, reached, left_before, strict=True):
         candidates = np.sort(pd.unique(candidates[candidates >= 0]))
         best = nodes[candidates[np.argsort(vectors[candidates] @ -query)]]
         best = best[: shortlist + len(left) + 2 * width]
@@ -322,4 +326,5 @@ def _advance(shortlist: int, width: int, lists: pa.Table, fetched: pa.Table) ->
         following = best[is_open][: width if is_open[:shortlist].any() else 0]
         states.append((best, np.concatenate([left, following]), following))
     columns = (pa.array(column, pa.list_(pa.int64())) for column in zip(*states, strict=True))
-    return pa.table([walks["id"], walks["vector"], *columns], ["id", "vector", "members", "left", "next"])
+    names = ["id", "vector", "members", "left", "next"]
+    return pa.table([walks["id"], walks["vector"], *columns], names)

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmart.errors import ConfigError
+from tripmart.functions.names import quoted
 from tripmart.llm import (
     bpe,
     extraction,
@@ -120,7 +121,7 @@ def document_toxicity(spark: SparkSession, source: str) -> DataFrame:
 
 def document_tokens(spark: SparkSession, source: str) -> DataFrame:
     """Encode and decode every document, and digest both results."""
-    return tokenize(read_documents(spark, source)).drop("ids")
+    return tokenize(read_documents(spark, source).select("doc_id", "text")).drop("ids")
 
 
 def standard_mix(docs: DataFrame) -> DataFrame:
@@ -132,14 +133,14 @@ def standard_language_model(docs: DataFrame) -> language.LanguageModel:
 
 
 def tokenize(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Each row's token `ids`, their number, and the digests of the ids and of their decoding."""
+    """Put in place of each text its number of tokens, two digests to check it by, and its `ids`."""
     folder = tokenizer_dir or os.environ.get("TOKENIZER_DIR")
     if not folder:
         raise ConfigError(f"set TOKENIZER_DIR to the folder that holds {VOCABULARY_FILE}")
     vocabulary = Vocabulary(Path(folder) / VOCABULARY_FILE)
-    encoded = bpe.encode(docs.select("doc_id", "text"), bpe.build_lexicon(docs, vocabulary))
+    encoded = bpe.encode(docs, bpe.build_lexicon(docs, vocabulary))
     return bpe.decode(encoded, vocabulary).select(
-        "doc_id",
+        *(quoted(name) for name in docs.columns if name != "text"),
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),

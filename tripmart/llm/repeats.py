@@ -183,7 +183,8 @@ class _Block:
         self.number, self.length = key[0].as_py(), length
         self.text = Text(data, _passage_width(length))
         self.bounds = arrays.offsets(sizes)
-        self.documents = _records(_DOCUMENT, documents["id"], documents["version"], self.bounds[:-1])
+        ids, versions = documents["id"], documents["version"]
+        self.documents = _records(_DOCUMENT, ids, versions, self.bounds[:-1])
 
     def passages(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The position, the number of windows and the anchor of every passage."""
@@ -206,12 +207,11 @@ class _Block:
     def find_copies(self, runs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Which of some ascending runs equal an earlier one, and a record for each of those."""
         _, firsts, groups = np.unique(self.digests(runs), return_index=True, return_inverse=True)
-        originals = runs[firsts[groups]]
-        is_copy = (originals["position"] < runs["position"]) & (originals["windows"] == runs["windows"])
-        shared = self.text.common_prefixes(runs["position"][is_copy], originals["position"][is_copy])
-        is_copy[is_copy] = shared >= self._sizes(runs)[is_copy]
-        copies = _records(_COPY, runs["position"], runs["windows"], originals["position"])
-        return is_copy, copies[is_copy]
+        positions, sizes, first = runs["position"], self._sizes(runs), firsts[groups]
+        is_copy = (positions[first] < positions) & (sizes[first] == sizes)
+        shared = self.text.common_prefixes(positions[is_copy], positions[first[is_copy]])
+        is_copy[is_copy] = shared >= sizes[is_copy]
+        return is_copy, _records(_COPY, positions, runs["windows"], positions[first])[is_copy]
 
     def spell_out(self, runs: np.ndarray) -> np.ndarray:
         """Runs as passages: with their document's id and their bytes, padded with zeros."""
@@ -342,23 +342,29 @@ def _merge_answers(parcels: pa.Table, length: int) -> pa.Table:
     kinds = arrays.to_numpy(parcels["sender"])
     documents, _ = _unpack(parcels.filter(kinds == _DOCUMENTS), _DOCUMENT)
     copies, _ = _unpack(parcels.filter(kinds == _COPIES), _COPY)
-    answered, copied = _windows_of(_unpack(parcels.filter(kinds >= 0), _RUN)[0]), _windows_of(copies)
+    answers, _ = _unpack(parcels.filter(kinds >= 0), _RUN)
+    answered, copied = _windows_of(answers), _windows_of(copies)
     is_repeat = np.zeros(max(answered.max(initial=0), copied.max(initial=0)) + 1, bool)
     is_repeat[answered] = True
 
     # A copy in a later document is a repeat in any case, and any other fares like its original.
+    # That takes two steps where the original was itself split into single windows.
     own, first = (documents["id"][_rows_at(documents, copies[n])] for n in ("position", "original"))
     is_repeat[_windows_of(copies[own > first])] = True
     originals = arrays.ranges(copies["original"], copies["windows"])
-    for _copies_of in ("single windows", "whole passages"):
+    for _ in range(2):
         is_repeat[copied] |= is_repeat[originals]
+    return _covered_spans(is_repeat, documents, length)
 
+
+def _covered_spans(is_repeat: np.ndarray, documents: np.ndarray, length: int) -> pa.Table:
+    """Merge the windows that overlap or touch within a document."""
     starts, windows = arrays.runs(is_repeat)
     starts, ends = starts[is_repeat[starts]], (starts + windows + length - 1)[is_repeat[starts]]
     rows = _rows_at(documents, starts)
     begins = (starts > np.roll(ends, 1)) | (np.diff(rows, prepend=-1) > 0)
-    rows, origins = rows[begins], documents["position"][rows[begins]]
-    bounds = [(side - origins).astype(np.int32) for side in (starts[begins], ends[np.roll(begins, -1)])]
+    rows, starts, ends = rows[begins], starts[begins], ends[np.roll(begins, -1)]
+    bounds = [(side - documents["position"][rows]).astype(np.int32) for side in (starts, ends)]
     firsts, counts = arrays.runs(rows)
     spans = arrays.to_lists(pa.StructArray.from_arrays(bounds, ["start", "end"]), counts)
     return pa.table({**{n: documents[n][rows[firsts]] for n in ("id", "version")}, "spans": spans})

@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.errors import ConfigError
+from tripmart.functions.names import quoted
 from tripmart.llm import arrays, hamming
 from tripmart.llm.cluster import save, save_counted, ship_library
 from tripmart.llm.frames import document_key, first_rows, unused_name
@@ -79,7 +80,7 @@ def drop_near_duplicates(
     staying = leaders.where("fingerprint = leader.fingerprint").selectExpr(f"leader.key AS {key}")
     keyed = docs.withColumn(key, document_key(id_col, text_col))
     # Rows that agree in id and text are told apart by their other values, so that reruns agree.
-    others = [docs[n].cast("string") for n, name in enumerate(docs.columns) if name != text_col]
+    others = [F.col(quoted(name)).cast("string") for name in docs.columns if name != text_col]
     return first_rows(keyed, [key], others, 1).join(staying, key, "left_semi").drop(key)
 
 

@@ -1,6 +1,6 @@
 """What some of the queries return, restated in DuckDB SQL for the tests. No query runs it."""
 
-# One row per source. The targets at the greatest level that overspends nothing are the true ones.
+# One row per source. A source is capped if the level that just fills it overspends nothing.
 SOURCE_TARGETS_SQL = r"""
 WITH sources AS (
     SELECT source, source_size,
@@ -11,8 +11,9 @@ WITH sources AS (
           FROM documents GROUP BY source)
 ),
 marked AS (
-    SELECT *, (SELECT sum(least(2 * other.source_size, other.weight * 2 * own.source_size / own.weight))
-               <= 1.5 * sum(other.source_size) FROM sources other) AS is_capped
+    SELECT *, (SELECT sum(least(2 * source_size, weight * 2 * own.source_size / own.weight))
+                      <= 1.5 * sum(source_size)
+               FROM sources) AS is_capped
     FROM sources own
 )
 SELECT source, source_size,
@@ -28,9 +29,10 @@ WITH codes AS (
     FROM embeddings
 )
 SELECT query.vec_id AS query_id,
-       (row_number() OVER (PARTITION BY query.vec_id
-                           ORDER BY bit_count(xor(query.code, item.code)), item.vec_id))::INT AS rank,
+       (row_number() OVER nearest)::INT AS rank,
        item.vec_id, bit_count(xor(query.code, item.code))::INT AS distance
 FROM codes query JOIN codes item ON query.vec_id % 20 = 0 AND query.vec_id <> item.vec_id
+WINDOW nearest AS (PARTITION BY query.vec_id
+                   ORDER BY bit_count(xor(query.code, item.code)), item.vec_id)
 QUALIFY rank <= 10
 """

@@ -58,12 +58,12 @@ class Voter:
 
 # Common English abuse. None needs to be right on its own; the label model weighs them.
 STANDARD_VOTERS = (
-    Voter.lexicon("stupidity", "cretin dimwit dumb dumbass idiot idiot* imbecile moron moron* stupid"),
-    Voter.lexicon("name_calling", "bastard coward creep freak jerk loser losers scum scumbag vermin"),
+    Voter.lexicon("stupidity", "cretin dimwit dumb idiot idiot* imbecile moron moron* stupid"),
+    Voter.lexicon("name_calling", "bastard coward creep freak jerk loser scum scumbag vermin"),
     Voter.lexicon("contempt", "despicable disgusting filthy pathetic repulsive vile worthless"),
     Voter.lexicon("profanity", "asshole bitch bitch* bullshit fuck fuck* motherfucker shit shitty"),
-    Voter("personal_attack", pattern=r"(?i)\byou(?:'re| are)? (?:such an?|an? \w+ing|nothing but)\b"),
-    Voter("dismissal", pattern=r"(?i)\b(?:shut up|get lost|go to hell|nobody (?:likes|wants) you)\b"),
+    Voter("attack", pattern=r"(?i)\byou(?:'re| are)? (?:such an?|an? \w+ing|nothing but)\b"),
+    Voter("dismissal", pattern=r"(?i)\b(?:shut up|get lost|go to hell|nobody likes you)\b"),
     Voter("threat", pattern=r"(?i)\b(?:(?:kill|hurt|beat) (?:you|yourself)|hope you die)\b"),
     Voter("masked_abuse", pattern=r"(?i)\b(?:f[*#@]+c?k|sh[*#!1]t|b[*#!1]tch|a[*$]{2}hole|1d10t)"),
     Voter("shouting", pattern=r"(?:\b[A-Z]{3,}[ ,!]+){3}[A-Z]{3,}!"),
@@ -273,9 +273,9 @@ def _fit_classifier(
     # Most texts hold none of the terms, so few distinct rows are left to iterate over.
     rows = examples.select(present("text").alias("terms"), "label").groupBy("terms")
     rows = rows.agg(F.array(F.sum(1 - F.col("label")), F.sum("label")).alias("weights"))
-    rows = rows.select("terms", F.posexplode("weights").alias("label", "weight")).where("weight > 0")
-    rows = save(rows.select(as_vector("terms").alias("features"), "label", "weight"), "features")
+    rows = rows.select("terms", F.posexplode("weights").alias("label", "weight"))
+    rows = rows.where("weight > 0").select(as_vector("terms").alias("features"), "label", "weight")
     fitted = LogisticRegression(
         weightCol="weight", regParam=0.1 / count, standardization=False, maxIter=50, tol=1e-4
-    ).fit(rows)
+    ).fit(save(rows, "features"))
     return dict(zip(terms, fitted.coefficients.toArray().tolist(), strict=True)), fitted.intercept

@@ -5,7 +5,7 @@ agree on them, and states with equal arcs are merged, so words share their endin
 beginnings. This is the minimal subsequential transducer of Mihov and Maurel (2001).
 
 The file is an array of 32-bit integers: the number of arcs, the start state, each arc's key
-(state * 256 + byte, ascending), each arc's next state, the bounds of the arcs' outputs, the outputs.
+(state * 256 + byte, ascending), each arc's next state, the bounds of its output, and all outputs.
 """
 
 from bisect import bisect_left
