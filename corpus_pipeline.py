@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tripmart.llm import language, mixing, queries, repeats, simhash
 from tripmart.llm.cluster import save
+from tripmart.llm.frames import with_stored_order
 from tripmart.sources.workspace import release, temporary_tables
 
 
@@ -38,8 +39,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every row, repeats included, its token ids and the digests of ids and decoding."""
-    return queries.tokenize(docs)
+    """Give every row, repeats included, its token ids and its `position` in the stored mix."""
+    numbered = with_stored_order(docs, "position")
+    return queries.tokenize(numbered.select("doc_id", "position", "text"))
 
 
 STAGES = [
