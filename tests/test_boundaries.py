@@ -1,7 +1,5 @@
 """Results worked out by hand, each with trips on both sides of a boundary or a tie."""
 
-import pytest
-
 from tests.compare import tuples
 from tests.deliveries import APRIL, FEBRUARY, FHVHV, JANUARY, MAY, ZONES, at, trip
 from tripmart.analyses.charges import revenue_components
@@ -92,7 +90,8 @@ def test_a_cab_ride_matches_the_nearest_then_earlier_then_cheaper_app_ride(spark
     ]
     rides = [trip(f"05-{time}", base_passenger_fare=fare, tolls=0.2) for time, fare in apps]
     landing.add(FHVHV, [*rides, trip("05-05 05:00", base_passenger_fare=1.0, dolocationid=1)])
-    landing.add(ZONES, [{"locationid": n, "service_zone": "Core" * (n < 3) or None} for n in (1, 2, 3)])
+    zones = enumerate(["Core", "Outer", None], start=1)
+    landing.add(ZONES, [{"locationid": zone, "service_zone": kind} for zone, kind in zones])
     assert tuples(matched_ride_prices(spark, landing.source)) == [
         (1, 1, 1, 1, 0.3, 5.2),
         (2, 1, 0, 0, None, None),

@@ -141,7 +141,7 @@ def test_reruns_leave_one_silver_and_whatever_the_caller_holds(new_session, sour
     assert all(published(new_session).values())
 
 
-def test_a_run_that_fails_early_or_late_publishes_nothing(new_session, source, landing, monkeypatch):
+def test_an_early_or_late_failure_publishes_nothing(new_session, source, landing, monkeypatch):
     run_medallion(new_session, source)
     before, held = published(new_session), held_results(new_session)
     landing.add(JANUARY, [trip("01-02 10:00")])

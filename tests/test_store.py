@@ -85,7 +85,7 @@ def test_files_that_this_run_did_not_write_are_only_set_aside(spark, location, m
 
 
 @pytest.mark.parametrize("moves_done", [0, 1, 2, 3])
-def test_a_commit_that_stops_while_moving_files_is_finished(spark, location, monkeypatch, moves_done):
+def test_a_commit_stopped_while_moving_files_is_finished(spark, location, monkeypatch, moves_done):
     with Store(spark, location).change() as change:
         change.append("t", table(spark, (1, "a"), (2, "b")), ["part"])
     move, moves = Folder.move, iter(range(moves_done, -1, -1))

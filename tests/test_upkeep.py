@@ -220,7 +220,7 @@ def test_a_missing_reissue_withdraws_nothing(spark, landing, location):
     assert amounts(spark, location) == [3.0]
 
 
-def test_all_upkeep_jobs_in_turn_on_one_store_equal_a_fresh_build(spark, landing, reissued, location):
+def test_all_upkeep_jobs_on_one_store_equal_a_fresh_build(spark, landing, reissued, location):
     stored.resumable_run(spark, reissued, location=location)
     landing.add(MAY, [trip("05-02 10:00", 7.0), trip("03-05 10:00", 3.0)])
     incremental.silver_incremental_merge(spark, reissued, location=location)
@@ -266,7 +266,7 @@ def test_a_stopped_sync_is_repeated_and_then_equals_a_fresh_build(
     assert contents(spark, location) == contents(spark, f"{location}-fresh")
 
 
-def test_a_sync_reads_no_unchanged_file_and_takes_no_damage_for_a_withdrawal(spark, landing, location):
+def test_a_sync_reads_no_unchanged_file_and_stops_at_damage(spark, landing, location):
     landing.add(JANUARY, [trip("01-02 10:00", 1.0)])
     landing.add(MARCH, [trip("03-02 10:00", 2.0)])
     landing_folder_sync(spark, landing.source, location=location)
@@ -356,4 +356,4 @@ def test_reconciliation_reports_the_tables_that_a_store_lacks(spark, landing, lo
     landing.add(MAY, [trip("05-01 10:00")])
     incremental.monthly_revenue_upsert(spark, landing.source, location=location)
     slices = layer_reconciliation(spark, landing.source, location=location).where("NOT in_step")
-    assert tuples(slices) == [(GOLD_TABLE, "absent", 1, 0, False), (OCCUPANCY, "absent", 1, 0, False)]
+    assert tuples(slices) == [(table, "absent", 1, 0, False) for table in (GOLD_TABLE, OCCUPANCY)]

@@ -55,11 +55,6 @@ def clean_trips(tallied: DataFrame) -> DataFrame:
     return tallied.where(PASSED).drop(REASON, COPIES)
 
 
-def copies_where(condition: Column) -> Column:
-    """Aggregate a tally to the number of raw rows that meet a condition."""
-    return F.zeroifnull(F.sum(F.when(condition, F.expr(COPIES))))
-
-
 def audit(tallied: DataFrame, reasons: Iterable[str], fleets: Iterable[str]) -> DataFrame:
     """One row per fleet, in which raw rows equal the losses plus the clean rows."""
     sums = (F.expr(f"sum({share}) AS {name}") for name, share in _audit_shares(reasons).items())
