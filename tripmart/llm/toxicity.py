@@ -112,7 +112,7 @@ def train_toxicity_model(
         labels, labelled = save_counted(labels.agg(F.max("label").alias("label")), "labels")
         examples = _examples(texts, _sample(labels, labelled, sample_rows, seed))
         mined = _telling_terms(*examples, least_precision=0.8, limit=_MINED_TERMS)
-        voters = (*voters, *_as_lexicons(mined, voters))
+        voters = (*voters, *_as_lexicons(mined, MAX_VOTERS - len(voters)))
 
         ballots = texts.select("id", _votes(voters).alias("votes")).join(labels, "id", "left")
         ballots, count = save_counted(ballots, "votes")
@@ -209,17 +209,15 @@ def _telling_terms(
     return {row.term: row.texts for row in telling.orderBy(evidence.desc(), "term").take(limit)}
 
 
-def _as_lexicons(terms: dict[str, int], voters: Sequence[Voter]) -> list[Voter]:
-    """Deal the terms that `voters` lack to further voters in turn, so that each word is a vote.
+def _as_lexicons(terms: dict[str, int], count: int) -> list[Voter]:
+    """Deal terms in turn to at most `count` voters, so that a text gets a vote for each word.
 
     A word stays together with those of its stems that occur in no other text.
     """
     alike = defaultdict(set)
     for term, texts in terms.items():
         alike[term[: _STEM_LENGTHS[0]], texts].add(term)
-    new = [own for own in alike.values() if all(voter.terms.isdisjoint(own) for voter in voters)]
-    count = MAX_VOTERS - len(voters)
-    hands = (new[first::count] for first in range(count))
+    hands = (list(alike.values())[first::count] for first in range(count))
     return [Voter(f"mined_{n}", frozenset().union(*hand)) for n, hand in enumerate(hands) if hand]
 
 
