@@ -26,7 +26,7 @@ FROM marked
 NEAREST_SIGN_CODES_SQL = """
 WITH codes AS (
     SELECT vec_id, array_to_string([(x > 0)::INT FOR x IN embedding], '')::BIT AS code
-    FROM embeddings
+    FROM embeddings WHERE embedding IS NOT NULL
 )
 SELECT query.vec_id AS query_id,
        (row_number() OVER nearest)::INT AS rank,
