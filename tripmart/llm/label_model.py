@@ -44,7 +44,7 @@ def fit_label_model(votes: np.ndarray, counts: np.ndarray, labels: np.ndarray) -
     Unknown labels start out the nearer to 1 the more voters fire, which fixes what 1 stands for.
     """
     unknown, rows = np.isnan(labels), counts.sum()
-    beliefs = np.where(unknown, 1 - 0.99 * 0.6 ** votes.sum(axis=1), labels)
+    beliefs = np.where(unknown, 1 - 0.99 * 0.3 ** votes.sum(axis=1), labels)
     # A dependency costs two parameters, for which the Bayesian information criterion asks this
     # gain. At first far more is asked, or the forest would explain what the label should.
     fair_price = np.log(rows + 2)
