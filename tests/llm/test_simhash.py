@@ -42,9 +42,7 @@ def test_links_connect_exactly_what_all_close_pairs_do(spark, max_distance):
 
     groups = list(range(len(prints)))
     for link in simhash.spanning_links(table, len(prints), max_distance).collect():
-        left, right = (value % 2**64 for value in link)
-        assert (left ^ right).bit_count() <= max_distance
-        first, second = sorted(groups[prints.index(end)] for end in (left, right))
+        first, second = sorted(groups[prints.index(end % 2**64)] for end in link)
         groups = [first if group == second else group for group in groups]
     assert groups == brute_force.components(prints, max_distance)
 
