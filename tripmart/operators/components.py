@@ -38,11 +38,14 @@ def _label(edges: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def _merge_targets(edges: DataFrame, keys: Sequence[str], seed: int) -> DataFrame:
-    """The `target` that each `node` merges into. The hash is one-to-one, so nothing ties."""
+    """The `target` that each `node` merges into. The hash is one-to-one, so nothing ties.
+
+    It is written, as Spark splits a hub's many edges only in a join of two plain tables.
+    """
     ends = F.array("left", "right")
     neighbours = edges.withColumn("node", F.explode(ends)).withColumn("other", F.explode(ends))
     first = F.min_by("other", F.xxhash64(F.lit(seed), "other"))
-    return neighbours.groupBy(*keys, "node").agg(first.alias("target"))
+    return materialize(neighbours.groupBy(*keys, "node").agg(first.alias("target")), "targets")
 
 
 def _contract(edges: DataFrame, targets: DataFrame, keys: Sequence[str]) -> DataFrame:
