@@ -13,13 +13,13 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripmart.errors import ConfigError
 from tripmart.llm import arrays
 from tripmart.llm.cluster import save, ship_library
-from tripmart.llm.frames import first_rows, uniform, unused_name
+from tripmart.llm.frames import uniform, unused_name
 from tripmart.llm.tokens import PIECE_BYTES, Tokens
 from tripmart.sources.workspace import temporary_tables
 
@@ -107,7 +107,8 @@ def train_language_model(
         F.col(text_col).cast("string").alias("text"),
         uniform(seed, id_col, text_col).alias("draw"),
     ).where("name IS NOT NULL AND text IS NOT NULL")
-    sizes = labelled.groupBy("name").count().orderBy(F.desc("count"), "name").take(MAX_LANGUAGES + 1)
+    by_size = labelled.groupBy("name").count().orderBy(F.desc("count"), "name")
+    sizes = by_size.take(MAX_LANGUAGES + 1)
     if len(sizes) > MAX_LANGUAGES:
         raise ConfigError(f"'{label_col}' holds more than {MAX_LANGUAGES} different languages")
     if not sizes:
@@ -127,10 +128,8 @@ def train_language_model(
     counts = sample.mapInArrow(count, _COUNTS).groupBy("language", "level", "feature")
     with temporary_tables():
         counts = save(counts.agg(F.sum("count").alias("count")), "language-counts")
-        totals = counts.groupBy("language", "level").agg(F.sum("count").alias("total")).toArrow()
-        share = max(1, max_entries // (len(languages) * (longest_ngram + 1)))
-        kept = first_rows(counts, ["language", "level"], [F.desc("count"), "feature"], share)
-        entries = kept.toArrow().join(totals, ["language", "level"])
+        share = max_entries // (len(languages) * (longest_ngram + 1))
+        entries = _most_frequent(counts, share).toArrow()
     levels = (entries.filter(pc.field("level") == level) for level in range(longest_ngram + 1))
     return LanguageModel(languages, tuple(map(_level, levels)))
 
@@ -206,6 +205,23 @@ def _count_features(texts: pa.Array, language: int, longest: int) -> Iterator[pa
         )
 
 
+def _most_frequent(counts: DataFrame, share: int) -> DataFrame:
+    """At most `share` features of each language and level, with the `total` count of them all.
+
+    The least count that qualifies is found from how many features have each count, so that the
+    features themselves are never ranked in one task.
+    """
+    group = Window.partitionBy("language", "level")
+    spectrum = counts.groupBy("language", "level", "count").agg(F.count("*").alias("features"))
+    spectrum = spectrum.withColumn("so_far", F.sum("features").over(group.orderBy(F.desc("count"))))
+    limits = spectrum.groupBy("language", "level").agg(
+        F.min(F.when(F.col("so_far") <= share, F.col("count"))).alias("least"),
+        F.sum(F.col("count") * F.col("features")).alias("total"),
+    )
+    # One row per language and level.
+    return counts.join(F.broadcast(limits), ["language", "level"]).where("count >= least")
+
+
 def _level(entries: pa.Table) -> _Level:
     features, languages, counts, totals = (
         arrays.to_numpy(entries[name]) for name in ("feature", "language", "count", "total")
