@@ -19,10 +19,10 @@ def unused_name(frame: DataFrame, name: str) -> str:
 
 def document_key(id_col: str, text_col: str) -> Column:
     """A join key that is never null, and that tells apart different texts under one id."""
-    return F.struct(
-        F.coalesce(F.col(id_col).cast("long"), F.lit(0)).alias("id"),
-        F.xxhash64(F.col(id_col).cast("long"), F.col(text_col).cast("string")).alias("digest"),
-    )
+    row_id = F.col(id_col).cast("long")
+    key = F.struct(F.coalesce(row_id, F.lit(0)), F.xxhash64(row_id, F.col(text_col).cast("string")))
+    # Typed as it is when read back, so that a join with stored keys keeps the partitioning.
+    return key.cast("struct<id:bigint,digest:bigint>")
 
 
 def uniform(seed: int, *columns: Column | str) -> Column:

@@ -81,7 +81,7 @@ def drop_near_duplicates(
     keyed = docs.withColumn(key, document_key(id_col, text_col))
     # Rows that agree in id and text are told apart by their other values, so that reruns agree.
     others = [F.col(quoted(name)).cast("string") for name in docs.columns if name != text_col]
-    return first_rows(keyed, [key], others, 1).join(staying, key, "left_semi").drop(key)
+    return first_rows(keyed, [key], others, 1).join(staying, key).drop(key)
 
 
 def fingerprint(text: Column, shingle_words: int = 3) -> Column:
@@ -101,7 +101,10 @@ def fingerprint(text: Column, shingle_words: int = 3) -> Column:
 
 
 def spanning_links(fingerprints: DataFrame, count: int, max_distance: int) -> DataFrame:
-    """Pairs `left`, `right` that connect `count` distinct fingerprints as all their links do."""
+    """Pairs `left`, `right` that connect `count` distinct fingerprints as all their links do.
+
+    A pair may stand for a chain of links: each cell reports one pair per fingerprint at most.
+    """
     radius = math.ceil(max_distance / 2)
     variants = count * len(hamming.ball(BITS, radius))
     cell_bits = max(_FEWEST_CELL_BITS, (variants // _CELL_VARIANTS).bit_length())
