@@ -50,6 +50,8 @@ def text_pieces(batches: Iterable[pa.Array], limit: int) -> Iterator[pa.Array]:
     for batch in batches:
         texts = batch.fill_null("")
         yield from (texts[piece] for piece in pieces(to_numpy(pc.binary_length(texts)) + 1, limit))
+        # Workers are reused, and Arrow's allocator would keep each one's peak for good.
+        pa.default_memory_pool().release_unused()
 
 
 def scramble(values: np.ndarray) -> np.ndarray:
@@ -82,11 +84,3 @@ def from_binary(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndar
     _, bounds, data = values.buffers()
     bounds = np.frombuffer(bounds, np.int64, len(values) + 1, values.offset * 8)
     return np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]], np.diff(bounds)
-
-
-def to_binary(items: np.ndarray, lengths: np.ndarray) -> pa.Array:
-    """A binary column whose values hold the bytes of so many consecutive `items` each."""
-    bounds = pa.py_buffer(offsets(lengths) * items.itemsize)
-    data = pa.py_buffer(items.view(np.uint8))
-    values = pa.Array.from_buffers(pa.large_binary(), len(lengths), [None, bounds, data])
-    return values.cast(pa.binary())

@@ -19,10 +19,11 @@ from pyspark.sql import functions as F
 
 from tripmart.llm import arrays
 from tripmart.llm.cluster import share_file, ship_library
+from tripmart.llm.frames import unused_name
 from tripmart.llm.transducer import MAX_WORD_BYTES, Transducer, compile_transducer
 from tripmart.llm.vocabulary import Vocabulary
 
-_PIECE_BYTES = 4 << 20
+_PIECE_BYTES = 2 << 20
 
 
 @dataclass(frozen=True)
@@ -101,18 +102,47 @@ def decode(
 
     @F.arrow_udf("string")
     def spelled(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        exists = np.append(arrays.to_numpy(tokens.value.is_valid()), False)
         for batch in batches:
             lengths = arrays.to_numpy(batch.value_lengths().fill_null(0))
-            for piece in arrays.pieces(lengths, 1 << 18):
-                ids = arrays.to_numpy(batch[piece].flatten().fill_null(-1))
-                known = exists[np.clip(ids, -1, len(exists) - 1)]
-                counts = np.diff(arrays.offsets(known)[arrays.offsets(lengths[piece])])
-                yield pc.binary_join(arrays.to_lists(tokens.value.take(ids[known]), counts), " ")
+            for piece in arrays.pieces(lengths, _PIECE_BYTES // 4):
+                yield _decode(batch[piece], tokens.value)
 
     return docs.withColumn(output_col, spelled(F.col(ids_col).cast("array<int>")))
 
 
+def round_trip(
+    docs: DataFrame,
+    lexicon: Lexicon,
+    *,
+    text_col: str = "text",
+    ids_col: str = "ids",
+    decoded_col: str = "decoded",
+) -> DataFrame:
+    """`encode` and then `decode`, in one Python worker per task instead of two."""
+
+    @F.arrow_udf("ids array<int>, decoded string")
+    def both_ways(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        transducer = Transducer(SparkFiles.get(lexicon.file_name))
+        for texts in arrays.text_pieces(batches, _PIECE_BYTES):
+            ids = _encode(texts, lexicon.vocabulary.value, transducer)
+            decoded = _decode(ids, lexicon.vocabulary.value.tokens)
+            yield pa.StructArray.from_arrays([ids, decoded], ["ids", "decoded"])
+
+    pair, once = unused_name(docs, "round_trip"), both_ways.asNondeterministic()
+    outputs = {ids_col: F.col(pair)["ids"], decoded_col: F.col(pair)["decoded"]}
+    paired = docs.withColumn(pair, once(F.col(text_col).cast("string")))
+    return paired.withColumns(outputs).drop(pair)
+
+
+def _decode(lists: pa.ListArray, tokens: pa.Array) -> pa.Array:
+    ids = arrays.to_numpy(lists.flatten().fill_null(-1))
+    exists = np.append(arrays.to_numpy(tokens.is_valid()), False)
+    known = exists[np.clip(ids, -1, len(tokens))]
+    bounds = arrays.offsets(arrays.to_numpy(lists.value_lengths().fill_null(0)))
+    counts = np.diff(arrays.offsets(known)[bounds])
+    return pc.binary_join(arrays.to_lists(tokens.take(ids[known]), counts), " ")
+
+
 def _encode(texts: pa.Array, vocabulary: Vocabulary, transducer: Transducer) -> pa.ListArray:
     """Each distinct string between spaces is split once, and each distinct word encoded once."""
     strings = pc.ascii_split_whitespace(texts)

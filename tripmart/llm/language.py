@@ -28,7 +28,7 @@ MAX_LANGUAGES = 2_000
 # The level of whole words. Level n holds the character n-grams.
 _WORDS = 0
 _COUNTS = "language int, level int, feature long, count long"
-_COUNTING_BYTES = 4 << 20
+_COUNTING_BYTES = 2 << 20
 
 
 class _Level:

@@ -138,8 +138,7 @@ def tokenize(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     if not folder:
         raise ConfigError(f"set TOKENIZER_DIR to the folder that holds {VOCABULARY_FILE}")
     vocabulary = Vocabulary(Path(folder) / VOCABULARY_FILE)
-    encoded = bpe.encode(docs, bpe.build_lexicon(docs, vocabulary))
-    return bpe.decode(encoded, vocabulary).select(
+    return bpe.round_trip(docs, bpe.build_lexicon(docs, vocabulary)).select(
         *(quoted(name) for name in docs.columns if name != "text"),
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
