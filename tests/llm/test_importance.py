@@ -38,6 +38,14 @@ def test_odd_rows_are_weighed_and_repeated_rows_share_a_fate(spark):
     assert [row.selected for row in found] == [False] * 3 + [True] * 3
 
 
+def test_stuttering_counts_against_a_text_whichever_word_it_repeats(spark):
+    good = [(n, prose(n, 2_000)) for n in range(20)]
+    raw = texts_table(spark, [*good, (20, "zu " * 2_000)])
+    log_ratios = fit_log_ratios(texts_table(spark, good), raw)
+    docs = texts_table(spark, [(1, "ka " * 100), (2, prose(99, 100))])
+    assert [row.doc_id for row in resample(docs, log_ratios, 1).collect() if row.selected] == [2]
+
+
 def test_without_text_nothing_is_preferred(spark):
     empty = texts_table(spark, [])
     log_ratios = fit_log_ratios(empty, empty)

@@ -97,11 +97,15 @@ def kth_largest(keys: DataFrame, k: int, ranked_keys: int = _RANKED_KEYS) -> flo
 
 
 def _features(texts: pa.Array, buckets: int) -> tuple[np.ndarray, np.ndarray]:
-    """The bucket of every unigram and bigram, and the number of its text."""
+    """The bucket of every unigram and bigram, and the number of its text.
+
+    All bigrams of one token twice share a bucket. Each alone is too rare to expose stuttering spam.
+    """
     tokens = Tokens(texts.to_pylist())
     unigrams, rows = tokens.hashes(), tokens.rows
     follows = rows[1:] == rows[:-1]
-    bigrams = arrays.scramble(unigrams[:-1] * 3 + unigrams[1:])[follows]
+    firsts, seconds = unigrams[:-1][follows], unigrams[1:][follows]
+    bigrams = arrays.scramble(firsts * 3 + seconds) * (firsts != seconds)
     features = np.concatenate([unigrams, bigrams]) % buckets
     return features.view(np.int64), np.concatenate([rows, rows[1:][follows]])
 
