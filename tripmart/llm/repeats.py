@@ -19,10 +19,12 @@ nor boilerplate gather in a bucket. Records travel packed, one row per block and
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import zstandard
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -386,19 +388,26 @@ def _records(dtype: np.dtype, *fields: np.ndarray) -> np.ndarray:
 
 
 def _pack(records: np.ndarray, receivers: np.ndarray, sender: int = 0) -> pa.Table:
-    """One row for each receiver, with all the records that go to it."""
+    """One row for each receiver, with all the records that go to it.
+
+    They are compressed here, as the shuffle's own codec gains little on short pieces of text.
+    """
     order = np.argsort(receivers)
     starts, counts = arrays.runs(receivers[order])
+    data, bounds = records.take(order).view(np.uint8), arrays.offsets(counts) * records.itemsize
+    compress = zstandard.ZstdCompressor(level=1).compress
     return pa.table(
         {
             "receiver": receivers[order[starts]].astype(np.int64),
             "sender": np.full(len(starts), sender, np.int64),
-            "records": arrays.to_binary(records.take(order), counts),
+            "records": pa.array([compress(data[a:b]) for a, b in pairwise(bounds)], pa.binary()),
         }
     )
 
 
 def _unpack(parcels: pa.Table, dtype: np.dtype) -> tuple[np.ndarray, np.ndarray]:
     """The records of packed rows, and the sender of each."""
-    data, sizes = arrays.from_binary(parcels["records"])
-    return data.view(dtype), np.repeat(arrays.to_numpy(parcels["sender"]), sizes // dtype.itemsize)
+    rows = list(map(zstandard.ZstdDecompressor().decompress, arrays.to_numpy(parcels["records"])))
+    counts = np.fromiter(map(len, rows), np.int64) // dtype.itemsize
+    senders = np.repeat(arrays.to_numpy(parcels["sender"]), counts)
+    return np.frombuffer(b"".join(rows), dtype), senders
