@@ -8,7 +8,6 @@ lexicon therefore changes the cost of encoding, never its result.
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -52,7 +51,7 @@ def build_lexicon(
 
     @F.arrow_udf("array<int>")
     def merged(words: pa.Array) -> pa.Array:
-        return pa.array(map(shared.value.merge, words.to_pylist()), pa.list_(pa.int32()))
+        return shared.value.merge(words)
 
     frequent = (
         docs.select(F.col(text_col).cast("string"))
@@ -157,12 +156,11 @@ def _encode(texts: pa.Array, vocabulary: Vocabulary, transducer: Transducer) ->
 def _encode_words(words: pa.Array, vocabulary: Vocabulary, transducer: Transducer) -> pa.ListArray:
     known_ids, counts = transducer.lookup(*arrays.from_binary(words))
     unseen = counts == 0
-    merged = [vocabulary.merge(word) for word in words.filter(unseen).to_pylist()]
-    counts[unseen] = list(map(len, merged))
+    merged_ids, counts[unseen] = arrays.from_lists(vocabulary.merge(words.filter(unseen)))
     from_merges = np.repeat(unseen, counts)
     ids = np.empty(len(from_merges), np.int32)
     ids[~from_merges] = known_ids
-    ids[from_merges] = np.fromiter(chain.from_iterable(merged), np.int32)
+    ids[from_merges] = merged_ids
     return arrays.to_lists(ids, counts)
 
 

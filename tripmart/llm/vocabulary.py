@@ -1,17 +1,18 @@
 """A word-level BPE vocabulary in the JSON format of the `tokenizers` library."""
 
-import heapq
 import json
 from functools import cached_property
-from itertools import pairwise
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
 from tokenizers import Tokenizer
 
 from tripmart.errors import ConfigError
+from tripmart.llm import arrays
+from tripmart.llm.merges import Merges
 
 # How a supported vocabulary prepares text. No word crosses white space under these settings.
 WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
@@ -49,10 +50,10 @@ class Vocabulary:
         self.tokens = pa.array([names.get(id_) for id_ in range(max(names) + 1)], pa.string())
 
         spellings = sorted(_BYTE_OF, key=_BYTE_OF.get)
-        self._inner_ids = [ids[spelling] for spelling in spellings]
-        self._last_ids = [ids[spelling + suffix] for spelling in spellings]
+        self._inner_ids = np.array([ids[spelling] for spelling in spellings], np.int32)
+        self._last_ids = np.array([ids[spelling + suffix] for spelling in spellings], np.int32)
         pairs = (merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"])
-        self._merges = {(ids[a], ids[b]): (rank, ids[a + b]) for rank, (a, b) in enumerate(pairs)}
+        self._merges = Merges([(ids[a], ids[b], ids[a + b]) for a, b in pairs])
         without_model = {"model": {**model, "vocab": {}, "merges": []}, "added_tokens": []}
         self._preparation = json.dumps(spec | without_model)
 
@@ -61,41 +62,24 @@ class Vocabulary:
         settled = pc.match_substring_regex(strings, _SETTLED)
         for token in self._special:
             settled = pc.and_not(settled, pc.match_substring(strings, token.decode()))
-        find_words = regex.compile(WORD_PATTERN).findall
-        words = [
-            self._split_unusual(string)
-            if not is_settled
-            else [lowered]
-            if (lowered := string.lower()).isalpha()
-            else find_words(lowered)
-            for string, is_settled in zip(strings.to_pylist(), settled.to_pylist(), strict=True)
-        ]
+        find_words, words = regex.compile(WORD_PATTERN).findall, []
+        for string, is_settled in zip(*map(arrays.to_numpy, (strings, settled)), strict=True):
+            if is_settled:
+                lowered = string.lower()
+                words.append((lowered,) if lowered.isalpha() else find_words(lowered))
+            else:
+                words.append(self._split_unusual(string))
         return pa.array(words, pa.list_(pa.binary()))
 
-    def merge(self, word: bytes) -> list[int]:
-        """A word's ids: apply the best-ranked merge, leftmost first, until none is left."""
-        if word in self._special:
-            return [self._special[word]]
-        ids: list[int | None] = [self._inner_ids[byte] for byte in word]
-        ids[-1] = self._last_ids[word[-1]]
-        merge_of = self._merges.get
-        queue = [(merge, at) for at, merge in enumerate(map(merge_of, pairwise(ids))) if merge]
-        heapq.heapify(queue)
-        ids.append(None)
-        following, preceding = list(range(1, len(ids) + 1)), list(range(-1, len(ids) - 1))
-        while queue:
-            merge, at = heapq.heappop(queue)
-            partner = following[at]
-            if merge_of((ids[at], ids[partner])) is not merge:
-                continue
-            ids[at], ids[partner] = merge[1], None
-            before, after = preceding[at], following[partner]
-            following[at], preceding[after] = after, at
-            if merge := merge_of((ids[before], ids[at])):
-                heapq.heappush(queue, (merge, before))
-            if merge := merge_of((ids[at], ids[after])):
-                heapq.heappush(queue, (merge, at))
-        return [id_ for id_ in ids if id_ is not None]
+    def merge(self, words: pa.Array) -> pa.ListArray:
+        """The ids of words that `split` has given. A special token is one id as it stands."""
+        data, sizes = arrays.from_binary(words)
+        symbols, lasts = self._inner_ids[data], arrays.offsets(sizes)[1:] - 1
+        symbols[lasts] = self._last_ids[data[lasts]]
+        for token, id_ in self._special.items():
+            is_token = arrays.to_numpy(pc.equal(words, token))
+            symbols[lasts[is_token]], sizes[is_token] = id_, 1
+        return self._merges.apply(symbols, lasts + 1 - sizes, sizes)
 
     def _split_unusual(self, string: str) -> list[bytes]:
         """Here the result depends on Unicode tables, so those of `tokenizers` are used."""
