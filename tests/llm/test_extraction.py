@@ -34,6 +34,11 @@ LINKS = f'<p><a href="/other">{OTHER}</a></p>' * 6
         f"<table><tr><td>{LINKS}<td>{FIRST}<br>\n<br>{SECOND}</table>",
         f"<DIV><P><b>{FIRST}<br><P>{SECOND}</b></span></DIV></div><![if x]><![?]>",
         f"<article><div><p>{FIRST}</p></div><ul><li>{SECOND}</ul></article><div><p>{OTHER}</div>",
+        f'<div class="content-sidebar-wrap"><div role="main">{BOTH}</div>{OTHER}</div>',
+        f"<article>{BOTH}<section><article>{f'<p>{OTHER}' * 9}</article></section></article>",
+        f"<p>{OTHER}</p><article><article>{BOTH}</article></article>",
+        f"<div>{BOTH}</div><div><h3>Comments (9)</h3>{f'<div><p>{OTHER}</div>' * 9}</div>",
+        f'<div class="masthead"><h1>Site</h1><p>{OTHER}</div><div>{BOTH}</div>',
         "<div>" * 20_000 + BOTH,
     ],
     ids=lambda page: page[:40],
@@ -42,6 +47,29 @@ def test_only_the_article_is_kept(page):
     assert main_text(page) == f"{FIRST}\n\n{SECOND}"
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        f'<div class="sidebar-left"><div><h1>Social life</h1>{BOTH}</div><p id="sidebar">{OTHER}',
+        f'<article class="post comments-open"><h1>Social life</h1>{BOTH}</article><p>{OTHER}',
+        f'<article><h2 id="social-life">Social life</h2>{BOTH}</article>',
+        f'<div><h1>Social life</h1>{BOTH}</div><div id="modal"><h1>Hi</h1>{f"<p>{OTHER}" * 40}',
+    ],
+    ids=lambda page: page[:40],
+)
+def test_a_misleading_name_does_not_hide_the_article(page):
+    assert main_text(page) == f"Social life\n\n{FIRST}\n\n{SECOND}"
+
+
+def test_a_heading_amid_the_article_does_not_end_it():
+    page = f"<div><p>{FIRST}</p><h2>Comments</h2><p>{SECOND}</p></div>"
+    assert main_text(page) == f"{FIRST}\n\nComments\n\n{SECOND}"
+
+
+def test_a_site_name_alone_is_no_article():
+    assert main_text('<div class="banner"><h1>The Ferry Times</h1></div>') == ""
+
+
 def test_blocks_are_decoded_and_their_white_space_is_collapsed():
     page = """<article><header><h1> Fish &amp;\n chips </h1></header>
         <p>So<i>m</i>e&nbsp; <a href="/x">link</a> &#8364;5 &lt;b&gt; &amp;amp;<br>more</p>

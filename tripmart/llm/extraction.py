@@ -56,12 +56,20 @@ _CONTENT_WORDS = _names("article body content entry main post story text")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 # Classes such as "has-sidebar" or "tag-social" describe a page rather than name one of its parts.
 _DESCRIPTIVE = re.compile(r"(?:^|(?<=[\s_-]))(?:and|category|has|no|tag|with)[-_]\S+")
+# Headings that open a box of furniture, whatever the box is named.
+_FURNITURE_HEADING = re.compile(
+    r"(?:(?:reader |user )?comments|\d+ (?:comments?|repl(?:y|ies)|responses?)|advertisement"
+    r"|leave a (?:comment|reply)|related (?:articles|posts|stories))(?: ?\(\d+\))?:?",
+    re.IGNORECASE,
+)
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 _ANCESTOR_SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
 _FULL_PARAGRAPH = 25
 _CONTENT_BONUS = 25
 _SIBLING_SHARE = 0.2
+# By this factor the text around a headline must be better than all other, to overrule a name.
+_WRAPPER_LEAD = 2
 _PROSE_LINK_DENSITY = 0.25
 _MENU_LINK_DENSITY = 0.5
 
@@ -87,8 +95,13 @@ def extract_main_text(
 
 def main_text(html: str) -> str:
     page = _Page(html)
-    _score(page)
-    best = max(page.elements, key=_Element.score)
+    best = _best_container(page)
+    # A name such as "sidebar-left" or "comments-open" may belong to a wrapper of the article.
+    if wrappers := page.headline_wrappers():
+        unwrapped = _Page(html, wrappers)
+        rival = _best_container(unwrapped)
+        if rival.has_prose and rival.score() > _WRAPPER_LEAD * best.score():
+            page, best = unwrapped, rival
     if not best.score():
         return ""
     for part in _article_parts(page, best):
@@ -102,9 +115,13 @@ def main_text(html: str) -> str:
 class _Element:
     tag: str
     parent: "_Element | None" = None
-    # The nearest block-level element, which may be this one.
+    number: int = 0
+    # The nearest block-level element and the nearest article, either of which may be this one.
     block: "_Element | None" = field(default=None, repr=False)
+    article: "_Element | None" = field(default=None, repr=False)
     is_furniture: bool = False
+    # Furniture by more than a name, its own or an ancestor's.
+    is_surely_furniture: bool = False
     is_content: bool = False
     in_content: bool = False
     in_link: bool = False
@@ -140,22 +157,44 @@ class _Block:
     text: str
     link_chars: int
 
+    def visible_chars(self) -> int:
+        return len(self.text) - self.text.count(" ")
+
+    def is_prose(self) -> bool:
+        return self.visible_chars() - 2 * self.link_chars > 2 * _FULL_PARAGRAPH
+
 
 class _Page(HTMLParser):
-    """A page's elements, parents first, and its blocks of text outside all furniture."""
+    """A page's elements, parents first, and its blocks of text outside all furniture.
 
-    def __init__(self, html: str) -> None:
+    The elements with the numbers in `wrappers` are not taken for furniture by their names.
+    """
+
+    def __init__(self, html: str, wrappers: frozenset[int] = frozenset()) -> None:
         super().__init__()
         root = _Element("body")
         root.block = root
         self.elements, self.blocks = [root], []
-        self._open, self._open_tags = [root], Counter()
+        self._open, self._open_tags, self._wrappers = [root], Counter(), wrappers
+        # The open elements with numbers below these hold some text, and some prose, so far.
+        self._text_below = self._prose_below = 0
         self._pieces, self._link_chars, self._after_break = [], 0, False
         # Browsers read a marked section as a comment, while this parser may fail on it.
         self.feed(html.replace("<![", "<!-["))
         self.close()
         self._end_block()
 
+    def headline_wrappers(self) -> frozenset[int]:
+        """The last headline and its ancestors, if only names keep every headline from the page."""
+        headlines = [e for e in self.elements if e.tag == "h1" and not e.is_surely_furniture]
+        numbers = []
+        if headlines and all(headline.is_furniture for headline in headlines):
+            element = headlines[-1]
+            while element.is_furniture:
+                numbers.append(element.number)
+                element = element.parent
+        return frozenset(numbers)
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "br":
             if self._after_break:
@@ -170,7 +209,12 @@ class _Page(HTMLParser):
             while (last := self._open[-1].block.tag) == "p" or last in ended:
                 self.handle_endtag(last)
         if tag not in _VOID and tag not in _FRAME:
-            element = _new_element(tag, dict(attrs), self._open[-1])
+            parent = self._open[-1]
+            element = _Element(tag, parent, len(self.elements))
+            # In HTML, an article that follows prose within another article is a comment on it.
+            follows_prose = bool(parent.article) and parent.article.number < self._prose_below
+            is_comment = tag == "article" and follows_prose
+            _classify(element, dict(attrs), is_comment, element.number in self._wrappers)
             self.elements.append(element)
             self._open.append(element)
             self._open_tags[tag] += 1
@@ -197,13 +241,31 @@ class _Page(HTMLParser):
 
     def _end_block(self) -> None:
         if text := " ".join("".join(self._pieces).split()):
-            self.blocks.append(_Block(self._open[-1].block, text, self._link_chars))
+            self._add_block(_Block(self._open[-1].block, text, self._link_chars))
         self._pieces, self._link_chars, self._after_break = [], 0, False
 
-
-def _new_element(tag: str, attributes: dict[str, str | None], parent: _Element) -> _Element:
-    words, hidden = set(), False
+    def _add_block(self, block: _Block) -> None:
+        is_heading, box = block.owner.tag in _HEADINGS, block.owner.parent
+        opens_box = is_heading and box.tag in _BOXES and box.number >= self._text_below
+        if opens_box and block.owner.tag != "h1" and _FURNITURE_HEADING.fullmatch(block.text):
+            box.is_furniture = box.is_surely_furniture = True
+            return
+        self.blocks.append(block)
+        self._text_below = len(self.elements)
+        if not is_heading and block.is_prose():
+            self._prose_below = len(self.elements)
+
+
+def _classify(
+    element: _Element, attributes: dict[str, str | None], is_comment: bool, is_wrapper: bool
+) -> None:
+    tag, parent = element.tag, element.parent
+    words, hidden, is_main = set(), False, tag == "main"
     if attributes:
+        # A heading's id is as a rule made of its own words.
+        if tag in _HEADINGS:
+            attributes.pop("id", None)
+        is_main |= attributes.get("role") == "main" or attributes.get("itemprop") == "articleBody"
         names = " ".join(attributes.get(name) or "" for name in ("class", "id", "role", "itemprop"))
         words = {word.lower() for word in _NAME_WORD.findall(_DESCRIPTIVE.sub("", names))}
         hidden = (
@@ -213,27 +275,28 @@ def _new_element(tag: str, attributes: dict[str, str | None], parent: _Element)
         )
     # A header within the content holds the article's headline; any other is the site's.
     is_site_header = (tag == "header" or "header" in words) and not parent.in_content
-    is_so_named = not words.isdisjoint(_FURNITURE_WORDS)
+    is_so_named = not is_wrapper and not words.isdisjoint(_FURNITURE_WORDS)
     in_code = parent.block.tag == "pre" or parent.tag == "code"
-    element = _Element(tag, parent)
     element.block = element if tag in _BLOCKS else parent.block
-    seems_furniture = parent.is_furniture or ((is_site_header or is_so_named) and not in_code)
+    element.article = element if tag == "article" else parent.article
     # A page's main element is content even within a wrapper that is named after its sidebar.
-    element.is_furniture = hidden or tag in _FURNITURE or (seems_furniture and tag != "main")
+    by_place = not is_main and (parent.is_surely_furniture or (is_site_header and not in_code))
+    by_name = not is_main and (parent.is_furniture or (is_so_named and not in_code))
+    element.is_surely_furniture = hidden or is_comment or tag in _FURNITURE or by_place
+    element.is_furniture = element.is_surely_furniture or by_name
     element.is_content = tag in ("article", "main") or not words.isdisjoint(_CONTENT_WORDS)
     element.in_content = parent.in_content or element.is_content
     element.in_link = parent.in_link or (tag == "a" and "href" in attributes)
-    return element
 
 
-def _score(page: _Page) -> None:
+def _best_container(page: _Page) -> _Element:
+    """Score all elements. Of equally good ones the first is the best."""
     for block in page.blocks:
-        owner, size = block.owner, len(block.text)
-        visible = size - block.text.count(" ")
+        owner, size, visible = block.owner, len(block.text), block.visible_chars()
         owner.chars += visible
         owner.link_chars += block.link_chars
         owner.heading_chars += visible * (owner.tag in _HEADINGS)
-        owner.has_prose |= visible - 2 * block.link_chars > 2 * _FULL_PARAGRAPH
+        owner.has_prose |= block.is_prose()
         commas = sum(map(block.text.count, ",،、，"))
         points = (1 + commas + min(size / 100, 3)) * min(size / _FULL_PARAGRAPH, 1) ** 2
         ancestor = owner.parent if owner.tag in _PARAGRAPHS else owner
@@ -246,6 +309,7 @@ def _score(page: _Page) -> None:
         element.parent.link_chars += element.link_chars
         element.parent.heading_chars += element.heading_chars
         element.parent.has_prose |= element.has_prose
+    return max(page.elements, key=_Element.score)
 
 
 def _article_parts(page: _Page, best: _Element) -> list[_Element]:
@@ -255,11 +319,8 @@ def _article_parts(page: _Page, best: _Element) -> list[_Element]:
         best = best.parent
     needed = max(_SIBLING_SHARE * best.score(), 1.0)
     # Markup that encloses the best container in an article says where that article ends.
-    enclosing = best
-    while enclosing and enclosing.tag != "article":
-        enclosing = enclosing.parent
-    if enclosing:
-        return [enclosing]
+    if best.article:
+        return [best.article]
     # A mere wrapper has the siblings of what it wraps, and the points of its best descendant.
     while best.parent and best.parent.chars == best.chars and best.parent.tag != "form":
         best = best.parent
