@@ -5,11 +5,13 @@ import time
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.compare import assert_matches_sql, tuples
-from tests.deliveries import FEBRUARY, FHV, FHVHV, GREEN, JANUARY, MAY, at, trip
+from tests.deliveries import APRIL, FEBRUARY, FHV, FHVHV, GREEN, JANUARY, MAY, at, trip
 from tripmart.config import RunConfig
 from tripmart.errors import DamagedFileError, StoreConflictError
 from tripmart.plans.incremental import silver_incremental_merge
@@ -48,6 +50,26 @@ def test_bronze_takes_a_later_file_with_other_columns(landing, run):
     assert tuples(files) == [(JANUARY, 2, 3.0, 0), (FEBRUARY, 1, 1.0, 1)]
 
 
+def test_parts_of_one_month_are_widened_to_one_type(landing, run):
+    # The payment type is a bigint in February's layout, and an int in April's.
+    landing.add(FEBRUARY, [trip("02-02 10:00", payment_type=1)], like=APRIL)
+    run(live_layers.stream_bronze_landing)
+    landing.add(FEBRUARY, [trip("02-03 10:00", payment_type=2**40)])
+    landing.add(FEBRUARY, [trip("02-04 10:00", payment_type=2)], like=APRIL)
+    assert tuples(run(live_layers.stream_bronze_landing), "row_count") == [(3,)]
+
+
+def test_types_that_cannot_be_widened_stop_only_the_streams_that_read_them(landing, run):
+    for pickup in ("02-02 10:00", "02-03 10:00"):
+        landing.add(FEBRUARY, [trip(pickup, ratecodeid=1)])
+    part = landing.path(FEBRUARY) / "part-1.parquet"
+    rows = pq.read_table(part).drop_columns("ratecodeid")
+    pq.write_table(rows.append_column("ratecodeid", pa.array([1.5])), part)
+    assert run(live_layers.stream_silver_trips).count() == 2
+    with pytest.raises(DamagedFileError, match="ratecodeid"):
+        run(live_layers.stream_bronze_landing)
+
+
 def test_silver_knows_repeats_after_a_restart_and_a_far_future_row(landing, run):
     early = trip("01-02 10:00", 1.0, vendorid=None)
     landing.add(MAY, [early, trip("05-31 10:00", 2.0), trip("2071-01-01 00:00")])
@@ -90,6 +112,15 @@ def test_a_refund_waits_for_its_charge_across_restarts(landing, run):
         assert tuples(run(live_layers.stream_refund_matching), "total_amount") == [(9.0,)]
 
 
+def test_a_batch_of_rides_leaves_the_files_of_other_days_alone(landing, run):
+    landing.add(FHVHV, [trip("05-01 10:00"), trip("05-02 10:00")])
+    before = set(run(live_marts.stream_zone_demand).inputFiles())
+    landing.add(FHVHV, [trip("05-02 10:05")])
+    after = set(run(live_marts.stream_zone_demand).inputFiles())
+    assert len(after) == 2
+    assert [Path(path).parent.name for path in before & after] == ["window_day=2023-05-01"]
+
+
 def test_late_trips_correct_earlier_windows(landing, run):
     landing.add(FHVHV, [trip("05-01 00:10", minutes=10), trip("03-12 02:30")])
     run(live_marts.stream_zone_demand)

@@ -96,6 +96,11 @@ def present_files(
     return [file for file in files if _locate(landing, file)]
 
 
+def delivered_name(spark: SparkSession, source: str, file: MonthlyFile) -> str | None:
+    """The name under which a file lies in `source`, if it does."""
+    return _locate(Folder(spark, source), file)
+
+
 def list_parts(
     spark: SparkSession, source: str, files: Iterable[MonthlyFile]
 ) -> dict[MonthlyFile, Parts]:

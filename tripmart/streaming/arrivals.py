@@ -3,14 +3,24 @@
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
-from tripmart.columns import TRIP, Schema
+from tripmart.columns import TIMES, TRIP, Schema
 from tripmart.config import MonthlyFile, RunConfig
 from tripmart.errors import DamagedFileError
 from tripmart.operators.rules import passes, silver_rules
-from tripmart.sources.files import LOADED, list_parts, loaded, open_files
-from tripmart.sources.layouts import conform
-from tripmart.sources.stacking import union
+from tripmart.sources.files import LOADED, Delivery, delivered_name, list_parts, loaded, open_files
+from tripmart.sources.filesystem import Folder
+from tripmart.sources.layouts import conform, source_fields
+from tripmart.sources.stacking import stacked_types, union
+
+# The stored types that Spark's Parquet reader can widen to each type.
+_WIDENS_FROM = {
+    "smallint": ("tinyint",),
+    "int": ("tinyint", "smallint"),
+    "bigint": ("tinyint", "smallint", "int"),
+    "double": ("tinyint", "smallint", "int", "float"),
+}
 
 
 @dataclass(frozen=True)
@@ -38,8 +48,8 @@ class Arrivals:
     pacing: Pacing
     awaited: list[MonthlyFile] = field(default_factory=list)
 
-    def files(self) -> dict[MonthlyFile, DataFrame]:
-        """One stream per file, each with that file's own schema.
+    def files(self, needed: Schema | None = None) -> dict[MonthlyFile, DataFrame]:
+        """One stream per file, with that file's own columns, or those that feed the `needed` ones.
 
         Spark resumes a query only with the sources it began with. A file that has not arrived
         therefore holds its place with an empty stream. A damaged one stops the job, as an
@@ -47,27 +57,27 @@ class Arrivals:
         """
         deliveries = open_files(self.spark, self.source, self.config.selected_files)
         faults = [f"{d.file.name}: {d.cause}" for d in deliveries if d.is_damaged]
-        faults += [f"{d.file.name}: its parts differ in type" for d in deliveries if d.scans[1:]]
         if faults:
             raise DamagedFileError("; ".join(faults))
         self.awaited = [delivery.file for delivery in deliveries if delivery.status != LOADED]
-        streams = {}
+        landing, streams = Folder(self.spark, self.source), {}
         for delivery in deliveries:
-            (scan,) = delivery.scans or loaded(deliveries)[0].scans
-            folder, name = scan.paths[0].rsplit("/", 1)
-            reader = self.spark.readStream.schema(scan.rows.schema).options(
+            schema = _stream_schema(delivery if delivery.scans else loaded(deliveries)[0], needed)
+            name = delivered_name(self.spark, self.source, delivery.file)
+            reader = self.spark.readStream.schema(schema).options(
                 maxFilesPerTrigger=self.pacing.files_per_batch,
                 # By default Spark ignores a part whose time stamp is a week behind the newest.
                 maxFileAge="36500d",
             )
             # Unlike a plain path, a pattern in braces may name a single file, or nothing at all.
             pattern = f"{{{name if delivery.scans else '_awaited'}}}"
-            streams[delivery.file] = reader.parquet(f"{folder}/{pattern}")
+            streams[delivery.file] = reader.parquet(landing.path(pattern))
         return streams
 
     def rows(self, schema: Schema = TRIP) -> DataFrame:
         """The raw rows of all files as one conformed stream."""
-        return union(conform(stream, file.fleet, schema) for file, stream in self.files().items())
+        streams = self.files(TIMES | schema).items()
+        return union(conform(stream, file.fleet, schema) for file, stream in streams)
 
     def passing(self, schema: Schema = TRIP) -> DataFrame:
         return self.rows(schema).where(passes(silver_rules(self.config)))
@@ -75,3 +85,21 @@ class Arrivals:
     def has_new_file(self) -> bool:
         """Whether a file has landed that was not there when the streams were last made."""
         return bool(list_parts(self.spark, self.source, self.awaited))
+
+
+def _stream_schema(delivery: Delivery, needed: Schema | None) -> T.StructType:
+    """The one schema under which all parts of a file can be read."""
+    if len(delivery.scans) == 1:
+        return delivery.rows.schema
+    schemas = [scan.rows.schema for scan in delivery.scans]
+    if needed:
+        schemas = [T.StructType([f for n in needed for f in source_fields(s, n)]) for s in schemas]
+    types = stacked_types(schemas)
+    for column in (column for schema in schemas for column in schema):
+        stored, wanted = column.dataType.simpleString(), types[column.name.lower()].simpleString()
+        if stored not in (wanted, *_WIDENS_FROM.get(wanted, ())):
+            raise DamagedFileError(
+                f"{delivery.file.name}: its parts differ in the type of {column.name}, and a "
+                f"stream cannot read {stored} as {wanted}; load this file with a batch job"
+            )
+    return T.StructType([T.StructField(name, kind) for name, kind in types.items()])

@@ -17,7 +17,7 @@ from tripmart.streaming.sightings import first_sightings
 from tripmart.streaming.sink import maintain_table
 
 ZONE_DEMAND_TABLE = "zone_demand"
-_WINDOW_MONTH = "window_month"
+_WINDOW_DAY = "window_day"
 _ZONE_WINDOW = (PICKUP_ZONE, "window_start", "window_end")
 
 
@@ -79,7 +79,7 @@ def _new_rides(arrivals: Arrivals) -> DataFrame:
 
 
 def _add_demand(change: Change, trips: DataFrame) -> None:
-    """Add new trips to the stored windows, rewriting only the months that they fall in."""
+    """Add new trips to the stored windows, rewriting only the days that they fall in."""
     windowed = trips.withColumn("window", F.window(PICKUP, "1 hour", "30 minutes")).select(
         PICKUP_ZONE,
         F.col("window.start").alias("window_start"),
@@ -87,15 +87,17 @@ def _add_demand(change: Change, trips: DataFrame) -> None:
         F.lit(1).cast("bigint").alias(TRIPS),
         trip_seconds().alias("seconds"),
     )
-    figures, months = _sum_windows(windowed), []
+    figures, days = _sum_windows(windowed), []
     if change.has(ZONE_DEMAND_TABLE):
         gains = materialize(figures, "zone-demand")
-        months = gains.agg(F.collect_set(_WINDOW_MONTH)).first()[0]
-        stored = change.read(ZONE_DEMAND_TABLE).where(F.col(_WINDOW_MONTH).isin(months))
+        days = gains.agg(F.collect_set(_WINDOW_DAY)).first()[0]
+        stored = change.read(ZONE_DEMAND_TABLE).where(F.col(_WINDOW_DAY).isin(days))
         figures = _sum_windows(union([gains, stored]))
-    change.replace_partitions(ZONE_DEMAND_TABLE, figures, [_WINDOW_MONTH], [(m,) for m in months])
+    # A day holds 48 rows per zone, however many trips there are, and so makes one file.
+    by_day = figures.repartition(_WINDOW_DAY)
+    change.replace_partitions(ZONE_DEMAND_TABLE, by_day, [_WINDOW_DAY], [(day,) for day in days])
 
 
 def _sum_windows(rows: DataFrame) -> DataFrame:
     sums = rows.groupBy(*_ZONE_WINDOW).agg(*(F.sum(n).alias(n) for n in (TRIPS, "seconds")))
-    return sums.withColumn(_WINDOW_MONTH, F.month("window_start"))
+    return sums.withColumn(_WINDOW_DAY, F.to_date("window_start"))
