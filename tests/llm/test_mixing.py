@@ -12,12 +12,19 @@ from tripmart.llm.mixing import Curriculum, apply_mix, plan_mix
 from tripmart.llm.queries import SCHEDULES, source_mix, standard_mix
 from tripmart.llm.sql import SOURCE_TARGETS_SQL
 from tripmart.sources.spines import small_table
+from tripmart.sources.workspace import held_results
 
 
 def table(spark, rows):
     return small_table(spark, rows, "doc_id bigint, text string, source string")
 
 
+def stored_table(spark, rows, folder):
+    path = str(folder / "documents.parquet")
+    table(spark, rows).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def test_the_standard_schedules_vary_and_weigh_five_two_and_one():
     curriculum = Curriculum.in_rotation(SCHEDULES)
     assert [curriculum.integrals(schedule)[-1] for schedule in SCHEDULES] == [5, 2, 1]
@@ -37,6 +44,45 @@ def test_the_query_meets_the_targets_that_sql_gives(spark, sample_source):
         assert abs(miss) <= max(row.size for row in rows) / 2
 
 
+def test_the_query_ranks_every_copy_in_training_order(new_session, tmp_path):
+    new_session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    rows = [(n, prose(n, 1 + n % 7), ["x", "y", None][n % 3]) for n in range(90)]
+    rows += [rows[2]] * 20 + [(None, "a b", "x"), (1, "c", "y"), (90, None, "x"), (91, " ", "y")]
+    docs = stored_table(new_session, rows, tmp_path)
+    held = held_results(new_session)
+    result = source_mix(new_session, str(tmp_path))
+    assert len(held_results(new_session) - held) == 1
+
+    plan, found = standard_mix(docs), result.collect()
+    mix = apply_mix(docs, plan, position_col="position").collect()
+    copies = [
+        (rank, row.doc_id, position)
+        for row in found
+        for rank, position in zip(row.ranks, row.positions, strict=True)
+    ]
+    assert sorted(copies) == [(rank, row.doc_id, row.position) for rank, row in enumerate(mix)]
+    assert {len(row.ranks) for row in found} == {0, 1, 2}
+    columns = ["doc_id", "size", "source_size", "target", "taken", "source"]
+    assert result.columns == [*columns, "positions", "ranks"]
+    assert tuples(result, *columns) == tuples(plan, *columns)
+
+
+def test_the_query_counts_the_words_that_reach_the_mix(spark, tmp_path, monkeypatch):
+    def altered_mix(*args, **kwargs):
+        return apply_mix(*args, **kwargs).where("doc_id != 1").replace("c d", "c", "text")
+
+    stored_table(spark, [(1, "a b", "x"), (2, "c d", "x"), (3, prose(3, 20), "y")], tmp_path)
+    monkeypatch.setattr("tripmart.llm.mixing.apply_mix", altered_mix)
+    assert tuples(source_mix(spark, str(tmp_path)), "doc_id", "taken") == [(1, 0), (2, 2), (3, 20)]
+
+
+@pytest.mark.parametrize("rows", [[], [(1, None, "x"), (1, None, "x"), (2, "", None)]])
+def test_the_query_keeps_every_row_when_the_mix_is_empty(spark, tmp_path, rows):
+    stored_table(spark, rows, tmp_path)
+    found = source_mix(spark, str(tmp_path)).collect()
+    assert [(row.taken, row.positions, row.ranks) for row in found] == [(0, [], [])] * len(rows)
+
+
 def test_positions_follow_the_schedules_whatever_the_partitioning(spark):
     sources = ["falling", "rising", "late", "unused"]
     docs = table(spark, [(n, prose(n, 10), sources[n % 4]) for n in range(1_600)])

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from tripmart.errors import ConfigError
 from tripmart.functions.names import quoted
 from tripmart.llm.cluster import save, save_counted
-from tripmart.llm.frames import document_key, uniform, unused_name
+from tripmart.llm.frames import document_key, uniform, unused_name, with_stored_order
 from tripmart.sources.workspace import broadcast_if_small, lookup_table, temporary_tables
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -102,7 +102,7 @@ def plan_mix(
         F.col(id_col).alias("id"),
         _row_key(docs, id_col, text_col).alias("key"),
         F.col(source_col).cast("string").alias("source"),
-        F.coalesce(F.regexp_count(text_col, F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
+        _words(text_col).alias("size"),
     )
     with temporary_tables() as scope:
         # Equal rows are counted instead of ordered, so that they cannot crowd one stretch.
@@ -127,14 +127,16 @@ def apply_mix(
     id_col: str = "doc_id",
     text_col: str = "text",
     position_col: str | None = None,
+    origin_col: str | None = None,
 ) -> DataFrame:
     """The mix itself: each row of `docs` as often as its `plan` takes it, in training order.
 
     Rows are range-sorted by position, so the files of a write follow each other in that order.
-    The columns are those of `docs`, and the position if `position_col` names it.
+    The columns are those of `docs`, the position if `position_col` names it, and the `key` and
+    `copy` of the plan's row, as a struct, if `origin_col` does.
     """
-    key, position = unused_name(docs, "row_key"), unused_name(docs, "row_position")
-    due = plan.select(F.col("key").alias(key), F.explode("positions").alias(position))
+    key, copy, position = (unused_name(docs, f"row_{name}") for name in ("key", "copy", "position"))
+    due = plan.select("key", "copy", F.explode("positions")).toDF(key, copy, position)
     distinct = docs.withColumn(key, _row_key(docs, id_col, text_col))
     # Equal rows share a key, under which the plan lists the positions of them all.
     if not plan.where("copy > 0").isEmpty():
@@ -142,7 +144,53 @@ def apply_mix(
     ordered = distinct.join(due, key).orderBy(position, key)
     if position_col:
         ordered = ordered.withColumn(position_col, F.col(position))
-    return ordered.drop(key, position)
+    if origin_col:
+        origin = F.struct(F.col(key).alias("key"), F.col(copy).alias("copy"))
+        ordered = ordered.withColumn(origin_col, origin)
+    return ordered.drop(key, copy, position)
+
+
+def measure_mix(
+    mix: DataFrame,
+    plan: DataFrame,
+    *,
+    text_col: str = "text",
+    position_col: str = "position",
+    origin_col: str = "origin",
+) -> DataFrame:
+    """Say what a `mix`, as `apply_mix` returns it with positions and origins, holds of each row.
+
+    Returns every row of the `plan`, with `taken` counted in the mixed texts, `positions` as found
+    there, and `ranks`: how many rows precede each of its copies in training order. A row that the
+    mix leaves out has 0 words taken, and neither positions nor ranks.
+    """
+    copies = mix.select(
+        F.col(origin_col)["key"].alias("key"),
+        F.col(origin_col)["copy"].alias("copy"),
+        F.col(position_col).alias("position"),
+        _words(text_col).alias("words"),
+    )
+    with temporary_tables() as scope:
+        # Ranks come from the written order, as Spark drops a sort that only feeds an aggregation.
+        ranked = with_stored_order(save(copies, "copies"), "rank")
+        held = ranked.groupBy("key", "copy").agg(
+            F.sum("words").alias("taken"),
+            F.sort_array(F.collect_list(F.struct("rank", "position"))).alias("places"),
+        )
+        found = {
+            "taken": F.coalesce(held["taken"], F.lit(0)),
+            "positions": F.coalesce(held["places"]["position"], F.array()),
+            "ranks": F.coalesce(held["places"]["rank"], F.array()),
+        }
+        columns = {name: plan[quoted(name)] for name in plan.columns} | found
+        measured = plan.join(held, ["key", "copy"], "left").select(
+            *(column.alias(name) for name, column in columns.items())
+        )
+        return scope.keep(save(measured, "measured"))
+
+
+def _words(text_col: str) -> Column:
+    return F.coalesce(F.regexp_count(text_col, F.lit(WORD)), F.lit(0)).cast("long")
 
 
 def _row_key(docs: DataFrame, id_col: str, text_col: str) -> Column:

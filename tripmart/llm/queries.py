@@ -44,8 +44,12 @@ def read_documents(spark: SparkSession, source: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, source: str) -> DataFrame:
-    """Say how many words the curriculum takes of each document, and at which positions."""
-    return standard_mix(read_documents(spark, source)).drop("key", "copy")
+    """Mix all documents into training order, and say how many words of each it holds, and where."""
+    docs = read_documents(spark, source)
+    with temporary_tables() as scope:
+        plan = standard_mix(docs)
+        mix = mixing.apply_mix(docs, plan, position_col="position", origin_col="origin")
+        return scope.keep(mixing.measure_mix(mix, plan)).drop("key", "copy")
 
 
 def near_duplicates(spark: SparkSession, source: str) -> DataFrame:
